@@ -1,0 +1,83 @@
+"""Checks on what the feeds deliver."""
+
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakemart.functions.measures import list_amount
+from lakemart.layers.staging import stage, unite
+from lakemart.layers.validation import sale_id
+from lakemart.model.feeds import FEEDS, Feed
+from lakemart.plans.staging import freshly_staged
+from lakemart.sources.tables import open_tables
+
+AMOUNT_TOLERANCE = Decimal("0.01")
+
+
+def staging_constraint_check(spark: SparkSession, location: str) -> DataFrame:
+    """Per staged text column, the nulls where a value is required and the overlong values."""
+    tables = open_tables(spark, location)
+
+    def violations(feed: Feed) -> DataFrame:
+        counts = [
+            f"struct('{field.name}' AS column_name,"
+            f" count_if({field.required} AND {field.name} IS NULL) AS null_violations,"
+            f" count_if(length({field.name}) > {field.limit}) AS length_violations)"
+            for field in feed.fields
+            if field.limit
+        ]
+        totals = stage(tables.read(feed.raw), feed).agg(F.array(*map(F.expr, counts)).alias("all"))
+        return totals.select(F.inline("all"))
+
+    return unite({feed: violations(feed) for feed in FEEDS}).select(
+        "source_system", "column_name", "null_violations", "length_violations"
+    )
+
+
+def duplicate_key_check(spark: SparkSession, location: str) -> DataFrame:
+    """Transaction ids that were delivered more than once; several `variants` mean a conflict.
+
+    Rows are compared by a SHA-256 of their business columns, which is all that is shuffled.
+    """
+    tables = open_tables(spark, location)
+
+    def deliveries(feed: Feed) -> DataFrame:
+        content = F.sha2(F.to_json(F.array(*feed.business_columns)), 256)
+        return tables.read(feed.raw).select(
+            sale_id().alias("transaction_id"), "batch_id", "src_id", content.alias("content")
+        )
+
+    return (
+        unite({feed: deliveries(feed) for feed in FEEDS})
+        .where("transaction_id != ''")
+        .groupBy("source_system", "transaction_id")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_distinct("batch_id").alias("batches"),
+            F.count_distinct("content").alias("variants"),
+            F.min("src_id").alias("first_src_id"),
+        )
+        .where("copies > 1")
+    )
+
+
+def sale_amount_check(spark: SparkSession, location: str) -> DataFrame:
+    """Staged sales whose amount is more than a cent off quantity times price less discount."""
+    amount = F.col("transaction_sale_amount")
+    expected = list_amount(
+        F.col("transaction_quantity_sold"),
+        F.col("product_unit_price"),
+        F.col("transaction_discount_pct"),
+    )
+    return (
+        freshly_staged(open_tables(spark, location))
+        .select(
+            "source_system",
+            "transaction_id",
+            amount.alias("sale_amount"),
+            expected.cast("decimal(24,2)").alias("expected_amount"),
+            (amount - expected).cast("decimal(24,2)").alias("difference"),
+        )
+        .where(F.abs("difference") > F.lit(AMOUNT_TOLERANCE))
+    )
