@@ -13,6 +13,7 @@ WHITE_SPACE = (
 WHITE_SPACE_CLASS = r"\p{IsWhite_Space}"
 
 _WORD_BREAK = "| "
+_PLAIN_TITLE = r"\A(?:[A-Z0-9][a-z0-9]*+(?:[ &'.-]++|\z))*+\z"
 
 
 def null_if_empty(text: Column) -> Column:
@@ -30,15 +31,16 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def title_case(text: Column | str) -> Column:
+def title_case(text: Column) -> Column:
     """Capitalise each run of letters and digits: "o'neil-SMITH" becomes "O'Neil-Smith".
 
     `initcap` starts a word only after a space, so a break ending in a space is put behind all
     punctuation and taken out again. The break's own mark is punctuation too, which keeps this
-    reversible for any text.
+    reversible for any text. Most values arrive in order, and checking that first is far cheaper.
     """
     spaced = F.regexp_replace(text, r"[^\p{L}\p{Nd} ]", f"$0{_WORD_BREAK}")
-    return F.replace(F.initcap(spaced), F.lit(_WORD_BREAK))
+    capitalised = F.replace(F.initcap(spaced), F.lit(_WORD_BREAK))
+    return F.when(text.rlike(_PLAIN_TITLE), text).otherwise(capitalised)
 
 
 def phone_number(text: Column | str) -> Column:

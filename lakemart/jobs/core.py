@@ -145,7 +145,7 @@ def load_transactions(
     """The sales that a load adds to the core, with the members and versions each is tied to."""
     warehouse = working_copy(spark, location, RAW_TABLES + CORE_TABLES)
     run = run_load(warehouse, [STAGING_LAYER, CORE_LAYER], load_date)[CORE_LAYER]
-    added = run.written[CE_TRANSACTIONS].rows
+    added = run.changes(CE_TRANSACTIONS)
     for entity in SALE_ENTITIES:
         added = _with_feed_id(added, run.tables, entity)
     return added.select(

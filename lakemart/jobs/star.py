@@ -21,11 +21,11 @@ from lakemart.model.tables import (
     FACTS,
     JUNK_ATTRIBUTES,
 )
+from lakemart.model.unknown import unknown_member
 from lakemart.operators.rows import union_all
 from lakemart.plans.core import load_members
 from lakemart.plans.layer_run import layer_run
 from lakemart.plans.loads import run_load
-from lakemart.plans.setup import unknown_member
 from lakemart.plans.staging import freshly_staged
 from lakemart.plans.star import extend_calendar, extend_junk, publish_members
 from lakemart.reports.standard import write_report_pack

@@ -64,9 +64,13 @@ def dimension_changes(
 
 
 def junk_changes(junk: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The combinations of a sale's flags that the junk dimension lacks; null is a value too."""
+    """The combinations of a sale's flags that the junk dimension lacks; null is a value too.
+
+    The combination in which every flag is "n. a." belongs to the unknown member.
+    """
     combinations = transactions.select(*_AS_JUNK).withColumnsRenamed(_AS_JUNK).distinct()
-    return insert_changes(junk, combinations, list(JUNK_ATTRIBUTES))
+    known = " OR ".join(f"{flag} IS DISTINCT FROM '{UNKNOWN_TEXT}'" for flag in JUNK_ATTRIBUTES)
+    return insert_changes(junk, combinations.where(known), list(JUNK_ATTRIBUTES))
 
 
 def _by_core_id(entity: Entity, dimension: DataFrame, *columns: str) -> DataFrame:
@@ -109,7 +113,7 @@ def facts(
     otherwise shuffles, splitting the partitions of the guest customer and the unknown members.
     """
     rows = look_up(
-        transactions.withColumnsRenamed(_AS_JUNK),
+        transactions.drop("ta_insert_dt").withColumnsRenamed(_AS_JUNK),
         junk.select("junk_surr_id", *JUNK_ATTRIBUTES),
         list(JUNK_ATTRIBUTES),
     ).join(products, "product_id", "left")

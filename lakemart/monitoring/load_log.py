@@ -143,6 +143,14 @@ def run_summary(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def register_log_views(spark: SparkSession, location: str, now: datetime) -> None:
+    """Register the four reports above as views of the session, showing the log as it is now."""
+    latest_step_runs(spark, location).createOrReplaceTempView("v_latest_runs")
+    failed_and_stalled_steps(spark, location, now).createOrReplaceTempView("v_failed_runs")
+    step_summary(spark, location).createOrReplaceTempView("v_etl_summary")
+    run_summary(spark, location).createOrReplaceTempView("v_pipeline_runs")
+
+
 def export_log_csv(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Export the step log as CSV files to a new folder; return each row's record as written."""
     columns = ["log_id", "run_id", "procedure_name", "status", "rows_inserted", "error_message"]

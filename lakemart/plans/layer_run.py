@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.dates import timestamp, utc_now
-from lakemart.model.tables import Table
+from lakemart.model.tables import DIMENSIONS, Table
+from lakemart.model.unknown import unknown_member
 from lakemart.operators.keys import fill_ids
 from lakemart.operators.merge import with_actions
+from lakemart.operators.rows import union_all
 from lakemart.session import side_by_side
 from lakemart.sources.run_log import RowCounts, Run
+from lakemart.sources.scratch import literal_rows
 from lakemart.sources.warehouse import Transaction, Warehouse, Written
 
 
@@ -43,12 +46,23 @@ class LayerRun:
     def merge(self, table: Table, changes: DataFrame, key: Sequence[str]) -> RowCounts:
         """Store changed rows, stamped, and the new ones numbered in an order given by `key`."""
         numbered = fill_ids(changes, table.id_column, key, self.tables.last_id(table))
-        self.written[table] = self.tables.merge(table, self.stamp(numbered))
+        return self.store(table, self.stamp(numbered))
+
+    def store(self, table: Table, changes: DataFrame) -> RowCounts:
+        """Store finished rows. A dimension's first rows bring its unknown member along."""
+        if table in DIMENSIONS and self.tables.is_empty(table):
+            unknown = literal_rows(self.tables.spark, [unknown_member(table)], table.ddl)
+            changes = union_all([changes, unknown])
+        self.written[table] = self.tables.merge(table, changes)
         return self.written[table].counts
 
+    def changes(self, table: Table) -> DataFrame:
+        """The rows that this run added to or replaced in the table, read back."""
+        return self.tables.warehouse.scan(table, self.written[table].folders, with_action=True)
+
     def merged(self, table: Table) -> DataFrame:
         """The table as this run left it, with the `action` that the run took on each row."""
-        return with_actions(self.tables.read(table), self.written[table].rows, table.id_column)
+        return with_actions(self.tables.read(table), self.changes(table), table.id_column)
 
 
 @contextmanager

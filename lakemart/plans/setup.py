@@ -3,20 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
 
 from pyspark.sql import functions as F
 
-from lakemart.model.conventions import (
-    BEGINNING_OF_TIME,
-    END_OF_TIME,
-    FEED_KEY,
-    MONEY,
-    TIMESTAMP,
-    UNKNOWN_FEED,
-    UNKNOWN_ID,
-    UNKNOWN_TEXT,
-)
+from lakemart.model.conventions import UNKNOWN_ID
 from lakemart.model.entities import ENTITIES
 from lakemart.model.feeds import FEEDS, RAW_TABLES
 from lakemart.model.tables import (
@@ -30,31 +20,11 @@ from lakemart.model.tables import (
     STAR_TABLES,
     Table,
 )
+from lakemart.model.unknown import unknown_member
 from lakemart.session import side_by_side
 from lakemart.sources.scratch import literal_rows
 from lakemart.sources.warehouse import Transaction, Warehouse
 
-# The unknown member's values: one per column type, and the columns that depart from that.
-_UNKNOWN_BY_TYPE = {
-    "bigint": UNKNOWN_ID,
-    "string": UNKNOWN_TEXT,
-    "int": 1,
-    "boolean": False,
-    "date": BEGINNING_OF_TIME,
-    TIMESTAMP: f"{BEGINNING_OF_TIME}T00:00:00",
-    MONEY: 0,
-}
-_UNKNOWN_BY_COLUMN = {
-    **dict.fromkeys(FEED_KEY, UNKNOWN_FEED),
-    "end_dt": END_OF_TIME,
-    "is_active": True,
-    "employee_salary": None,
-    "product_warranty_period": None,
-    "date_key": UNKNOWN_ID,
-    "year": BEGINNING_OF_TIME.year,
-    "fiscal_year": BEGINNING_OF_TIME.year,
-}
-
 
 @dataclass(frozen=True)
 class SetupStep:
@@ -77,15 +47,7 @@ STEPS = (
 )
 
 
-def unknown_member(table: Table) -> dict[str, Any]:
-    """The row that stands for "not known" in this table."""
-    return {
-        name: _UNKNOWN_BY_COLUMN.get(name, _UNKNOWN_BY_TYPE[sql_type])
-        for name, sql_type in table.columns.items()
-    }
-
-
-def seed(changes: Transaction, table: Table) -> None:
+def _seed(changes: Transaction, table: Table) -> None:
     """Add the unknown member unless the table has a row with its id."""
     unknown = F.col(table.id_column) == UNKNOWN_ID
     if changes.is_empty(table) or changes.read(table).where(unknown).isEmpty():
@@ -106,5 +68,5 @@ def set_up(warehouse: Warehouse, from_step: int = 1, dry_run: bool = False) -> l
             for table in step.tables:
                 changes.create(table)
             if step.seeds:
-                side_by_side(warehouse.spark, [partial(seed, changes, t) for t in step.tables])
+                side_by_side(warehouse.spark, [partial(_seed, changes, t) for t in step.tables])
     return [f"{number}. {step.description}" for number, step in enumerate(steps, from_step)]

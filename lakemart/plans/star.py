@@ -29,7 +29,6 @@ from lakemart.model.tables import (
 )
 from lakemart.operators.rows import unseen
 from lakemart.plans.layer_run import LayerRun
-from lakemart.plans.setup import seed
 from lakemart.sources.run_log import RowCounts
 from lakemart.sources.scratch import materialize
 
@@ -63,21 +62,17 @@ def load_star(run: LayerRun) -> None:
 
 def extend_calendar(run: LayerRun, transactions: DataFrame) -> RowCounts:
     """Add the days that the date dimension lacks for these transactions."""
-    seed(run.tables, DIM_DATES)
-    days = missing_days(run.tables.read(DIM_DATES), transactions)
-    return run.tables.append(DIM_DATES, days).counts
+    return run.store(DIM_DATES, missing_days(run.tables.read(DIM_DATES), transactions))
 
 
 def extend_junk(run: LayerRun, transactions: DataFrame) -> RowCounts:
     """Add the unseen flag combinations of these transactions to the junk dimension."""
-    seed(run.tables, DM_JUNK)
     changes = junk_changes(run.tables.read(DM_JUNK), transactions)
     return run.merge(DM_JUNK, changes, list(JUNK_ATTRIBUTES))
 
 
 def publish_members(run: LayerRun, entity: Entity, core: DataFrame | None = None) -> RowCounts:
     """Bring an entity's dimension in step with `core`, by default its stored core table."""
-    seed(run.tables, entity.dimension)
     changes = dimension_changes(
         entity,
         run.tables.read(entity.dimension),

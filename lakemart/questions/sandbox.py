@@ -21,7 +21,7 @@ from lakemart.model.feeds import RAW_TABLES
 from lakemart.model.tables import CE_EMPLOYEES, CORE_TABLES, ETL_LOG, ETL_RUN, SQL_REQUESTS, Table
 from lakemart.reports.employees import employees_public
 from lakemart.session import SPARK_ERRORS, describe, side_by_side
-from lakemart.sources.catalog import INTERNAL_TABLES, PUBLIC_TABLES, register_views
+from lakemart.sources.catalog import INTERNAL_TABLES, PUBLIC_TABLES, register_tables
 from lakemart.sources.tables import open_tables
 from lakemart.sources.warehouse import Warehouse
 
@@ -95,10 +95,10 @@ class Sandbox:
 
     def prepare(self, statement: str) -> DataFrame:
         """The statement's result, not yet computed. Raises `Refused`, or Spark's own error."""
-        parser = self.session._jsparkSession.sessionState().sqlParser()
         try:
-            parsed = _nodes(parser.parsePlan(statement))
-            as_query = _nodes(parser.parseQuery(statement))
+            with self._parser() as parser:
+                parsed = _nodes(parser.parsePlan(statement))
+                as_query = _nodes(parser.parseQuery(statement))
         except ParseException as error:
             raise Refused(MALFORMED, describe(error)) from error
         # `sql` carries out a command at once, so the whole text has to be known to be a query.
@@ -118,6 +118,17 @@ class Sandbox:
                 self._check_origin(node["identifier"])
         return result
 
+    @contextmanager
+    def _parser(self) -> Iterator[Any]:
+        """Spark's parser, which takes its dialect from the thread's active session."""
+        sessions = getattr(self.session._jvm, "org.apache.spark.sql.classic.SparkSession")
+        previous = sessions.getActiveSession()
+        sessions.setActiveSession(self.session._jsparkSession)
+        try:
+            yield self.session._jsparkSession.sessionState().sqlParser()
+        finally:
+            sessions.setActiveSession(previous.get() if previous.isDefined() else None)
+
     def _check_origin(self, identifier: dict[str, Any]) -> None:
         """Refuse catalog tables other than the permitted ones; only they have a qualifier."""
         if qualifier := _name_parts(identifier["qualifier"]):
@@ -171,7 +182,7 @@ def core_sandbox(spark: SparkSession, location: str, timeout: float | None = Non
 
 def star_sandbox(warehouse: Warehouse, timeout: float | None = None) -> Sandbox:
     """A sandbox over the warehouse's star, whose tables may be named with or without `bl_dm.`."""
-    register_views(warehouse.snapshot(), PUBLIC_TABLES)
+    register_tables(warehouse.snapshot(), PUBLIC_TABLES)
     sandbox = Sandbox(warehouse.spark, (*INTERNAL_TABLES, *_LOGS), PUBLIC_TABLES, timeout)
     sandbox.session.catalog.setCurrentDatabase(PUBLIC_TABLES[0].schema)
     return sandbox

@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting the guest customer's partition is worth an extra shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fused code for a whole sales row grows into methods that the JVM compiles late or never.
+    # Wider operators are faster with separately generated expressions.
+    "spark.sql.codegen.maxFields": "16",
     # One load compiles a few hundred classes, and the next load needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites triples the time it takes to build a wide projection.

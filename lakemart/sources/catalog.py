@@ -1,8 +1,7 @@
 """SQL access to a warehouse under its schema names, such as `bl_dm.fct_transactions_dd`."""
 
 from collections.abc import Iterable
-from itertools import groupby
-from posixpath import basename, dirname
+from posixpath import commonprefix
 
 from lakemart.model.feeds import FEEDS, RAW_TABLES
 from lakemart.model.tables import (
@@ -27,31 +26,45 @@ INTERNAL_TABLES = (
     DM_EMPLOYEES,
     INGEST_LOG,
 )
+_COMMENT = "Kept by lakemart; do not write to it."
 
 
-def register_views(snapshot: Snapshot, tables: Iterable[Table] = PUBLIC_TABLES) -> None:
-    """Create or replace a catalog view per table, showing this snapshot. Repeat after a load."""
-    session = snapshot.spark.newSession()
-    # A view keeps the settings made in the session that defines it, whoever reads it later.
-    session.conf.set("spark.sql.runSQLOnFiles", "true")
+def register_tables(snapshot: Snapshot, tables: Iterable[Table] = PUBLIC_TABLES) -> None:
+    """Point an external catalog table at each table of this snapshot. Repeat it after a load.
+
+    They are for reading only. A catalog table of the same name from elsewhere is an error.
+    """
+    spark = snapshot.spark
     for table in tables:
-        home = snapshot.warehouse.root / f"_catalog/{table.schema}"
-        session.sql(f"CREATE DATABASE IF NOT EXISTS {table.schema} LOCATION {_text(home)}")
-        definition = _definition(snapshot, table)
-        session.sql(f"CREATE OR REPLACE VIEW {table.qualified_name} AS {definition}")
+        name, home = table.qualified_name, snapshot.warehouse.root / f"_catalog/{table.schema}"
+        if snapshot.is_empty(table):
+            location = _text(home)
+        elif table.partition_by:
+            # A catalog table has one root, so here the partitions count as plain folders.
+            location = _text(f"{_pattern(snapshot.paths(table))}/{table.partition_by}=*")
+        else:
+            location = _text(_pattern(snapshot.paths(table)))
+
+        if not spark.catalog.tableExists(name):
+            columns = [f"{c} {kind}" for c, kind in table.columns.items() if c != table.partition_by]
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.schema} LOCATION {_text(home)}")
+            spark.sql(
+                f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet"
+                f" LOCATION {location} COMMENT {_text(_COMMENT)}"
+            )
+        elif spark.catalog.getTable(name).description == _COMMENT:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            spark.catalog.refreshTable(name)
+        else:
+            raise ValueError(f"The catalog already has another table named {name}.")
 
 
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _definition(snapshot: Snapshot, table: Table) -> str:
-    """A query with one scan for all the table's folders that lie side by side."""
-    scans = []
-    for parent, paths in groupby(sorted(snapshot.paths(table)), dirname):
-        names = ",".join(literal_path(basename(path)).replace(",", r"\,") for path in paths)
-        pattern = f"{literal_path(parent)}/{{{names}}}".replace("`", "``")
-        options = f" WITH ('basePath' = {_text(parent)})" if table.partition_by else ""
-        scans.append(f"SELECT {', '.join(table.columns)} FROM parquet.`{pattern}`{options}")
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-    return " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
+def _pattern(paths: list[str]) -> str:
+    """One path pattern that matches exactly these paths, which share a file system."""
+    parent = commonprefix(paths).rpartition("/")[0]
+    names = (literal_path(path[len(parent) + 1 :]).replace(",", r"\,") for path in paths)
+    return f"{literal_path(parent)}/{{{','.join(names)}}}"

@@ -19,7 +19,9 @@ def write_csv(result: DataFrame, path: str) -> None:
     header = csv_record(*map(F.lit, result.columns))
     record = csv_record(*map(F.col, positional.columns))
     lines = positional.select(F.concat_ws("\n", F.when(_is_first_of_task(), header), record))
-    lines.write.option("maxRecordsPerFile", 0).text(path)
+    # Spark writes a file for its first task even without rows, so that task gets a bare header.
+    bare_header = result.sparkSession.range(0, 1, numPartitions=1).select(header)
+    bare_header.union(lines).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def _is_first_of_task() -> Column:

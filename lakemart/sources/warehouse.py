@@ -37,12 +37,11 @@ class Contents:
 
 @dataclass(frozen=True)
 class Written:
-    """The outcome of one write. `rows` reads it back, with its `action` column if it had one."""
+    """The outcome of one write."""
 
     folders: list[str]
     counts: RowCounts
     last_id: int
-    rows: DataFrame
 
 
 class Warehouse:
@@ -74,7 +73,7 @@ class Warehouse:
         return folder if ":/" in folder else self.root / folder
 
     def scan(self, table: Table, folders: list[str], with_action: bool = False) -> DataFrame:
-        """Read folders of a table with its declared schema."""
+        """Read folders of a table with its declared schema; those of a merge have an `action`."""
         ddl = f"{table.ddl}, {ACTION} string" if with_action else table.ddl
         if not folders:
             return literal_rows(self.spark, [], ddl)
@@ -116,8 +115,7 @@ class Warehouse:
         else:
             folders = [folder] if seen["total"] else []
         counts = RowCounts(inserted=seen["total"] - seen["updated"], updated=seen["updated"])
-        stored = self.scan(table, folders, with_action)
-        return Written(folders, counts, seen["last_id"] or 0, stored)
+        return Written(folders, counts, seen["last_id"] or 0)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current tables don't use: replaced ones and those of failed loads.
@@ -149,6 +147,7 @@ class Snapshot:
             name: Contents(**contents) for name, contents in manifest.get("tables", {}).items()
         }
         self.marks: dict[str, Any] = manifest.get("marks", {})
+        self._scans: dict[tuple, DataFrame] = {}
 
     def has(self, table: Table) -> bool:
         return table.qualified_name in self.tables
@@ -168,7 +167,11 @@ class Snapshot:
             return self.warehouse.run_log.runs()
         if table is ETL_LOG:
             return self.warehouse.run_log.steps()
-        return self.warehouse.scan(table, self.contents(table).folders)
+        folders = self.contents(table).folders
+        key = (table, *folders)
+        if key not in self._scans:
+            self._scans[key] = self.warehouse.scan(table, folders)
+        return self._scans[key]
 
 
 class Transaction(Snapshot):
@@ -225,7 +228,8 @@ class Transaction(Snapshot):
         written = self.warehouse.write(table, changes)
         kept = self.contents(table).folders
         if written.counts.updated:
-            replaced = written.rows.where(f"{ACTION} != '{INSERTED}'").select(table.id_column)
+            stored = self.warehouse.scan(table, written.folders, with_action=True)
+            replaced = stored.where(f"{ACTION} != '{INSERTED}'").select(table.id_column)
             others = self.read(table).join(replaced, table.id_column, "left_anti")
             kept = self.warehouse.write(table, others).folders
         self._record(table, kept, written)

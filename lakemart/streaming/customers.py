@@ -47,7 +47,8 @@ def _update_history(tables: Transaction, states: DataFrame) -> None:
         written = tables.append(SIGHTINGS, unseen(firsts, tables.read(SIGHTINGS), _SALE))
     if not written.folders:
         return
-    mentioned = written.rows.select(*_KEY).distinct().withColumn("mentioned", F.lit(True))
+    added = tables.warehouse.scan(SIGHTINGS, written.folders)
+    mentioned = added.select(*_KEY).distinct().withColumn("mentioned", F.lit(True))
     sightings = look_up(tables.read(SIGHTINGS), mentioned, _KEY).where("mentioned")
     last_of_day = first_per_key(sightings, [*_KEY, "load_day"], F.desc("src_id"))
     renewed = versions_from_states(last_of_day, _KEY, "load_day", CUSTOMER.row_hash)
