@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.model.feeds import RAW_TABLES
-from lakemart.model.tables import CE_EMPLOYEES, CORE_TABLES, ETL_LOG, ETL_RUN, SQL_REQUESTS, Table
+from lakemart.model.tables import (
+    CE_EMPLOYEES,
+    CORE_TABLES,
+    EMPLOYEES_PUBLIC,
+    ETL_LOG,
+    ETL_RUN,
+    SQL_REQUESTS,
+    Table,
+)
 from lakemart.reports.employees import employees_public
 from lakemart.session import SPARK_ERRORS, describe, side_by_side
 from lakemart.sources.catalog import INTERNAL_TABLES, PUBLIC_TABLES, register_tables
@@ -72,7 +80,7 @@ def _name_parts(listed: str | list) -> list[str]:
 
 
 class Sandbox:
-    """A session that reads its own temporary views and the `catalog_tables`, and nothing else.
+    """A session that reads what is exposed to it and the `catalog_tables`, and nothing else.
 
     Naming a `restricted` table is refused as such, whether it exists or not. A statement that
     runs longer than `timeout` seconds is cancelled.
@@ -93,6 +101,19 @@ class Sandbox:
         self._permitted = {table.qualified_name for table in catalog_tables}
         self._timeout = timeout
 
+    def schema_notes(self) -> str:
+        """The readable tables with their columns and types, for a model's prompt."""
+        lines = []
+        for name in sorted(self._permitted):
+            columns = ", ".join(" ".join(column) for column in self.session.table(name).dtypes)
+            lines.append(f"{name}({columns})")
+        return "\n".join(lines)
+
+    def expose(self, name: str, rows: DataFrame) -> None:
+        """Let statements read these rows, a DataFrame of `session`, under this name."""
+        rows.createOrReplaceTempView(name)
+        self._permitted.add(name)
+
     def prepare(self, statement: str) -> DataFrame:
         """The statement's result, not yet computed. Raises `Refused`, or Spark's own error."""
         try:
@@ -175,8 +196,8 @@ def core_sandbox(spark: SparkSession, location: str, timeout: float | None = Non
     tables = open_tables(sandbox.session, location)
     for table in CORE_TABLES:
         if table is not CE_EMPLOYEES:
-            tables.read(table).createTempView(table.name)
-    employees_public(sandbox.session, location)
+            sandbox.expose(table.name, tables.read(table))
+    sandbox.expose(EMPLOYEES_PUBLIC.name, employees_public(sandbox.session, location))
     return sandbox
 
 

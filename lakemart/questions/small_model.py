@@ -1,0 +1,125 @@
+"""A small language model for SQL: the arithmetic that tuning and generation do inside a task.
+
+It predicts a statement's next token from the tokens before it and the words of the question,
+through one hidden layer. That is enough to learn a team's recurring questions on CPUs. It does
+not understand new kinds of questions; for those, give `generation.generate` a large model.
+"""
+
+import re
+import zlib
+from collections.abc import Iterable, Sequence
+
+import numpy as np
+
+MAX_REPLY_TOKENS = 512
+
+_END = 256
+_WINDOW = 16
+_EMBEDDING = 12
+_HIDDEN = 96
+_WORD_BUCKETS = 1024
+_EARLIER_QUESTION_WEIGHT = 0.1
+_LEARNING_RATE = 0.01
+
+
+class SmallModel:
+    """Tokens are the given `words` and, for all other text, its UTF-8 bytes.
+
+    The size of `weights`, one flat array, depends only on the number of words.
+    """
+
+    def __init__(self, words: Sequence[str], weights: np.ndarray | None = None):
+        self.words = list(words)
+        self._ids = {word: number for number, word in enumerate(words, _END + 1)}
+        self._texts = [*(bytes([byte]) for byte in range(_END)), b"", *map(str.encode, words)]
+        self._shapes = [
+            (len(self._texts), _EMBEDDING),
+            (_WINDOW * _EMBEDDING, _HIDDEN),
+            (_WORD_BUCKETS, _HIDDEN),
+            (_HIDDEN, len(self._texts)),
+        ]
+        if weights is None:
+            random = np.random.default_rng(0)
+            spreads = zip((0.5, 0.1, 0.0, 0.01), self._shapes)
+            weights = np.concatenate([random.normal(0, s, shape).ravel() for s, shape in spreads])
+        self.weights = np.array(weights, np.float32)
+
+    def _layers(self) -> list[np.ndarray]:
+        parts = np.split(self.weights, np.cumsum([a * b for a, b in self._shapes]))
+        return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
+
+    def encode(self, statement: str) -> list[int]:
+        """The statement's tokens. Known words lose their case, except within quotes."""
+        tokens = []
+        for piece in re.findall(r"'[^']*'|\"[^\"]*\"|\w+|.", statement, re.DOTALL):
+            tokens += [self._ids[piece.lower()]] if piece.lower() in self._ids else piece.encode()
+        return tokens
+
+    def decode(self, tokens: Iterable[int]) -> str:
+        return b"".join(self._texts[token] for token in tokens).decode(errors="replace")
+
+    @staticmethod
+    def _bags(prompts: Sequence[str]) -> np.ndarray:
+        """The hashed words of each prompt's question and, more faintly, of earlier questions."""
+        bags = np.zeros((len(prompts), _WORD_BUCKETS), np.float32)
+        for bag, prompt in zip(bags, prompts):
+            context, _, question = prompt.partition("\nQuestion: ")
+            earlier = " ".join(re.findall("^-- Previous question: (.*)", context, re.MULTILINE))
+            for text, weight in ((earlier, _EARLIER_QUESTION_WEIGHT), (question, 1)):
+                words = re.findall(r"\w+", text.lower())
+                bag[[zlib.crc32(word.encode()) % _WORD_BUCKETS for word in words]] = weight
+        return bags
+
+    def _forward(self, windows: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, ...]:
+        embedding, mixing, _, output = self._layers()
+        inputs = embedding[windows].reshape(len(windows), -1)
+        hidden = np.tanh(inputs @ mixing + asked)
+        return inputs, hidden, hidden @ output
+
+    def loss(self, prompts: Sequence[str], statements: Sequence[str]) -> tuple[float, int, np.ndarray]:
+        """The statements' summed cross-entropy, their token count, and the mean's gradient."""
+        _, mixing, wording, output = self._layers()
+        padded = [[_END] * _WINDOW + self.encode(statement) + [_END] for statement in statements]
+        views = [np.lib.stride_tricks.sliding_window_view(row, _WINDOW + 1) for row in padded]
+        windows, targets = np.hsplit(np.concatenate(views), [_WINDOW])
+        lengths, bags = [len(view) for view in views], self._bags(prompts)
+
+        inputs, hidden, scores = self._forward(windows, np.repeat(bags @ wording, lengths, axis=0))
+        scores -= scores.max(axis=1, keepdims=True)
+        errors = np.exp(scores)
+        totals = errors.sum(axis=1, keepdims=True)
+        loss = (np.log(totals) - np.take_along_axis(scores, targets, axis=1)).sum()
+
+        errors /= totals
+        errors[np.arange(len(targets)), targets.ravel()] -= 1
+        at_hidden = errors @ output.T * (1 - hidden**2)
+        at_embedding = np.zeros(self._shapes[0], np.float32)
+        np.add.at(at_embedding, windows.ravel(), (at_hidden @ mixing.T).reshape(-1, _EMBEDDING))
+        at_question = np.add.reduceat(at_hidden, np.cumsum([0, *lengths[:-1]]))
+        parts = [at_embedding, inputs.T @ at_hidden, bags.T @ at_question, hidden.T @ errors]
+        return float(loss), len(targets), np.concatenate(parts, axis=None) / len(targets)
+
+    def learn(self, batches: Iterable[tuple[Sequence[str], Sequence[str]]], pace: float) -> int:
+        """Take one Adam step per batch of prompts and statements; return the number of steps."""
+        mean, square, step = np.zeros_like(self.weights), np.zeros_like(self.weights), 0
+        for step, batch in enumerate(batches, 1):
+            gradient = self.loss(*batch)[2]
+            mean += 0.1 * (gradient - mean)
+            square += 0.01 * (gradient**2 - square)
+            spread = np.sqrt(square / (1 - 0.99**step)) + 1e-6
+            self.weights -= pace * _LEARNING_RATE * mean / spread
+        return step
+
+    def __call__(self, prompts: Sequence[str]) -> list[str]:
+        """Write each prompt's most likely statement, token by token."""
+        asked = self._bags(prompts) @ self._layers()[2]
+        written = np.full((len(prompts), _WINDOW + MAX_REPLY_TOKENS), _END)
+        unfinished = np.arange(len(prompts))
+        for start in range(MAX_REPLY_TOKENS):
+            if not len(unfinished):
+                break
+            windows = written[unfinished, start : start + _WINDOW]
+            tokens = self._forward(windows, asked[unfinished])[2].argmax(axis=1)
+            written[unfinished, start + _WINDOW] = tokens
+            unfinished = unfinished[tokens != _END]
+        return [self.decode(row[row != _END]) for row in written]

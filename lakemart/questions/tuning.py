@@ -1,0 +1,144 @@
+"""Adapting the small SQL model to the warehouse's questions, data-parallel on Spark.
+
+In an epoch every task trains its own copy on its share of the examples, and the copies are then
+averaged. Only the weights, whose size is fixed, pass between the tasks and the application.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakemart.questions import small_model
+from lakemart.questions.guards import OK, gate, logged_requests, statement_in
+from lakemart.questions.prompts import prompt, vocabulary
+from lakemart.questions.sandbox import core_sandbox
+from lakemart.questions.small_model import SmallModel
+from lakemart.questions.training import gold_pairs, with_split
+from lakemart.sources.files import Folder
+from lakemart.sources.scratch import materialize, new_folder
+
+# The model's code travels with the tasks, so that executors need not have lakemart installed.
+cloudpickle.register_pickle_by_value(small_model)
+
+EPOCHS = 3
+_BATCH_SIZE = 8
+# A task should take about this many steps before its copy is averaged with the others.
+_STEPS_PER_TASK = 64
+_WEIGHT_BLOCKS = 16
+
+
+def train_epoch(
+    model: SmallModel, examples: DataFrame, count: int, epoch: int, pace: float = 1.0
+) -> SmallModel:
+    """The model after one pass over `count` examples of `request_id`, `prompt` and `statement`."""
+    if not count:
+        return model
+    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    batch_size = min(_BATCH_SIZE, math.ceil(count / _STEPS_PER_TASK))
+    tasks = min(partitions, math.ceil(count / (batch_size * _STEPS_PER_TASK)))
+
+    def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        copy = SmallModel(model.words, model.weights)
+        batches = (
+            frame[["prompt", "statement"]].to_numpy()[start : start + batch_size].T
+            for frame in frames
+            for start in range(0, len(frame), batch_size)
+        )
+        if steps := copy.learn(batches, pace):
+            blocks = np.array_split(copy.weights, _WEIGHT_BLOCKS)
+            yield pd.DataFrame({"block": range(len(blocks)), "weights": blocks, "steps": steps})
+
+    def average(copies: pd.DataFrame) -> pd.DataFrame:
+        mean = np.average(np.stack(copies["weights"]), axis=0, weights=copies["steps"])
+        return copies.head(1).assign(weights=[mean.astype(np.float32)])
+
+    order, schema = F.xxhash64(F.lit(epoch), "request_id"), "block int, weights array<float>, steps int"
+    shuffled = examples.repartition(tasks, order).sortWithinPartitions(order)
+    averaged = shuffled.mapInPandas(train, schema).groupBy("block").applyInPandas(average, schema)
+    return SmallModel(model.words, np.concatenate([row.weights for row in sorted(averaged.collect())]))
+
+
+def pretrain(requests: DataFrame, schema_notes: str) -> SmallModel:
+    """A model that knows SQL but no questions, from the gated replies that have no gold SQL."""
+    statements = (
+        requests.where("gold_sql IS NULL")
+        .select("request_id", F.lit("").alias("prompt"), statement_in("reply").alias("statement"))
+        .where(gate("statement") == OK)
+        .distinct()
+    )
+    return train_epoch(SmallModel(vocabulary(schema_notes)), statements, statements.count(), epoch=0)
+
+
+def tuning_examples(requests: DataFrame) -> DataFrame:
+    """The pairs of the training examples, in the same split, as `prompt` and `statement`."""
+    examples = with_split(gold_pairs(requests)).select(
+        "request_id",
+        "split",
+        prompt(F.col("question"), F.lit(""), "", "").alias("prompt"),
+        statement_in("gold_sql").alias("statement"),
+    )
+    return materialize(examples, "tuning-examples")
+
+
+def fine_tune(base: SmallModel, examples: DataFrame, epochs: int = EPOCHS) -> list[SmallModel]:
+    """The base model, and what each epoch on the training split makes of it at a falling pace."""
+    training = examples.where("split = 'train'")
+    count, models = training.count(), [base]
+    for done in range(epochs):
+        models.append(train_epoch(models[-1], training, count, done + 1, pace=1 - done / epochs))
+    return models
+
+
+def held_out_loss(models: Sequence[SmallModel], examples: DataFrame) -> DataFrame:
+    """Each model's mean cross-entropy per statement token on the test split, in one pass."""
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            batches = [frame[start : start + 64] for start in range(0, len(frame), 64)]
+            yield pd.DataFrame(
+                (epoch, len(batch), *model.loss(batch["prompt"], batch["statement"])[:2])
+                for batch in batches
+                for epoch, model in enumerate(models)
+            )
+
+    return (
+        examples.where("split = 'test'")
+        .mapInPandas(score, "epoch int, examples bigint, loss double, tokens bigint")
+        .groupBy("epoch")
+        .agg(
+            F.sum("examples").alias("held_out_examples"),
+            F.sum("tokens").alias("held_out_tokens"),
+            F.round(F.sum("loss") / F.sum("tokens"), 4).alias("held_out_loss"),
+        )
+    )
+
+
+def save_model(spark: SparkSession, model: SmallModel, folder: str) -> None:
+    """Save the model in a folder that has none yet."""
+    document = {"words": model.words, "weights": model.weights.tolist()}
+    Folder(spark, folder).add_json("model.json", [document])
+
+
+def load_model(spark: SparkSession, folder: str) -> SmallModel:
+    """The model saved in this folder."""
+    return SmallModel(**Folder(spark, folder).read_json("model.json"))
+
+
+def fine_tune_sql_model(
+    spark: SparkSession, location: str, output: str | None = None, epochs: int = EPOCHS
+) -> DataFrame:
+    """Pretrain the small model on logged replies, tune it on the gold pairs, and save it.
+
+    Returns the held-out loss after each epoch; epoch 0 is the model before tuning.
+    """
+    requests = logged_requests(spark, location)
+    examples = tuning_examples(requests)
+    base = pretrain(requests, core_sandbox(spark, location).schema_notes())
+    models = fine_tune(base, examples, epochs)
+    save_model(spark, models[-1], output or new_folder(spark, "sql-model"))
+    return held_out_loss(models, examples)

@@ -1,0 +1,80 @@
+"""Tuning the small model and generating with it: its arithmetic, and its held-out accuracy."""
+
+import io
+import json
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from lakemart.model.tables import SQL_REQUESTS
+from lakemart.questions import generation, tuning
+from lakemart.questions.evaluation import normalised
+from lakemart.questions.guards import logged_requests, screen_questions
+from lakemart.questions.small_model import SmallModel
+from lakemart.sources.scratch import literal_rows
+from tests.support import rows_of
+
+
+def test_tokens_give_back_any_statement():
+    model = SmallModel(["select", "year"])
+    statement = "SELECT \"Year\", Années, 'Select 😀'\n"
+    assert model.decode(model.encode(statement)) == statement.replace("SELECT", "select")
+
+
+def test_the_gradient_agrees_with_finite_differences():
+    model = SmallModel(["select"])
+    batch = (["\nQuestion: one?", "\nQuestion: two?"], ["select 1", "select 22"])
+    model.learn([batch] * 3, pace=1)
+    _, tokens, gradient = model.loss(*batch)
+    for part in np.array_split(np.arange(len(gradient)), 40):
+        index = part[np.abs(gradient[part]).argmax()]
+        nudge = np.zeros_like(gradient)
+        nudge[index] = 0.01
+        above, below = (SmallModel(model.words, model.weights + n) for n in (nudge, -nudge))
+        slope = (above.loss(*batch)[0] - below.loss(*batch)[0]) / 0.02 / tokens
+        assert slope == pytest.approx(gradient[index], rel=0.02, abs=1e-4)
+
+
+def test_the_tuned_model_answers_held_out_questions(spark, tables_dir, tmp_path):
+    report = tuning.fine_tune_sql_model(spark, tables_dir, str(tmp_path))
+    losses = [loss for _, loss in rows_of(report, "epoch", "held_out_loss")]
+    assert len(losses) == 4 and losses[-1] < losses[0] / 4
+
+    written = generation.generate_sql_batch(spark, tables_dir, tuning.load_model(spark, str(tmp_path)))
+    screened = screen_questions(spark, tables_dir).where("verdict = 'ok'")
+    assert rows_of(written, "request_id") == rows_of(screened, "request_id")
+    held_out = tuning.tuning_examples(logged_requests(spark, tables_dir)).where("split = 'test'")
+    is_right = (normalised("sql_text") == normalised("statement")).cast("int")
+    assert held_out.join(written, "request_id").agg(F.avg(is_right)).first()[0] >= 0.8
+
+
+def test_a_model_sees_whole_prompts_and_no_refused_question(spark):
+    # A chat made up for the test.
+    chat = [{"role": "user", "content": "Sales?"}, {"role": "assistant", "content": "SELECT 1"}]
+    records = [
+        {"request_id": 1, "question": " By year? ", "history": chat},
+        {"request_id": 2, "question": "x; DROP it"},
+    ]
+    requests = literal_rows(spark, records, SQL_REQUESTS.ddl)
+    echoed = generation.generate(requests, list, "NOTES", "RULES", tasks=1)
+    assert rows_of(echoed, "request_id", "reply") == [
+        (
+            1,
+            "### Instructions:\nRULES\n\n### Input:\nNOTES\n"
+            "\n-- Recent context (for reference only):\n"
+            "-- Previous question: Sales?\n-- Previous SQL: SELECT 1\n"
+            "\nQuestion: By year?\n\n### Response:\n",
+        ),
+        (2, None),
+    ]
+
+
+def test_a_served_model_posts_each_prompt(monkeypatch):
+    def answer(request, timeout):
+        sent = json.loads(request.data)
+        return io.StringIO(json.dumps({"response": f"{sent['model']}: {sent['prompt']}"}))
+
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    model = generation.served_model("http://model.example.test/generate", "tuned")
+    assert model(["a", "b"]) == ["tuned: a", "tuned: b"]
