@@ -39,7 +39,7 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    print("Loaded", *run_load(warehouse, options.layers, options.load_date))
+    print("Loaded", *run_load(warehouse, options.layers, options.load_date, options.rebuild))
 
 
 def _resume(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -93,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_load, "take the raw rows through staging, core and star")
     sub.add_argument("--layers", nargs="+", type=str.upper, choices=LAYERS, default=list(LAYERS))
     sub.add_argument("--load-date", type=date.fromisoformat, help="when new versions start")
+    sub.add_argument("--rebuild", action="store_true", help="stage all raw rows anew")
 
     command(_resume, "finish a load that failed or was killed")
 

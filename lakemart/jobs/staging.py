@@ -45,7 +45,7 @@ def reject_sales(spark: SparkSession, location: str) -> DataFrame:
     """The reject table: invalid sales of both feeds with their reasons and the raw row as JSON."""
     warehouse = working_copy(spark, location, RAW_TABLES)
     with layer_run(warehouse, STAGING_LAYER) as run:
-        run.steps({"staging.rejects": partial(store_rejects, run, FEEDS)})
+        run.steps({"staging.rejects": partial(store_rejects, run, dict.fromkeys(FEEDS))})
     stored = warehouse.read(REJECT_SALES)
     return stored.select("source_system", "src_id", "source_table", "reject_reason", "raw_data")
 

@@ -10,7 +10,7 @@ from lakemart.functions.numbers import read_amount, read_count
 from lakemart.functions.text import null_if_empty, phone_number, row_hash, title_case
 from lakemart.layers.validation import valid_sales
 from lakemart.model.conventions import PERCENT
-from lakemart.model.feeds import LINEAGE, Feed, Kind
+from lakemart.model.feeds import Feed, Kind
 from lakemart.operators.rows import union_all
 
 
@@ -67,9 +67,12 @@ def clean(raw: DataFrame, feed: Feed) -> DataFrame:
     return raw.withColumns(cleaned).withColumns(hashes).selectExpr(*feed.staged.columns)
 
 
-def stage(raw: DataFrame, feed: Feed) -> DataFrame:
-    """One feed's valid sales, cleaned. Only the rows and columns that are kept get cleaned."""
-    return clean(valid_sales(raw), feed)
+def stage(raw: DataFrame, feed: Feed, earlier: DataFrame | None = None) -> DataFrame:
+    """One feed's valid sales that are not among the `earlier` staged ones, cleaned.
+
+    Only the rows and columns that are kept get cleaned.
+    """
+    return clean(valid_sales(raw, earlier), feed)
 
 
 def unite(rows_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:

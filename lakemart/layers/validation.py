@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.dates import read_date
-from lakemart.functions.formats import LOSSLESS_JSON
+from lakemart.functions.formats import json_object
 from lakemart.functions.numbers import read_amount, read_count, states_amount
 from lakemart.model.feeds import Feed
-from lakemart.operators.rows import first_per_key
+from lakemart.operators.rows import first_per_key, unseen
 
 VALID = "valid"
 DUPLICATE = "duplicate"
@@ -84,9 +84,14 @@ def broken_rules() -> Column:
     return F.array_compact(F.array(*(F.when(~rule.passes(), rule.column) for rule in RULES)))
 
 
-def valid_sales(raw: DataFrame) -> DataFrame:
-    """Of each transaction in one feed, the first raw row to arrive without a fault."""
-    return first_per_key(raw.where(is_faultless()), [sale_id()], "src_id")
+def valid_sales(raw: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Of each transaction in one feed, the first raw row to arrive without a fault.
+
+    Transactions among the `earlier` staged sales have had their first row already.
+    """
+    key = ["transaction_id"]
+    firsts = first_per_key(raw.where(is_faultless()).withColumn(*key, sale_id()), key, "src_id")
+    return firsts if earlier is None else unseen(firsts, earlier, key)
 
 
 def judge(raw: DataFrame) -> DataFrame:
@@ -112,24 +117,12 @@ def judge(raw: DataFrame) -> DataFrame:
 
 
 def rejects(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The first invalid row of each transaction id, with its reasons and the whole row as JSON.
-
-    `invalid_rows` says how many raw rows the reject stands for.
-    """
-    return (
-        raw.where(~is_faultless())
-        .groupBy(sale_id())
-        .agg(
-            F.min_by(F.struct(*raw.columns), "src_id").alias("_row"),
-            F.count("*").alias("invalid_rows"),
-        )
-        .select("_row.*", "_row", "invalid_rows")
-        .select(
-            F.lit(feed.system).alias("source_system"),
-            "src_id",
-            F.lit(feed.raw.qualified_name).alias("source_table"),
-            reject_reason().alias("reject_reason"),
-            F.to_json("_row", LOSSLESS_JSON).alias("raw_data"),
-            "invalid_rows",
-        )
+    """The first invalid row of each transaction id, with its reasons and the whole row as JSON."""
+    return first_per_key(raw.where(~is_faultless()), [sale_id()], "src_id").select(
+        F.lit(feed.system).alias("source_system"),
+        "src_id",
+        sale_id().alias("transaction_id"),
+        F.lit(feed.raw.qualified_name).alias("source_table"),
+        reject_reason().alias("reject_reason"),
+        json_object("*").alias("raw_data"),
     )

@@ -91,8 +91,8 @@ REJECT_SALES = Table(
     "stg_cln",
     "reject_sales",
     ids("reject_id", "src_id")
-    | texts("source_system", "source_table", "reject_reason", "raw_data")
-    | {"invalid_rows": "bigint", "rejected_at": TIMESTAMP},
+    | texts("transaction_id", "source_system", "source_table", "reject_reason", "raw_data")
+    | {"rejected_at": TIMESTAMP},
 )
 
 CE_SUPPLIERS = Table(

@@ -152,7 +152,7 @@ def register_log_views(spark: SparkSession, location: str, now: datetime) -> Non
 
 
 def export_log_csv(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Export the step log as CSV files to a new folder; return each row's record as written."""
+    """Export the step log as CSV files to a new folder; return each row's CSV record."""
     columns = ["log_id", "run_id", "procedure_name", "status", "rows_inserted", "error_message"]
     log = open_tables(spark, location).read(ETL_LOG).select(columns)
     write_csv(log, output or new_folder(spark, "log-csv"))

@@ -62,25 +62,40 @@ def version_changes(
     on `load_date` is overwritten under its own id, so a key never gets two versions on one day
     and never loses its active one.
     """
-    same_day_id = F.max(F.when(F.col("start_dt") == F.lit(load_date), F.col(id_column)))
-    changes = detect_changes(versions, incoming, key, row_hash, same_day_id.alias(id_column))
-    is_new = F.col("change_type") == NEW
-    opened = changes.withColumns(
-        {
-            "start_dt": F.when(is_new, F.lit(BEGINNING_OF_TIME)).otherwise(F.lit(load_date)),
-            "end_dt": F.lit(END_OF_TIME),
-            "is_active": F.lit(True),
-            ACTION: F.when(F.col(id_column).isNull(), INSERTED).otherwise(OVERWRITTEN),
-        }
-    ).drop("change_type")
+    stored_id, day = F.col(id_column), F.lit(load_date)
+    changes = detect_changes(
+        versions,
+        incoming,
+        key,
+        row_hash,
+        F.max(F.when(F.col("start_dt") == day, stored_id)).alias(id_column),
+        F.min(F.when(F.col("is_active"), stored_id)).alias("_first_active"),
+    )
+    opening = {
+        **{name: F.col(name) if name in changes.columns else F.lit(None) for name in versions.columns},
+        "start_dt": F.when(F.col("change_type") == NEW, F.lit(BEGINNING_OF_TIME)).otherwise(day),
+        "end_dt": F.lit(END_OF_TIME),
+        "is_active": F.lit(True),
+        ACTION: F.when(stored_id.isNull(), INSERTED).otherwise(OVERWRITTEN),
+    }
+    opened = F.struct(*(value.alias(name) for name, value in opening.items()))
+    active = F.col("_active")
     closed = (
-        versions.where("is_active")
-        .join(changes.select(*key, F.col(id_column).alias("_overwritten")), list(key))
-        .where(~F.col(id_column).eqNullSafe(F.col("_overwritten")))
-        .withColumns({"end_dt": F.lit(load_date), "is_active": F.lit(False), ACTION: F.lit(CLOSED)})
-        .drop("_overwritten")
+        active.withField("end_dt", day)
+        .withField("is_active", F.lit(False))
+        .withField(ACTION, F.lit(CLOSED))
+    )
+    # Both kinds of row come from one join, so that the incoming states are computed only once.
+    both = F.array(
+        F.when(active[id_column].eqNullSafe(F.col("_first_active")), opened),
+        F.when(active.isNotNull() & ~active[id_column].eqNullSafe(stored_id), closed),
+    )
+    active_versions = versions.where("is_active").select(*key, F.struct("*").alias("_active"))
+    return (
+        changes.join(active_versions, list(key), "left")
+        .select(F.inline(both))
+        .where(f"{ACTION} IS NOT NULL")
     )
-    return opened.unionByName(closed, allowMissingColumns=True)
 
 
 def mirror_changes(

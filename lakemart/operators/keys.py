@@ -9,8 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemart.session import shuffle_partitions
+
 _LANES_PER_PARTITION = 8
-_BUCKET_BITS = 16
+
+
+def _lanes(rows: DataFrame) -> int:
+    return _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
 def fill_ids(rows: DataFrame, id_column: str, key: Sequence[str], last_id: int) -> DataFrame:
@@ -21,7 +26,7 @@ def fill_ids(rows: DataFrame, id_column: str, key: Sequence[str], last_id: int)
     """
     if id_column not in rows.columns:
         rows = rows.withColumn(id_column, F.lit(None).cast("bigint"))
-    lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = _lanes(rows)
     in_lane = Window.partitionBy("_lane").orderBy(F.asc_nulls_first(id_column), *key)
     turn = F.row_number().over(in_lane).cast("bigint") - 1
     return (
@@ -56,9 +61,12 @@ def number_in_buckets(
 
 
 def number_gapless(rows: DataFrame, column: str, key: Sequence[str], seed: int = 0) -> DataFrame:
-    """Number the rows 1 to n in the pseudo-random order that `seed` gives their unique `key`."""
+    """Number the rows 1 to n in the pseudo-random order that `seed` gives their unique `key`.
+
+    The buckets are ranges of that order, so their number has no effect on the result.
+    """
     scrambled = F.xxhash64(F.lit(seed), *key)
-    leading_bits = F.shiftright(scrambled, 64 - _BUCKET_BITS)
+    leading_bits = F.shiftright(scrambled, 64 - _lanes(rows).bit_length())
     return number_in_buckets(rows, column, leading_bits, scrambled, *key)
 
 

@@ -6,18 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lakemart.layers.core import as_transactions, link_members, member_changes
+from lakemart.layers.staging import unite
 from lakemart.model.entities import ENTITIES, SALE_ENTITIES, SALE_KEY, Entity
+from lakemart.model.feeds import FEEDS, Feed
 from lakemart.model.tables import CE_TRANSACTIONS
 from lakemart.operators.rows import unseen
 from lakemart.plans.layer_run import LayerRun
-from lakemart.plans.staging import stored_sales
 from lakemart.sources.run_log import RowCounts
 from lakemart.sources.scratch import materialize
 
 
 def load_core(run: LayerRun, sales: DataFrame | None = None) -> None:
-    """Load staged sales, by default the stored ones, into all seven core tables."""
-    sales = stored_sales(run.tables) if sales is None else sales
+    """Load staged sales into all seven core tables; by default, the stored ones not yet loaded."""
+    if sales is None:
+        sales = unite({feed: _sales_to_load(run, feed) for feed in FEEDS})
     load_members(run, sales, ENTITIES)
     run.steps({"core.transaction": partial(_append_transactions, run, sales)})
 
@@ -34,6 +36,11 @@ def load_members(run: LayerRun, sales: DataFrame, entities: Sequence[Entity]) ->
         )
 
 
+def _sales_to_load(run: LayerRun, feed: Feed) -> DataFrame:
+    new_rows = run.take_new_rows(feed.staged)
+    return run.tables.read(feed.staged) if new_rows is None else new_rows
+
+
 def _merge_members(run: LayerRun, sales: DataFrame, entity: Entity) -> RowCounts:
     parents = run.tables.read(entity.parent.core) if entity.parent else None
     changes = member_changes(sales, entity, run.tables.read(entity.core), run.load_date, parents)

@@ -29,6 +29,7 @@ class LayerRun:
     tables: Transaction
     log: Run
     load_date: date
+    rebuild: bool = False
     now: datetime = field(default_factory=utc_now)
     written: dict[Table, Written] = field(default_factory=dict)
 
@@ -37,6 +38,19 @@ class LayerRun:
         logged = [partial(self.log.step, name, work) for name, work in steps.items()]
         side_by_side(self.tables.spark, logged)
 
+    def take_new_rows(self, table: Table) -> DataFrame | None:
+        """The rows that an input table has gained since the last successful run that took them.
+
+        None means that the whole table has to be gone through: on the first run, on a `rebuild`,
+        and after some of its rows were replaced.
+        """
+        mark = f"taken.{table.qualified_name}"
+        last = None if self.rebuild else self.tables.marks.get(mark)
+        folders = None if last is None else self.tables.appended_since(table, last)
+        if folders != []:
+            self.tables.marks[mark] = self.tables.version
+        return None if folders is None else self.tables.warehouse.scan(table, folders)
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Set the update time of the rows, and the insert time of those that have none."""
         now = timestamp(self.now)
@@ -67,17 +81,21 @@ class LayerRun:
 
 @contextmanager
 def layer_run(
-    warehouse: Warehouse, layer: str, load_date: date | None = None, **details: Any
+    warehouse: Warehouse,
+    layer: str,
+    load_date: date | None = None,
+    rebuild: bool = False,
+    **details: Any,
 ) -> Iterator[LayerRun]:
     """Run a layer's steps in the block: all their changes are published, or on an error none.
 
     New versions start on `load_date`, by default today. `details` go into the run's record.
     """
     load_date = load_date or utc_now().date()
-    log = warehouse.run_log.start(layer, load_date=load_date, **details)
+    log = warehouse.run_log.start(layer, load_date=load_date, rebuild=rebuild, **details)
     try:
         with warehouse.transaction() as tables:
-            yield LayerRun(tables, log, load_date)
+            yield LayerRun(tables, log, load_date, rebuild)
     except Exception as error:
         log.finish(warehouse.manifests.last_number(), error)
         raise

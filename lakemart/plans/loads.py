@@ -33,11 +33,13 @@ def run_load(
     warehouse: Warehouse,
     layers: Iterable[str] = tuple(LAYERS),
     load_date: date | None = None,
+    rebuild: bool = False,
     attempt: int = 1,
 ) -> dict[str, LayerRun]:
     """Run the named layers in dependency order, stopping at the first that fails.
 
-    Running it again on the same raw rows adds and changes nothing.
+    Each layer works on what the one before it has gained, so running a load again adds and
+    changes nothing. With `rebuild`, all raw rows are staged anew, as after a change of the rules.
     """
     wanted = {layer.upper() for layer in layers}
     if unknown := sorted(wanted - LAYERS.keys()):
@@ -48,7 +50,7 @@ def run_load(
     for position, layer in enumerate(ordered, 1):
         details = {"attempt": attempt, "later_layers": ordered[position:]}
         try:
-            with layer_run(warehouse, layer, load_date, **details) as runs[layer]:
+            with layer_run(warehouse, layer, load_date, rebuild, **details) as runs[layer]:
                 LAYERS[layer](runs[layer])
         except Exception as error:
             raise LoadFailed(layer) from error
@@ -74,6 +76,7 @@ def resume_load(warehouse: Warehouse) -> dict[str, LayerRun]:
         warehouse,
         unfinished + last["later_layers"],
         date.fromisoformat(last["load_date"]),
+        last.get("rebuild", False),
         last["attempt"] + 1,
     )
 

@@ -1,6 +1,7 @@
 """Loading the staging layer: a clean table per feed and the shared reject table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from lakemart.functions.dates import timestamp
 from lakemart.functions.measures import money_total_or_zero
 from lakemart.layers.staging import stage, unite
-from lakemart.layers.validation import rejects
+from lakemart.layers.validation import is_faultless, rejects
 from lakemart.model.feeds import FEEDS, Feed
 from lakemart.model.tables import REJECT_SALES
+from lakemart.operators.merge import insert_changes
 from lakemart.operators.rows import union_all
 from lakemart.plans.layer_run import LayerRun
 from lakemart.sources.run_log import RowCounts
@@ -20,24 +22,45 @@ from lakemart.sources.tables import Tables
 
 
 def load_staging(run: LayerRun, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Rebuild the clean tables and rejects of these feeds from all their raw rows."""
-    steps = {f"staging.{feed.name}": partial(store_clean, run, feed) for feed in feeds}
-    run.steps({**steps, "staging.rejects": partial(store_rejects, run, feeds)})
+    """Make the clean tables and rejects of these feeds what all their raw rows call for.
 
+    They are rebuilt and overwritten, unless the raw table has only grown since the last run.
+    Then staging just the new rows gives the same tables.
+    """
+    new = {feed: run.take_new_rows(feed.raw) for feed in feeds}
+    steps = {f"staging.{feed.name}": partial(store_clean, run, feed, new[feed]) for feed in feeds}
+    run.steps({**steps, "staging.rejects": partial(store_rejects, run, new)})
 
-def store_clean(run: LayerRun, feed: Feed) -> RowCounts:
-    """Overwrite the feed's clean table. Invalid and repeated rows count as skipped."""
-    raw = run.tables.read(feed.raw)
-    staged = run.tables.replace(feed.staged, stage(raw, feed)).counts.inserted
-    return RowCounts(inserted=staged, skipped=raw.count() - staged)
 
+def store_clean(run: LayerRun, feed: Feed, new_rows: DataFrame | None = None) -> RowCounts:
+    """Overwrite the feed's clean table or, given `new_rows`, extend it by those raw rows.
 
-def store_rejects(run: LayerRun, feeds: Sequence[Feed]) -> RowCounts:
-    """Replace the rejects of these feeds, leaving those of any other feed as they are."""
-    run.tables.delete(REJECT_SALES, F.col("source_system").isin([feed.system for feed in feeds]))
-    rows = union_all(rejects(run.tables.read(feed.raw), feed) for feed in feeds)
-    stamped = rows.withColumn("rejected_at", timestamp(run.now))
-    return run.merge(REJECT_SALES, stamped, ["source_system", "src_id"])
+    Invalid and repeated rows count as skipped.
+    """
+    tables = run.tables
+    if new_rows is None:
+        raw = tables.read(feed.raw)
+        written = tables.replace(feed.staged, stage(raw, feed))
+    else:
+        raw = new_rows
+        written = tables.append(feed.staged, stage(raw, feed, earlier=tables.read(feed.staged)))
+    return replace(written.counts, skipped=raw.count() - written.counts.inserted)
+
+
+def store_rejects(run: LayerRun, new_rows: Mapping[Feed, DataFrame | None]) -> RowCounts:
+    """Add the rejects among each feed's new raw rows or, for None, replace all of that feed's.
+
+    The rejects of a feed that is not named stay as they are.
+    """
+    tables, key = run.tables, ["source_system", "transaction_id"]
+    if rebuilt := [feed.system for feed, rows in new_rows.items() if rows is None]:
+        tables.delete(REJECT_SALES, F.col("source_system").isin(rebuilt))
+    found = union_all(
+        rejects(tables.read(feed.raw) if rows is None else rows, feed)
+        for feed, rows in new_rows.items()
+    )
+    changes = insert_changes(tables.read(REJECT_SALES), found, key)
+    return run.merge(REJECT_SALES, changes.withColumn("rejected_at", timestamp(run.now)), key)
 
 
 def stored_sales(tables: Tables) -> DataFrame:
@@ -56,21 +79,20 @@ def staging_metrics(tables: Tables) -> DataFrame:
     raw = unite({feed: tables.read(feed.raw) for feed in FEEDS})
     parts = [
         literal_rows(tables.spark, feeds, "source_system string"),
-        raw.select("source_system", F.lit(True).alias("is_raw")),
+        raw.select("source_system", is_faultless().alias("faultless")),
         stored_sales(tables).select("source_system", "transaction_sale_amount"),
-        tables.read(REJECT_SALES).select("source_system", "invalid_rows"),
+        tables.read(REJECT_SALES).select("source_system", "reject_id"),
     ]
-    total, staged = F.count("is_raw"), F.count("transaction_sale_amount")
-    invalid = F.coalesce(F.sum("invalid_rows"), F.lit(0))
+    staged = F.count("transaction_sale_amount")
     return (
         union_all(parts)
         .groupBy("source_system")
         .agg(
-            total.alias("total_rows"),
+            F.count("faultless").alias("total_rows"),
             staged.alias("staged_rows"),
-            (total - staged - invalid).alias("duplicate_rows"),
-            invalid.alias("invalid_rows"),
-            F.count("invalid_rows").alias("rejected_rows"),
+            (F.count_if("faultless") - staged).alias("duplicate_rows"),
+            F.count_if(~F.col("faultless")).alias("invalid_rows"),
+            F.count("reject_id").alias("rejected_rows"),
             money_total_or_zero("transaction_sale_amount").alias("staged_amount"),
         )
     )

@@ -115,7 +115,7 @@ class Evaluation:
         self._status.add({"complete": False})
         pairs = requests.where("gold_sql IS NOT NULL")
         wanted = pairs if start_from is None else pairs.where(F.col("request_id") >= start_from)
-        admitted = admit(self._unscored(wanted), "model_name", "category", "gold_sql")
+        admitted = self._unscored(admit(wanted, "model_name", "category", "gold_sql"))
         pending = materialize(admitted, "pairs").withColumn(
             "gold_statement", F.rtrim("gold_sql", F.lit(WHITE_SPACE + ";"))
         )

@@ -16,6 +16,7 @@ from lakemart.questions.guards import OK, gate, logged_requests, screen, stateme
 from lakemart.questions.prompts import INSTRUCTIONS, history_text, prompt
 from lakemart.questions.sandbox import core_sandbox
 from lakemart.questions.tuning import fine_tune, pretrain, tuning_examples
+from lakemart.session import shuffle_partitions
 from lakemart.sources.scratch import materialize
 
 Model = Callable[[Sequence[str]], Sequence[str | None]]
@@ -53,8 +54,7 @@ def generate(
     using the result never calls the model again. The long schema notes join a prompt only in the
     task that answers it.
     """
-    spark = requests.sparkSession
-    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or shuffle_partitions(requests.sparkSession)
     parts = F.array(stripped("question"), history_text(F.col("history")))
     prompt_id = F.when(screen("question") == OK, F.sha2(F.to_json(parts), 256))
     keyed = requests.drop("reply").withColumn("prompt_id", prompt_id)

@@ -19,6 +19,7 @@ from lakemart.questions.prompts import prompt, vocabulary
 from lakemart.questions.sandbox import core_sandbox
 from lakemart.questions.small_model import SmallModel
 from lakemart.questions.training import gold_pairs, with_split
+from lakemart.session import shuffle_partitions
 from lakemart.sources.files import Folder
 from lakemart.sources.scratch import materialize, new_folder
 
@@ -38,7 +39,7 @@ def train_epoch(
     """The model after one pass over `count` examples of `request_id`, `prompt` and `statement`."""
     if not count:
         return model
-    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(examples.sparkSession)
     batch_size = min(_BATCH_SIZE, math.ceil(count / _STEPS_PER_TASK))
     tasks = min(partitions, math.ceil(count / (batch_size * _STEPS_PER_TASK)))
 

@@ -41,6 +41,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session splits its work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def describe(error: BaseException) -> str:
     """An error's kind and first line, without any stack trace."""
     cause = getattr(error, "java_exception", None)

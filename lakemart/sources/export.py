@@ -1,31 +1,27 @@
 """Exporting results as CSV or JSON. An export never replaces a folder that exists."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lakemart.functions.formats import LOSSLESS_JSON, csv_record
-
-# `monotonically_increasing_id` counts a task's rows in this many low bits.
-_ROW_BITS = 33
+from lakemart.functions.formats import LOSSLESS_JSON
 
 
 def write_csv(result: DataFrame, path: str) -> None:
-    """Write UTF-8 CSV files, one per task, each beginning with a header of column names.
+    """Write UTF-8 CSV files, each with a header of column names.
 
-    Spark's CSV writer has quoting rules of its own, so the records of `csv_record` are written
-    as text, and the first record of every task brings the header along.
+    The records are those of `csv_record`. In a file, two more things are quoted, without which
+    a reader would split or skip a record: a carriage return, and a line's only field if empty.
     """
-    positional = result.toDF(*(f"c{index}" for index in range(len(result.columns))))
-    header = csv_record(*map(F.lit, result.columns))
-    record = csv_record(*map(F.col, positional.columns))
-    lines = positional.select(F.concat_ws("\n", F.when(_is_first_of_task(), header), record))
-    # Spark writes a file for its first task even without rows, so that task gets a bare header.
-    bare_header = result.sparkSession.range(0, 1, numPartitions=1).select(header)
-    bare_header.union(lines).write.option("maxRecordsPerFile", 0).text(path)
-
-
-def _is_first_of_task() -> Column:
-    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1) == 0
+    nothing = '""' if len(result.columns) == 1 else ""
+    result.write.csv(
+        path,
+        header=True,
+        escape='"',
+        nullValue=nothing,
+        emptyValue=nothing,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        lineSep="\n",
+    )
 
 
 def write_json(result: DataFrame, path: str) -> DataFrame:

@@ -31,6 +31,8 @@ LOADED = "LOADED"
 SKIPPED = "SKIPPED"
 PURGED = "PURGED"
 FAILED = "FAILED"
+# Up to this many files, their list (some 20 MB) is broadcast rather than their rows shuffled.
+_BROADCAST_FILES = 50_000
 
 
 @dataclass(frozen=True)
@@ -212,10 +214,12 @@ class _FeedIngest:
 
         spark, now = self.tables.spark, timestamp(self.now)
         ddl = "file_uri string, name string, kind string, first_id bigint"
+        per_file = literal_rows(spark, ranges, ddl)
+        per_file = per_file.hint("broadcast" if len(ranges) <= _BROADCAST_FILES else "merge")
         return (
             read_extracts(spark, self.feed, [self.landing / name for name in sorted(wanted)])
             .where(F.col("batch_id").isin(sorted(_batches(pieces, LOADED))))
-            .join(literal_rows(spark, ranges, ddl), "file_uri")
+            .join(per_file, "file_uri")
             .withColumns(
                 {
                     "src_id": F.col("first_id") + F.col("file_row"),

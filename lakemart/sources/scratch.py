@@ -46,7 +46,7 @@ def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]], ddl:
     parsed = F.from_json(F.lit(to_json(records)), f"array<struct<{ddl}>>", {"mode": "FAILFAST"})
     rows = spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
     # The optimizer drops joins with a table that it can see to be empty.
-    return rows if records else rows.where(F.lit(False))
+    return rows if records else rows.limit(0)
 
 
 def read_json(spark: SparkSession, folder: Folder, name: str, ddl: str) -> DataFrame:

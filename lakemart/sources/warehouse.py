@@ -29,8 +29,9 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class Contents:
-    """A table's folders, and the highest id it ever held (None if not yet looked up)."""
+    """A table's schema, its folders, and the highest id it ever held (None if not looked up)."""
 
+    schema: str
     folders: list[str]
     last_id: int | None
 
@@ -153,7 +154,7 @@ class Snapshot:
         return table.qualified_name in self.tables
 
     def contents(self, table: Table) -> Contents:
-        return self.tables.get(table.qualified_name, Contents([], 0))
+        return self.tables.get(table.qualified_name, Contents(table.ddl, [], 0))
 
     def is_empty(self, table: Table) -> bool:
         return not self.contents(table).folders
@@ -173,6 +174,12 @@ class Snapshot:
             self._scans[key] = self.warehouse.scan(table, folders)
         return self._scans[key]
 
+    def appended_since(self, table: Table, version: int) -> list[str] | None:
+        """The folders added to the table since that version; None if rows were also replaced."""
+        earlier = set(self.warehouse.snapshot(version).contents(table).folders)
+        folders = self.contents(table).folders
+        return [f for f in folders if f not in earlier] if earlier.issubset(folders) else None
+
 
 class Transaction(Snapshot):
     """A snapshot that sees its own changes. Threads may change different tables at once."""
@@ -185,14 +192,14 @@ class Transaction(Snapshot):
 
     def create(self, table: Table) -> None:
         """Declare an empty table unless it exists."""
-        self.tables.setdefault(table.qualified_name, Contents([], 0))
+        self.tables[table.qualified_name] = self.contents(table)
 
     def adopt(self, table: Table, paths: list[str]) -> None:
         """Start a table from existing Parquet data without copying it; that data never changes."""
         if table.partition_by or not self.is_empty(table):
             raise ValueError(f"{table.qualified_name} has rows or partitions and cannot adopt any.")
         folders = [Folder(self.spark, path).path for path in paths]
-        self.tables[table.qualified_name] = Contents(folders, None)
+        self.tables[table.qualified_name] = Contents(table.ddl, folders, None)
 
     def last_id(self, table: Table) -> int:
         """Where the table's sequence stands: new ids have to be greater."""
@@ -251,7 +258,7 @@ class Transaction(Snapshot):
         folders = kept + written.folders
         if folders != self.contents(table).folders or not self.has(table):
             last_id = max(self.last_id(table), written.last_id) if table.numbered else 0
-            self.tables[table.qualified_name] = Contents(folders, last_id)
+            self.tables[table.qualified_name] = Contents(table.ddl, folders, last_id)
 
     def commit(self) -> None:
         """Publish the changes on top of whatever others did to other tables in the meantime."""

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemart.layers.staging import clean
-from lakemart.layers.validation import is_faultless, reject_reason, sale_id
+from lakemart.layers.staging import stage
+from lakemart.layers.validation import is_faultless, reject_reason
 from lakemart.model.conventions import MONEY_TOTAL
 from lakemart.model.feeds import FEEDS, Feed
 from lakemart.model.tables import Table
-from lakemart.operators.rows import first_per_key, unseen
 from lakemart.plans.staging import stored_sales
 from lakemart.reports.totals import totals_by
 from lakemart.session import side_by_side
@@ -40,8 +39,7 @@ def stream_raw(warehouse: Warehouse, landing: str, pace: Pace = Pace()) -> list[
 def stream_clean(warehouse: Warehouse, landing: str, pace: Pace = Pace()) -> list[StreamingQuery]:
     """Append each transaction's first valid row to the clean table, and quarantine invalid rows.
 
-    These are the clean tables that the core layer loads from, so this can take the place of
-    rebuilding the staging layer from all raw rows.
+    The core layer loads from these clean tables, so this can stand in for the staging load.
     """
     return _per_feed(warehouse, landing, pace, "clean", _append_clean)
 
@@ -65,12 +63,10 @@ def _append_raw(feed: Feed, tables: Transaction, raw: DataFrame) -> None:
 
 
 def _append_clean(feed: Feed, tables: Transaction, raw: DataFrame) -> None:
-    faultless = is_faultless()
-    candidates = raw.where(faultless).withColumn("transaction_id", sale_id())
-    firsts = first_per_key(candidates, ["transaction_id"], "src_id")
-    valid = unseen(firsts, tables.read(feed.staged), ["transaction_id"])
-    invalid = raw.where(~faultless).withColumn("reject_reason", reject_reason())
-    writes = {feed.staged: clean(valid, feed), QUARANTINE[feed]: invalid}
+    writes = {
+        feed.staged: stage(raw, feed, earlier=tables.read(feed.staged)),
+        QUARANTINE[feed]: raw.where(~is_faultless()).withColumn("reject_reason", reject_reason()),
+    }
     side_by_side(tables.spark, [partial(tables.append, *write) for write in writes.items()])
 
 

@@ -4,9 +4,10 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakemart.cli import main
-from lakemart.model.conventions import BEGINNING_OF_TIME, STAGING_LAYER
+from lakemart.model.conventions import BEGINNING_OF_TIME, CORE_LAYER, STAGING_LAYER
 from lakemart.model.entities import CUSTOMER
 from lakemart.model.feeds import OFFLINE, ONLINE
 from lakemart.model.tables import (
@@ -25,6 +26,7 @@ from lakemart.plans.loads import LoadFailed, replay_days, replayed_days, resume_
 from lakemart.plans.member_snapshot import MemberSnapshot
 from lakemart.plans.staging import freshly_staged, load_staging
 from lakemart.reports.star import facts_with
+from lakemart.sources.tables import open_tables
 from tests.support import add_raw, rows_of, sale, write_file
 
 JULY, AUGUST = date(2024, 7, 1), date(2024, 8, 1)
@@ -119,7 +121,7 @@ def test_a_replay_goes_on_after_a_stop_between_core_and_star(warehouse, monkeypa
 
 def test_reloading_one_feed_leaves_the_other_feeds_rejects_alone(warehouse):
     def load(*feeds) -> list[tuple]:
-        with layer_run(warehouse, STAGING_LAYER) as run:
+        with layer_run(warehouse, STAGING_LAYER, rebuild=True) as run:
             load_staging(run, feeds)
         return rows_of(warehouse.read(REJECT_SALES), "source_system", "src_id", "reject_id")
 
@@ -133,6 +135,35 @@ def test_reloading_one_feed_leaves_the_other_feeds_rejects_alone(warehouse):
     assert len({reject[2] for reject in rejects}) == 3
 
 
+def test_loading_only_new_rows_equals_a_rebuild(spark, tables_dir, warehouse):
+    def staging_layer() -> list:
+        rejects = warehouse.read(REJECT_SALES).drop("reject_id", "rejected_at")
+        return [rows_of(warehouse.read(ONLINE.staged)), rows_of(rejects)]
+
+    raw = open_tables(spark, tables_dir).read(ONLINE.raw)
+    is_early = raw["src_id"] <= raw.selectExpr("approx_percentile(src_id, 0.5)").first()[0]
+    for part in (is_early, ~is_early):
+        with warehouse.transaction() as tables:
+            tables.append(ONLINE.raw, raw.where(part))
+        run_load(warehouse, [STAGING_LAYER, CORE_LAYER], JULY)
+    extended, before = staging_layer(), warehouse.snapshot()
+    assert len(before.paths(ONLINE.staged)) == 2
+
+    run_load(warehouse, [STAGING_LAYER, CORE_LAYER], JULY, rebuild=True)
+    after = warehouse.snapshot()
+    assert len(after.paths(ONLINE.staged)) == 1 and staging_layer() == extended
+    assert all(after.paths(table) == before.paths(table) for table in CORE_TABLES)
+
+
+def test_staging_is_rebuilt_after_raw_rows_were_purged(warehouse):
+    add_raw(warehouse, OFFLINE, sale(1), sale(2, transaction_id="T1"))
+    run_load(warehouse, [STAGING_LAYER])
+    with warehouse.transaction() as tables:
+        tables.delete(OFFLINE.raw, F.col("src_id") == 1)
+    run_load(warehouse, [STAGING_LAYER])
+    assert rows_of(warehouse.read(OFFLINE.staged), "src_id") == [(2,)]
+
+
 def test_a_new_member_snapshot_replaces_the_old_one(warehouse, tmp_path):
     snapshot = MemberSnapshot(warehouse.spark, str(tmp_path / "snapshot"))
     for src_id, customer in enumerate(["C999", "C1000"]):

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakemart.model.tables import CE_PRODUCTS, DIM_DATES, ETL_LOG, ETL_RUN, Table
-from lakemart.monitoring.load_log import run_summary
+from lakemart.monitoring.load_log import export_log_csv, run_summary
 from lakemart.plans.layer_run import layer_run
 from lakemart.plans.setup import STEPS, set_up
 from lakemart.sources.export import write_csv
@@ -129,6 +129,17 @@ def test_every_csv_file_has_a_header_and_no_export_replaces_another(spark, tmp_p
         write_csv(result, str(tmp_path / "out"))
 
 
+def test_the_exported_log_holds_the_records_that_are_returned(spark, tables_dir, tmp_path):
+    records = export_log_csv(spark, tables_dir, str(tmp_path / "out")).collect()
+    text = "".join(path.read_bytes().decode() for path in (tmp_path / "out").glob("*.csv"))
+    assert all(f"\n{record}\n" in text for _, record in records if "\r" not in record)
+
+
+def test_empty_values_of_a_single_column_are_not_lost(spark, tmp_path):
+    write_csv(frame(spark, "a string", (None,), ("",), ("#",)), str(tmp_path / "out"))
+    assert read_csv_files(tmp_path / "out") == [[["a"], [""], [""], ["#"]]]
+
+
 def test_an_empty_result_is_exported_as_its_header(spark, tmp_path):
     write_csv(spark.range(0), str(tmp_path / "out"))
     assert read_csv_files(tmp_path / "out") == [[["id"]]]
