@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakemart.model.conventions import UNKNOWN_TEXT
-
 # The characters with Unicode's White_Space property, as text and as a regex class.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
@@ -21,11 +19,6 @@ def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def or_unknown(text: Column | str) -> Column:
-    """The unknown member's text in place of null."""
-    return F.coalesce(text, F.lit(UNKNOWN_TEXT))
-
-
 def strip(text: Column | str) -> Column:
     """Remove every kind of white space from both ends; `trim` removes only spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -110,8 +110,10 @@ def version_customers_by_load_type(
     The second load overwrites a version that the first has opened, instead of clashing with it.
     """
     warehouse = working_copy(spark, location, [*RAW_TABLES, CUSTOMER.core])
-    needed = ["src_id", "load_type", *FEED_KEY, CUSTOMER.id, *CUSTOMER.attributes, CUSTOMER.row_hash]
-    sales = materialize(freshly_staged(warehouse.snapshot()).select(needed), "staged")
+    staged = freshly_staged(warehouse.snapshot()).select(
+        "src_id", "load_type", *FEED_KEY, CUSTOMER.id, *CUSTOMER.attributes, CUSTOMER.row_hash
+    )
+    sales = materialize(staged, "staged")
     is_initial = F.col("load_type") == "INITIAL"
     for part in (is_initial, ~is_initial):
         with layer_run(warehouse, CORE_LAYER, load_date) as run:

@@ -9,5 +9,6 @@ WITH combinations AS (
     SELECT 'n. a.', 'n. a.', 'n. a.', 'n. a.'
 )
 SELECT CASE WHEN junk_payment_method = 'n. a.' AND junk_currency_paid = 'n. a.'
-    AND junk_sales_channel = 'n. a.' AND junk_shipment_status = 'n. a.' THEN -1 END AS junk_surr_id, *
+    AND junk_sales_channel = 'n. a.' AND junk_shipment_status = 'n. a.'
+    THEN -1 END AS junk_surr_id, *
 FROM combinations

@@ -1,7 +1,5 @@
 """Jobs on the raw feeds: validation, cleaning, rejects and the member snapshot."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.layers.staging import unite
@@ -27,7 +25,7 @@ def validate_sales(spark: SparkSession, location: str) -> DataFrame:
 def _stage_feed(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
     warehouse = working_copy(spark, location, [feed.raw])
     with layer_run(warehouse, STAGING_LAYER) as run:
-        run.steps({f"staging.{feed.name}": partial(store_clean, run, feed)})
+        run.step(f"staging.{feed.name}", store_clean, feed)
     return warehouse.read(feed.staged).selectExpr("src_id", *(f.name for f in feed.fields))
 
 
@@ -45,7 +43,7 @@ def reject_sales(spark: SparkSession, location: str) -> DataFrame:
     """The reject table: invalid sales of both feeds with their reasons and the raw row as JSON."""
     warehouse = working_copy(spark, location, RAW_TABLES)
     with layer_run(warehouse, STAGING_LAYER) as run:
-        run.steps({"staging.rejects": partial(store_rejects, run, dict.fromkeys(FEEDS))})
+        run.step("staging.rejects", store_rejects, dict.fromkeys(FEEDS))
     stored = warehouse.read(REJECT_SALES)
     return stored.select("source_system", "src_id", "source_table", "reject_reason", "raw_data")
 

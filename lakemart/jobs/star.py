@@ -1,7 +1,5 @@
 """Jobs on the star schema: single dimensions, the facts, and the whole layer."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,14 +43,14 @@ def published_star(spark: SparkSession, location: str) -> Snapshot:
 def dim_dates(spark: SparkSession, location: str) -> DataFrame:
     """The gapless calendar, with fiscal periods, over all sale, shipping and delivery dates."""
     with layer_run(working_copy(spark, location, [CE_TRANSACTIONS]), STAR_LAYER) as run:
-        run.steps({"star.dates": partial(extend_calendar, run, run.tables.read(CE_TRANSACTIONS))})
+        run.step("star.dates", extend_calendar, run.tables.read(CE_TRANSACTIONS))
     return run.tables.read(DIM_DATES)
 
 
 def dim_junk(spark: SparkSession, location: str) -> DataFrame:
     """The combinations of payment method, currency, channel and shipment status that occur."""
     with layer_run(working_copy(spark, location, [CE_TRANSACTIONS]), STAR_LAYER) as run:
-        run.steps({"star.junk": partial(extend_junk, run, run.tables.read(CE_TRANSACTIONS))})
+        run.step("star.junk", extend_junk, run.tables.read(CE_TRANSACTIONS))
     return run.tables.read(DM_JUNK).select("junk_surr_id", *JUNK_ATTRIBUTES)
 
 
@@ -62,7 +60,7 @@ def publish_products(spark: SparkSession, location: str) -> DataFrame:
 
     def publish() -> DataFrame:
         with layer_run(warehouse, STAR_LAYER) as run:
-            run.steps({"star.product": partial(publish_members, run, PRODUCT)})
+            run.step("star.product", publish_members, PRODUCT)
         return run.merged(DM_PRODUCTS)
 
     publish()

@@ -2,7 +2,8 @@
 WITH readings AS (
     SELECT *,
         CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-            AND transaction_date NOT LIKE '0000%' THEN try_cast(transaction_date AS DATE) END AS day,
+            AND transaction_date NOT LIKE '0000%'
+            THEN try_cast(transaction_date AS DATE) END AS day,
         try_cast(regexp_replace(quantity_sold, '[^0-9]', '', 'g') AS INTEGER) AS quantity,
         try_cast(regexp_replace(sales_amount, '[^0-9.]', '', 'g') AS DECIMAL(12, 2)) AS amount,
         CASE WHEN regexp_matches(discount_applied, '[0-9.]')

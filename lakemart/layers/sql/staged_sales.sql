@@ -4,7 +4,8 @@ WITH renamed AS (
         unit_cost AS product_unit_cost, unit_price AS product_unit_price,
         payment_method AS transaction_payment_method, sales_channel AS transaction_sales_channel,
         storebranch_id AS store_branch_id, storebranch_state AS store_branch_state,
-        storebranch_city AS store_branch_city, storebranch_phone_number AS store_branch_phone_number,
+        storebranch_city AS store_branch_city,
+        storebranch_phone_number AS store_branch_phone_number,
         storebranch_operating_days AS store_branch_operating_days,
         storebranch_operating_hours AS store_branch_operating_hours,
         shipped_date AS shipped_dt, delivery_date AS delivery_dt)

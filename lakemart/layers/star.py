@@ -10,7 +10,7 @@ from lakemart.functions.measures import gross_profit, profit_margin
 from lakemart.layers.calendar import DATE_ROLES
 from lakemart.model.conventions import CORE_LAYER, MARGIN, MONEY, UNKNOWN_ID, UNKNOWN_TEXT
 from lakemart.model.entities import EMPLOYEE, ENTITIES, PRODUCT, SUPPLIER, Entity
-from lakemart.model.tables import FLAGS, JUNK_ATTRIBUTES, VALIDITY
+from lakemart.model.tables import FLAGS, JUNK_ATTRIBUTES
 from lakemart.operators.history import mirror_changes
 from lakemart.operators.lookup import look_up
 from lakemart.operators.merge import insert_changes, overwrite_changes
@@ -48,14 +48,15 @@ def dimension_changes(
     Employees need the core `branches`. A version keeps the state and city that its branch had
     when the version was published.
     """
-    incoming = core.where(F.col(entity.id) != UNKNOWN_ID).withColumn(entity.src_id, F.col(entity.id))
+    members = core.where(F.col(entity.id) != UNKNOWN_ID).drop("ta_insert_dt")
+    incoming = members.withColumn(entity.src_id, F.col(entity.id))
     attributes = entity.attributes
     if entity is EMPLOYEE:
         incoming = with_branch(incoming, branches).withColumnsRenamed(_AS_EMPLOYEE_BRANCH)
         attributes = (*attributes, _AS_EMPLOYEE_BRANCH["store_branch_id"])
 
     if entity.versioned:
-        changes = mirror_changes(dimension, incoming.drop("ta_insert_dt"), entity.src_id, attributes)
+        changes = mirror_changes(dimension, incoming, entity.src_id, attributes)
     else:
         changes = overwrite_changes(dimension, incoming, [entity.src_id], attributes)
     return changes.withColumns(

@@ -10,7 +10,7 @@ from lakemart.model.conventions import FEED_KEY, MARGIN, MONEY, PERCENT, TIMESTA
 class Table:
     """A table's place in the warehouse and its columns, each with its Spark SQL type.
 
-    The first column of a `numbered` table is an id drawn from that table's own sequence.
+    The first column of a `numbered` table is an id whose highest value the warehouse tracks.
     """
 
     schema: str
@@ -238,7 +238,6 @@ FACTS = Table(
     }
     | _STAMPS
     | {"event_month": "int"},
-    numbered=False,
     partition_by="event_month",
 )
 # Stored in a folder of its own, so that file permissions can keep analysts away from salaries.

@@ -103,7 +103,8 @@ def faults_by_batch(rejects: DataFrame) -> DataFrame:
     """
     payload = ", ".join(f"{name} string" for name in ("batch_id", *(r.column for r in RULES)))
     return (
-        rejects.select("source_system", "src_id", F.inline(F.array(F.from_json("raw_data", payload))))
+        rejects.select("source_system", "src_id", F.from_json("raw_data", payload).alias("raw"))
+        .select("source_system", "src_id", "raw.*")
         .withColumn("rule", F.explode(broken_rules()))
         .groupBy("source_system", "batch_id", "rule")
         .agg(F.count("*").alias("rejects"), F.min("src_id").alias("first_src_id"))

@@ -36,9 +36,8 @@ def rows_after_recent_runs(warehouse: Warehouse, count: int = 10) -> DataFrame:
     return (
         runs.join(sizes, "warehouse_version", "left")
         .fillna(0, list(_COUNTED))
-        .selectExpr(
-            "attempt", "job_name AS layer", "run_status", "notes IS NOT NULL AS has_error", *_COUNTED
-        )
+        .withColumns({"layer": F.col("job_name"), "has_error": F.col("notes").isNotNull()})
+        .select("attempt", "layer", "run_status", "has_error", *_COUNTED)
     )
 
 

@@ -71,8 +71,9 @@ def version_changes(
         F.max(F.when(F.col("start_dt") == day, stored_id)).alias(id_column),
         F.min(F.when(F.col("is_active"), stored_id)).alias("_first_active"),
     )
+    given = changes.columns
     opening = {
-        **{name: F.col(name) if name in changes.columns else F.lit(None) for name in versions.columns},
+        **{name: F.col(name) if name in given else F.lit(None) for name in versions.columns},
         "start_dt": F.when(F.col("change_type") == NEW, F.lit(BEGINNING_OF_TIME)).otherwise(day),
         "end_dt": F.lit(END_OF_TIME),
         "is_active": F.lit(True),

@@ -12,6 +12,7 @@ from lakemart.model.feeds import FEEDS, Feed
 from lakemart.model.tables import CE_TRANSACTIONS
 from lakemart.operators.rows import unseen
 from lakemart.plans.layer_run import LayerRun
+from lakemart.session import side_by_side
 from lakemart.sources.run_log import RowCounts
 from lakemart.sources.scratch import materialize
 
@@ -21,19 +22,20 @@ def load_core(run: LayerRun, sales: DataFrame | None = None) -> None:
     if sales is None:
         sales = unite({feed: _sales_to_load(run, feed) for feed in FEEDS})
     load_members(run, sales, ENTITIES)
-    run.steps({"core.transaction": partial(_append_transactions, run, sales)})
+    run.step("core.transaction", _append_transactions, sales)
 
 
 def load_members(run: LayerRun, sales: DataFrame, entities: Sequence[Entity]) -> None:
-    """Merge what the sales say about these entities; those with a parent go second."""
-    for second in (False, True):
-        run.steps(
-            {
-                f"core.{entity.name}": partial(_merge_members, run, sales, entity)
-                for entity in entities
-                if bool(entity.parent) == second
-            }
-        )
+    """Merge what the sales say about these entities, each as soon as its parent is merged."""
+
+    def load(entity: Entity) -> None:
+        run.step(f"core.{entity.name}", _merge_members, sales, entity)
+        for child in entities:
+            if child.parent is entity:
+                load(child)
+
+    roots = [entity for entity in entities if entity.parent not in entities]
+    side_by_side(run.tables.spark, [partial(load, entity) for entity in roots])
 
 
 def _sales_to_load(run: LayerRun, feed: Feed) -> DataFrame:

@@ -33,6 +33,10 @@ class LayerRun:
     now: datetime = field(default_factory=utc_now)
     written: dict[Table, Written] = field(default_factory=dict)
 
+    def step(self, name: str, work: Callable[..., RowCounts], *arguments: Any) -> None:
+        """Call `work(self, *arguments)`, logging it under this name."""
+        self.log.step(name, partial(work, self, *arguments))
+
     def steps(self, steps: Mapping[str, Callable[[], RowCounts]]) -> None:
         """Run steps that don't depend on one another side by side, logging each by its name."""
         logged = [partial(self.log.step, name, work) for name, work in steps.items()]

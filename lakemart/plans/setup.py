@@ -1,6 +1,5 @@
 """Creating a warehouse: its tables, and the unknown member of each entity and dimension."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 

@@ -42,19 +42,20 @@ def load_star(run: LayerRun) -> None:
     Core transactions are only ever added, under rising ids. So only those above the id reached
     last time are looked at, and Parquet statistics let Spark skip the files of all others.
     """
-    pending, published = run.tables.read(CE_TRANSACTIONS), run.tables.read(FACTS)
-    reached = run.tables.marks.get(_PUBLISHED_UP_TO)
-    if reached:
+    pending, store_facts = run.tables.read(CE_TRANSACTIONS), append_facts
+    if reached := run.tables.marks.get(_PUBLISHED_UP_TO):
         pending = pending.where(F.col("transaction_id") > reached)
-        published = published.where(F.col("transaction_src_id") > reached)
+        if run.tables.last_id(FACTS) <= reached:
+            # None of them can have a fact, so the stored facts need not even be listed.
+            store_facts = _write_facts
 
     members = {f"star.{entity.name}": partial(publish_members, run, entity) for entity in ENTITIES}
-    run.steps({"star.dates": partial(extend_calendar, run, pending)})
+    run.step("star.dates", extend_calendar, pending)
     run.steps({**members, "star.junk": partial(extend_junk, run, pending)})
     run.steps(
         {
             "star.employees_public": partial(_mask_employees, run),
-            "star.facts": partial(append_facts, run, pending, published),
+            "star.facts": partial(store_facts, run, pending),
         }
     )
     run.tables.marks[_PUBLISHED_UP_TO] = run.tables.last_id(CE_TRANSACTIONS)
@@ -89,20 +90,18 @@ def _mask_employees(run: LayerRun) -> RowCounts:
     return run.tables.replace(EMPLOYEES_PUBLIC, masked).counts
 
 
-def append_facts(
-    run: LayerRun, transactions: DataFrame, published: DataFrame | None = None
-) -> RowCounts:
-    """Add a fact for each core transaction that has none, in the partition of its month.
+def append_facts(run: LayerRun, transactions: DataFrame) -> RowCounts:
+    """Add a fact for each of the core transactions that has none, in the partition of its month."""
+    published = run.tables.read(FACTS).selectExpr("transaction_src_id AS transaction_id")
+    return _write_facts(run, unseen(transactions, published, ["transaction_id"]))
 
-    `published` narrows down the stored facts that the transactions are checked against.
-    """
+
+def _write_facts(run: LayerRun, transactions: DataFrame) -> RowCounts:
     read = run.tables.read
-    published = read(FACTS) if published is None else published
-    fact_ids = published.select(F.col("transaction_src_id").alias("transaction_id"))
     # Spark can only guess the size of a join's result, and would shuffle every sale to be safe.
     products = materialize(
         product_links(read(CE_PRODUCTS), read(DM_PRODUCTS), read(DM_SUPPLIERS)), "product-links"
     )
     others = {entity: read(entity.dimension) for entity in SALE_ENTITIES if entity is not PRODUCT}
-    rows = facts(unseen(transactions, fact_ids, ["transaction_id"]), products, read(DM_JUNK), others)
+    rows = facts(transactions, products, read(DM_JUNK), others)
     return run.tables.append(FACTS, run.stamp(rows)).counts

@@ -24,8 +24,8 @@ WITH keys AS (
         ('ce_transactions', 'transaction')
 )
 SELECT table_name,
-    entity || '_src_id, source_system, source_entity' || if(table_name LIKE '%scd', ', start_dt', '')
-        AS key_columns,
+    entity || '_src_id, source_system, source_entity'
+        || if(table_name LIKE '%scd', ', start_dt', '') AS key_columns,
     coalesce(sum(n), 0)::BIGINT AS total_rows,
     coalesce(sum(n) FILTER (list_count(parts) < len(parts)), 0)::BIGINT AS null_rows,
     count(*) FILTER (n > 1) AS repeated_keys,

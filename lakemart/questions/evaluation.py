@@ -72,7 +72,8 @@ def _scores(pairs: DataFrame, outcomes: DataFrame) -> DataFrame:
         .when(same_rows, "rows_match")
         .otherwise("row_mismatch")
     )
-    return pairs.where("refusal IS NOT NULL OR (generated IS NOT NULL AND gold IS NOT NULL)").select(
+    ready = pairs.where("refusal IS NOT NULL OR (generated IS NOT NULL AND gold IS NOT NULL)")
+    return ready.select(
         "request_id",
         "model_name",
         F.coalesce("category", F.lit("unknown")).alias("category"),

@@ -76,7 +76,9 @@ class SmallModel:
         hidden = np.tanh(inputs @ mixing + asked)
         return inputs, hidden, hidden @ output
 
-    def loss(self, prompts: Sequence[str], statements: Sequence[str]) -> tuple[float, int, np.ndarray]:
+    def loss(
+        self, prompts: Sequence[str], statements: Sequence[str]
+    ) -> tuple[float, int, np.ndarray]:
         """The statements' summed cross-entropy, their token count, and the mean's gradient."""
         _, mixing, wording, output = self._layers()
         padded = [[_END] * _WINDOW + self.encode(statement) + [_END] for statement in statements]

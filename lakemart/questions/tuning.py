@@ -58,10 +58,12 @@ def train_epoch(
         mean = np.average(np.stack(copies["weights"]), axis=0, weights=copies["steps"])
         return copies.head(1).assign(weights=[mean.astype(np.float32)])
 
-    order, schema = F.xxhash64(F.lit(epoch), "request_id"), "block int, weights array<float>, steps int"
+    schema = "block int, weights array<float>, steps int"
+    order = F.xxhash64(F.lit(epoch), "request_id")
     shuffled = examples.repartition(tasks, order).sortWithinPartitions(order)
     averaged = shuffled.mapInPandas(train, schema).groupBy("block").applyInPandas(average, schema)
-    return SmallModel(model.words, np.concatenate([row.weights for row in sorted(averaged.collect())]))
+    weights = np.concatenate([block.weights for block in sorted(averaged.collect())])
+    return SmallModel(model.words, weights)
 
 
 def pretrain(requests: DataFrame, schema_notes: str) -> SmallModel:
@@ -72,7 +74,8 @@ def pretrain(requests: DataFrame, schema_notes: str) -> SmallModel:
         .where(gate("statement") == OK)
         .distinct()
     )
-    return train_epoch(SmallModel(vocabulary(schema_notes)), statements, statements.count(), epoch=0)
+    untrained = SmallModel(vocabulary(schema_notes))
+    return train_epoch(untrained, statements, statements.count(), epoch=0)
 
 
 def tuning_examples(requests: DataFrame) -> DataFrame:

@@ -71,11 +71,12 @@ def unique_customers(spark: SparkSession, location: str) -> DataFrame:
     """
     tables = open_tables(spark, location)
     buyers = tables.read(CE_TRANSACTIONS).select("customer_id").distinct()
+    person = F.when(F.col("customer_id") != UNKNOWN_ID, F.col("customer_src_id"))
     is_known = F.col("customer_src_id").isNotNull()
     # Rolled up level by level. All unknown customers share the null key and so become one row.
     people = (
         with_members(buyers, tables, CUSTOMER, "is_active", *CUSTOMER.natural_key)
-        .withColumn(CUSTOMER.src_id, F.when(F.col(CUSTOMER.id) != UNKNOWN_ID, F.col(CUSTOMER.src_id)))
+        .withColumn("customer_src_id", person)
         .groupBy(*CUSTOMER.natural_key)
         .agg(F.count_if("is_active").alias("active"))
         .groupBy("customer_src_id")

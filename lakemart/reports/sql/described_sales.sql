@@ -9,8 +9,8 @@ SELECT t.transaction_id, t.transaction_src_id, t.source_system, t.source_entity,
     transaction_sale_amount AS amount,
     (amount - quantity * product_unit_cost::DECIMAL(24, 2))::DECIMAL(24, 2) AS profit,
     (sign(profit) * sign(amount)
-        * (((abs(profit) * 100)::HUGEINT * 20000 // nullif((abs(amount) * 100)::HUGEINT, 0) + 1) // 2)
-        )::DECIMAL(30, 0) * 0.0001 AS margin,
+        * (((abs(profit) * 100)::HUGEINT * 20000 // nullif((abs(amount) * 100)::HUGEINT, 0)
+        + 1) // 2))::DECIMAL(30, 0) * 0.0001 AS margin,
     coalesce(p.product_id, -1) AS product_id,
     coalesce(product_category, 'n. a.') AS product_category,
     coalesce(product_name, 'n. a.') AS product_name,

@@ -107,7 +107,8 @@ def _months(where: Mapping[str, Any]) -> Column:
     """A filter on the facts' partition column that follows from a year and quarter."""
     if "year" not in where:
         return F.lit(True)
-    first, last = (3 * where["quarter"] - 2, 3 * where["quarter"]) if "quarter" in where else (1, 12)
+    quarter = where.get("quarter")
+    first, last = (3 * quarter - 2, 3 * quarter) if quarter else (1, 12)
     return F.col("event_month").between(where["year"] * 100 + first, where["year"] * 100 + last)
 
 

@@ -46,7 +46,7 @@ def register_tables(snapshot: Snapshot, tables: Iterable[Table] = PUBLIC_TABLES)
             location = _text(_pattern(snapshot.paths(table)))
 
         if not spark.catalog.tableExists(name):
-            columns = [f"{c} {kind}" for c, kind in table.columns.items() if c != table.partition_by]
+            columns = [" ".join(c) for c in table.columns.items() if c[0] != table.partition_by]
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.schema} LOCATION {_text(home)}")
             spark.sql(
                 f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet"

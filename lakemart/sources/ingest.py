@@ -104,10 +104,10 @@ def ingest(
     if not found:
         raise FileNotFoundError(f"No batch files to load in {folder.path}.")
 
-    now, corrects = utc_now(), corrects or {}
+    now, corrects = utc_now(), defaultdict(tuple, corrects or {})
     with warehouse.transaction() as tables:
         loads = [
-            partial(_FeedIngest(tables, feed, folder, now).run, files, force, corrects.get(feed, ()))
+            partial(_FeedIngest(tables, feed, folder, now).run, files, force, corrects[feed])
             for feed, files in found.items()
         ]
         pieces = [piece for loaded in side_by_side(spark, loads) for piece in loaded]

@@ -103,7 +103,8 @@ def write_awkward_copy(source: Path, target: Path) -> Path:
             rows[0].update({f"transaction_{flag}": "n. a." for flag in FLAGS})
         if table.name == "ce_shippings":
             rows = [row for row in rows if row["shipping_id"] != -1]
-        pq.write_table(pa.Table.from_pylist(rows, original.schema), target / f"{table.name}.parquet")
+        spoiled = pa.Table.from_pylist(rows, original.schema)
+        pq.write_table(spoiled, target / f"{table.name}.parquet")
     return target
 
 

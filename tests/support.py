@@ -107,7 +107,10 @@ def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def bag(rows) -> Counter:
     """Rows as a multiset; doubles count to twelve digits."""
-    return Counter(tuple(float(f"{v:.12g}") if isinstance(v, float) else v for v in r) for r in rows)
+    return Counter(
+        tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row)
+        for row in rows
+    )
 
 
 def assert_same_rows(actual, expected) -> None:

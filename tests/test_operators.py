@@ -72,9 +72,8 @@ def test_point_in_time_lookup_with_gaps_and_overlaps(spark):
 
 
 def test_overwriting_notices_nulls_and_keeps_ids(spark):
-    stored = frame(
-        spark, "id int, k string, v string", (1, "a", None), (2, "b", None), (3, "c", ""), (4, "d", "")
-    )
+    known = [(1, "a", None), (2, "b", None), (3, "c", ""), (4, "d", "")]
+    stored = frame(spark, "id int, k string, v string", *known)
     incoming = frame(spark, "k string, v string", ("a", None), ("b", ""), ("c", None), ("", "x"))
     changes = merge.overwrite_changes(stored, incoming, ["k"], ["v"])
     assert rows_of(changes, "id", "k", "v", "action") == [

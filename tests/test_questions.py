@@ -95,7 +95,7 @@ def test_scores_and_their_summary(spark, tables_dir, one_by_one, tmp_path):
     def summed(model, scope, category) -> tuple:
         group = [s for s in scores if s[1] == model and (scope == "overall" or s[2] == category)]
         hits = [sum(score[column] for score in group) for column in (3, 4)]
-        shares = [(Decimal(n) / len(group)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for n in hits]
+        shares = [(Decimal(n) / len(group)).quantize(Decimal("1e-4"), ROUND_HALF_UP) for n in hits]
         return model, scope, category, len(group), *hits, *shares
 
     groups = {(s[1], "category", s[2]) for s in scores} | {(s[1], "overall", "all") for s in scores}

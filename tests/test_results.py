@@ -131,8 +131,8 @@ def test_new_surrogate_keys_follow_the_last_one_without_gaps(spark, tables_dir,
 
 def test_estimated_customers_are_close(spark, tables_dir, duck):
     exact = {row[:3]: row[3] for row in duck.sql(plain_sql("exact_unique_customers")).fetchall()}
-    estimated = {r[:3]: r[3] for r in customers.approx_unique_customers(spark, tables_dir).collect()}
-    assert estimated == pytest.approx(exact, rel=0.05, abs=2)
+    estimates = customers.approx_unique_customers(spark, tables_dir).collect()
+    assert {row[:3]: row[3] for row in estimates} == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_a_tenth_of_the_training_examples_is_held_out(spark, tables_dir, duck, tmp_path):

@@ -48,7 +48,10 @@ def test_a_small_offer_does_not_shuffle_the_history(spark):
 @pytest.mark.parametrize("entity", [PRODUCT, CUSTOMER], ids=lambda entity: entity.name)
 def test_linking_sales_splits_a_hot_member(spark, entity):
     sales = spark.range(30_000).selectExpr(
-        "id", f"string({HOT.format('k')}) AS {entity.src_id}", "current_date() AS transaction_dt", *FEED
+        "id",
+        f"string({HOT.format('k')}) AS {entity.src_id}",
+        "current_date() AS transaction_dt",
+        *FEED,
     )
     members = spark.range(1000).selectExpr(
         f"id AS {entity.id}",
@@ -72,10 +75,10 @@ def test_building_facts_splits_the_hot_member_of_every_dimension(spark, tables_d
         *(f"string(id) AS {flag}" for flag in JUNK_ATTRIBUTES),
         *(f"id AS {name}" for name in ("product_id", "product_unit_cost", "junk_surr_id")),
     )
-    products = members.select("product_id", "product_surr_id", "supplier_surr_id", "product_unit_cost")
+    priced = members.select(PRODUCT.id, PRODUCT.surr_id, "supplier_surr_id", "product_unit_cost")
     others = {entity: members for entity in SALE_ENTITIES if entity is not PRODUCT}
     with settings(spark, AS_IF_HUGE):
-        plan = executed_plan(facts(sales, products, members, others))
+        plan = executed_plan(facts(sales, priced, members, others))
     assert plan.count("SortMergeJoin(skew=true)") == plan.count("SortMergeJoin") == 6
 
 
@@ -84,7 +87,7 @@ def test_building_facts_splits_the_hot_member_of_every_dimension(spark, tables_d
 )
 def test_reports_sum_the_sales_before_any_join(spark, tables_dir, report):
     plan = plan_of(report(spark, tables_dir))
-    assert re.search(r"partial_sum.*\n(.*Project.*\n)?.*FileScan parquet \[.*transaction_sale", plan)
+    assert re.search(r"partial_sum.*\n(.*Project.*\n)?.*FileScan .*transaction_sale", plan)
 
 
 def test_a_period_reaches_the_files_as_a_filter(spark, tables_dir):

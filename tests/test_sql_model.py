@@ -41,7 +41,8 @@ def test_the_tuned_model_answers_held_out_questions(spark, tables_dir, tmp_path)
     losses = [loss for _, loss in rows_of(report, "epoch", "held_out_loss")]
     assert len(losses) == 4 and losses[-1] < losses[0] / 4
 
-    written = generation.generate_sql_batch(spark, tables_dir, tuning.load_model(spark, str(tmp_path)))
+    model = tuning.load_model(spark, str(tmp_path))
+    written = generation.generate_sql_batch(spark, tables_dir, model)
     screened = screen_questions(spark, tables_dir).where("verdict = 'ok'")
     assert rows_of(written, "request_id") == rows_of(screened, "request_id")
     held_out = tuning.tuning_examples(logged_requests(spark, tables_dir)).where("split = 'test'")
