@@ -6,12 +6,16 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakemart.functions.dates import utc_now
 from lakemart.model.feeds import FEEDS
 from lakemart.monitoring.load_log import register_log_views
 from lakemart.plans.loads import LAYERS, LoadFailed, replay_days, resume_load, run_load
 from lakemart.plans.setup import set_up
+from lakemart.quality import constraints, deliveries, histories
+from lakemart.questions.evaluation import Evaluation, read_pairs
+from lakemart.questions.generation import generate, served_model
 from lakemart.questions.sandbox import Refused, star_sandbox
 from lakemart.reports.standard import STANDARD_REPORTS
 from lakemart.reports.star import slice_star
@@ -26,6 +30,16 @@ _LOG_VIEWS = {
     "failed": "v_failed_runs",
     "summary": "v_etl_summary",
 }
+_CHECKS = {
+    "foreign-keys": constraints.foreign_key_check,
+    "natural-keys": constraints.natural_key_check,
+    "log-values": constraints.log_domain_check,
+    "histories": histories.history_integrity_check,
+    "bookings": histories.point_in_time_audit,
+    "staged-values": deliveries.staging_constraint_check,
+    "repeated-sales": deliveries.duplicate_key_check,
+    "amounts": deliveries.sale_amount_check,
+}
 _SHOWN_ROWS = 50
 
 
@@ -63,6 +77,21 @@ def _log(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return warehouse.spark.table(_LOG_VIEWS[options.view])
 
 
+def _check(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return _CHECKS[options.name](warehouse.spark, warehouse.root.path)
+
+
+def _evaluate(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    sandbox = star_sandbox(warehouse, options.timeout)
+    pairs = read_pairs(warehouse.spark, options.pairs)
+    if options.model:
+        written = generate(pairs, served_model(*options.model), sandbox.schema_notes())
+        pairs = written.withColumn("model_name", F.lit(options.model[1]))
+    evaluation = Evaluation(warehouse.spark, options.output)
+    evaluation.run(pairs, sandbox, options.start_from)
+    return evaluation.summarise()
+
+
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(*warehouse.unused_folders(), sep="\n")
 
@@ -109,6 +138,16 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_log, "show the load log", has_result=True)
     sub.add_argument("view", choices=_LOG_VIEWS)
 
+    sub = command(_check, "run a data-quality check", has_result=True)
+    sub.add_argument("name", choices=_CHECKS)
+
+    sub = command(_evaluate, "score a model's SQL against hand-written SQL", has_result=True)
+    sub.add_argument("pairs", help="a JSON array of {id, category, question, sql, reply}")
+    sub.add_argument("output", help="the folder for the results; name it again to resume")
+    sub.add_argument("--model", nargs=2, metavar=("URL", "NAME"), help="ask for new replies")
+    sub.add_argument("--start-from", type=int, help="leave out the pairs with a lower id")
+    sub.add_argument("--timeout", type=float, help="the seconds that a statement may take")
+
     command(_unused, "list the folders that no table uses any more")
     return parser
 

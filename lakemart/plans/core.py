@@ -55,4 +55,5 @@ def _append_transactions(run: LayerRun, sales: DataFrame) -> RowCounts:
         # The lookups read the new sales three times; the history should be searched only once.
         new = materialize(unseen(new, run.tables.read(CE_TRANSACTIONS), SALE_KEY), "new-sales")
     members = {entity: run.tables.read(entity.core) for entity in SALE_ENTITIES}
-    return run.merge(CE_TRANSACTIONS, link_members(new, members), SALE_KEY)
+    # Numbered in date order, the files are sorted by date too, and a period's reader skips most.
+    return run.merge(CE_TRANSACTIONS, link_members(new, members), ["transaction_dt", *SALE_KEY])

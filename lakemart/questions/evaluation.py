@@ -134,6 +134,11 @@ class Evaluation:
         self._status.add({"complete": start_from is None or self._unscored(pairs).isEmpty()})
         return self.results()
 
+    def summarise(self) -> DataFrame:
+        """Save the `accuracy` of the results as JSON, in a folder numbered like the last run."""
+        path = self._folder / f"summary/{self._status.last_number()}"
+        return write_json(accuracy(self.results()), path)
+
     def _unscored(self, pairs: DataFrame) -> DataFrame:
         return pairs.join(self.results(), "request_id", "left_anti")
 
@@ -190,4 +195,5 @@ def evaluate_sql_pairs(spark: SparkSession, location: str, output: str | None =
 def evaluation_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Evaluate the logged pairs and compare the models; the summary is saved as JSON too."""
     output = output or new_folder(spark, "evaluation")
-    return write_json(accuracy(evaluate_sql_pairs(spark, location, output)), f"{output}/summary")
+    evaluate_sql_pairs(spark, location, output)
+    return Evaluation(spark, output).summarise()

@@ -1,5 +1,6 @@
 """Loads over time: repeating, resuming and backfilling, on a handful of made-up sales."""
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -190,3 +191,8 @@ def test_the_command_line_from_batch_file_to_query(spark, tmp_path, capsys, monk
     assert "20.00" in run("sql", "SELECT sum(transaction_sale_amount) FROM fct_transactions_dd")
     assert "No permission" in run("sql", "SELECT * FROM bl_dm.dm_employees_scd", status=1)
     assert "star.facts" in run("log", "latest")
+    assert "|etl_log " in run("check", "foreign-keys")
+    gold = "SELECT count(*) FROM bl_dm.fct_transactions_dd;"
+    pairs = [{"id": 1, "question": "How many sales?", "sql": gold, "reply": "SELECT 2"}]
+    (tmp_path / "pairs.json").write_text(json.dumps(pairs))
+    assert "|1.0000" in run("evaluate", str(tmp_path / "pairs.json"), str(tmp_path / "scores"))

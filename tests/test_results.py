@@ -11,7 +11,7 @@ import pytest
 from lakemart.jobs import core, loads, staging, star
 from lakemart.monitoring import batches, load_log
 from lakemart.plain_sql import plain_sql
-from lakemart.quality import constraints, feeds, histories
+from lakemart.quality import constraints, deliveries, histories
 from lakemart.questions import evaluation, guards, prompts, security, training
 from lakemart.reports import checkout, customers, employees, periods, products, stores
 from tests.support import assert_matches_sql, rows_of
@@ -73,9 +73,9 @@ FULLY_STATED = [
     constraints.log_domain_check,
     constraints.foreign_key_check,
     constraints.natural_key_check,
-    feeds.staging_constraint_check,
-    feeds.duplicate_key_check,
-    feeds.sale_amount_check,
+    deliveries.staging_constraint_check,
+    deliveries.duplicate_key_check,
+    deliveries.sale_amount_check,
     histories.history_integrity_check,
     histories.point_in_time_audit,
     guards.screen_questions,
