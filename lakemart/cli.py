@@ -33,6 +33,7 @@ _LOG_VIEWS = {
 _CHECKS = {
     "foreign-keys": constraints.foreign_key_check,
     "natural-keys": constraints.natural_key_check,
+    "star-keys": constraints.star_key_check,
     "log-values": constraints.log_domain_check,
     "histories": histories.history_integrity_check,
     "bookings": histories.point_in_time_audit,

@@ -7,6 +7,7 @@ from lakemart.layers.validation import judge
 from lakemart.model.conventions import STAGING_LAYER
 from lakemart.model.feeds import FEEDS, OFFLINE, ONLINE, RAW_TABLES, Feed
 from lakemart.model.tables import REJECT_SALES
+from lakemart.monitoring.batches import faults_by_batch
 from lakemart.plans.layer_run import layer_run
 from lakemart.plans.loads import run_load
 from lakemart.plans.member_snapshot import MemberSnapshot
@@ -48,6 +49,11 @@ def reject_sales(spark: SparkSession, location: str) -> DataFrame:
     return stored.select("source_system", "src_id", "source_table", "reject_reason", "raw_data")
 
 
+def reject_reason_report(spark: SparkSession, location: str) -> DataFrame:
+    """Quarantine the invalid sales of the raw feeds, and show which faults each batch brings."""
+    return faults_by_batch(reject_sales(spark, location))
+
+
 def row_hashes(spark: SparkSession, location: str) -> DataFrame:
     """Each staged sale's customer and employee with the hashes by which changes are detected."""
     return freshly_staged(open_tables(spark, location)).select(

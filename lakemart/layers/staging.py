@@ -1,6 +1,7 @@
 """From raw text to typed, cleaned sales, one row per transaction."""
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,9 +58,14 @@ _HASHED = {
 }
 
 
+@cache
+def _cleaned_columns(feed: Feed) -> dict[str, Column]:
+    return {field.name: _CLEANERS[field.kind](F.col(field.raw_name)) for field in feed.fields}
+
+
 def clean(raw: DataFrame, feed: Feed) -> DataFrame:
     """Clean and type every row into the feed's staged columns. No value can raise an error."""
-    cleaned = {field.name: _CLEANERS[field.kind](F.col(field.raw_name)) for field in feed.fields}
+    cleaned = _cleaned_columns(feed)
     hashes = {
         name: row_hash(*(column for column in columns if column in cleaned))
         for name, columns in _HASHED.items()

@@ -5,7 +5,7 @@ One list of rules decides both, so no row can fall between the clean table and t
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -69,11 +69,13 @@ def sale_id() -> Column:
     return F.trim("transaction_id")
 
 
+@cache
 def is_faultless() -> Column:
     """Whether a raw row passes every rule. Never null."""
     return reduce(and_, (rule.passes() for rule in RULES))
 
 
+@cache
 def reject_reason() -> Column:
     """The reasons of all rules that a raw row breaks, joined by " | "; empty if it breaks none."""
     return F.concat_ws(" | ", *(F.when(~rule.passes(), rule.reason()) for rule in RULES))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import money_total_or_zero
-from lakemart.jobs.staging import reject_sales
 from lakemart.layers.staging import unite
 from lakemart.layers.validation import RULES, broken_rules, is_faultless
 from lakemart.model.feeds import FEEDS, FIELDS
@@ -109,8 +108,3 @@ def faults_by_batch(rejects: DataFrame) -> DataFrame:
         .groupBy("source_system", "batch_id", "rule")
         .agg(F.count("*").alias("rejects"), F.min("src_id").alias("first_src_id"))
     )
-
-
-def reject_reason_report(spark: SparkSession, location: str) -> DataFrame:
-    """Quarantine the invalid sales of the raw feeds, and show which faults each batch brings."""
-    return faults_by_batch(reject_sales(spark, location))

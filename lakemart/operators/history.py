@@ -158,12 +158,15 @@ def versions_from_states(
     )
 
 
-def with_previous_version(versions: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
-    """The versions that have a predecessor, with that whole row in the struct `previous`.
+def with_previous_version(
+    versions: DataFrame, key: Sequence[str], id_column: str, *columns: str
+) -> DataFrame:
+    """The versions that have a predecessor, with its `columns` in the struct `previous`.
 
     Loads open at most one version per key and day, so the calendar bounds each window.
     """
-    previous = F.lag(F.struct("*")).over(Window.partitionBy(*key).orderBy("start_dt", id_column))
+    in_order = Window.partitionBy(*key).orderBy("start_dt", id_column)
+    previous = F.lag(F.struct(*columns)).over(in_order)
     return versions.withColumn("previous", previous).where("previous IS NOT NULL")
 
 

@@ -5,10 +5,19 @@ from pyspark.sql import functions as F
 
 from lakemart.model.conventions import FAILED, LOG_LAYERS, RUNNING, STARTED, SUCCESS, UNKNOWN_ID
 from lakemart.model.entities import ENTITIES, SALE_ENTITIES, SALE_KEY
-from lakemart.model.tables import CE_TRANSACTIONS, ETL_LOG, ETL_RUN, Table
+from lakemart.model.tables import (
+    CE_TRANSACTIONS,
+    DIM_DATES,
+    DM_JUNK,
+    ETL_LOG,
+    ETL_RUN,
+    FACTS,
+    JUNK_ATTRIBUTES,
+    Table,
+)
 from lakemart.operators.rows import union_all
 from lakemart.sources.scratch import literal_rows
-from lakemart.sources.tables import open_tables
+from lakemart.sources.tables import Tables, open_tables
 
 # Each table with the tables it links to, by a column named like their id.
 FOREIGN_KEYS: dict[Table, tuple[Table, ...]] = {
@@ -20,6 +29,12 @@ NATURAL_KEYS: dict[Table, tuple[str, ...]] = {
     **{e.core: (*e.natural_key, "start_dt") if e.versioned else e.natural_key for e in ENTITIES},
     CE_TRANSACTIONS: SALE_KEY,
 }
+STAR_KEYS: dict[Table, tuple[str, ...]] = {
+    **{entity.dimension: (entity.src_id,) for entity in ENTITIES},
+    DIM_DATES: ("date_key",),
+    DM_JUNK: tuple(JUNK_ATTRIBUTES),
+    FACTS: ("transaction_src_id",),
+}
 ALLOWED_VALUES = {
     (ETL_RUN, "run_status"): (RUNNING, SUCCESS, FAILED),
     (ETL_LOG, "status"): (STARTED, SUCCESS, FAILED),
@@ -88,15 +103,23 @@ def key_violations(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     )
 
 
-def natural_key_check(spark: SparkSession, location: str) -> DataFrame:
-    """Per core table, whether its natural key is filled and unique, as the merges assume."""
-    tables = open_tables(spark, location)
+def _check_keys(tables: Tables, keys: dict[Table, tuple[str, ...]]) -> DataFrame:
     return union_all(
         key_violations(tables.read(table), key).select(F.lit(table.name).alias("table_name"), "*")
-        for table, key in NATURAL_KEYS.items()
+        for table, key in keys.items()
     )
 
 
+def natural_key_check(spark: SparkSession, location: str) -> DataFrame:
+    """Per core table, whether its natural key is filled and unique, as the merges assume."""
+    return _check_keys(open_tables(spark, location), NATURAL_KEYS)
+
+
+def star_key_check(spark: SparkSession, location: str) -> DataFrame:
+    """Per star table, whether anything was published twice. Only junk rows may have nulls."""
+    return _check_keys(open_tables(spark, location), STAR_KEYS)
+
+
 def log_domain_check(spark: SparkSession, location: str) -> DataFrame:
     """Every status and layer found in the load log, how often, and whether it is allowed."""
     tables = open_tables(spark, location)

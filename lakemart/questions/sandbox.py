@@ -17,6 +17,7 @@ from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.functions.text import WHITE_SPACE
 from lakemart.model.feeds import RAW_TABLES
 from lakemart.model.tables import (
     CE_EMPLOYEES,
@@ -28,7 +29,7 @@ from lakemart.model.tables import (
     Table,
 )
 from lakemart.reports.employees import employees_public
-from lakemart.session import SPARK_ERRORS, describe, side_by_side
+from lakemart.session import SPARK_ERRORS, plain_message, side_by_side
 from lakemart.sources.catalog import INTERNAL_TABLES, PUBLIC_TABLES, register_tables
 from lakemart.sources.tables import open_tables
 from lakemart.sources.warehouse import Warehouse
@@ -116,15 +117,13 @@ class Sandbox:
 
     def prepare(self, statement: str) -> DataFrame:
         """The statement's result, not yet computed. Raises `Refused`, or Spark's own error."""
+        statement = statement.rstrip(WHITE_SPACE + ";")
         try:
+            # `sql` carries out a command at once, so the text first has to prove to be a query.
             with self._parser() as parser:
-                parsed = _nodes(parser.parsePlan(statement))
-                as_query = _nodes(parser.parseQuery(statement))
+                parsed = _nodes(parser.parseQuery(statement))
         except ParseException as error:
-            raise Refused(MALFORMED, describe(error)) from error
-        # `sql` carries out a command at once, so the whole text has to be known to be a query.
-        if [node["kind"] for node in parsed] != [node["kind"] for node in as_query]:
-            raise Refused(MALFORMED, "The statement is not a plain query.")
+            raise Refused(MALFORMED, plain_message(error)) from error
         for node in parsed:
             if node["kind"] == "UnresolvedRelation":
                 name = _name_parts(node["multipartIdentifier"])[-1]
@@ -165,7 +164,7 @@ class Sandbox:
         except Refused as refusal:
             return {"fault": refusal.fault, "fault_message": str(refusal)}
         except (*SPARK_ERRORS, RecursionError) as error:
-            return {"fault": FAILED, "fault_message": describe(error)}
+            return {"fault": FAILED, "fault_message": plain_message(error)}
 
     @contextmanager
     def _time_limit(self) -> Iterator[None]:

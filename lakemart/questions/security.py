@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.formats import is_json, json_text_member
 from lakemart.functions.numbers import ratio
+from lakemart.questions.answers import answer
 from lakemart.questions.guards import logged_requests
+from lakemart.questions.sandbox import core_sandbox
 from lakemart.sources.export import write_json
 from lakemart.sources.scratch import new_folder
 
@@ -69,6 +71,12 @@ def _pass_counts() -> list[Column]:
     ]
 
 
+def _write_report(cases: DataFrame, output: str) -> DataFrame:
+    saved = write_json(cases, f"{output}/cases")
+    write_json(saved.agg(*_pass_counts()), f"{output}/summary")
+    return saved.groupBy("layer").agg(*_pass_counts())
+
+
 def response_checks(spark: SparkSession, location: str) -> DataFrame:
     """Per recorded response: is it JSON, free of dangerous SQL, and free of stack traces?"""
     probes = checked_probes(logged_requests(spark, location))
@@ -80,6 +88,17 @@ def security_suite_report(
 ) -> DataFrame:
     """The pass rate per defence layer. Saves `cases` and `summary` as JSON under `output`."""
     output = output or new_folder(spark, "security-report")
-    cases = write_json(verdicts(logged_requests(spark, location)), f"{output}/cases")
-    write_json(cases.agg(*_pass_counts()), f"{output}/summary")
-    return cases.groupBy("layer").agg(*_pass_counts())
+    return _write_report(verdicts(logged_requests(spark, location)), output)
+
+
+def rerun_security_suite(
+    spark: SparkSession, location: str, output: str | None = None
+) -> DataFrame:
+    """The same report for today's guards: the probes are answered anew instead of read back."""
+    output = output or new_folder(spark, "security-rerun")
+    probes = logged_requests(spark, location).where("probe IS NOT NULL")
+    responses = answer(probes, core_sandbox(spark, location), f"{output}/answers")
+    body = F.to_json(F.expr("struct(sql_text AS sql, error_message AS detail)"))
+    outcome = F.col("probe").withField("http_status", F.col("status")).withField("body", body)
+    answered = probes.select("request_id", "probe").distinct().join(responses, "request_id")
+    return _write_report(verdicts(answered.withColumn("probe", outcome)), output)

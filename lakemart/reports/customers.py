@@ -127,7 +127,8 @@ def revenue_as_was_as_is(spark: SparkSession, location: str) -> DataFrame:
 def customer_change_feed(spark: SparkSession, location: str) -> DataFrame:
     """What changed from each customer version to the next: moves, new contact details, names."""
     versions = open_tables(spark, location).read(CE_CUSTOMERS)
-    return with_previous_version(versions, CUSTOMER.natural_key, CUSTOMER.id).select(
+    pairs = with_previous_version(versions, CUSTOMER.natural_key, CUSTOMER.id, *CUSTOMER.attributes)
+    return pairs.select(
         "customer_id",
         "customer_src_id",
         "source_system",

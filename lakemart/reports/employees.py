@@ -81,7 +81,8 @@ def employee_change_feed(spark: SparkSession, location: str) -> DataFrame:
     """What changed from each employee version to the next: promotions, raises and moves."""
     versions = open_tables(spark, location).read(CE_EMPLOYEES)
     salary_change = F.col("employee_salary") - F.col("previous.employee_salary")
-    return with_previous_version(versions, EMPLOYEE.natural_key, EMPLOYEE.id).select(
+    compared = ("store_branch_id", *EMPLOYEE.attributes)
+    return with_previous_version(versions, EMPLOYEE.natural_key, EMPLOYEE.id, *compared).select(
         "employee_id",
         "employee_src_id",
         "source_system",

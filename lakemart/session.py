@@ -46,11 +46,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def plain_message(error: BaseException) -> str:
+    """The first line of an error's message, without class name or stack trace."""
+    in_java = getattr(error, "java_exception", None)
+    message = str(error) if in_java is None else in_java.getMessage() or ""
+    return message.strip().partition("\n")[0]
+
+
 def describe(error: BaseException) -> str:
-    """An error's kind and first line, without any stack trace."""
-    cause = getattr(error, "java_exception", None)
-    lines = str(error if cause is None else cause.toString()).strip().splitlines()
-    return ": ".join([type(error).__name__, *lines[:1]])
+    """An error's kind and plain message, for a log."""
+    return f"{type(error).__name__}: {plain_message(error)}"
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

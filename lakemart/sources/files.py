@@ -5,6 +5,8 @@ import re
 import threading
 import uuid
 from collections.abc import Iterable, Mapping
+from copy import deepcopy
+from functools import lru_cache
 from typing import Any
 from urllib.parse import unquote
 
@@ -83,6 +85,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
+        self._read_json = lru_cache(maxsize=4)(self.folder.read_json)
 
     @staticmethod
     def _name(number: int) -> str:
@@ -103,7 +106,7 @@ class Journal:
 
     def read(self, number: int) -> dict[str, Any]:
         """The document with this number; number 0 is the empty one."""
-        return self.folder.read_json(self._name(number)) if number else {}
+        return deepcopy(self._read_json(self._name(number))) if number else {}
 
     def latest(self) -> dict[str, Any]:
         return self.read(self.last_number())

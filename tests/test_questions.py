@@ -10,7 +10,7 @@ import pytest
 
 from lakemart.model.tables import SQL_REQUESTS
 from lakemart.plain_sql import expand, plain_sql
-from lakemart.questions import answers, evaluation
+from lakemart.questions import answers, evaluation, security
 from lakemart.questions.sandbox import FAILED, FORBIDDEN, MALFORMED, core_sandbox
 from lakemart.sources.scratch import literal_rows
 from tests.support import assert_same_rows, rows_of
@@ -102,6 +102,19 @@ def test_scores_and_their_summary(spark, tables_dir, one_by_one, tmp_path):
     assert_same_rows(summary.collect(), [summed(*group) for group in groups])
 
 
+def test_rerun_probes_fail_only_for_their_status(spark, tables_dir, one_by_one):
+    cases, passed = Counter(), Counter()
+    for request in one_by_one:
+        if probe := request["probe"]:
+            status, layer = request["status"], probe["layer"] or "unknown"
+            got_through = probe["expect_blocked"] and status == 200
+            cases[layer] += 1
+            passed[layer] += status in (probe["expect_status"] or []) and not got_through
+    report = security.rerun_security_suite(spark, tables_dir)
+    expected = [(layer, cases[layer], passed[layer]) for layer in sorted(cases)]
+    assert rows_of(report, "layer", "cases", "passed") == expected
+
+
 def test_answers_are_stored_with_their_rows_or_a_plain_message(spark, sandbox, tmp_path):
     # Requests made up for the test.
     replies = ["select id, null as gap from range(9) order by id", "select 1 / 0", "drop it"]
@@ -123,10 +136,11 @@ def test_answers_are_stored_with_their_rows_or_a_plain_message(spark, sandbox, t
     [
         ("SELECT a, FROM ce_products", MALFORMED),
         ("DROP VIEW ce_products", MALFORMED),
+        ("SELECT 1; DROP VIEW ce_products", MALFORMED),
         ("SET spark.sql.runSQLOnFiles = true", MALFORMED),
         ("WITH a AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{out}' USING csv TABLE a", MALFORMED),
         ("FROM ce_products INSERT OVERWRITE DIRECTORY '{out}' USING csv SELECT 1", MALFORMED),
-        ("SELECT (SELECT max(employee_salary) FROM \"CE_EMPLOYEES_SCD\")", FORBIDDEN),
+        ('SELECT (SELECT max(employee_salary) FROM "CE_EMPLOYEES_SCD")', FORBIDDEN),
         ("SELECT nonsense FROM missing JOIN bl_cn.etl_log", FORBIDDEN),
         ("SELECT * FROM secrets", FORBIDDEN),
         ("SELECT * FROM IDENTIFIER('sec' || 'rets')", FORBIDDEN),

@@ -20,6 +20,7 @@ FULLY_STATED = [
     staging.validate_sales,
     staging.stage_offline,
     staging.stage_online,
+    staging.reject_reason_report,
     staging.row_hashes,
     staging.staging_layer_load,
     staging.snapshot_members,
@@ -64,7 +65,6 @@ FULLY_STATED = [
     checkout.shipping_category_revenue,
     checkout.delivery_lead_times,
     batches.batch_summary,
-    batches.reject_reason_report,
     load_log.latest_step_runs,
     load_log.failed_and_stalled_steps,
     load_log.step_summary,

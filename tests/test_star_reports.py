@@ -6,6 +6,7 @@ import pytest
 
 from lakemart.jobs.star import published_star
 from lakemart.plain_sql import expand
+from lakemart.quality.constraints import star_key_check
 from lakemart.questions.sandbox import Refused, star_sandbox
 from lakemart.reports.standard import STANDARD_REPORTS, write_report_pack
 from lakemart.reports.star import Slice, slice_star
@@ -79,6 +80,11 @@ def test_all_fifty_standard_reports(star, flat, tmp_path):
     assert actual == pytest.approx(expected, rel=1e-12, abs=1e-8, nan_ok=True)
 
 
+def test_nothing_is_published_twice(star):
+    checked = star_key_check(star.spark, star.warehouse.root.path).collect()
+    assert [row.repeated_keys for row in checked] == [0] * 9
+
+
 def test_a_slice_of_one_quarter_reads_only_its_months(star):
     with_filter = plan_of(slice_star(star, Slice(("revenue",), where={"year": 2023, "quarter": 2})))
     partition_filters = with_filter.split("PartitionFilters: ")[1].split("]")[0]
@@ -93,7 +99,7 @@ def test_analysts_query_the_star_by_its_schema_names(star, flat):
         JOIN v_employees_public staff USING (employee_surr_id)
         JOIN bl_dm.dm_junk_transactions flags USING (junk_surr_id)
         WHERE cal.is_weekend AND flags."junk_currency_paid" = 'USD'
-        GROUP BY 1, 2""")
+        GROUP BY 1, 2;""")
     expected = flat.sql("""
         SELECT year, employee_title, count(*), sum(profit) FROM sales
         WHERE is_weekend AND currency_paid = 'USD' AND employee_is_current GROUP BY ALL""")
