@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lakemart.functions.dates import utc_now
 from lakemart.model.feeds import FEEDS
 from lakemart.monitoring.load_log import register_log_views
-from lakemart.plans.loads import LAYERS, LoadFailed, replay_days, resume_load, run_load
+from lakemart.plans.loads import LAYERS, LoadFailed, resume_load, run_load
+from lakemart.plans.replay import DAYS_PER_COMMIT, replay_days
 from lakemart.plans.setup import set_up
 from lakemart.quality import constraints, deliveries, histories
 from lakemart.questions.evaluation import Evaluation, read_pairs
@@ -62,7 +63,8 @@ def _resume(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _replay(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    print("Loaded", *(replay_days(warehouse, options.until) or ["no further day"]))
+    days = replay_days(warehouse, options.until, options.days_per_commit)
+    print("Loaded", *(days or ["no further day"]))
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -127,8 +129,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_resume, "finish a load that failed or was killed")
 
-    sub = command(_replay, "backfill one arrival day after another")
+    sub = command(_replay, "backfill a new warehouse as if it had been loaded nightly")
     sub.add_argument("--until", type=date.fromisoformat, default=date.max)
+    sub.add_argument("--days-per-commit", type=int, default=DAYS_PER_COMMIT)
 
     sub = command(_report, "answer one of the standard reports", has_result=True)
     sub.add_argument("name", choices=STANDARD_REPORTS, metavar="NAME", help="one of %(choices)s")

@@ -11,10 +11,10 @@ from lakemart.model.entities import SALE_KEY, VERSIONED_ENTITIES
 from lakemart.model.feeds import RAW_TABLES
 from lakemart.model.tables import CE_TRANSACTIONS, CORE_TABLES, FACTS, STAR_TABLES
 from lakemart.operators.rows import union_all
-from lakemart.plans.loads import build_warehouse, replay_days, replayed_days, run_load
+from lakemart.plans.loads import build_warehouse, run_load
+from lakemart.plans.replay import replay_days
 from lakemart.plans.setup import set_up
 from lakemart.reports.star import facts_with
-from lakemart.sources.scratch import literal_rows
 from lakemart.sources.tables import working_copy
 from lakemart.sources.warehouse import Snapshot
 
@@ -37,8 +37,9 @@ _SALE_COLUMNS = (
 
 
 def _with_sale_key(facts: DataFrame, tables: Snapshot) -> DataFrame:
-    """Name each fact as its feed does, instead of by its core id."""
-    keys = tables.read(CE_TRANSACTIONS).select("transaction_id", *SALE_KEY)
+    """Name each fact as its feed does, instead of by its core id, and add its `load_day`."""
+    load_day = F.to_date("ta_insert_dt").alias("load_day")
+    keys = tables.read(CE_TRANSACTIONS).select("transaction_id", *SALE_KEY, load_day)
     by_core_id = facts.withColumnRenamed("transaction_src_id", "transaction_id")
     return by_core_id.join(keys, "transaction_id")
 
@@ -90,16 +91,13 @@ def incremental_load(
 
 
 def replay_daily_loads(spark: SparkSession, location: str) -> DataFrame:
-    """Backfill a warehouse day by day; show each fact's load day and the versions it got."""
+    """Backfill a warehouse by arrival day; show each fact's load day and the versions it got."""
     warehouse = working_copy(spark, location, RAW_TABLES)
     set_up(warehouse)
     replay_days(warehouse)
 
     tables = warehouse.snapshot()
-    days = [{"load_day": day, "ta_insert_dt": at} for day, at in replayed_days(tables).items()]
-    facts = tables.read(FACTS).join(
-        literal_rows(spark, days, "load_day date, ta_insert_dt timestamp_ntz"), "ta_insert_dt"
-    )
+    facts = tables.read(FACTS)
     for entity in VERSIONED_ENTITIES:
         versions = tables.read(entity.dimension).where(F.col(entity.surr_id) != UNKNOWN_ID)
         starts = versions.selectExpr(entity.surr_id, f"start_dt AS {entity.name}_start_dt")

@@ -32,24 +32,37 @@ def latest_members(sales: DataFrame, entity: Entity) -> DataFrame:
     return first_per_key(member_states(sales, entity), entity.natural_key, F.desc("src_id"))
 
 
-def link_members(rows: DataFrame, core_tables: Mapping[Entity, DataFrame]) -> DataFrame:
+def link_members(
+    rows: DataFrame, core_tables: Mapping[Entity, DataFrame], day: str = "transaction_dt"
+) -> DataFrame:
     """For each given entity, add the core id of the row's natural key, or the unknown member's.
 
-    Of a versioned member this is the version that held on the row's `transaction_dt`, so a sale
-    that arrives late is still booked on the version of its own date.
+    Of a versioned member this is the version that held on the row's `day`, so a sale that
+    arrives late is still booked on the version of its own date.
     """
     linked = rows
     for entity, members in core_tables.items():
         key = entity.natural_key
         if entity.versioned:
-            held = versions_held(rows, members, key, "transaction_dt", entity.id)
-            linked = look_up(linked, held, [*key, "transaction_dt"])
+            held = versions_held(rows, members, key, day, entity.id)
+            linked = look_up(linked, held, [*key, day])
         else:
             member_ids = members.groupBy(*key).agg(F.min(entity.id).alias(entity.id))
             linked = look_up(linked, member_ids, key)
     return linked.fillna(UNKNOWN_ID, [entity.id for entity in core_tables])
 
 
+def as_members(states: DataFrame, entity: Entity, parents: DataFrame | None) -> DataFrame:
+    """Member states as the core table holds them: defaults filled in, the parent's id looked up.
+
+    `parents` is the up-to-date core table of the entity's parent, if it has one.
+    """
+    members = states.fillna(UNKNOWN_TEXT, entity.filled).drop("src_id")
+    if not entity.parent:
+        return members
+    return link_members(members, {entity.parent: parents}).drop(entity.parent.src_id)
+
+
 def member_changes(
     sales: DataFrame,
     entity: Entity,
@@ -57,20 +70,20 @@ def member_changes(
     load_date: date,
     parents: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows that these sales add to or replace in the entity's core table.
+    """The rows that these sales add to or replace in the entity's core table."""
+    incoming = as_members(latest_members(sales, entity), entity, parents)
+    return merge_members(incoming, entity, stored, load_date)
 
-    `parents` is the up-to-date core table of the entity's parent, if it has one.
-    """
-    key, attributes = entity.natural_key, entity.attributes
-    incoming = latest_members(sales, entity).fillna(UNKNOWN_TEXT, entity.filled).drop("src_id")
-    if entity.parent:
-        incoming = link_members(incoming, {entity.parent: parents}).drop(entity.parent.src_id)
-        attributes = (entity.parent.id, *attributes)
 
+def merge_members(
+    incoming: DataFrame, entity: Entity, stored: DataFrame, load_date: date
+) -> DataFrame:
+    """The changes that one incoming row per member makes, by the entity's rule for changes."""
+    key = entity.natural_key
     if entity.on_change is OnChange.VERSION:
         return version_changes(stored, incoming, key, entity.row_hash, entity.id, load_date)
     if entity.on_change is OnChange.OVERWRITE:
-        return overwrite_changes(stored, incoming, key, attributes)
+        return overwrite_changes(stored, incoming, key, entity.core_attributes)
     return insert_changes(stored, incoming, key)
 
 

@@ -1,6 +1,6 @@
 """From core tables to the star schema: member dimensions, the junk dimension and facts."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from lakemart.functions.measures import gross_profit, profit_margin
 from lakemart.layers.calendar import DATE_ROLES
 from lakemart.model.conventions import CORE_LAYER, MARGIN, MONEY, UNKNOWN_ID, UNKNOWN_TEXT
 from lakemart.model.entities import EMPLOYEE, ENTITIES, PRODUCT, SUPPLIER, Entity
-from lakemart.model.tables import FLAGS, JUNK_ATTRIBUTES
+from lakemart.model.tables import FLAGS, JUNK_ATTRIBUTES, Table
 from lakemart.operators.history import mirror_changes
 from lakemart.operators.lookup import look_up
 from lakemart.operators.merge import insert_changes, overwrite_changes
@@ -74,19 +74,18 @@ def junk_changes(junk: DataFrame, transactions: DataFrame) -> DataFrame:
     return insert_changes(junk, combinations.where(known), list(JUNK_ATTRIBUTES))
 
 
-def _by_core_id(entity: Entity, dimension: DataFrame, *columns: str) -> DataFrame:
+def by_core_id(entity: Entity, dimension: DataFrame, *columns: str) -> DataFrame:
+    """The surrogate id and `columns` of each known member, under its core id."""
     members = dimension.where(F.col(entity.surr_id) != UNKNOWN_ID)
     return members.select(F.col(entity.src_id).alias(entity.id), entity.surr_id, *columns)
 
 
-def product_links(
-    core_products: DataFrame, product_dimension: DataFrame, supplier_dimension: DataFrame
-) -> DataFrame:
+def product_links(read: Callable[[Table], DataFrame]) -> DataFrame:
     """Per core product, all that a fact takes from it: its and its supplier's id, and its cost."""
     return (
-        _by_core_id(PRODUCT, product_dimension, "product_unit_cost")
-        .join(core_products.select("product_id", "supplier_id"), "product_id", "left")
-        .join(_by_core_id(SUPPLIER, supplier_dimension), "supplier_id", "left")
+        by_core_id(PRODUCT, read(PRODUCT.dimension), "product_unit_cost")
+        .join(read(PRODUCT.core).select("product_id", "supplier_id"), "product_id", "left")
+        .join(by_core_id(SUPPLIER, read(SUPPLIER.dimension)), "supplier_id", "left")
         .drop("supplier_id")
     )
 
@@ -109,17 +108,18 @@ def facts(
 ) -> DataFrame:
     """One fact per core transaction; a link that cannot be resolved goes to the unknown member.
 
-    `products` comes from `product_links`, and `dimensions` has the sale's other members. Each
-    join is a plain one against a stored table, which Spark broadcasts while it is small and
-    otherwise shuffles, splitting the partitions of the guest customer and the unknown members.
+    `products` comes from `product_links`; if it has a `load_day`, a sale takes the row of the day
+    it was loaded. `dimensions` has the sale's other members. Each join is a plain one against a
+    stored table, which Spark broadcasts while it is small and otherwise shuffles, splitting the
+    partitions of the guest customer and the unknown members.
     """
-    rows = look_up(
-        transactions.drop("ta_insert_dt").withColumnsRenamed(_AS_JUNK),
-        junk.select("junk_surr_id", *JUNK_ATTRIBUTES),
-        list(JUNK_ATTRIBUTES),
-    ).join(products, "product_id", "left")
+    sales = transactions.withColumn("load_day", F.to_date("ta_insert_dt")).drop("ta_insert_dt")
+    flags = junk.select("junk_surr_id", *JUNK_ATTRIBUTES)
+    rows = look_up(sales.withColumnsRenamed(_AS_JUNK), flags, list(JUNK_ATTRIBUTES))
+    product_key = [name for name in products.columns if name in ("product_id", "load_day")]
+    rows = rows.join(products, product_key, "left")
     for entity, dimension in dimensions.items():
-        rows = rows.join(_by_core_id(entity, dimension), entity.id, "left")
+        rows = rows.join(by_core_id(entity, dimension), entity.id, "left")
 
     links = ["junk_surr_id", *(entity.surr_id for entity in ENTITIES)]
     return rows.fillna(UNKNOWN_ID, links).withColumns(

@@ -52,6 +52,14 @@ class Entity:
     def natural_key(self) -> tuple[str, ...]:
         return (self.src_id, *FEED_KEY)
 
+    @property
+    def row_key(self) -> tuple[str, ...]:
+        return (*self.natural_key, "start_dt") if self.versioned else self.natural_key
+
+    @property
+    def core_attributes(self) -> tuple[str, ...]:
+        return (self.parent.id, *self.attributes) if self.parent else self.attributes
+
     @property
     def versioned(self) -> bool:
         return self.on_change is OnChange.VERSION

@@ -1,6 +1,6 @@
 """Loading the core layer: members first, then the transactions that link to them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,14 +22,29 @@ def load_core(run: LayerRun, sales: DataFrame | None = None) -> None:
     if sales is None:
         sales = unite({feed: _sales_to_load(run, feed) for feed in FEEDS})
     load_members(run, sales, ENTITIES)
-    run.step("core.transaction", _append_transactions, sales)
+    run.step("core.transaction", store_transactions, as_transactions(sales))
 
 
-def load_members(run: LayerRun, sales: DataFrame, entities: Sequence[Entity]) -> None:
+def _sales_to_load(run: LayerRun, feed: Feed) -> DataFrame:
+    new_rows = run.take_new_rows(feed.staged)
+    return run.tables.read(feed.staged) if new_rows is None else new_rows
+
+
+def load_members(
+    run: LayerRun,
+    sales: DataFrame,
+    entities: Sequence[Entity],
+    changes_of: Callable[..., DataFrame] = member_changes,
+) -> None:
     """Merge what the sales say about these entities, each as soon as its parent is merged."""
 
+    def merge(run: LayerRun, entity: Entity) -> RowCounts:
+        parents = run.tables.read(entity.parent.core) if entity.parent else None
+        changes = changes_of(sales, entity, run.tables.read(entity.core), run.load_date, parents)
+        return run.merge(entity.core, changes, entity.row_key)
+
     def load(entity: Entity) -> None:
-        run.step(f"core.{entity.name}", _merge_members, sales, entity)
+        run.step(f"core.{entity.name}", merge, entity)
         for child in entities:
             if child.parent is entity:
                 load(child)
@@ -38,22 +53,14 @@ def load_members(run: LayerRun, sales: DataFrame, entities: Sequence[Entity]) ->
     side_by_side(run.tables.spark, [partial(load, entity) for entity in roots])
 
 
-def _sales_to_load(run: LayerRun, feed: Feed) -> DataFrame:
-    new_rows = run.take_new_rows(feed.staged)
-    return run.tables.read(feed.staged) if new_rows is None else new_rows
-
-
-def _merge_members(run: LayerRun, sales: DataFrame, entity: Entity) -> RowCounts:
-    parents = run.tables.read(entity.parent.core) if entity.parent else None
-    changes = member_changes(sales, entity, run.tables.read(entity.core), run.load_date, parents)
-    return run.merge(entity.core, changes, entity.natural_key)
-
-
-def _append_transactions(run: LayerRun, sales: DataFrame) -> RowCounts:
-    new = as_transactions(sales)
+def store_transactions(
+    run: LayerRun, transactions: DataFrame, day: str = "transaction_dt"
+) -> RowCounts:
+    """Append the transactions that the core lacks, linked to the versions that held on `day`."""
+    new = transactions
     if not run.tables.is_empty(CE_TRANSACTIONS):
         # The lookups read the new sales three times; the history should be searched only once.
         new = materialize(unseen(new, run.tables.read(CE_TRANSACTIONS), SALE_KEY), "new-sales")
-    members = {entity: run.tables.read(entity.core) for entity in SALE_ENTITIES}
+    linked = link_members(new, {e: run.tables.read(e.core) for e in SALE_ENTITIES}, day)
     # Numbered in date order, the files are sorted by date too, and a period's reader skips most.
-    return run.merge(CE_TRANSACTIONS, link_members(new, members), ["transaction_dt", *SALE_KEY])
+    return run.merge(CE_TRANSACTIONS, linked, ["transaction_dt", *SALE_KEY])

@@ -1,25 +1,19 @@
-"""Whole loads: the layers in order, resuming after a failure, and day-by-day backfills."""
+"""Whole loads: the layers in order, and resuming after a failure."""
 
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from lakemart.functions.dates import utc_now
-from lakemart.layers.staging import load_day
 from lakemart.model.conventions import CORE_LAYER, STAGING_LAYER, STAR_LAYER, SUCCESS
 from lakemart.plans.core import load_core
 from lakemart.plans.layer_run import LayerRun, layer_run
 from lakemart.plans.setup import set_up
-from lakemart.plans.staging import freshly_staged, load_staging
+from lakemart.plans.staging import load_staging
 from lakemart.plans.star import load_star
-from lakemart.sources.scratch import materialize
-from lakemart.sources.warehouse import Snapshot, Warehouse
+from lakemart.sources.warehouse import Warehouse
 
 LAYERS = {STAGING_LAYER: load_staging, CORE_LAYER: load_core, STAR_LAYER: load_star}
 
-_REPLAYED_DAYS = "replay.days"
-
 
 class LoadFailed(RuntimeError):
     """A layer failed. Its tables are unchanged, and no later layer was started."""
@@ -79,34 +73,3 @@ def resume_load(warehouse: Warehouse) -> dict[str, LayerRun]:
         last.get("rebuild", False),
         last["attempt"] + 1,
     )
-
-
-def replayed_days(tables: Snapshot) -> dict[str, str]:
-    """The days replayed so far, each with the insert time that its facts carry, in ISO form."""
-    return tables.marks.get(_REPLAYED_DAYS, {})
-
-
-def replay_days(warehouse: Warehouse, until: date = date.max) -> list[date]:
-    """Backfill core and star from the raw rows, one arrival day after another, up to `until`.
-
-    Each day is a load of its own with that day as load date, so members get the versions and
-    facts the costs they would have had with a nightly load. A day is marked as loaded in the
-    commit that publishes its facts; after a stop, the replay goes on with the first day that
-    isn't. Returns the days it loaded.
-    """
-    tables = warehouse.snapshot()
-    pending = freshly_staged(tables).withColumn("load_day", load_day())
-    if done := replayed_days(tables):
-        pending = pending.where(F.col("load_day") > F.lit(date.fromisoformat(max(done))))
-    # Staged once and split by day, so that a day's load reads only its own files.
-    sales = materialize(pending.where(F.col("load_day") <= F.lit(until)), "replay", "load_day")
-
-    days = sorted(row["load_day"] for row in sales.select("load_day").distinct().collect())
-    for day in days:
-        with layer_run(warehouse, CORE_LAYER, day) as run:
-            load_core(run, sales.where(F.col("load_day") == F.lit(day)))
-        with layer_run(warehouse, STAR_LAYER, day) as run:
-            load_star(run)
-            loaded = {day.isoformat(): run.now.isoformat()}
-            run.tables.marks[_REPLAYED_DAYS] = replayed_days(run.tables) | loaded
-    return days

@@ -1,5 +1,6 @@
 """Loading the star schema: the calendar, then the other dimensions, then the facts."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,28 +16,29 @@ from lakemart.layers.star import (
 )
 from lakemart.model.entities import EMPLOYEE, ENTITIES, PRODUCT, SALE_ENTITIES, Entity
 from lakemart.model.tables import (
-    CE_PRODUCTS,
     CE_STORE_BRANCHES,
     CE_TRANSACTIONS,
     DIM_DATES,
     DM_EMPLOYEES,
     DM_JUNK,
-    DM_PRODUCTS,
-    DM_SUPPLIERS,
     EMPLOYEES_PUBLIC,
     FACTS,
     JUNK_ATTRIBUTES,
+    Table,
 )
 from lakemart.operators.rows import unseen
 from lakemart.plans.layer_run import LayerRun
 from lakemart.sources.run_log import RowCounts
 from lakemart.sources.scratch import materialize
 
+# Gives the costs and suppliers that new facts are booked with, once the dimensions are published.
+ProductLinks = Callable[[Callable[[Table], DataFrame]], DataFrame]
+
 # The mark that holds the id up to which every core transaction has its fact.
 _PUBLISHED_UP_TO = "star.published_up_to"
 
 
-def load_star(run: LayerRun) -> None:
+def load_star(run: LayerRun, links: ProductLinks = product_links) -> None:
     """Bring the whole star in step with the core tables. Stored facts never change.
 
     Core transactions are only ever added, under rising ids. So only those above the id reached
@@ -55,7 +57,7 @@ def load_star(run: LayerRun) -> None:
     run.steps(
         {
             "star.employees_public": partial(_mask_employees, run),
-            "star.facts": partial(store_facts, run, pending),
+            "star.facts": partial(store_facts, run, pending, links),
         }
     )
     run.tables.marks[_PUBLISHED_UP_TO] = run.tables.last_id(CE_TRANSACTIONS)
@@ -90,18 +92,18 @@ def _mask_employees(run: LayerRun) -> RowCounts:
     return run.tables.replace(EMPLOYEES_PUBLIC, masked).counts
 
 
-def append_facts(run: LayerRun, transactions: DataFrame) -> RowCounts:
+def append_facts(
+    run: LayerRun, transactions: DataFrame, links: ProductLinks = product_links
+) -> RowCounts:
     """Add a fact for each of the core transactions that has none, in the partition of its month."""
     published = run.tables.read(FACTS).selectExpr("transaction_src_id AS transaction_id")
-    return _write_facts(run, unseen(transactions, published, ["transaction_id"]))
+    return _write_facts(run, unseen(transactions, published, ["transaction_id"]), links)
 
 
-def _write_facts(run: LayerRun, transactions: DataFrame) -> RowCounts:
+def _write_facts(run: LayerRun, transactions: DataFrame, links: ProductLinks) -> RowCounts:
     read = run.tables.read
     # Spark can only guess the size of a join's result, and would shuffle every sale to be safe.
-    products = materialize(
-        product_links(read(CE_PRODUCTS), read(DM_PRODUCTS), read(DM_SUPPLIERS)), "product-links"
-    )
+    products = materialize(links(read), "product-links")
     others = {entity: read(entity.dimension) for entity in SALE_ENTITIES if entity is not PRODUCT}
     rows = facts(transactions, products, read(DM_JUNK), others)
     return run.tables.append(FACTS, run.stamp(rows)).counts

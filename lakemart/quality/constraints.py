@@ -26,7 +26,7 @@ FOREIGN_KEYS: dict[Table, tuple[Table, ...]] = {
     ETL_LOG: (ETL_RUN,),
 }
 NATURAL_KEYS: dict[Table, tuple[str, ...]] = {
-    **{e.core: (*e.natural_key, "start_dt") if e.versioned else e.natural_key for e in ENTITIES},
+    **{entity.core: entity.row_key for entity in ENTITIES},
     CE_TRANSACTIONS: SALE_KEY,
 }
 STAR_KEYS: dict[Table, tuple[str, ...]] = {

@@ -1,15 +1,17 @@
 """Loads over time: repeating, resuming and backfilling, on a handful of made-up sales."""
 
 import json
-from datetime import date, datetime
+import random
+from datetime import date, datetime, time
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakemart.cli import main
-from lakemart.model.conventions import BEGINNING_OF_TIME, CORE_LAYER, STAGING_LAYER
-from lakemart.model.entities import CUSTOMER
+from lakemart.layers.staging import load_day
+from lakemart.model.conventions import CORE_LAYER, STAGING_LAYER
+from lakemart.model.entities import CUSTOMER, ENTITIES
 from lakemart.model.feeds import OFFLINE, ONLINE
 from lakemart.model.tables import (
     CE_PRODUCTS,
@@ -20,14 +22,20 @@ from lakemart.model.tables import (
     ETL_RUN,
     REJECT_SALES,
     STAR_TABLES,
+    VALIDITY,
 )
 from lakemart.plans import loads
+from lakemart.plans.core import load_core
 from lakemart.plans.layer_run import layer_run
-from lakemart.plans.loads import LoadFailed, replay_days, replayed_days, resume_load, run_load
+from lakemart.plans.loads import LoadFailed, resume_load, run_load
 from lakemart.plans.member_snapshot import MemberSnapshot
+from lakemart.plans.replay import replay_days, replayed_days
 from lakemart.plans.staging import freshly_staged, load_staging
+from lakemart.plans.star import load_star
 from lakemart.reports.star import facts_with
+from lakemart.sources.scratch import materialize
 from lakemart.sources.tables import open_tables
+from lakemart.sources.warehouse import Warehouse
 from tests.support import add_raw, rows_of, sale, write_file
 
 JULY, AUGUST = date(2024, 7, 1), date(2024, 8, 1)
@@ -38,7 +46,7 @@ def facts(warehouse) -> list[tuple]:
     return rows_of(rows, "event_date_key", "customer_email", "transaction_gross_profit")
 
 
-def fail(_) -> None:
+def fail(*_) -> None:
     raise OSError("made-up failure")
 
 
@@ -105,19 +113,46 @@ def test_a_killed_load_is_resumed_too(warehouse, monkeypatch):
     assert list(resume_load(warehouse)) == ["BL_DM"]
 
 
-def test_a_replay_goes_on_after_a_stop_between_core_and_star(warehouse, monkeypatch):
-    later = {"staged_at": datetime(2024, 8, 1, 3), "transaction_date": "2024-08-01"}
-    add_raw(warehouse, ONLINE, sale(1), sale(2, customer_email=None, unit_cost="9", **later))
-    assert replay_days(warehouse, until=JULY) == [JULY]
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(loads, "load_star", fail)
-        replay_days(warehouse)
-    assert list(replayed_days(warehouse.snapshot())) == ["2024-07-01"]
+def contents(warehouse) -> list:
+    """All members and facts, without the ids and times that differ from run to run."""
+    members = []
+    for entity in ENTITIES:
+        columns = (*entity.natural_key, *entity.attributes, *(VALIDITY if entity.versioned else ()))
+        members.append(rows_of(warehouse.read(entity.core), *columns))
+    shown = ["customer_email", "employee_title", "supplier_name", "shipping_method"]
+    described = facts_with(warehouse.snapshot(), *shown)
+    return [*members, rows_of(described, *shown, "event_date_key", "transaction_gross_profit")]
+
+
+def test_a_replay_with_a_stop_equals_nightly_loads(spark, warehouse, tmp_path, monkeypatch):
+    chance = random.Random(3)
+    days = [date(2024, month, 1) for month in (6, 7, 8)]
+    choices = {
+        "staged_at": [datetime.combine(day, time(23, 59)) for day in days],
+        "transaction_date": ["2020-01-01", "2024-07-01", "2024-09-01"],
+        "unit_cost": ["1", "2", "3"],
+        **{f"{entity.name}_id": [None, *"abcdef"] for entity in ENTITIES},
+        **dict.fromkeys(["customer_email", "employee_title"], "xy"),
+        **dict.fromkeys(["supplier_name", "shipping_method"], [None, "x", "y"]),
+    }
+    sales = [sale(n, **{k: chance.choice(v) for k, v in choices.items()}) for n in range(60)]
+    nightly = Warehouse(spark, str(tmp_path / "nightly"))
+    for target in (warehouse, nightly):
+        add_raw(target, ONLINE, *sales)
+    for day in days:
+        with layer_run(nightly, CORE_LAYER, day) as run:
+            load_core(run, materialize(freshly_staged(run.tables).where(load_day() == day), "day"))
+            load_star(run)
 
-    assert replay_days(warehouse) == [AUGUST]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("lakemart.plans.replay.load_star", fail)
+        replay_days(warehouse, days_per_commit=1)
+    assert replayed_days(warehouse.snapshot()) == []
+    assert replay_days(warehouse) == replayed_days(warehouse.snapshot()) == days
     assert replay_days(warehouse) == []
-    assert facts(warehouse) == [(20240615, "ada@example.test", 6), (20240801, None, 1)]
-    assert rows_of(warehouse.read(CUSTOMER.core), "start_dt") == [(BEGINNING_OF_TIME,), (AUGUST,)]
+    assert contents(warehouse) == contents(nightly)
+    with pytest.raises(ValueError, match="no other load"):
+        replay_days(nightly)
 
 
 def test_reloading_one_feed_leaves_the_other_feeds_rejects_alone(warehouse):
