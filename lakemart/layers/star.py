@@ -49,7 +49,8 @@ def dimension_changes(
     when the version was published.
     """
     members = core.where(F.col(entity.id) != UNKNOWN_ID).drop("ta_insert_dt")
-    incoming = members.withColumn(entity.src_id, F.col(entity.id))
+    keys = {f"{entity.name}_nk": F.col(entity.src_id), entity.src_id: F.col(entity.id)}
+    incoming = members.withColumns(keys)
     attributes = entity.attributes
     if entity is EMPLOYEE:
         incoming = with_branch(incoming, branches).withColumnsRenamed(_AS_EMPLOYEE_BRANCH)

@@ -200,7 +200,12 @@ DM_PRODUCTS = Table(
 DM_CUSTOMERS = Table(
     "bl_dm",
     "dm_customers_scd",
-    ids("customer_surr_id", "customer_src_id") | CUSTOMER_ATTRIBUTES | VALIDITY | _VERSION_AUDIT,
+    ids("customer_surr_id", "customer_src_id")
+    | CUSTOMER_ATTRIBUTES
+    | VALIDITY
+    | _VERSION_AUDIT
+    # The feeds' own id, which all versions of a person share.
+    | texts("customer_nk"),
 )
 DM_EMPLOYEES = Table(
     "bl_dm",

@@ -1,5 +1,8 @@
 """Scoring a model's SQL against hand-written "gold" SQL, by text and by the rows both return."""
 
+import threading
+from collections.abc import Callable
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +32,7 @@ _PAIRS_FILE = (
     "id bigint, category string, question string, sql string, model_name string, reply string,"
     f" history {SQL_REQUESTS.columns['history']}"
 )
+_REMEMBERED_QUERIES = 10_000
 _OUTCOMES = f"{OUTCOME}, rows bigint, digest string"
 _RESULTS = (
     "request_id bigint, model_name string, category string, exact_match boolean,"
@@ -57,6 +61,23 @@ def _measure(result: DataFrame) -> dict[str, Any]:
         return {}
 
 
+class _Measurements:
+    """Measures each query once, however it is spelled; a good reply mostly is its gold query."""
+
+    def __init__(self) -> None:
+        self._known: dict[int, tuple[DataFrame, threading.Lock, Callable[[], dict]]] = {}
+
+    def __call__(self, result: DataFrame) -> dict[str, Any]:
+        if len(self._known) >= _REMEMBERED_QUERIES:
+            self._known.clear()
+        own = (result, threading.Lock(), cache(partial(_measure, result)))
+        first, turn, measure = self._known.setdefault(result.semanticHash(), own)
+        if not first.sameSemantics(result):
+            return _measure(result)
+        with turn:
+            return measure()
+
+
 def _scores(pairs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The results of those pairs whose statements need no running or have their outcomes."""
     for side, statement in (("generated", "sql_text"), ("gold", "gold_statement")):
@@ -124,7 +145,8 @@ class Evaluation:
         statements = pending.where("refusal IS NULL").select(both)
 
         scratch = Folder(self._spark, new_folder(self._spark, "outcomes"))
-        pages = run_each(statements, lambda _, text: sandbox.run(text, _measure), page_size)
+        measure = _Measurements()
+        pages = run_each(statements, lambda _, text: sandbox.run(text, measure), page_size)
         for number, page in enumerate(pages):
             scratch.add_json(f"pages/{number}.json", page)
             self._save(pending, scratch)

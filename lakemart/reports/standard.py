@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.formats import json_object
-from lakemart.reports.star import Slice, slice_star
+from lakemart.operators.rows import union_all
+from lakemart.reports.star import Slice, partial_sums, slice_star
 from lakemart.session import side_by_side
+from lakemart.sources.scratch import materialize
 from lakemart.sources.tables import Tables
 
 _CUSTOMER = ("customer_src_id", "customer_firstname", "customer_lastname")
@@ -16,7 +18,7 @@ _EMPLOYEE = ("employee_src_id", "employee_firstname", "employee_lastname")
 _STORE = ("store_branch_src_id", "store_branch_city", "store_branch_state")
 _MONTH = ("month_num", "month_name")
 _VALUE = "decimal(26,8)"
-_PACK = f"group_key string, measure string, value {_VALUE}, report string"
+_PACK = f"report string, group_key string, measure string, value {_VALUE}"
 
 
 def _of(measure: str, *by: str, top: int | None = None, **where: Any) -> Slice:
@@ -88,18 +90,27 @@ STANDARD_REPORTS = {
 }
 
 
+def _long_form(name: str, wanted: Slice, result: DataFrame) -> DataFrame:
+    group_key = json_object(*wanted.by) if wanted.by else F.lit("{}")
+    values = [F.col(measure).cast(_VALUE) for measure in wanted.measures]
+    rows = result.select(F.lit(name).alias("report"), group_key.alias("group_key"), *values)
+    return rows.unpivot(["report", "group_key"], None, "measure", "value")
+
+
 def write_report_pack(tables: Tables, output: str) -> DataFrame:
     """Write all standard reports to one table, with a row per report, group and measure.
 
-    `group_key` holds the group's attributes as a JSON object.
+    `group_key` holds the group's attributes as a JSON object. Reports on the same dimensions
+    share a pass over the facts, which makes nine narrow passes in all.
     """
+    alike: dict[frozenset, dict[str, Slice]] = {}
+    for name, wanted in STANDARD_REPORTS.items():
+        alike.setdefault(wanted.member_dimensions, {})[name] = wanted
 
-    def write(name: str, wanted: Slice) -> None:
-        group_key = json_object(*wanted.by) if wanted.by else F.lit("{}")
-        values = [F.col(measure).cast(_VALUE) for measure in wanted.measures]
-        rows = slice_star(tables, wanted).select(group_key.alias("group_key"), *values)
-        rows.unpivot("group_key", None, "measure", "value").write.parquet(f"{output}/report={name}")
+    def write(part: int, reports: dict[str, Slice]) -> None:
+        sums = materialize(partial_sums(tables, list(reports.values())), "partial-sums")
+        results = (_long_form(n, s, slice_star(tables, s, sums)) for n, s in reports.items())
+        union_all(results).write.parquet(f"{output}/part={part}")
 
-    side_by_side(tables.spark, [partial(write, *report) for report in STANDARD_REPORTS.items()])
-    pack = tables.spark.read.schema(_PACK).parquet(output)
-    return pack.select("report", "group_key", "measure", "value")
+    side_by_side(tables.spark, [partial(write, *part) for part in enumerate(alike.values())])
+    return tables.spark.read.schema(_PACK).parquet(output).drop("part")

@@ -1,7 +1,9 @@
 """Slicing the star schema: any measures, by and filtered on any attributes of its dimensions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +45,8 @@ _PARTIAL_SUMS = (
     "sum(transaction_sale_amount)"
     f" FILTER (WHERE transaction_discount_pct > {DEEP_DISCOUNT_PCT}) AS deep_discount_amount",
 )
+# Measures that count an attribute's values. A person who buys in both feeds is two customers.
+_COUNTED = {"customers": "customer_src_id", "people": "customer_nk"}
 MEASURES = {
     "transactions": lambda: F.coalesce(F.sum("sales"), F.lit(0)),
     "revenue": lambda: money_total("amount"),
@@ -52,7 +56,7 @@ MEASURES = {
     "avg_sale_amount": lambda: mean(F.sum("amount"), F.sum("sales")),
     "avg_discount_pct": lambda: mean(F.sum("discounts"), F.sum("sales")),
     "avg_profit_margin": lambda: mean(F.sum("margins"), F.sum("sales_with_margin")),
-    "customers": lambda: F.count_distinct("customer_src_id"),
+    **{measure: partial(F.count_distinct, attribute) for measure, attribute in _COUNTED.items()},
 }
 
 
@@ -69,6 +73,15 @@ class Slice:
     where: Mapping[str, Any] = field(default_factory=dict)
     top: int | None = None
 
+    @property
+    def attributes(self) -> list[str]:
+        counted = [_COUNTED[measure] for measure in self.measures if measure in _COUNTED]
+        return [*self.by, *self.where, *counted]
+
+    @property
+    def member_dimensions(self) -> frozenset[Table]:
+        return frozenset(_by_dimension(self.attributes)) - {DIM_DATES}
+
 
 def _by_dimension(attributes: Iterable[str]) -> dict[Table, list[str]]:
     grouped: dict[Table, list[str]] = {}
@@ -93,14 +106,9 @@ def facts_with(tables: Tables, *attributes: str) -> DataFrame:
     return facts
 
 
-def _members(tables: Tables, table: Table, where: Mapping[str, Any]) -> DataFrame:
+def _current_members(tables: Tables, table: Table) -> DataFrame:
     members = tables.read(EMPLOYEES_PUBLIC if table is DM_EMPLOYEES else table)
-    if table is DM_CUSTOMERS:
-        members = members.where("is_active")
-    for attribute, value in where.items():
-        if DIMENSION_OF[attribute] is table:
-            members = members.where(F.col(attribute).eqNullSafe(value))
-    return members
+    return members.where("is_active") if table is DM_CUSTOMERS else members
 
 
 def _months(where: Mapping[str, Any]) -> Column:
@@ -112,19 +120,27 @@ def _months(where: Mapping[str, Any]) -> Column:
     return F.col("event_month").between(where["year"] * 100 + first, where["year"] * 100 + last)
 
 
-def slice_star(tables: Tables, wanted: Slice) -> DataFrame:
-    """Answer a `Slice` from the stored star; the columns are its attributes, then its measures."""
-    counted = ["customer_src_id"] if "customers" in wanted.measures else []
-    dimensions = _by_dimension([*wanted.by, *wanted.where, *counted])
-    period = dimensions.pop(DIM_DATES, [])
-
-    facts = tables.read(FACTS).where(_months(wanted.where))
-    if period:
-        facts = _join(facts, DIM_DATES, _members(tables, DIM_DATES, wanted.where), period)
+def partial_sums(tables: Tables, slices: Sequence[Slice]) -> DataFrame:
+    """The facts, summed by the periods and dimension rows that these slices tell apart."""
+    dimensions = _by_dimension(attribute for wanted in slices for attribute in wanted.attributes)
+    facts = tables.read(FACTS).where(reduce(or_, (_months(wanted.where) for wanted in slices)))
+    if period := dimensions.pop(DIM_DATES, []):
+        facts = _join(facts, DIM_DATES, tables.read(DIM_DATES), period)
     links = [table.id_column for table in dimensions]
-    sums = facts.groupBy(*period, *links).agg(*map(F.expr, _PARTIAL_SUMS))
-    for table, attributes in dimensions.items():
-        sums = _join(sums, table, _members(tables, table, wanted.where), attributes)
+    return facts.groupBy(*period, *links).agg(*map(F.expr, _PARTIAL_SUMS))
+
+
+def slice_star(tables: Tables, wanted: Slice, sums: DataFrame | None = None) -> DataFrame:
+    """Answer a `Slice` from the stored star; the columns are its attributes, then its measures.
+
+    Slices that are given the same stored `partial_sums` share one pass over the facts.
+    """
+    sums = partial_sums(tables, [wanted]) if sums is None else sums
+    for table, attributes in _by_dimension(wanted.attributes).items():
+        if table is not DIM_DATES:
+            sums = _join(sums, table, _current_members(tables, table), attributes)
+    for attribute, value in wanted.where.items():
+        sums = sums.where(F.col(attribute).eqNullSafe(value))
 
     result = sums.groupBy(*wanted.by).agg(*(MEASURES[m]().alias(m) for m in wanted.measures))
     if wanted.top is None:

@@ -19,6 +19,7 @@ FLAT_SALES = """
         quarter(day) AS quarter, month(day) AS month_num, monthname(day) AS month_name,
         isodow(day) > 5 AS is_weekend, product_id AS product_src_id, customer_id AS customer_src_id,
         employee_id AS employee_src_id, s.store_branch_id AS store_branch_src_id,
+        coalesce(s.customer_src_id, 'n. a.') AS customer_nk,
         e.store_branch_state AS employee_store_branch_state,
         payment_method AS junk_payment_method, currency_paid AS junk_currency_paid,
         sales_channel AS junk_sales_channel, shipment_status AS junk_shipment_status
@@ -34,6 +35,7 @@ MEASURES = {
     "avg_discount_pct": "avg(discount)",
     "avg_profit_margin": "avg(margin)",
     "customers": "count(DISTINCT customer_id)",
+    "people": "count(DISTINCT customer_nk)",
 }
 
 
@@ -80,6 +82,11 @@ def test_all_fifty_standard_reports(star, flat, tmp_path):
     assert actual == pytest.approx(expected, rel=1e-12, abs=1e-8, nan_ok=True)
 
 
+def test_people_are_counted_across_feeds(star, flat):
+    wanted = Slice(("people", "customers"), by=("year",))
+    assert_same_rows(slice_star(star, wanted).collect(), brute_force(flat, wanted))
+
+
 def test_nothing_is_published_twice(star):
     checked = star_key_check(star.spark, star.warehouse.root.path).collect()
     assert [row.repeated_keys for row in checked] == [0] * 9
