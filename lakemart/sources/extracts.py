@@ -77,7 +77,7 @@ def read_alike(spark: SparkSession, feed: Feed, files: Sequence[str]) -> DataFra
 def raw_columns(delivered: T.StructType, feed: Feed) -> dict[str, Column]:
     """How to get each raw column from an extract: null if it is absent, and others dropped.
 
-    An extract without `batch_dt` gets the time that its batch id spells, or else `staged_at`.
+    A row without `batch_dt` gets the time that its batch id spells, or else `staged_at`.
     """
     types = {field.name: field.dataType for field in delivered}
     columns = {
@@ -85,11 +85,12 @@ def raw_columns(delivered: T.StructType, feed: Feed) -> dict[str, Column]:
         for name, sql_type in feed.raw.columns.items()
     }
     for field in feed.fields:
-        names = (field.name, _ALIASES.get(field.name), field.raw_name)
-        if name := next((name for name in names if name in types), None):
-            columns[field.raw_name] = _as_text(F.col(name), types[name], field)
-    if "batch_dt" not in types:
-        columns["batch_dt"] = F.coalesce(batch_time(columns["batch_id"]), columns["staged_at"])
+        # Files that are read together may each use another of the names.
+        names = dict.fromkeys([field.name, _ALIASES.get(field.name), field.raw_name])
+        if texts := [_as_text(F.col(name), types[name], field) for name in names if name in types]:
+            columns[field.raw_name] = F.coalesce(*texts)
+    times = (columns["batch_dt"], batch_time(columns["batch_id"]), columns["staged_at"])
+    columns["batch_dt"] = F.coalesce(*times)
     return columns
 
 

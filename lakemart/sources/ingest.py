@@ -13,7 +13,7 @@ from posixpath import dirname
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.dates import batch_time, timestamp, utc_now
+from lakemart.functions.dates import timestamp, utc_now
 from lakemart.model.feeds import FEEDS, Feed
 from lakemart.model.tables import INGEST_LOG
 from lakemart.session import SPARK_ERRORS, describe, side_by_side
@@ -86,7 +86,8 @@ def ingest(
 ) -> IngestReport:
     """Append the batches that the raw tables don't hold yet; with `force`, replace those they do.
 
-    `load_type` and `feeds` choose the folders, or `file` names one file relative to `landing`.
+    `load_type` and `feeds` choose the folders, or `file` names one file or folder in `landing`.
+    All files of a run that carry the same batch id are parts of that one batch.
     A forced run also purges the batches named in `corrects`, whose correction may have no rows.
     Everything is published in one commit, so a stop never leaves a batch half loaded, doubled
     or missing.
@@ -224,7 +225,7 @@ class _FeedIngest:
                 {
                     "src_id": F.col("first_id") + F.col("file_row"),
                     "load_type": F.coalesce("load_type", "kind"),
-                    "batch_dt": F.coalesce("batch_dt", batch_time(F.col("batch_id")), now),
+                    "batch_dt": F.coalesce("batch_dt", now),
                     "staged_at": now,
                     "source_file": F.col("name"),
                     "src_insert_dt": now,

@@ -71,6 +71,13 @@ def test_typed_and_differently_named_columns_become_raw_text(warehouse, landing)
     assert spelled[1] == datetime(2024, 8, 16, 2) and hand_made[1] == hand_made[2]
 
 
+def test_files_read_together_may_name_a_column_differently(warehouse, landing):
+    for name in ("shipment_status", "transaction_shipment_status"):
+        write_file(landing / f"online/initial/{name}.parquet", [{"batch_id": "b", name: "sent"}])
+    ingest(warehouse, str(landing))
+    assert rows_of(warehouse.read(ONLINE.raw), "shipment_status") == [("sent",), ("sent",)]
+
+
 def test_bad_files_hold_back_their_own_batch_only(warehouse, landing):
     deliver(landing, "offline/initial/good.parquet", "good", "1")
     deliver(landing, "offline/initial/nameless.parquet", None, "2")
