@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings; they only affect speed.
+# Recommended, not required: the jobs give the same results in any session.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -28,6 +28,12 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# On one machine, listing folders is quicker than starting a job for it, and all sessions
+# can share their compiled classes.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 CONCURRENT_ACTIONS = 8
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -37,7 +43,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by `settings`."""
-    builder = SparkSession.builder.appName("lakemart").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName("lakemart")
+    builder = builder.config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,9 +12,11 @@ from lakemart.model.tables import CE_PRODUCTS, DIM_DATES, ETL_LOG, ETL_RUN, Tabl
 from lakemart.monitoring.load_log import export_log_csv, run_summary
 from lakemart.plans.layer_run import layer_run
 from lakemart.plans.setup import STEPS, set_up
+from lakemart.sources.catalog import register_tables
 from lakemart.sources.export import write_csv
 from lakemart.sources.files import Journal
 from lakemart.sources.run_log import RowCounts
+from lakemart.sources.scratch import shared_folder
 from lakemart.sources.warehouse import ConcurrentChangeError, Warehouse
 from tests.support import frame, rows_of, write_file
 
@@ -111,6 +114,27 @@ def test_a_failure_stays_in_the_log_although_its_changes_are_dropped(warehouse):
     ]
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/shared/"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:/shared"
+
+
+def test_catalog_tables_follow_the_warehouse_and_spare_foreign_ones(spark, warehouse):
+    seen = []
+    for number in range(3):
+        register_tables(warehouse.snapshot(), [FIRST])
+        seen.append(spark.table("test.first").count())
+        with warehouse.transaction() as tables:
+            add(tables, FIRST, (number, "a"))
+    assert seen == [0, 1, 2]
+    spark.sql("CREATE VIEW test.second AS SELECT 1 AS id")
+    with pytest.raises(ValueError, match="another table"):
+        register_tables(warehouse.snapshot(), [SECOND])
+
+
 def read_csv_files(folder: Path) -> list[list[list[str]]]:
     return [
         list(csv.reader(path.read_text(encoding="utf-8").splitlines(keepends=True)))
