@@ -12,8 +12,10 @@ from lakemart.functions.dates import utc_now
 from lakemart.model.feeds import FEEDS
 from lakemart.monitoring.load_log import register_log_views
 from lakemart.plans.loads import LAYERS, LoadFailed, resume_load, run_load
+from lakemart.plans.member_snapshot import MemberSnapshot
 from lakemart.plans.replay import DAYS_PER_COMMIT, replay_days
 from lakemart.plans.setup import set_up
+from lakemart.plans.staging import stored_sales
 from lakemart.quality import constraints, deliveries, histories
 from lakemart.questions.evaluation import Evaluation, read_pairs
 from lakemart.questions.generation import generate, served_model
@@ -21,9 +23,14 @@ from lakemart.questions.sandbox import Refused, star_sandbox
 from lakemart.reports.standard import STANDARD_REPORTS
 from lakemart.reports.star import slice_star
 from lakemart.session import SPARK_ERRORS, build_session, describe
+from lakemart.sources.catalog import INTERNAL_TABLES, PUBLIC_TABLES
 from lakemart.sources.export import write_csv
 from lakemart.sources.ingest import LOAD_TYPES, IngestFailed, ingest
 from lakemart.sources.warehouse import Warehouse
+from lakemart.streaming.customers import stream_customer_history
+from lakemart.streaming.deliveries import Pace, finish
+from lakemart.streaming.facts import stream_facts
+from lakemart.streaming.sales import stream_clean, stream_raw
 
 _LOG_VIEWS = {
     "runs": "v_pipeline_runs",
@@ -42,6 +49,13 @@ _CHECKS = {
     "repeated-sales": deliveries.duplicate_key_check,
     "amounts": deliveries.sale_amount_check,
 }
+_STREAMS = {
+    "raw": stream_raw,
+    "clean": stream_clean,
+    "customers": stream_customer_history,
+    "facts": stream_facts,
+}
+_TABLES = {table.qualified_name: table for table in (*INTERNAL_TABLES, *PUBLIC_TABLES)}
 _SHOWN_ROWS = 50
 
 
@@ -67,6 +81,16 @@ def _replay(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print("Loaded", *(days or ["no further day"]))
 
 
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    finish(_STREAMS[options.kind](warehouse, options.landing, Pace(options.interval)))
+
+
+def _snapshot(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    snapshot = MemberSnapshot(warehouse.spark, options.output)
+    snapshot.save(stored_sales(warehouse.snapshot()))
+    return snapshot.counters()
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return slice_star(warehouse.snapshot(), STANDARD_REPORTS[options.name])
 
@@ -95,6 +119,10 @@ def _evaluate(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return evaluation.summarise()
 
 
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    warehouse.compact(_TABLES[options.table])
+
+
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(*warehouse.unused_folders(), sep="\n")
 
@@ -133,6 +161,14 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--until", type=date.fromisoformat, default=date.max)
     sub.add_argument("--days-per-commit", type=int, default=DAYS_PER_COMMIT)
 
+    sub = command(_stream, "load files of raw rows as they land")
+    sub.add_argument("kind", choices=_STREAMS)
+    sub.add_argument("landing", help="the folder that holds offline/ and online/")
+    sub.add_argument("--interval", help='keep running and look this often, e.g. "5 minutes"')
+
+    sub = command(_snapshot, "save the members' latest state and highest ids", has_result=True)
+    sub.add_argument("output", help="the snapshot's folder")
+
     sub = command(_report, "answer one of the standard reports", has_result=True)
     sub.add_argument("name", choices=STANDARD_REPORTS, metavar="NAME", help="one of %(choices)s")
 
@@ -152,6 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--start-from", type=int, help="leave out the pairs with a lower id")
     sub.add_argument("--timeout", type=float, help="the seconds that a statement may take")
 
+    sub = command(_compact, "merge a table's many small files")
+    sub.add_argument("table", choices=_TABLES, metavar="TABLE", help="one of %(choices)s")
+
     command(_unused, "list the folders that no table uses any more")
     return parser
 

@@ -118,6 +118,11 @@ class Warehouse:
         counts = RowCounts(inserted=seen["total"] - seen["updated"], updated=seen["updated"])
         return Written(folders, counts, seen["last_id"] or 0)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small loads have scattered into one folder of larger files."""
+        with self.transaction() as changes:
+            changes.replace(table, changes.read(table))
+
     def unused_folders(self) -> list[str]:
         """Folders that the current tables don't use: replaced ones and those of failed loads.
 

@@ -221,7 +221,14 @@ def test_the_command_line_from_batch_file_to_query(spark, tmp_path, capsys, monk
     write_file(tmp_path / "landing/online/initial/b1.parquet", [sale(1), sale(2)])
     assert "unknown members" in run("setup")
     assert "2 rows loaded" in run("ingest", str(tmp_path / "landing"))
+    for feed in ("offline", "online"):
+        (tmp_path / "arriving" / feed).mkdir(parents=True)
+    write_file(tmp_path / "arriving/offline/1.parquet", [sale(1, sales_amount="0")])
+    run("stream", "raw", str(tmp_path / "arriving"))
     assert "BL_DM" in run("load")
+    assert "|ONLINE       |transaction |2 " in run("snapshot", str(tmp_path / "members"))
+    run("compact", "bl_dm.fct_transactions_dd")
+    assert "fct_transactions_dd" in run("unused")
     assert "|Hats " in run("report", "revenue_by_category")
     assert "20.00" in run("sql", "SELECT sum(transaction_sale_amount) FROM fct_transactions_dd")
     assert "No permission" in run("sql", "SELECT * FROM bl_dm.dm_employees_scd", status=1)
