@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemart.jobs import DEFAULT_LOAD_DATE
 from lakemart.layers.core import latest_members
-from lakemart.layers.staging import stage, unite
+from lakemart.layers.staging import unite
 from lakemart.layers.validation import sale_id
 from lakemart.model.conventions import (
     ACTION,
@@ -37,7 +37,7 @@ from lakemart.operators.rows import union_all
 from lakemart.plans.core import load_members
 from lakemart.plans.layer_run import layer_run
 from lakemart.plans.loads import run_load
-from lakemart.plans.staging import freshly_staged
+from lakemart.plans.staging import freshly_staged, staged_once
 from lakemart.sources.scratch import materialize
 from lakemart.sources.tables import Tables, open_tables, working_copy
 
@@ -56,7 +56,8 @@ def _load_entity(spark: SparkSession, location: str, entity: Entity, load_date:
     entities = [entity.parent, entity] if entity.parent else [entity]
     needed = [feed.raw for feed in feeds] + [loaded.core for loaded in entities]
     with layer_run(working_copy(spark, location, needed), CORE_LAYER, load_date) as run:
-        sales = unite({feed: stage(run.tables.read(feed.raw), feed) for feed in feeds})
+        tables = run.tables
+        sales = staged_once(tables, entities) if entity.parent else freshly_staged(tables, feeds)
         load_members(run, sales, entities)
 
     rows, values = run.merged(entity.core), list(entity.attributes)
@@ -110,10 +111,7 @@ def version_customers_by_load_type(
     The second load overwrites a version that the first has opened, instead of clashing with it.
     """
     warehouse = working_copy(spark, location, [*RAW_TABLES, CUSTOMER.core])
-    staged = freshly_staged(warehouse.snapshot()).select(
-        "src_id", "load_type", *FEED_KEY, CUSTOMER.id, *CUSTOMER.attributes, CUSTOMER.row_hash
-    )
-    sales = materialize(staged, "staged")
+    sales = staged_once(warehouse.snapshot(), [CUSTOMER], "load_type")
     is_initial = F.col("load_type") == "INITIAL"
     for part in (is_initial, ~is_initial):
         with layer_run(warehouse, CORE_LAYER, load_date) as run:

@@ -24,7 +24,7 @@ from lakemart.operators.rows import union_all
 from lakemart.plans.core import load_members
 from lakemart.plans.layer_run import layer_run
 from lakemart.plans.loads import run_load
-from lakemart.plans.staging import freshly_staged
+from lakemart.plans.staging import staged_once
 from lakemart.plans.star import extend_calendar, extend_junk, publish_members
 from lakemart.reports.standard import write_report_pack
 from lakemart.reports.star import facts_with
@@ -65,7 +65,8 @@ def publish_products(spark: SparkSession, location: str) -> DataFrame:
 
     publish()
     with layer_run(warehouse, CORE_LAYER) as run:
-        load_members(run, freshly_staged(run.tables), [SUPPLIER, PRODUCT])
+        entities = [SUPPLIER, PRODUCT]
+        load_members(run, staged_once(run.tables, entities), entities)
     dimension = publish().drop(*FEED_KEY).withColumnRenamed("product_src_id", "product_id")
 
     core = warehouse.read(CE_PRODUCTS).where(F.col("product_id") != UNKNOWN_ID)

@@ -11,7 +11,9 @@ from lakemart.layers.core import as_transactions
 from lakemart.layers.staging import load_day
 from lakemart.model.conventions import CORE_LAYER, STAR_LAYER, TIMESTAMP
 from lakemart.model.entities import ENTITIES
+from lakemart.model.feeds import RAW_TABLES
 from lakemart.model.tables import CE_TRANSACTIONS
+from lakemart.operators.rows import union_all
 from lakemart.plans.core import load_members, store_transactions
 from lakemart.plans.layer_run import layer_run
 from lakemart.plans.staging import freshly_staged
@@ -48,14 +50,17 @@ def replay_days(
     published = replayed_days(tables)
     half_done = replayed_days(tables, CORE_LAYER)[len(published) :]
 
-    staged = freshly_staged(tables).withColumn("load_day", load_day())
+    is_wanted = load_day() <= max([until, *half_done])
     if published:
-        staged = staged.where(F.col("load_day") > published[-1])
-    # Staged once and split by day, so that a commit reads only the files of its own days.
-    wanted = staged.where(F.col("load_day") <= max([until, *half_done]))
-    sales = materialize(wanted, "replay", partition_by="load_day")
-    days = sorted(row["load_day"] for row in sales.select("load_day").distinct().collect())
-
+        is_wanted &= load_day() > published[-1]
+    raw = union_all(tables.read(table) for table in RAW_TABLES).where(is_wanted)
+    days = sorted(row[0] for row in raw.select(load_day()).distinct().collect())
+    if not days:
+        return []
+
+    # Staged once. If there are several commits, each reads only the files of its own days.
+    staged = freshly_staged(tables).where(is_wanted).withColumn("load_day", load_day())
+    sales = materialize(staged, "replay", "load_day" if len(days) > days_per_commit else None)
     if half_done:
         _replay_star(warehouse, sales, half_done)
     for start in range(len(half_done), len(days), days_per_commit):

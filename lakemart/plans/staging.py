@@ -11,13 +11,15 @@ from lakemart.functions.dates import timestamp
 from lakemart.functions.measures import money_total_or_zero
 from lakemart.layers.staging import stage, unite
 from lakemart.layers.validation import is_faultless, rejects
+from lakemart.model.conventions import FEED_KEY
+from lakemart.model.entities import Entity
 from lakemart.model.feeds import FEEDS, Feed
 from lakemart.model.tables import REJECT_SALES
 from lakemart.operators.merge import insert_changes
 from lakemart.operators.rows import union_all
 from lakemart.plans.layer_run import LayerRun
 from lakemart.sources.run_log import RowCounts
-from lakemart.sources.scratch import literal_rows
+from lakemart.sources.scratch import literal_rows, materialize
 from lakemart.sources.tables import Tables
 
 
@@ -68,9 +70,19 @@ def stored_sales(tables: Tables) -> DataFrame:
     return unite({feed: tables.read(feed.staged) for feed in FEEDS})
 
 
-def freshly_staged(tables: Tables) -> DataFrame:
+def freshly_staged(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """What `stored_sales` would be after a staging load, computed from the raw tables."""
-    return unite({feed: stage(tables.read(feed.raw), feed) for feed in FEEDS})
+    return unite({feed: stage(tables.read(feed.raw), feed) for feed in feeds})
+
+
+def staged_once(tables: Tables, entities: Sequence[Entity], *extra: str) -> DataFrame:
+    """The freshly staged columns that describe these entities, stored for more than one merge."""
+    columns = ["src_id", *FEED_KEY, *extra]
+    for entity in entities:
+        columns += [entity.id, *entity.core_attributes]
+        if entity.versioned:
+            columns.append(entity.row_hash)
+    return materialize(freshly_staged(tables).select(*dict.fromkeys(columns)), "staged")
 
 
 def staging_metrics(tables: Tables) -> DataFrame:
