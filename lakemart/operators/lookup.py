@@ -10,16 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def look_up(rows: DataFrame, members: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the other columns of `members`, which has one row per key; nulls where none matches.
+def join_on_key(rows: DataFrame, members: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join on a key in which null equals null. The result has the key columns of `rows`.
 
-    The key is compared as one struct. That makes null equal to null, and it gives the join
-    shuffles of its own even if `members` was just grouped by this key. Adaptive execution
-    cannot split a hot key in a join that shares its shuffle with an aggregation.
+    The key is compared as one struct, which also gives the join shuffles of its own even if
+    `members` was just grouped by it. Adaptive execution cannot split a hot key in a join that
+    shares its shuffle with an aggregation. The key's hash goes first because it sorts faster.
     """
+    hashed, packed = F.xxhash64(*key), F.struct(*key)
     values = [name for name in members.columns if name not in key]
-    packed = members.select(F.struct(*key).alias("_key"), *values)
-    return rows.join(packed, F.struct(*key) == F.col("_key"), "left").drop("_key")
+    keyed = members.select(hashed.alias("_hash"), packed.alias("_key"), *values)
+    matches = (hashed == F.col("_hash")) & (packed == F.col("_key"))
+    return rows.join(keyed, matches, how).drop("_hash", "_key")
+
+
+def look_up(rows: DataFrame, members: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the other columns of `members`, which has one row per key; nulls where none matches."""
+    return join_on_key(rows, members, key, "left")
 
 
 def versions_held(

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.model.conventions import ACTION, INSERTED, KEPT, UPDATED
+from lakemart.operators.lookup import join_on_key
 
 
 def insert_changes(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored, null being equal to null."""
-    known = stored.select(F.struct(*key).alias("_key"))
-    new = incoming.join(known, F.struct(*key) == F.col("_key"), "left_anti")
+    new = join_on_key(incoming, stored.select(*key), key, "left_anti")
     return new.withColumn(ACTION, F.lit(INSERTED))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.numbers import mean
+from lakemart.model.conventions import MONEY_TOTAL
 from lakemart.model.entities import PRODUCT, SHIPPING
 from lakemart.model.tables import CE_TRANSACTIONS, FLAGS
 from lakemart.reports.totals import sale_year, summed, totals_by, with_members
@@ -26,11 +27,9 @@ def flag_sales(spark: SparkSession, location: str) -> DataFrame:
 def year_payment_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Revenue per calendar year and payment method."""
     sales = open_tables(spark, location).read(CE_TRANSACTIONS)
-    return (
-        sales.withColumnRenamed("transaction_sale_amount", "revenue")
-        .groupBy(sale_year(), F.col("transaction_payment_method").alias("payment_method"))
-        .agg(*summed("revenue"))
-    )
+    method = F.col("transaction_payment_method").alias("payment_method")
+    totals = totals_by(sales, sale_year(), method)
+    return totals.select("year", "payment_method", F.col("revenue").cast(MONEY_TOTAL))
 
 
 def shipping_sales(spark: SparkSession, location: str) -> DataFrame:

@@ -7,7 +7,7 @@ which hold much of the table, therefore never make a join lopsided.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.measures import gross_profit, money_total
+from lakemart.functions.measures import gross_profit, money_total, sum_in_cents
 from lakemart.model.conventions import UNKNOWN_ID, UNKNOWN_TEXT
 from lakemart.model.entities import PRODUCT, Entity
 from lakemart.sources.tables import Tables
@@ -22,7 +22,7 @@ def totals_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
     """The number of `transactions`, the `revenue` and the `quantity` of each group of sales."""
     return sales.groupBy(*keys).agg(
         F.count("*").alias("transactions"),
-        F.sum("transaction_sale_amount").alias("revenue"),
+        sum_in_cents(F.col("transaction_sale_amount")).alias("revenue"),
         F.sum("transaction_quantity_sold").alias("quantity"),
     )
 

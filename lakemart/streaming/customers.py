@@ -14,7 +14,7 @@ from lakemart.layers.staging import load_day
 from lakemart.model.entities import CUSTOMER
 from lakemart.model.tables import CUSTOMER_ATTRIBUTES, VALIDITY, Table, texts
 from lakemart.operators.history import versions_from_states
-from lakemart.operators.lookup import look_up
+from lakemart.operators.lookup import join_on_key
 from lakemart.operators.rows import first_per_key, unseen
 from lakemart.sources.warehouse import Transaction, Warehouse
 from lakemart.streaming.deliveries import Pace, cached, faultless_sales, start
@@ -48,8 +48,8 @@ def _update_history(tables: Transaction, states: DataFrame) -> None:
     if not written.folders:
         return
     added = tables.warehouse.scan(SIGHTINGS, written.folders)
-    mentioned = added.select(*_KEY).distinct().withColumn("mentioned", F.lit(True))
-    sightings = look_up(tables.read(SIGHTINGS), mentioned, _KEY).where("mentioned")
+    mentioned = added.select(*_KEY).distinct()
+    sightings = join_on_key(tables.read(SIGHTINGS), mentioned, _KEY, "left_semi")
     last_of_day = first_per_key(sightings, [*_KEY, "load_day"], F.desc("src_id"))
     renewed = versions_from_states(last_of_day, _KEY, "load_day", CUSTOMER.row_hash)
     others = tables.read(CUSTOMER_HISTORY).join(mentioned, list(_KEY), "left_anti")
