@@ -1,4 +1,4 @@
 """DataFrame-to-DataFrame building blocks that know nothing about retail.
 
-Each of them stays parallel when one key holds a large share of the rows.
+They stay parallel when one key holds a large share of the sales.
 """

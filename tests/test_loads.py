@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemart.cli import main
+from lakemart.jobs.core import version_customers
 from lakemart.layers.staging import load_day
 from lakemart.model.conventions import CORE_LAYER, STAGING_LAYER
 from lakemart.model.entities import CUSTOMER, ENTITIES
@@ -200,6 +201,14 @@ def test_staging_is_rebuilt_after_raw_rows_were_purged(warehouse):
     assert rows_of(warehouse.read(OFFLINE.staged), "src_id") == [(2,)]
 
 
+def test_a_job_previews_a_load_without_touching_the_warehouse(spark, warehouse):
+    add_raw(warehouse, OFFLINE, sale(1))
+    version = warehouse.snapshot().version
+    preview = version_customers(spark, warehouse.root.path)
+    assert rows_of(preview, "customer_firstname", "action") == [("Ada", "inserted")]
+    assert warehouse.snapshot().version == version and warehouse.read(ETL_RUN).isEmpty()
+
+
 def test_a_new_member_snapshot_replaces_the_old_one(warehouse, tmp_path):
     snapshot = MemberSnapshot(warehouse.spark, str(tmp_path / "snapshot"))
     for src_id, customer in enumerate(["C999", "C1000"]):

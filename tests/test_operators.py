@@ -5,7 +5,9 @@ from datetime import date, timedelta
 
 import pytest
 
+from lakemart.layers.core import link_members
 from lakemart.model.conventions import BEGINNING_OF_TIME, END_OF_TIME
+from lakemart.model.entities import PRODUCT
 from lakemart.operators import history, keys, lookup, merge, rows
 from lakemart.operators.fingerprint import fingerprint
 from tests.support import frame, rows_of, settings
@@ -71,6 +73,13 @@ def test_point_in_time_lookup_with_gaps_and_overlaps(spark):
     ]
 
 
+def test_a_repeated_natural_key_does_not_multiply_sales(spark):
+    key = ", ".join(f"{column} string" for column in PRODUCT.natural_key)
+    members = frame(spark, f"product_id bigint, {key}", (7, "P", "A", "B"), (3, "P", "A", "B"))
+    sales = frame(spark, key, ("P", "A", "B"), ("P", "A", "other"), (None, "A", "B"))
+    assert rows_of(link_members(sales, {PRODUCT: members}), "product_id") == [(-1,), (-1,), (3,)]
+
+
 def test_overwriting_notices_nulls_and_keeps_ids(spark):
     known = [(1, "a", None), (2, "b", None), (3, "c", ""), (4, "d", "")]
     stored = frame(spark, "id int, k string, v string", *known)

@@ -106,6 +106,21 @@ def test_job_matches_its_sql(spark, tables_dir, duck, job):
     assert_matches_sql(result, duck, plain_sql(job.__name__), open_ids=job in WITH_NEW_IDS)
 
 
+@pytest.mark.parametrize(
+    ("report", "arguments", "in_sql"),
+    [
+        (periods.quarter_revenue, {"year": 2022, "quarter": 4}, {"2024": "2022", " 1": " 4"}),
+        (products.top_products, {"count": 12}, {"<= 5": "<= 12"}),
+        (employees.employee_revenue_in_state, {"state": "Ca"}, {"'Ny'": "'Ca'"}),
+    ],
+)
+def test_reports_follow_their_parameters(spark, tables_dir, duck, report, arguments, in_sql):
+    sql = plain_sql(report.__name__)
+    for default, chosen in in_sql.items():
+        sql = sql.replace(default, chosen)
+    assert_matches_sql(report(spark, tables_dir, **arguments), duck, sql)
+
+
 def test_rejects_hold_their_whole_raw_row(spark, tables_dir, duck):
     rejects = staging.reject_sales(spark, tables_dir)
     assert_matches_sql(rejects.drop("raw_data"), duck, plain_sql("reject_sales"))
