@@ -83,9 +83,9 @@ def generate_sql_batch(spark: SparkSession, location: str, model: Model | None =
     requests = logged_requests(spark, location)
     notes = core_sandbox(spark, location).schema_notes()
     model = model or fine_tune(pretrain(requests, notes), tuning_examples(requests))[-1]
+    screened = requests.where(screen("question") == OK).select("request_id", "question", "history")
     return (
-        generate(requests.where(screen("question") == OK), model, notes)
+        generate(screened.distinct(), model, notes)
         .select("request_id", statement_in("reply").alias("sql_text"))
-        .distinct()
         .withColumn("verdict", gate("sql_text"))
     )
