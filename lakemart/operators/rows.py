@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_FILTER_WORDS = 1 << 22
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
@@ -22,15 +24,30 @@ def first_per_key(rows: DataFrame, key: Sequence[Column | str], *order: Column |
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def possible_matches(history: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The history's rows whose key is among those of `rows`, and a few more, without a shuffle.
+
+    The range of the first key column is looked up at once, so that Parquet can skip files. The
+    other rows have to pass a Bloom filter of the keys, three bits in one 64-bit word. It is
+    broadcast, but stops growing at four million words, where 30 million keys let 3% through.
+    """
+    keys = rows.select(*(F.col(name).cast(history.schema[name].dataType) for name in key))
+    count, lowest, highest = keys.select(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+    hashed = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, 18) % {min(count + 1, MAX_FILTER_WORDS)}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (0, 6, 12)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    in_range = history.where(F.col(key[0]).between(lowest, highest))
+    return in_range.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def unseen(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in `history`, which may be far larger than they are.
 
-    The history is first cut down to the keys on offer. Spark broadcasts those if their size
-    allows, and the history's key columns are then scanned but not shuffled.
+    Only the history's `possible_matches` take part in the exact join.
     """
-    key = list(key)
-    known = history.select(key).join(rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    return rows.join(possible_matches(history.select(*key), rows, key), list(key), "left_anti")
 
 
 def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:

@@ -14,7 +14,7 @@ from lakemart.operators.rows import unseen
 from lakemart.plans.layer_run import LayerRun
 from lakemart.session import side_by_side
 from lakemart.sources.run_log import RowCounts
-from lakemart.sources.scratch import materialize
+from lakemart.sources.scratch import materialized
 
 
 def load_core(run: LayerRun, sales: DataFrame | None = None) -> None:
@@ -57,10 +57,15 @@ def store_transactions(
     run: LayerRun, transactions: DataFrame, day: str = "transaction_dt"
 ) -> RowCounts:
     """Append the transactions that the core lacks, linked to the versions that held on `day`."""
-    new = transactions
-    if not run.tables.is_empty(CE_TRANSACTIONS):
-        # The lookups read the new sales three times; the history should be searched only once.
-        new = materialize(unseen(new, run.tables.read(CE_TRANSACTIONS), SALE_KEY), "new-sales")
-    linked = link_members(new, {e: run.tables.read(e.core) for e in SALE_ENTITIES}, day)
-    # Numbered in date order, the files are sorted by date too, and a period's reader skips most.
-    return run.merge(CE_TRANSACTIONS, linked, ["transaction_dt", *SALE_KEY])
+
+    def store(new: DataFrame) -> RowCounts:
+        linked = link_members(new, {e: run.tables.read(e.core) for e in SALE_ENTITIES}, day)
+        # Numbered in date order, the files are sorted by date, and a period's reader skips most.
+        return run.merge(CE_TRANSACTIONS, linked, ["transaction_dt", *SALE_KEY])
+
+    if run.tables.is_empty(CE_TRANSACTIONS):
+        return store(transactions)
+    # The lookups read the new sales three times; the history should be searched only once.
+    missing = unseen(transactions, run.tables.read(CE_TRANSACTIONS), SALE_KEY)
+    with materialized(missing, "new-sales") as new:
+        return store(new)

@@ -1,6 +1,6 @@
 """SQL access to a warehouse under its schema names, such as `bl_dm.fct_transactions_dd`."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from posixpath import commonprefix
 
 from lakemart.model.feeds import FEEDS, RAW_TABLES
@@ -37,26 +37,32 @@ def register_tables(snapshot: Snapshot, tables: Iterable[Table] = PUBLIC_TABLES)
     spark = snapshot.spark
     for table in tables:
         name, home = table.qualified_name, snapshot.warehouse.root / f"_catalog/{table.schema}"
-        if snapshot.is_empty(table):
-            location = _text(home)
-        elif table.partition_by:
-            # A catalog table has one root, so here the partitions count as plain folders.
-            location = _text(f"{_pattern(snapshot.paths(table))}/{table.partition_by}=*")
-        else:
-            location = _text(_pattern(snapshot.paths(table)))
+        if spark.catalog.tableExists(name):
+            known = spark.catalog.getTable(name)
+            if (known.description, known.tableType) != (_COMMENT, "EXTERNAL"):
+                raise ValueError(f"The catalog already has another table named {name}.")
+            spark.sql(f"DROP TABLE {name}")
 
-        if not spark.catalog.tableExists(name):
-            columns = [" ".join(c) for c in table.columns.items() if c[0] != table.partition_by]
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.schema} LOCATION {_text(home)}")
-            spark.sql(
-                f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet"
-                f" LOCATION {location} COMMENT {_text(_COMMENT)}"
-            )
-        elif spark.catalog.getTable(name).description == _COMMENT:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            spark.catalog.refreshTable(name)
-        else:
-            raise ValueError(f"The catalog already has another table named {name}.")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.schema} LOCATION {_text(home)}")
+        paths, definition = snapshot.paths(table), f"({table.ddl}) USING parquet"
+        if table.partition_by:
+            # A month has a folder in every load that added to it, so the load is a partition too.
+            partitions = f"PARTITIONED BY (write, {table.partition_by})"
+            definition = f"({table.ddl}, write string) USING parquet {partitions}"
+        location = _pattern(paths) if paths and not table.partition_by else home
+        spark.sql(
+            f"CREATE TABLE {name} {definition} LOCATION {_text(location)} COMMENT {_text(_COMMENT)}"
+        )
+        if paths and table.partition_by:
+            spark.sql(f"ALTER TABLE {name} ADD {' '.join(_partitions(snapshot, table))}")
+
+
+def _partitions(snapshot: Snapshot, table: Table) -> Iterator[str]:
+    root = snapshot.warehouse.root
+    for folder in snapshot.contents(table).folders:
+        write = _text(folder.rpartition("=")[2])
+        for part in root.subfolders(folder):
+            yield f"PARTITION (write={write}, {part}) LOCATION {_text(root / f'{folder}/{part}')}"
 
 
 def _text(value: str) -> str:

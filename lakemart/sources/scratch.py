@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,18 +29,41 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/lakemart/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Write rows that are needed more than once to the shared folder, and read them from there.
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `new_folder` that is removed again when the block ends."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
-    The copy outlives any executor, and Spark plans further joins with its real size.
-    """
-    path = new_folder(rows.sparkSession, label)
+
+def _copy(rows: DataFrame, path: str, partition_by: str | None) -> DataFrame:
     if partition_by:
         rows = rows.hint("rebalance", partition_by)
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """Write rows that are needed more than once to the shared folder, and read them from there.
+
+    The copy outlives any executor, and Spark plans further joins with its real size.
+    """
+    return _copy(rows, new_folder(rows.sparkSession, label), partition_by)
+
+
+@contextmanager
+def materialized(
+    rows: DataFrame, label: str, partition_by: str | None = None
+) -> Iterator[DataFrame]:
+    """As `materialize`, for rows that are not needed after the block; the copy is then removed."""
+    with temporary_folder(rows.sparkSession, label) as folder:
+        yield _copy(rows, folder, partition_by)
+
+
 def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A few records as a DataFrame that needs no Python worker; absent fields are null."""
     records = list(records)

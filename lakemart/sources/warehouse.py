@@ -5,10 +5,12 @@ which folders make up each table, and a transaction becomes visible by adding th
 A load that dies halfway therefore leaves nothing that a reader could see.
 """
 
+import hashlib
 import uuid
-from collections.abc import Container, Iterator, Mapping
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,7 +31,10 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class Contents:
-    """A table's schema, its folders, and the highest id it ever held (None if not looked up)."""
+    """A table's schema, its folders, and the highest id it ever held (None if not looked up).
+
+    Where a merge has replaced some files of a folder, the others are listed in its place.
+    """
 
     schema: str
     folders: list[str]
@@ -179,6 +184,17 @@ class Snapshot:
             self._scans[key] = self.warehouse.scan(table, folders)
         return self._scans[key]
 
+    def read_pieces(self, table: Table, values: Iterable[str]) -> DataFrame:
+        """The rows with these values of a table that was written with a folder per value."""
+        wanted = {f"piece={hashlib.md5(value.encode()).hexdigest()}" for value in values}
+        folders = [f for f in self.contents(table).folders if basename(f) in wanted]
+        return self.warehouse.scan(table, folders)
+
+    def written_since(self, table: Table, version: int) -> list[str]:
+        """The table's folders that are newer than that version; they hold every changed row."""
+        earlier = set(self.warehouse.snapshot(version).contents(table).folders)
+        return [f for f in self.contents(table).folders if not _enclosing(f, earlier)]
+
     def appended_since(self, table: Table, version: int) -> list[str] | None:
         """The folders added to the table since that version; None if rows were also replaced."""
         earlier = set(self.warehouse.snapshot(version).contents(table).folders)
@@ -225,28 +241,49 @@ class Transaction(Snapshot):
         """Add rows to the table."""
         return self.add(table, self.warehouse.write(table, rows))
 
-    def replace(self, table: Table, rows: DataFrame) -> Written:
-        """Put these rows in place of all that the table holds."""
+    def replace(self, table: Table, rows: DataFrame, keeping: Sequence[str] = ()) -> Written:
+        """Put these rows in place of all that the table holds outside the folders in `keeping`."""
         written = self.warehouse.write(table, rows)
-        self._record(table, [], written)
+        self._record(table, list(keeping), written)
         return written
 
+    def replace_pieces(self, table: Table, rows: DataFrame, column: str) -> None:
+        """In a table with a folder per value of `column`, replace those that the rows have."""
+        written = self.warehouse.write(table, rows.hint("rebalance", column), folder_per=column)
+        renewed = set(map(basename, written.folders))
+        kept = [f for f in self.contents(table).folders if basename(f) not in renewed]
+        self._record(table, kept, written)
+
     def merge(self, table: Table, changes: DataFrame) -> Written:
         """Store the changes of a merge; each replaces the stored row with its id, if any.
 
-        The other rows are rewritten only if a row is replaced. By then the size of the changes
-        is known, so few changes are broadcast and the table is not shuffled.
+        Only the files that hold a replaced row are rewritten. By then the size of the changes is
+        known, so few changes are broadcast and the table is not shuffled.
         """
         written = self.warehouse.write(table, changes)
         kept = self.contents(table).folders
         if written.counts.updated:
             stored = self.warehouse.scan(table, written.folders, with_action=True)
             replaced = stored.where(f"{ACTION} != '{INSERTED}'").select(table.id_column)
-            others = self.read(table).join(replaced, table.id_column, "left_anti")
-            kept = self.warehouse.write(table, others).folders
+            kept = self._without_ids(table, replaced)
         self._record(table, kept, written)
         return written
 
+    def _without_ids(self, table: Table, ids: DataFrame) -> list[str]:
+        """What makes up the table once the files that hold these ids are rewritten without them."""
+        rows, id_column = self.read(table), table.id_column
+        hits = rows.select(id_column, "_metadata.file_path").join(ids, id_column, "left_semi")
+        touched = {path_of(row[0]) for row in hits.select("file_path").distinct().collect()}
+        others = self.warehouse.scan(table, sorted(touched)).join(ids, id_column, "left_anti")
+
+        folders = {self.warehouse.locate(folder): folder for folder in self.contents(table).folders}
+        broken = {_enclosing(file, folders) for file in touched}
+        kept = [folder for path, folder in folders.items() if path not in broken]
+        for file in sorted(set(map(path_of, rows.inputFiles())) - touched):
+            if (path := _enclosing(file, folders)) in broken:
+                kept.append(folders[path] + file.removeprefix(path))
+        return kept + self.warehouse.write(table, others).folders
+
     def delete(self, table: Table, condition: Column) -> None:
         """Take the matching rows out of the table. Only their folders are rewritten."""
         if self.is_empty(table):

@@ -9,7 +9,7 @@ from lakemart.layers.core import link_members
 from lakemart.layers.star import facts
 from lakemart.model.entities import CUSTOMER, ENTITIES, PRODUCT, SALE_ENTITIES
 from lakemart.model.tables import CE_TRANSACTIONS, JUNK_ATTRIBUTES
-from lakemart.operators.rows import first_per_key, unseen
+from lakemart.operators.rows import first_per_key, possible_matches, unseen
 from lakemart.reports import customers, employees, periods, products
 from lakemart.sources.tables import open_tables
 from tests.support import plan_of, settings
@@ -39,10 +39,17 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_small_offer_does_not_shuffle_the_history(spark):
-    history = spark.range(10**9).selectExpr("string(id) AS k")
-    plan = plan_of(unseen(spark.range(10).selectExpr("string(id) AS k"), history, ["k"]))
-    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*Project.*\n.*Range \(0, 1000000000", plan)
+def test_the_history_is_filtered_before_its_shuffle_even_without_broadcast_joins(spark, tmp_path):
+    spark.range(300_000).selectExpr("format_string('T%07d', id) AS k").write.save(f"{tmp_path}/h")
+    history = spark.read.load(f"{tmp_path}/h")
+    offered = spark.range(1000, 301_000, 30).selectExpr("format_string('T%07d', id) AS k")
+    with settings(spark, AS_IF_HUGE):
+        new = unseen(offered, history, ["k"])
+        plan = executed_plan(new)
+    assert len(new.collect()) == 33
+    assert re.search(r"Exchange hashpartitioning\(k.*\n.*BroadcastHashJoin.*LeftSemi", plan)
+    assert "GreaterThanOrEqual(k,T0001000)" in plan
+    assert 9967 <= possible_matches(history, offered, ["k"]).count() < 10_500
 
 
 @pytest.mark.parametrize("entity", [PRODUCT, CUSTOMER], ids=lambda entity: entity.name)

@@ -16,7 +16,7 @@ from lakemart.sources.catalog import register_tables
 from lakemart.sources.export import write_csv
 from lakemart.sources.files import Journal
 from lakemart.sources.run_log import RowCounts
-from lakemart.sources.scratch import shared_folder
+from lakemart.sources.scratch import materialized, shared_folder
 from lakemart.sources.warehouse import ConcurrentChangeError, Warehouse
 from tests.support import frame, rows_of, write_file
 
@@ -72,6 +72,28 @@ def test_deleting_spares_adopted_files_earlier_versions_and_the_sequence(warehou
     assert original.read_bytes() == content
 
 
+def test_a_merge_rewrites_only_the_file_of_the_replaced_row(spark, warehouse):
+    with warehouse.transaction() as tables:
+        tables.append(FIRST, spark.range(0, 8, numPartitions=4).selectExpr("id", "'old' AS tag"))
+    for changed in (3, 6):
+        before = warehouse.snapshot()
+        change = frame(spark, f"{FIRST.ddl}, action string", (changed, "new", "updated"))
+        with warehouse.transaction() as tables:
+            tables.merge(FIRST, change)
+        after = warehouse.snapshot()
+        assert len(set(before.read(FIRST).inputFiles()) - set(after.read(FIRST).inputFiles())) == 1
+        written = warehouse.scan(FIRST, after.written_since(FIRST, before.version))
+        assert rows_of(written) == sorted([(changed, "new"), (changed ^ 1, "old")])
+    assert rows_of(after.read(FIRST)) == [(n, "new" if n in (3, 6) else "old") for n in range(8)]
+
+
+def test_a_copy_for_one_block_is_removed_after_it(spark):
+    with materialized(spark.range(3), "copy") as copy:
+        files = [Path(name.removeprefix("file:")) for name in copy.inputFiles()]
+        assert copy.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_journal_finds_its_end_and_never_replaces_a_document(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     assert journal.latest() == {}
