@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakemart.layers.core import as_members, link_members, member_states, merge_members
 from lakemart.layers.star import by_core_id
 from lakemart.model.conventions import END_OF_TIME
-from lakemart.model.entities import PRODUCT, SUPPLIER, Entity, OnChange
+from lakemart.model.entities import BRANCH, EMPLOYEE, PRODUCT, SUPPLIER, Entity, OnChange
 from lakemart.model.tables import Table
 from lakemart.operators.history import versions_from_states
 from lakemart.operators.merge import overwrite_changes
@@ -66,3 +66,19 @@ def daily_product_links(sales: DataFrame, read: Callable[[Table], DataFrame]) ->
     return links.select(
         "product_id", "load_day", "product_surr_id", "supplier_surr_id", "product_unit_cost"
     )
+
+
+def branches_of_versions(sales: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Per employee version of these days, its branch as it stood after the load that opened it.
+
+    The sale that opened the version names the branch, so the branch has a state on that very day.
+    """
+    key = list(EMPLOYEE.natural_key)
+    first_seen = F.min("load_day").alias("first_day")
+    first_days = member_states(sales, EMPLOYEE, "load_day").groupBy(key).agg(first_seen)
+    opened = F.greatest("start_dt", "first_day").alias("load_day")
+    versions = read(EMPLOYEE.core).join(first_days, key, "left")
+    versions = versions.select(EMPLOYEE.id, BRANCH.id, opened)
+    states = as_members(_daily_states(sales, BRANCH), BRANCH, None)
+    branches = link_members(states, {BRANCH: read(BRANCH.core)})
+    return versions.join(branches, [BRANCH.id, "load_day"], "left")

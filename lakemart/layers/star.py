@@ -24,14 +24,18 @@ _AS_EMPLOYEE_BRANCH = {
 
 
 def with_branch(employees: DataFrame, branches: DataFrame) -> DataFrame:
-    """Add the state and city of each employee version's branch; a lost branch is unknown."""
+    """Add the state and city of each employee version's branch; a lost branch is unknown.
+
+    If `branches` has an `employee_id`, each version takes the row that is meant for it.
+    """
     place = ["store_branch_state", "store_branch_city"]
-    found = branches.select(F.col("store_branch_id").alias("_found"), *place)
+    key = EMPLOYEE.id if EMPLOYEE.id in branches.columns else "store_branch_id"
+    found = branches.selectExpr(f"{key} AS _for", "store_branch_id AS _found", *place)
     return (
-        employees.join(found, F.col("store_branch_id") == F.col("_found"), "left")
+        employees.join(found, F.col(key) == F.col("_for"), "left")
         .withColumn("store_branch_id", F.coalesce("_found", F.lit(UNKNOWN_ID)))
         .fillna(UNKNOWN_TEXT, place)
-        .drop("_found")
+        .drop("_for", "_found")
     )
 
 

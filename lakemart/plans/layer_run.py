@@ -48,9 +48,16 @@ class LayerRun:
         None means that the whole table has to be gone through: on the first run, on a `rebuild`,
         and after some of its rows were replaced.
         """
+        return self._take(table, self.tables.appended_since)
+
+    def take_changed_rows(self, table: Table) -> DataFrame | None:
+        """The rows that merges have written since then; None on the first run and a `rebuild`."""
+        return self._take(table, self.tables.written_since)
+
+    def _take(self, table: Table, since: Callable[[Table, int], list | None]) -> DataFrame | None:
         mark = f"taken.{table.qualified_name}"
         last = None if self.rebuild else self.tables.marks.get(mark)
-        folders = None if last is None else self.tables.appended_since(table, last)
+        folders = None if last is None else since(table, last)
         if folders != []:
             self.tables.marks[mark] = self.tables.version
         return None if folders is None else self.tables.warehouse.scan(table, folders)

@@ -6,7 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.layers.backfill import daily_product_links, member_changes_over_days, version_day
+from lakemart.layers.backfill import (
+    branches_of_versions,
+    daily_product_links,
+    member_changes_over_days,
+    version_day,
+)
 from lakemart.layers.core import as_transactions
 from lakemart.layers.staging import load_day
 from lakemart.model.conventions import CORE_LAYER, STAR_LAYER, TIMESTAMP
@@ -18,7 +23,7 @@ from lakemart.plans.core import load_members, store_transactions
 from lakemart.plans.layer_run import layer_run
 from lakemart.plans.staging import freshly_staged
 from lakemart.plans.star import load_star
-from lakemart.sources.scratch import materialize
+from lakemart.sources.scratch import materialized
 from lakemart.sources.warehouse import Snapshot, Warehouse
 
 DAYS_PER_COMMIT = 31
@@ -41,8 +46,8 @@ def replay_days(
     """Fill core and star with the arrival days up to `until`, and return the days it loaded.
 
     Members get the versions, and facts the costs and suppliers, that a nightly load would have
-    given them. Only the branch address shown beside an employee is that at the end of a commit.
-    Each commit records its days, so after a stop the replay goes on with the first missing one.
+    given them, whatever `days_per_commit` is. Each commit records its days, so after a stop the
+    replay goes on with the first missing one.
     """
     tables = warehouse.snapshot()
     if tables.contents(CE_TRANSACTIONS).last_id != tables.marks.get(_LAST_TRANSACTION, 0):
@@ -60,13 +65,14 @@ def replay_days(
 
     # Staged once. If there are several commits, each reads only the files of its own days.
     staged = freshly_staged(tables).where(is_wanted).withColumn("load_day", load_day())
-    sales = materialize(staged, "replay", "load_day" if len(days) > days_per_commit else None)
-    if half_done:
-        _replay_star(warehouse, sales, half_done)
-    for start in range(len(half_done), len(days), days_per_commit):
-        period = days[start : start + days_per_commit]
-        _replay_core(warehouse, sales, period)
-        _replay_star(warehouse, sales, period)
+    split_by = "load_day" if len(days) > days_per_commit else None
+    with materialized(staged, "replay", split_by) as sales:
+        if half_done:
+            _replay_star(warehouse, sales, half_done)
+        for start in range(len(half_done), len(days), days_per_commit):
+            period = days[start : start + days_per_commit]
+            _replay_core(warehouse, sales, period)
+            _replay_star(warehouse, sales, period)
     return days
 
 
@@ -87,6 +93,8 @@ def _replay_core(warehouse: Warehouse, sales: DataFrame, days: list[date]) -> No
 
 
 def _replay_star(warehouse: Warehouse, sales: DataFrame, days: list[date]) -> None:
+    sales = _of_days(sales, days)
     with layer_run(warehouse, STAR_LAYER, days[-1]) as run:
-        load_star(run, partial(daily_product_links, _of_days(sales, days)))
+        branches = branches_of_versions(sales, run.tables.read)
+        load_star(run, partial(daily_product_links, sales), branches)
         _mark_replayed(run.tables, STAR_LAYER, days)

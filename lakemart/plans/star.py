@@ -26,10 +26,10 @@ from lakemart.model.tables import (
     JUNK_ATTRIBUTES,
     Table,
 )
-from lakemart.operators.rows import unseen
+from lakemart.operators.rows import possible_matches, unseen
 from lakemart.plans.layer_run import LayerRun
 from lakemart.sources.run_log import RowCounts
-from lakemart.sources.scratch import materialize
+from lakemart.sources.scratch import materialized
 
 # Gives the costs and suppliers that new facts are booked with, once the dimensions are published.
 ProductLinks = Callable[[Callable[[Table], DataFrame]], DataFrame]
@@ -38,11 +38,14 @@ ProductLinks = Callable[[Callable[[Table], DataFrame]], DataFrame]
 _PUBLISHED_UP_TO = "star.published_up_to"
 
 
-def load_star(run: LayerRun, links: ProductLinks = product_links) -> None:
+def load_star(
+    run: LayerRun, links: ProductLinks = product_links, branches: DataFrame | None = None
+) -> None:
     """Bring the whole star in step with the core tables. Stored facts never change.
 
     Core transactions are only ever added, under rising ids. So only those above the id reached
-    last time are looked at, and Parquet statistics let Spark skip the files of all others.
+    last time are looked at, and Parquet statistics let Spark skip the files of all others. A
+    backfill passes the `links` and the employees' `branches` as they were on earlier days.
     """
     pending, store_facts = run.tables.read(CE_TRANSACTIONS), append_facts
     if reached := run.tables.marks.get(_PUBLISHED_UP_TO):
@@ -51,7 +54,7 @@ def load_star(run: LayerRun, links: ProductLinks = product_links) -> None:
             # None of them can have a fact, so the stored facts need not even be listed.
             store_facts = _write_facts
 
-    members = {f"star.{entity.name}": partial(publish_members, run, entity) for entity in ENTITIES}
+    members = {f"star.{e.name}": partial(publish_members, run, e, None, branches) for e in ENTITIES}
     run.step("star.dates", extend_calendar, pending)
     run.steps({**members, "star.junk": partial(extend_junk, run, pending)})
     run.steps(
@@ -74,14 +77,21 @@ def extend_junk(run: LayerRun, transactions: DataFrame) -> RowCounts:
     return run.merge(DM_JUNK, changes, list(JUNK_ATTRIBUTES))
 
 
-def publish_members(run: LayerRun, entity: Entity, core: DataFrame | None = None) -> RowCounts:
-    """Bring an entity's dimension in step with `core`, by default its stored core table."""
-    changes = dimension_changes(
-        entity,
-        run.tables.read(entity.dimension),
-        run.tables.read(entity.core) if core is None else core,
-        run.tables.read(CE_STORE_BRANCHES) if entity is EMPLOYEE else None,
-    )
+def publish_members(
+    run: LayerRun, entity: Entity, core: DataFrame | None = None, branches: DataFrame | None = None
+) -> RowCounts:
+    """Bring an entity's dimension in step with `core`, by default its stored core table.
+
+    Of that table, only the files written since the last run are compared.
+    """
+    dimension = run.tables.read(entity.dimension)
+    if core is None and (core := run.take_changed_rows(entity.core)) is not None:
+        changed_ids = core.select(F.col(entity.id).alias(entity.src_id))
+        dimension = possible_matches(dimension, changed_ids, [entity.src_id])
+    if entity is EMPLOYEE and branches is None:
+        branches = run.tables.read(CE_STORE_BRANCHES)
+    members = run.tables.read(entity.core) if core is None else core
+    changes = dimension_changes(entity, dimension, members, branches)
     return run.merge(entity.dimension, changes, [entity.src_id])
 
 
@@ -96,14 +106,16 @@ def append_facts(
     run: LayerRun, transactions: DataFrame, links: ProductLinks = product_links
 ) -> RowCounts:
     """Add a fact for each of the core transactions that has none, in the partition of its month."""
-    published = run.tables.read(FACTS).selectExpr("transaction_src_id AS transaction_id")
-    return _write_facts(run, unseen(transactions, published, ["transaction_id"]), links)
+    if not run.tables.is_empty(FACTS):
+        published = run.tables.read(FACTS).selectExpr("transaction_src_id AS transaction_id")
+        transactions = unseen(transactions, published, ["transaction_id"])
+    return _write_facts(run, transactions, links)
 
 
 def _write_facts(run: LayerRun, transactions: DataFrame, links: ProductLinks) -> RowCounts:
     read = run.tables.read
-    # Spark can only guess the size of a join's result, and would shuffle every sale to be safe.
-    products = materialize(links(read), "product-links")
     others = {entity: read(entity.dimension) for entity in SALE_ENTITIES if entity is not PRODUCT}
-    rows = facts(transactions, products, read(DM_JUNK), others)
-    return run.tables.append(FACTS, run.stamp(rows)).counts
+    # Spark can only guess the size of a join's result, and would shuffle every sale to be safe.
+    with materialized(links(read), "product-links") as products:
+        rows = facts(transactions, products, read(DM_JUNK), others)
+        return run.tables.append(FACTS, run.stamp(rows)).counts
