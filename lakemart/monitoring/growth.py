@@ -18,10 +18,10 @@ _COUNTED = {
 }
 
 
-def rows_after_recent_runs(warehouse: Warehouse, count: int = 10) -> DataFrame:
-    """The last `count` finished runs, each with the table sizes that readers saw right after it."""
-    finished = warehouse.run_log.runs().where("run_end IS NOT NULL")
-    runs = finished.orderBy(F.desc("run_id")).limit(count)
+def rows_after_last_load(warehouse: Warehouse) -> DataFrame:
+    """Every finished run of the latest load, with the table sizes that readers saw right after."""
+    of_load = F.col("load_id") == warehouse.run_log.last_run().get("load_id")
+    runs = warehouse.run_log.runs().where(of_load & F.col("run_end").isNotNull())
     versions = {row[0] for row in runs.select("warehouse_version").collect()}
     rows = [literal_rows(warehouse.spark, [], "warehouse_version bigint, counted string")]
     for snapshot in map(warehouse.snapshot, versions):

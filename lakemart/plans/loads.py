@@ -1,5 +1,6 @@
 """Whole loads: the layers in order, and resuming after a failure."""
 
+import uuid
 from collections.abc import Iterable
 from datetime import date
 
@@ -29,20 +30,22 @@ def run_load(
     load_date: date | None = None,
     rebuild: bool = False,
     attempt: int = 1,
+    load_id: str | None = None,
 ) -> dict[str, LayerRun]:
     """Run the named layers in dependency order, stopping at the first that fails.
 
     Each layer works on what the one before it has gained, so running a load again adds and
     changes nothing. With `rebuild`, all raw rows are staged anew, as after a change of the rules.
+    All runs of all attempts at a load are logged under one `load_id`.
     """
     wanted = {layer.upper() for layer in layers}
     if unknown := sorted(wanted - LAYERS.keys()):
         raise ValueError(f"Unknown layers {unknown}; choose from {list(LAYERS)}.")
-    load_date = load_date or utc_now().date()
+    load_date, load_id = load_date or utc_now().date(), load_id or uuid.uuid4().hex
     ordered = [layer for layer in LAYERS if layer in wanted]
     runs = {}
     for position, layer in enumerate(ordered, 1):
-        details = {"attempt": attempt, "later_layers": ordered[position:]}
+        details = {"load_id": load_id, "attempt": attempt, "later_layers": ordered[position:]}
         try:
             with layer_run(warehouse, layer, load_date, rebuild, **details) as runs[layer]:
                 LAYERS[layer](runs[layer])
@@ -72,4 +75,5 @@ def resume_load(warehouse: Warehouse) -> dict[str, LayerRun]:
         date.fromisoformat(last["load_date"]),
         last.get("rebuild", False),
         last["attempt"] + 1,
+        last.get("load_id"),
     )

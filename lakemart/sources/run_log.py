@@ -29,6 +29,7 @@ _RUNS = replace(
     ETL_RUN,
     columns={
         **ETL_RUN.columns,
+        "load_id": "string",
         "attempt": "int",
         "load_date": "date",
         "later_layers": "array<string>",
