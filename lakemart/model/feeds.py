@@ -160,3 +160,8 @@ OFFLINE = Feed("OFFLINE")
 ONLINE = Feed("ONLINE")
 FEEDS = (OFFLINE, ONLINE)
 RAW_TABLES = (OFFLINE.raw, ONLINE.raw)
+# The raw rows that a stream took straight to the clean tables, kept so that those can be rebuilt.
+STREAMED = {
+    feed: Table(feed.raw.schema, f"streamed_{feed.name}", feed.raw.columns, numbered=False)
+    for feed in FEEDS
+}

@@ -13,7 +13,7 @@ from lakemart.layers.staging import stage, unite
 from lakemart.layers.validation import is_faultless, rejects
 from lakemart.model.conventions import FEED_KEY
 from lakemart.model.entities import Entity
-from lakemart.model.feeds import FEEDS, Feed
+from lakemart.model.feeds import FEEDS, STREAMED, Feed
 from lakemart.model.tables import REJECT_SALES
 from lakemart.operators.merge import insert_changes
 from lakemart.operators.rows import union_all
@@ -27,13 +27,17 @@ def load_staging(run: LayerRun, feeds: Sequence[Feed] = FEEDS) -> None:
     """Make the clean tables and rejects of these feeds what all their raw rows call for.
 
     They are rebuilt and overwritten, unless the raw table has only grown since the last run.
-    Then staging just the new rows gives the same tables.
+    Then staging just the new rows gives the same tables. Streamed rows survive a rebuild.
     """
     new = {feed: run.take_new_rows(feed.raw) for feed in feeds}
     steps = {f"staging.{feed.name}": partial(store_clean, run, feed, new[feed]) for feed in feeds}
     run.steps({**steps, "staging.rejects": partial(store_rejects, run, new)})
 
 
+def _all_raw_rows(run: LayerRun, feed: Feed) -> DataFrame:
+    return run.tables.read(feed.raw).unionByName(run.tables.read(STREAMED[feed]))
+
+
 def store_clean(run: LayerRun, feed: Feed, new_rows: DataFrame | None = None) -> RowCounts:
     """Overwrite the feed's clean table or, given `new_rows`, extend it by those raw rows.
 
@@ -41,7 +45,7 @@ def store_clean(run: LayerRun, feed: Feed, new_rows: DataFrame | None = None) ->
     """
     tables = run.tables
     if new_rows is None:
-        raw = tables.read(feed.raw)
+        raw = _all_raw_rows(run, feed)
         written = tables.replace(feed.staged, stage(raw, feed))
     else:
         raw = new_rows
@@ -58,7 +62,7 @@ def store_rejects(run: LayerRun, new_rows: Mapping[Feed, DataFrame | None]) -> R
     if rebuilt := [feed.system for feed, rows in new_rows.items() if rows is None]:
         tables.delete(REJECT_SALES, F.col("source_system").isin(rebuilt))
     found = union_all(
-        rejects(tables.read(feed.raw) if rows is None else rows, feed)
+        rejects(_all_raw_rows(run, feed) if rows is None else rows, feed)
         for feed, rows in new_rows.items()
     )
     changes = insert_changes(tables.read(REJECT_SALES), found, key)

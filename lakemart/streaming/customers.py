@@ -1,10 +1,13 @@
 """Growing a customer history from arriving sales, with at most one version per load day.
 
 A day's rows may come in several deliveries, and a later one can undo what an earlier one
-changed. So versions are not patched. The history of each customer that a delivery mentions is
-derived anew from all that was seen of them, and doesn't depend on how the stream was cut.
+changed. So versions are not patched but derived from each customer's last state of every day,
+and don't depend on how the stream was cut. States and versions are stored in parts by the hash
+of the customer, and a delivery reads and rewrites only the parts that it touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,43 +17,51 @@ from lakemart.layers.staging import load_day
 from lakemart.model.entities import CUSTOMER
 from lakemart.model.tables import CUSTOMER_ATTRIBUTES, VALIDITY, Table, texts
 from lakemart.operators.history import versions_from_states
-from lakemart.operators.lookup import join_on_key
 from lakemart.operators.rows import first_per_key, unseen
+from lakemart.session import shuffle_partitions
 from lakemart.sources.warehouse import Transaction, Warehouse
 from lakemart.streaming.deliveries import Pace, cached, faultless_sales, start
+from lakemart.streaming.seen_keys import seen_keys
 
 _KEY = CUSTOMER.natural_key
-_SALE = ("source_system", "transaction_id")
-_STATE = texts(*_KEY) | CUSTOMER_ATTRIBUTES | texts(CUSTOMER.row_hash)
-
-# What each valid sale said about its customer. It also tells which sales were seen before.
-SIGHTINGS = Table(
-    "stg_cln",
-    "customer_sightings",
-    {"src_id": "bigint", "transaction_id": "string", "load_day": "date"} | _STATE,
-    numbered=False,
+_SALE = ("transaction_id", "source_system")
+_STATE = texts(*_KEY) | CUSTOMER_ATTRIBUTES | texts(CUSTOMER.row_hash, "part")
+
+SEEN_SALES = Table("stg_cln", "customer_sales_seen", texts(*_SALE), numbered=False)
+DAILY_STATES = Table(
+    "stg_cln", "customer_days", _STATE | {"load_day": "date", "src_id": "bigint"}, numbered=False
 )
 CUSTOMER_HISTORY = Table("bl_3nf", "customer_history", _STATE | VALIDITY, numbered=False)
 
 
 def stream_customer_history(
-    warehouse: Warehouse, landing: str, pace: Pace = Pace()
+    warehouse: Warehouse, landing: str, pace: Pace = Pace(), parts: int | None = None
 ) -> list[StreamingQuery]:
-    """Update `CUSTOMER_HISTORY` after every delivery of either feed."""
+    """Update `CUSTOMER_HISTORY` after every delivery of either feed.
+
+    The first delivery fixes the number of `parts`, by default one per shuffle partition. Choose
+    several times as many as a usual delivery has customers, and most parts are left alone.
+    """
     sales = faultless_sales(warehouse.spark, landing, pace).withColumn("load_day", load_day())
     states = member_states(sales, CUSTOMER, "transaction_id", "load_day")
-    return [start(warehouse, CUSTOMER_HISTORY.name, states, _update_history, pace)]
-
-
-def _update_history(tables: Transaction, states: DataFrame) -> None:
-    with cached(first_per_key(states, _SALE, "src_id")) as firsts:
-        written = tables.append(SIGHTINGS, unseen(firsts, tables.read(SIGHTINGS), _SALE))
-    if not written.folders:
-        return
-    added = tables.warehouse.scan(SIGHTINGS, written.folders)
-    mentioned = added.select(*_KEY).distinct()
-    sightings = join_on_key(tables.read(SIGHTINGS), mentioned, _KEY, "left_semi")
-    last_of_day = first_per_key(sightings, [*_KEY, "load_day"], F.desc("src_id"))
-    renewed = versions_from_states(last_of_day, _KEY, "load_day", CUSTOMER.row_hash)
-    others = tables.read(CUSTOMER_HISTORY).join(mentioned, list(_KEY), "left_anti")
-    tables.replace(CUSTOMER_HISTORY, others.unionByName(renewed.select(others.columns)))
+    update = partial(_update_history, parts or shuffle_partitions(warehouse.spark))
+    return [start(warehouse, CUSTOMER_HISTORY.name, states, update, pace)]
+
+
+def _update_history(parts: int, tables: Transaction, states: DataFrame) -> None:
+    parts = tables.marks.setdefault(f"{CUSTOMER_HISTORY.name}.parts", parts)
+    states = states.withColumn("part", F.pmod(F.xxhash64(*_KEY), F.lit(parts)).cast("string"))
+    with (
+        cached(first_per_key(states, _SALE, "src_id")) as firsts,
+        cached(unseen(firsts, seen_keys(tables, SEEN_SALES, _SALE), _SALE)) as new,
+    ):
+        touched = [row["part"] for row in new.select("part").distinct().collect()]
+        if not touched:
+            return
+        tables.append(SEEN_SALES, new)
+        known = tables.read_pieces(DAILY_STATES, touched).unionByName(new.drop("transaction_id"))
+        last_of_day = first_per_key(known, [*_KEY, "load_day"], F.desc("src_id"))
+        tables.replace_pieces(DAILY_STATES, last_of_day, "part")
+    days = tables.read_pieces(DAILY_STATES, touched)
+    versions = versions_from_states(days, _KEY, "load_day", CUSTOMER.row_hash)
+    tables.replace_pieces(CUSTOMER_HISTORY, versions, "part")

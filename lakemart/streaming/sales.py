@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakemart.layers.staging import stage
 from lakemart.layers.validation import is_faultless, reject_reason
 from lakemart.model.conventions import MONEY_TOTAL
-from lakemart.model.feeds import FEEDS, Feed
+from lakemart.model.feeds import FEEDS, STREAMED, Feed
 from lakemart.model.tables import Table
 from lakemart.plans.staging import stored_sales
 from lakemart.reports.totals import totals_by
@@ -18,6 +18,7 @@ from lakemart.session import side_by_side
 from lakemart.sources.tables import Tables
 from lakemart.sources.warehouse import Transaction, Warehouse
 from lakemart.streaming.deliveries import Pace, raw_stream, start
+from lakemart.streaming.seen_keys import seen_keys
 
 # Every invalid row that arrives, as it came, with its reasons.
 QUARANTINE = {
@@ -39,7 +40,8 @@ def stream_raw(warehouse: Warehouse, landing: str, pace: Pace = Pace()) -> list[
 def stream_clean(warehouse: Warehouse, landing: str, pace: Pace = Pace()) -> list[StreamingQuery]:
     """Append each transaction's first valid row to the clean table, and quarantine invalid rows.
 
-    The core layer loads from these clean tables, so this can stand in for the staging load.
+    The core layer loads from these clean tables, so this can stand in for the staging load. The
+    rows are also kept as they came, and a staging load that rebuilds the tables includes them.
     """
     return _per_feed(warehouse, landing, pace, "clean", _append_clean)
 
@@ -64,7 +66,8 @@ def _append_raw(feed: Feed, tables: Transaction, raw: DataFrame) -> None:
 
 def _append_clean(feed: Feed, tables: Transaction, raw: DataFrame) -> None:
     writes = {
-        feed.staged: stage(raw, feed, earlier=tables.read(feed.staged)),
+        STREAMED[feed]: raw,
+        feed.staged: stage(raw, feed, earlier=seen_keys(tables, feed.staged, ["transaction_id"])),
         QUARANTINE[feed]: raw.where(~is_faultless()).withColumn("reject_reason", reject_reason()),
     }
     side_by_side(tables.spark, [partial(tables.append, *write) for write in writes.items()])
