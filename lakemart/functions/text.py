@@ -33,6 +33,8 @@ def title_case(text: Column) -> Column:
     """
     spaced = F.regexp_replace(text, r"[^\p{L}\p{Nd} ]", f"$0{_WORD_BREAK}")
     capitalised = F.replace(F.initcap(spaced), F.lit(_WORD_BREAK))
+    # These four digraphs have a title case of their own, which `initcap` prefers to upper case.
+    capitalised = F.translate(capitalised, "ǅǈǋǲ", "ǄǇǊǱ")
     return F.when(text.rlike(_PLAIN_TITLE), text).otherwise(capitalised)
 
 

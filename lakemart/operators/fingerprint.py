@@ -11,6 +11,8 @@ from lakemart.functions.formats import json_object
 # A row's SHA-256 is summed in four pieces of fifteen hexadecimal digits.
 _PIECES = 4
 _PIECE_DIGITS = 15
+# A double that any decimal can hold fits one of these: they are for usual, huge and tiny values.
+_DECIMAL_SCALES = (18, 0, 38)
 
 
 class Fingerprint(NamedTuple):
@@ -27,9 +29,9 @@ def _plain_number(number: Column) -> Column:
 def _comparable(value: Column, data_type: T.DataType) -> Column:
     """Text that is equal for equal values: 3 and 3.00 agree, 3 and "3" don't."""
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        exact = value.try_cast("decimal(38,18)")
-        fits = exact.cast(data_type) == value
-        kind, text = "number", F.when(fits, _plain_number(exact)).otherwise(value.cast("string"))
+        decimals = (value.try_cast(f"decimal(38,{scale})") for scale in _DECIMAL_SCALES)
+        plain = (F.when(d.cast(data_type) == value, _plain_number(d)) for d in decimals)
+        kind, text = "number", F.coalesce(*plain, value.cast("string"))
     elif isinstance(data_type, T.NumericType):
         kind, text = "number", _plain_number(value)
     elif isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):

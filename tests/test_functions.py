@@ -35,6 +35,7 @@ def test_title_case_agrees_with_a_word_by_word_version(spark):
     values = random_texts("aZbY1 |-'&.\t\n\xa0éÑжЖ楓😀$\\")
     expected = [re.sub(r"[^\W_]+", lambda word: word[0].capitalize(), value) for value in values]
     assert evaluate(spark, text.title_case, [*values, None]) == [*expected, None]
+    check(spark, text.title_case, {"ǆem": "Ǆem", "aǅ": "Aǆ"})
 
 
 def test_white_space_list_and_class_agree(spark):

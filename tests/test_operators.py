@@ -132,6 +132,7 @@ def test_old_values_that_return_open_a_version_of_their_own(spark):
     [
         ("VALUES (1, 'a'), (2, NULL)", "VALUES (2.00, NULL), (1.0, 'a') t(x, y)", True),
         ("VALUES (100, 0.5, 0)", "VALUES (1e2, 0.5F, 0.0000000)", True),
+        ("VALUES (1e20, 1e-20)", "VALUES (100000000000000000000, 0.00000000000000000001)", True),
         ("VALUES (CAST(NULL AS int))", "VALUES (CAST(NULL AS string))", True),
         ("SELECT 1 WHERE false", "SELECT 'a', 2 WHERE false", True),
         ("VALUES (1), (1), (2)", "VALUES (1), (2), (2)", False),
