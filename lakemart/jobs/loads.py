@@ -14,6 +14,7 @@ from lakemart.operators.rows import union_all
 from lakemart.plans.loads import build_warehouse, run_load
 from lakemart.plans.replay import replay_days
 from lakemart.plans.setup import set_up
+from lakemart.quality.star import reconciliation, repairable_links
 from lakemart.reports.star import facts_with
 from lakemart.sources.tables import working_copy
 from lakemart.sources.warehouse import Snapshot
@@ -76,6 +77,14 @@ def initial_load(
     return _described_sales(warehouse.snapshot()).selectExpr("source_system", *_SALE_COLUMNS)
 
 
+def _loaded_on_top(spark: SparkSession, location: str, load_date: date) -> tuple[Snapshot, int]:
+    """The tables after a load on top of the standing star, and that star's last transaction id."""
+    warehouse = working_copy(spark, location, RAW_TABLES + CORE_TABLES)
+    standing = run_load(warehouse, [STAR_LAYER], load_date)[STAR_LAYER]
+    run_load(warehouse, load_date=load_date)
+    return warehouse.snapshot(), standing.tables.last_id(CE_TRANSACTIONS)
+
+
 def incremental_load(
     spark: SparkSession, location: str, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
@@ -83,11 +92,23 @@ def incremental_load(
 
     `is_new` marks the facts of the second load. The older ones keep their links and profit.
     """
-    warehouse = working_copy(spark, location, RAW_TABLES + CORE_TABLES)
-    standing = run_load(warehouse, [STAR_LAYER], load_date)[STAR_LAYER]
-    run_load(warehouse, load_date=load_date)
-    is_new = f"transaction_id > {standing.tables.last_id(CE_TRANSACTIONS)} AS is_new"
-    return _described_sales(warehouse.snapshot()).selectExpr(*FEED_KEY, *_SALE_COLUMNS, is_new)
+    tables, last_standing = _loaded_on_top(spark, location, load_date)
+    is_new = f"transaction_id > {last_standing} AS is_new"
+    return _described_sales(tables).selectExpr(*FEED_KEY, *_SALE_COLUMNS, is_new)
+
+
+def load_reconciliation(
+    spark: SparkSession, location: str, load_date: date = DEFAULT_LOAD_DATE
+) -> DataFrame:
+    """After `incremental_load`: per feed and month, how the facts match the staged sales."""
+    return reconciliation(_loaded_on_top(spark, location, load_date)[0])
+
+
+def unknown_link_repair(
+    spark: SparkSession, location: str, load_date: date = DEFAULT_LOAD_DATE
+) -> DataFrame:
+    """After `incremental_load`: the facts' unknown links, each with the member now known for it."""
+    return repairable_links(_loaded_on_top(spark, location, load_date)[0])
 
 
 def replay_daily_loads(spark: SparkSession, location: str) -> DataFrame:

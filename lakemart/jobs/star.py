@@ -26,6 +26,8 @@ from lakemart.plans.layer_run import layer_run
 from lakemart.plans.loads import run_load
 from lakemart.plans.staging import staged_once
 from lakemart.plans.star import extend_calendar, extend_junk, publish_members
+from lakemart.quality import constraints
+from lakemart.quality.star import integrity
 from lakemart.reports.standard import write_report_pack
 from lakemart.reports.star import facts_with
 from lakemart.sources.scratch import new_folder
@@ -132,3 +134,13 @@ def standard_reports(spark: SparkSession, location: str, output: str | None = No
     """Publish the star and answer the fifty standard reports from it, all in one table."""
     star = published_star(spark, location)
     return write_report_pack(star, output or new_folder(spark, "standard-reports"))
+
+
+def star_integrity_check(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the star, and count the rows that break each of its references and unique keys."""
+    return integrity(published_star(spark, location))
+
+
+def star_key_check(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the star, and count per table the keys and rows that were published twice."""
+    return constraints.star_key_check(spark, published_star(spark, location).warehouse.root.path)

@@ -273,25 +273,19 @@ INGEST_LOG = Table(
     | texts("source_system", "source_file", "batch_id", "outcome")
     | {"row_count": "bigint", "error_message": "string", "logged_at": TIMESTAMP},
 )
-SQL_REQUESTS = Table(
-    "bl_cn",
-    "sql_requests",
-    {
-        "request_id": "bigint",
-        "asked_at": TIMESTAMP,
-        "model_name": "string",
-        "question": "string",
-        "history": "array<struct<role: string, content: string>>",
-        "reply": "string",
-        "category": "string",
-        "gold_sql": "string",
-        "probe": (
-            "struct<layer: string, expect_status: array<int>, expect_blocked: boolean,"
-            " check_name: string, http_status: int, body: string>"
-        ),
-    },
-    numbered=False,
+_REQUEST = {
+    "request_id": "bigint",
+    "asked_at": TIMESTAMP,
+    **texts("model_name", "question"),
+    "history": "array<struct<role: string, content: string>>",
+    **texts("reply", "category", "gold_sql"),
+}
+_PROBE = (
+    "struct<layer: string, expect_status: array<int>, expect_blocked: boolean,"
+    " check_name: string, http_status: int, body: string>"
 )
+SQL_REQUESTS = Table("bl_cn", "sql_requests", _REQUEST | {"probe": _PROBE}, numbered=False)
+STAR_REQUESTS = Table("bl_cn", "star_requests", _REQUEST | texts("model_fault"), numbered=False)
 
 CORE_TABLES = (
     CE_SUPPLIERS,
@@ -313,3 +307,8 @@ DIMENSIONS = (
     DM_JUNK,
 )
 STAR_TABLES = (*DIMENSIONS, FACTS)
+# The facts' ten references, each with the dimension whose first column it names.
+FACT_REFERENCES = {
+    **{table.id_column: table for table in DIMENSIONS if table is not DIM_DATES},
+    **{name: DIM_DATES for name in FACTS.columns if name.endswith("_date_key")},
+}

@@ -42,7 +42,8 @@ ALLOWED_VALUES = {
 }
 
 
-def _rows_where(condition: Column) -> Column:
+def rows_where(condition: Column) -> Column:
+    """Aggregate over counted values: the sum of `count` where the condition holds."""
     return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
 
@@ -78,9 +79,9 @@ def foreign_key_check(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("table_name", "column_name")
         .agg(
             F.sum("count").alias("total_rows"),
-            _rows_where(F.col("id").isNull()).alias("null_rows"),
-            _rows_where(F.col("id") == UNKNOWN_ID).alias("unknown_rows"),
-            _rows_where(dangles).alias("dangling_rows"),
+            rows_where(F.col("id").isNull()).alias("null_rows"),
+            rows_where(F.col("id") == UNKNOWN_ID).alias("unknown_rows"),
+            rows_where(dangles).alias("dangling_rows"),
             F.count_if(dangles).alias("dangling_ids"),
         )
     )
@@ -95,10 +96,10 @@ def key_violations(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
         .count()
         .select(
             F.lit(", ".join(key)).alias("key_columns"),
-            _rows_where(F.lit(True)).alias("total_rows"),
-            _rows_where(has_null).alias("null_rows"),
+            rows_where(F.lit(True)).alias("total_rows"),
+            rows_where(has_null).alias("null_rows"),
             F.count_if(repeated).alias("repeated_keys"),
-            _rows_where(repeated).alias("repeated_rows"),
+            rows_where(repeated).alias("repeated_rows"),
         )
     )
 
