@@ -17,9 +17,12 @@ from lakemart.plans.replay import DAYS_PER_COMMIT, replay_days
 from lakemart.plans.setup import set_up
 from lakemart.plans.staging import stored_sales
 from lakemart.quality import constraints, deliveries, histories
+from lakemart.quality.star import integrity, reconciliation, repairable_links
+from lakemart.questions.answers import answer
 from lakemart.questions.evaluation import Evaluation, read_pairs
 from lakemart.questions.generation import generate, served_model
-from lakemart.questions.sandbox import Refused, star_sandbox
+from lakemart.questions.sandbox import Limits, Refused, star_sandbox
+from lakemart.questions.schema_notes import notes_text
 from lakemart.reports.standard import STANDARD_REPORTS
 from lakemart.reports.star import slice_star
 from lakemart.session import SPARK_ERRORS, build_session, describe
@@ -49,6 +52,7 @@ _CHECKS = {
     "repeated-sales": deliveries.duplicate_key_check,
     "amounts": deliveries.sale_amount_check,
 }
+_STAR_CHECKS = {"star": integrity, "reconcile": reconciliation, "unknown-links": repairable_links}
 _STREAMS = {
     "raw": stream_raw,
     "clean": stream_clean,
@@ -105,17 +109,32 @@ def _log(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    if options.name in _STAR_CHECKS:
+        return _STAR_CHECKS[options.name](warehouse.snapshot())
     return _CHECKS[options.name](warehouse.spark, warehouse.root.path)
 
 
+def _notes(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    print(notes_text(warehouse.snapshot()))
+
+
+def _requests(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    requests = read_pairs(warehouse.spark, options.pairs)
+    if not options.model:
+        return requests
+    written = generate(requests, served_model(*options.model), notes_text(warehouse.snapshot()))
+    return written.withColumn("model_name", F.lit(options.model[1]))
+
+
+def _answer(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    sandbox = star_sandbox(warehouse, Limits(options.timeout, options.concurrency))
+    return answer(_requests(warehouse, options), sandbox, options.output)
+
+
 def _evaluate(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    sandbox = star_sandbox(warehouse, options.timeout)
-    pairs = read_pairs(warehouse.spark, options.pairs)
-    if options.model:
-        written = generate(pairs, served_model(*options.model), sandbox.schema_notes())
-        pairs = written.withColumn("model_name", F.lit(options.model[1]))
+    sandbox = star_sandbox(warehouse, Limits(options.timeout, options.concurrency))
     evaluation = Evaluation(warehouse.spark, options.output)
-    evaluation.run(pairs, sandbox, options.start_from)
+    evaluation.run(_requests(warehouse, options), sandbox, options.start_from)
     return evaluation.summarise()
 
 
@@ -179,14 +198,25 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("view", choices=_LOG_VIEWS)
 
     sub = command(_check, "run a data-quality check", has_result=True)
-    sub.add_argument("name", choices=_CHECKS)
+    sub.add_argument("name", choices=[*_CHECKS, *_STAR_CHECKS])
+
+    def add_question_options(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--model", nargs=2, metavar=("URL", "NAME"), help="ask for new replies")
+        sub.add_argument("--timeout", type=float, default=Limits.timeout, metavar="SECONDS")
+        sub.add_argument("--concurrency", type=int, default=Limits.concurrency)
+
+    command(_notes, "print the schema notes that a model is given")
+
+    sub = command(_answer, "answer questions on the star", has_result=True)
+    sub.add_argument("pairs", metavar="questions", help="a JSON array of {id, question, reply}")
+    sub.add_argument("output", help="a new folder for the responses and their rows")
+    add_question_options(sub)
 
     sub = command(_evaluate, "score a model's SQL against hand-written SQL", has_result=True)
     sub.add_argument("pairs", help="a JSON array of {id, category, question, sql, reply}")
     sub.add_argument("output", help="the folder for the results; name it again to resume")
-    sub.add_argument("--model", nargs=2, metavar=("URL", "NAME"), help="ask for new replies")
     sub.add_argument("--start-from", type=int, help="leave out the pairs with a lower id")
-    sub.add_argument("--timeout", type=float, help="the seconds that a statement may take")
+    add_question_options(sub)
 
     sub = command(_compact, "merge a table's many small files")
     sub.add_argument("table", choices=_TABLES, metavar="TABLE", help="one of %(choices)s")

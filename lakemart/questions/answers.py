@@ -1,19 +1,23 @@
 """Answering requests in bulk. Each gets the HTTP status that a live service would give it."""
 
+from itertools import count, islice
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from lakemart.functions.formats import json_object
+from lakemart.questions.generation import ModelFault
 from lakemart.questions.guards import OK, gate, logged_requests, screen, statement_in, stripped
 from lakemart.questions.sandbox import (
     FORBIDDEN,
     MALFORMED,
     OUTCOME,
+    STATEMENTS_PER_PAGE,
+    Limits,
     Sandbox,
     core_sandbox,
-    run_each,
     statement_id,
 )
 from lakemart.sources.export import write_json
@@ -23,22 +27,27 @@ from lakemart.sources.scratch import materialize, new_folder, read_json
 MAX_ROWS = 500
 ANSWERED = 200
 
+_ANSWER = "row_count int, truncated boolean, control_total double, rows_path string"
+
 
 def admit(requests: DataFrame, *carried: Column | str) -> DataFrame:
     """Pass each distinct request through the text guards, keeping the `carried` columns.
 
     A request that is turned away gets a `refusal` with its status and message. Only the others
-    keep their statement, as `sql_text`.
+    keep their statement, as `sql_text`. A `model_fault`, where logged, counts before the reply.
     """
 
-    def refusal(status: int, message: str, verdict: Column) -> Column:
-        text = F.concat(F.lit(message), verdict)
+    def refusal(status: int, message: str, *verdict: Column) -> Column:
+        text = F.concat(F.lit(message), *verdict)
         return F.struct(F.lit(status).alias("status"), text.alias("message"))
 
     screened, gated = F.col("_screened"), F.col("_gated")
+    fault = F.col("model_fault") if "model_fault" in requests.columns else F.lit(None)
     turned_away = (
         F.when(screened != OK, refusal(400, "The question was refused: ", screened))
-        .when(stripped("reply") == "", refusal(500, "The model gave no reply", F.lit(".")))
+        .when(fault == ModelFault.UNREACHABLE.value, refusal(503, "The model was unreachable."))
+        .when(fault == ModelFault.TIMEOUT.value, refusal(504, "The model took too long."))
+        .when(stripped("reply") == "", refusal(500, "The model gave no whole reply."))
         .when(gated != OK, refusal(422, "The model's SQL was refused: ", gated))
     )
     return (
@@ -72,31 +81,54 @@ def _status() -> Column:
     return F.coalesce("refusal.status", after_running)
 
 
+def _store_rows(result: DataFrame, path: str, max_rows: int) -> dict[str, Any]:
+    """Write a result's first rows as JSON. One more is computed, to see whether there are more."""
+    fields = result.schema.fields
+    places = [f"c{place}" for place in range(len(fields))]
+    numbers = [at for at, field in zip(places, fields) if isinstance(field.dataType, NumericType)]
+    sums = (F.coalesce(F.sum(F.col(at).cast("double")), F.lit(0.0)) for at in numbers)
+    seen, truncated = Observation(), F.count("*") > max_rows
+    (
+        result.toDF(*places)
+        .limit(max_rows + 1)
+        .coalesce(1)
+        .observe(
+            seen,
+            F.least(F.count("*"), F.lit(max_rows)).alias("row_count"),
+            truncated.alias("truncated"),
+            F.when(~truncated, sum(sums, F.lit(0.0))).alias("control_total"),
+        )
+        .where(F.monotonically_increasing_id() < max_rows)
+        .select(json_object(*(F.col(at).alias(field.name) for at, field in zip(places, fields))))
+        .write.text(path)
+    )
+    return {**seen.get, "rows_path": path}
+
+
 def answer(
     requests: DataFrame, sandbox: Sandbox, output: str, max_rows: int = MAX_ROWS
 ) -> DataFrame:
     """Run the statements that pass the guards, and store the responses as JSON under `output`.
 
     A statement runs once, however many requests share it. Its first `max_rows` rows are stored
-    in the folder that their responses name as `rows_path`; a failed request has an
-    `error_message` instead.
+    in the folder that their responses name as `rows_path`. A response says whether they are
+    `truncated`, and if not has the sum of their numbers as a `control_total`. A failed request has
+    an `error_message` instead. A failure of the storage or the cluster fails the whole call.
     """
     spark = requests.sparkSession
     folder = Folder(spark, output)
     admitted = materialize(admit(requests), "requests")
 
-    def store_rows(name: str, statement: str) -> dict[str, Any]:
-        def store(result: DataFrame) -> dict[str, Any]:
-            counted, path = Observation(), folder / f"rows/{name}"
-            rows = result.limit(max_rows).select(json_object("*"))
-            rows.observe(counted, F.count("*").alias("row_count")).write.text(path)
-            return {**counted.get, "rows_path": path}
-
-        return sandbox.run(statement, store)
+    def store(statement: Row, result: DataFrame) -> dict[str, Any]:
+        return _store_rows(result, folder / f"rows/{statement['id']}", max_rows)
 
-    for number, page in enumerate(run_each(admitted.where("refusal IS NULL"), store_rows)):
-        folder.add_json(f"statements/{number}.json", page)
-    outcomes = read_json(spark, folder, "statements", f"{OUTCOME}, row_count int, rows_path string")
+    statements = admitted.where("refusal IS NULL").select("sql_text").distinct()
+    with sandbox.running(statements.withColumn("id", statement_id("sql_text")), store) as runs:
+        numbers = count()
+        while page := list(islice(runs, STATEMENTS_PER_PAGE)):
+            records = [{"statement_id": row["id"], **run.result()} for row, run in page]
+            folder.add_json(f"statements/{next(numbers)}.json", records)
+    outcomes = read_json(spark, folder, "statements", f"{OUTCOME}, {_ANSWER}")
 
     responses = (
         admitted.withColumn("statement_id", statement_id("sql_text"))
@@ -106,6 +138,8 @@ def answer(
             _status().alias("status"),
             F.when(F.col("fault").isNull(), F.col("sql_text")).alias("sql_text"),
             "row_count",
+            "truncated",
+            "control_total",
             "rows_path",
             F.coalesce("refusal.message", "fault_message").alias("error_message"),
         )
@@ -113,8 +147,10 @@ def answer(
     return write_json(responses, folder / "responses")
 
 
-def answer_questions(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def answer_questions(
+    spark: SparkSession, location: str, output: str | None = None, limits: Limits = Limits()
+) -> DataFrame:
     """Answer the logged questions from the core tables, using the replies recorded with them."""
-    output = output or new_folder(spark, "answers")
-    responses = answer(logged_requests(spark, location), core_sandbox(spark, location), output)
+    requests, sandbox = logged_requests(spark, location), core_sandbox(spark, location, limits)
+    responses = answer(requests, sandbox, output or new_folder(spark, "answers"))
     return responses.select("request_id", "status", "sql_text", "row_count")

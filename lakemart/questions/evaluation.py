@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable
 from functools import cache, partial
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,20 +14,23 @@ from lakemart.functions.numbers import ratio
 from lakemart.functions.text import WHITE_SPACE, WHITE_SPACE_CLASS
 from lakemart.model.tables import SQL_REQUESTS
 from lakemart.operators.fingerprint import fingerprint
+from lakemart.operators.keys import number_gapless
+from lakemart.operators.lookup import look_up
 from lakemart.questions.answers import MAX_ROWS, admit
+from lakemart.questions.faults import is_statement_error
 from lakemart.questions.guards import logged_requests
 from lakemart.questions.sandbox import (
     OUTCOME,
     STATEMENTS_PER_PAGE,
+    Limits,
     Sandbox,
     core_sandbox,
-    run_each,
     statement_id,
 )
 from lakemart.session import SPARK_ERRORS
 from lakemart.sources.export import write_json
 from lakemart.sources.files import Folder, Journal
-from lakemart.sources.scratch import materialize, new_folder, read_json
+from lakemart.sources.scratch import literal_rows, materialize, new_folder, read_json
 
 _PAIRS_FILE = (
     "id bigint, category string, question string, sql string, model_name string, reply string,"
@@ -55,7 +59,9 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
 def _measure(result: DataFrame) -> dict[str, Any]:
     try:
         return fingerprint(result)._asdict()
-    except SPARK_ERRORS:
+    except SPARK_ERRORS as error:
+        if not is_statement_error(error):
+            raise
         # If its first rows can be had, the request was answered, and just has nothing to match.
         result.limit(MAX_ROWS).write.save(format="noop", mode="append")
         return {}
@@ -79,7 +85,7 @@ class _Measurements:
 
 
 def _scores(pairs: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The results of those pairs whose statements need no running or have their outcomes."""
+    """The results of pairs, given the outcomes of all their statements that were to be run."""
     for side, statement in (("generated", "sql_text"), ("gold", "gold_statement")):
         known = outcomes.select(F.struct("*").alias(side))
         pairs = pairs.join(known, statement_id(statement) == known[side]["statement_id"], "left")
@@ -93,8 +99,7 @@ def _scores(pairs: DataFrame, outcomes: DataFrame) -> DataFrame:
         .when(same_rows, "rows_match")
         .otherwise("row_mismatch")
     )
-    ready = pairs.where("refusal IS NOT NULL OR (generated IS NOT NULL AND gold IS NOT NULL)")
-    return ready.select(
+    return pairs.select(
         "request_id",
         "model_name",
         F.coalesce("category", F.lit("unknown")).alias("category"),
@@ -106,6 +111,16 @@ def _scores(pairs: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _paged(pairs: DataFrame, page_size: int) -> DataFrame:
+    """The pairs stored by `page`, each with `page_size` different couples of statements."""
+    gold = F.when(F.col("refusal").isNull(), F.rtrim("gold_sql", F.lit(WHITE_SPACE + ";")))
+    pairs = materialize(pairs.withColumn("gold_statement", gold), "pairs")
+    pairs = pairs.withColumn("couple", F.xxhash64("sql_text", "gold_statement"))
+    couples = number_gapless(pairs.select("couple").distinct(), "number", ["couple"])
+    pages = couples.selectExpr("couple", f"(number - 1) DIV {page_size} AS page")
+    return materialize(look_up(pairs, pages, ["couple"]), "pages", partition_by="page")
+
+
 class Evaluation:
     """An evaluation whose results grow as JSON in one folder, so that it can be resumed."""
 
@@ -131,27 +146,25 @@ class Evaluation:
     ) -> DataFrame:
         """Score the pairs that have no result yet, from id `start_from` on; return all results.
 
-        Each distinct statement runs once, in full, and is reduced to a fingerprint of its rows.
-        After every page of statements, the pairs that it completes are saved.
+        Statements run in full and are reduced to a fingerprint of their rows. Every pair is given
+        its page once, and a page is scored and saved by itself. If the storage or the cluster
+        fails, so does the call, and the pairs not yet saved are left for the next one.
         """
         self._status.add({"complete": False})
         pairs = requests.where("gold_sql IS NOT NULL")
         wanted = pairs if start_from is None else pairs.where(F.col("request_id") >= start_from)
         admitted = self._unscored(admit(wanted, "model_name", "category", "gold_sql"))
-        pending = materialize(admitted, "pairs").withColumn(
-            "gold_statement", F.rtrim("gold_sql", F.lit(WHITE_SPACE + ";"))
-        )
+        pending = _paged(admitted, page_size)
         both = F.explode(F.array("sql_text", "gold_statement")).alias("sql_text")
-        statements = pending.where("refusal IS NULL").select(both)
+        statements = pending.where("refusal IS NULL").select("page", both).distinct()
+        statements = statements.withColumn("id", statement_id("sql_text")).orderBy("page")
 
-        scratch = Folder(self._spark, new_folder(self._spark, "outcomes"))
+        self._save(pending.where("refusal IS NOT NULL"), [])
         measure = _Measurements()
-        pages = run_each(statements, lambda _, text: sandbox.run(text, measure), page_size)
-        for number, page in enumerate(pages):
-            scratch.add_json(f"pages/{number}.json", page)
-            self._save(pending, scratch)
-        if not scratch.has("pages"):
-            self._save(pending, scratch)
+        with sandbox.running(statements, lambda _, result: measure(result)) as runs:
+            for page, its_runs in groupby(runs, lambda run: run[0]["page"]):
+                outcomes = [{"statement_id": row["id"], **run.result()} for row, run in its_runs]
+                self._save(pending.where(f"page = {page} AND refusal IS NULL"), outcomes)
 
         self._status.add({"complete": start_from is None or self._unscored(pairs).isEmpty()})
         return self.results()
@@ -164,9 +177,8 @@ class Evaluation:
     def _unscored(self, pairs: DataFrame) -> DataFrame:
         return pairs.join(self.results(), "request_id", "left_anti")
 
-    def _save(self, pending: DataFrame, scratch: Folder) -> None:
-        outcomes = read_json(self._spark, scratch, "pages", _OUTCOMES)
-        scores = _scores(self._unscored(pending), outcomes)
+    def _save(self, pairs: DataFrame, outcomes: list[dict[str, Any]]) -> None:
+        scores = _scores(pairs, literal_rows(self._spark, outcomes, _OUTCOMES))
         scores.write.options(**LOSSLESS_JSON).json(self._folder / "results", mode="append")
 
 
@@ -208,14 +220,18 @@ def sql_exact_match(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def evaluate_sql_pairs(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def evaluate_sql_pairs(
+    spark: SparkSession, location: str, output: str | None = None, limits: Limits = Limits()
+) -> DataFrame:
     """Score every logged request that has gold SQL. Pass the same `output` again to resume."""
     evaluation = Evaluation(spark, output or new_folder(spark, "evaluation"))
-    return evaluation.run(logged_requests(spark, location), core_sandbox(spark, location))
+    return evaluation.run(logged_requests(spark, location), core_sandbox(spark, location, limits))
 
 
-def evaluation_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def evaluation_report(
+    spark: SparkSession, location: str, output: str | None = None, limits: Limits = Limits()
+) -> DataFrame:
     """Evaluate the logged pairs and compare the models; the summary is saved as JSON too."""
     output = output or new_folder(spark, "evaluation")
-    evaluate_sql_pairs(spark, location, output)
+    evaluate_sql_pairs(spark, location, output, limits)
     return Evaluation(spark, output).summarise()

@@ -1,42 +1,73 @@
 """Having a language model write SQL for many questions at once.
 
 A model is any function from a batch of prompts to their replies that can be sent to the
-executors: `served_model` for a large one behind HTTP, or a `SmallModel` from `tuning`.
+executors, such as `served_model` for one behind HTTP. The library brings no model of its own.
 """
 
 import json
+import sys
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
+from enum import Enum
+from http.client import HTTPException
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.questions.guards import OK, gate, logged_requests, screen, statement_in, stripped
-from lakemart.questions.prompts import INSTRUCTIONS, history_text, prompt
-from lakemart.questions.sandbox import core_sandbox
-from lakemart.questions.tuning import fine_tune, pretrain, tuning_examples
+from lakemart.questions.guards import OK, screen, stripped
+from lakemart.questions.prompts import CHARS_PER_TOKEN, INSTRUCTIONS, history_text, prompt
 from lakemart.session import shuffle_partitions
 from lakemart.sources.scratch import materialize
 
-Model = Callable[[Sequence[str]], Sequence[str | None]]
+# Task code travels with its job, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Decoding options for a served model: repeatable, and stopping after one statement.
-_DECODING = {"temperature": 0, "num_ctx": 4096, "num_predict": 512, "stop": [";", "###", "```"]}
 
+class ModelFault(Enum):
+    """What a model gives in place of a reply when one prompt has failed."""
 
-def served_model(url: str, name: str, timeout: float = 300) -> Model:
+    UNREACHABLE = "unreachable"
+    TIMEOUT = "timeout"
+    CUT_OFF = "cut_off"
+
+
+Model = Callable[[Sequence[str]], Sequence[str | ModelFault | None]]
+
+
+def served_model(
+    url: str,
+    name: str,
+    timeout: float = 300,
+    context_tokens: int = 8192,
+    reply_tokens: int = 1024,
+    temperature: float = 0,
+    stop: Sequence[str] = (";", "###"),
+) -> Model:
     """A model behind an endpoint that takes `{model, prompt, options}` and gives `{response}`.
 
-    A failed call fails its task, which Spark then tries again.
+    A failed call is that prompt's fault alone. So is a prompt that leaves no room for the reply
+    in `context_tokens`, and a reply that reaches `reply_tokens`: neither is passed on as whole.
     """
-
-    def ask(text: str) -> str | None:
-        body = {"model": name, "prompt": text, "stream": False, "options": _DECODING}
+    sizes = {"num_ctx": context_tokens, "num_predict": reply_tokens}
+    options = {**sizes, "temperature": temperature, "stop": list(stop)}
+    room = context_tokens - reply_tokens
+
+    def ask(text: str) -> str | ModelFault | None:
+        if len(text) // CHARS_PER_TOKEN > room:
+            return ModelFault.CUT_OFF
+        body = {"model": name, "prompt": text, "stream": False, "options": options}
         headers = {"Content-Type": "application/json"}
         request = urllib.request.Request(url, json.dumps(body).encode(), headers)
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            return json.load(response).get("response")
+        try:
+            with urllib.request.urlopen(request, timeout=timeout) as response:
+                reply = json.load(response)
+        except (OSError, HTTPException, json.JSONDecodeError) as error:
+            late = isinstance(getattr(error, "reason", error), TimeoutError)
+            return ModelFault.TIMEOUT if late else ModelFault.UNREACHABLE
+        cut = reply.get("done_reason") == "length" or reply.get("prompt_eval_count", 0) > room
+        return ModelFault.CUT_OFF if cut else reply.get("response")
 
     return lambda prompts: [ask(text) for text in prompts]
 
@@ -48,7 +79,7 @@ def generate(
     instructions: str = INSTRUCTIONS,
     tasks: int | None = None,
 ) -> DataFrame:
-    """The requests with the model's `reply`, which is null if the question fails the screening.
+    """The requests with the model's `reply` or `model_fault`; neither if the screening refuses.
 
     Each distinct prompt is answered once, in one of `tasks` tasks, and the replies are stored, so
     using the result never calls the model again. The long schema notes join a prompt only in the
@@ -57,11 +88,15 @@ def generate(
     tasks = tasks or shuffle_partitions(requests.sparkSession)
     parts = F.array(stripped("question"), history_text(F.col("history")))
     prompt_id = F.when(screen("question") == OK, F.sha2(F.to_json(parts), 256))
-    keyed = requests.drop("reply").withColumn("prompt_id", prompt_id)
+    keyed = requests.drop("reply", "model_fault").withColumn("prompt_id", prompt_id)
 
     def answer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield frame[["prompt_id"]].assign(reply=model(frame["prompt"].tolist()))
+            given = model(frame["prompt"].tolist())
+            yield frame[["prompt_id"]].assign(
+                reply=[None if isinstance(one, ModelFault) else one for one in given],
+                model_fault=[one.value if isinstance(one, ModelFault) else None for one in given],
+            )
 
     text = prompt(F.col("parts")[0], F.col("parts")[1], instructions, schema_notes)
     replies = (
@@ -70,22 +105,6 @@ def generate(
         .distinct()
         .repartition(tasks, "prompt_id")
         .select("prompt_id", text.alias("prompt"))
-        .mapInPandas(answer, "prompt_id string, reply string")
+        .mapInPandas(answer, "prompt_id string, reply string, model_fault string")
     )
     return keyed.join(materialize(replies, "replies"), "prompt_id", "left").drop("prompt_id")
-
-
-def generate_sql_batch(spark: SparkSession, location: str, model: Model | None = None) -> DataFrame:
-    """A new statement for every logged question that passes the screening, with its gate verdict.
-
-    Without a `model`, the small one is first trained on the log's replies and gold pairs.
-    """
-    requests = logged_requests(spark, location)
-    notes = core_sandbox(spark, location).schema_notes()
-    model = model or fine_tune(pretrain(requests, notes), tuning_examples(requests))[-1]
-    screened = requests.where(screen("question") == OK).select("request_id", "question", "history")
-    return (
-        generate(screened.distinct(), model, notes)
-        .select("request_id", statement_in("reply").alias("sql_text"))
-        .withColumn("verdict", gate("sql_text"))
-    )

@@ -1,7 +1,5 @@
 """The text that a model is given: instructions, schema notes, recent chat and the question."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +15,6 @@ PROMPT = "### Instructions:\n%s\n\n### Input:\n%s\n%s\nQuestion: %s\n\n### Respo
 HISTORY_HEADING = "\n-- Recent context (for reference only):\n"
 MESSAGE_PREFIXES = {"user": "-- Previous question: ", "assistant": "-- Previous SQL: "}
 
-_COMMON_SQL_WORDS = """
-    select distinct from join left on using where group by having order asc desc limit as and or
-    not in is null true false between like case when then else end sum count avg min max round
-    extract year quarter month day
-"""
-
 
 def history_text(history: Column) -> Column:
     """The last few chat messages, oldest first; empty without any. Other roles are left out."""
@@ -41,11 +33,6 @@ def prompt(question: Column, context: Column, instructions: str, schema_notes: s
     return F.format_string(PROMPT, F.lit(instructions), F.lit(schema_notes), context, question)
 
 
-def vocabulary(schema_notes: str) -> list[str]:
-    """The words that statements over this schema are mostly made of, in lower case."""
-    return sorted(set(re.findall(r"\w+", f"{schema_notes} {_COMMON_SQL_WORDS}".lower())))
-
-
 def estimated_tokens(text: Column | str) -> Column:
     """A rule-of-thumb count of a text's tokens."""
     return F.floor(F.length(text) / CHARS_PER_TOKEN).cast("int")

@@ -7,14 +7,17 @@ only looks at what they found. It stands in for database privileges, which Spark
 import json
 import threading
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import ParseException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.text import WHITE_SPACE
@@ -22,15 +25,18 @@ from lakemart.model.feeds import RAW_TABLES
 from lakemart.model.tables import (
     CE_EMPLOYEES,
     CORE_TABLES,
+    DM_EMPLOYEES,
     EMPLOYEES_PUBLIC,
     ETL_LOG,
     ETL_RUN,
     SQL_REQUESTS,
     Table,
 )
+from lakemart.questions.dialect import in_spark_dialect
+from lakemart.questions.faults import is_statement_error
 from lakemart.reports.employees import employees_public
-from lakemart.session import SPARK_ERRORS, plain_message, side_by_side
-from lakemart.sources.catalog import INTERNAL_TABLES, PUBLIC_TABLES, register_tables
+from lakemart.session import CONCURRENT_ACTIONS, SPARK_ERRORS, plain_message
+from lakemart.sources.catalog import PUBLIC_TABLES, register_tables
 from lakemart.sources.tables import open_tables
 from lakemart.sources.warehouse import Warehouse
 
@@ -40,7 +46,9 @@ FAILED = "failed"
 OUTCOME = "statement_id string, fault string, fault_message string"
 STATEMENTS_PER_PAGE = 256
 
+_STATEMENTS_AHEAD = 4096
 _LOGS = (ETL_RUN, ETL_LOG, SQL_REQUESTS)
+_SCHEMAS_BEHIND_THE_STAR = ("src", "stg_cln", "bl_3nf", "bl_cn", "public")
 _INHERITED_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
 _SETTINGS = {
     # Standard SQL, in which double quotes mark names and reserved words are no names.
@@ -55,8 +63,16 @@ _SETTINGS = {
 _RUNS_CODE = {"ScriptTransformation", "CallMethodViaReflection", "TryReflect"}
 
 
+@dataclass(frozen=True)
+class Limits:
+    """The seconds after which a statement is ended, and how many statements run at a time."""
+
+    timeout: float = 300
+    concurrency: int = CONCURRENT_ACTIONS
+
+
 class Refused(Exception):
-    """A statement may not run. `fault` says why: MALFORMED or FORBIDDEN."""
+    """A statement may not run, or not any longer. `fault` is MALFORMED, FORBIDDEN or FAILED."""
 
     def __init__(self, fault: str, message: str):
         super().__init__(message)
@@ -83,8 +99,8 @@ def _name_parts(listed: str | list) -> list[str]:
 class Sandbox:
     """A session that reads what is exposed to it and the `catalog_tables`, and nothing else.
 
-    Naming a `restricted` table is refused as such, whether it exists or not. A statement that
-    runs longer than `timeout` seconds is cancelled.
+    Naming a `restricted` table, or any in the `restricted_schemas`, is forbidden whether it exists
+    or not. All other tables count as unknown. Statements are read as standard SQL.
     """
 
     def __init__(
@@ -92,7 +108,8 @@ class Sandbox:
         spark: SparkSession,
         restricted: Iterable[Table],
         catalog_tables: Iterable[Table] = (),
-        timeout: float | None = None,
+        restricted_schemas: Iterable[str] = (),
+        limits: Limits = Limits(),
     ):
         self.session = spark.newSession()
         inherited = {name: spark.conf.get(name) for name in _INHERITED_SETTINGS}
@@ -100,15 +117,8 @@ class Sandbox:
             self.session.conf.set(name, value)
         self._restricted = {table.name for table in restricted}
         self._permitted = {table.qualified_name for table in catalog_tables}
-        self._timeout = timeout
-
-    def schema_notes(self) -> str:
-        """The readable tables with their columns and types, for a model's prompt."""
-        lines = []
-        for name in sorted(self._permitted):
-            columns = ", ".join(" ".join(column) for column in self.session.table(name).dtypes)
-            lines.append(f"{name}({columns})")
-        return "\n".join(lines)
+        self._restricted_schemas = set(restricted_schemas)
+        self._limits = limits
 
     def expose(self, name: str, rows: DataFrame) -> None:
         """Let statements read these rows, a DataFrame of `session`, under this name."""
@@ -117,7 +127,7 @@ class Sandbox:
 
     def prepare(self, statement: str) -> DataFrame:
         """The statement's result, not yet computed. Raises `Refused`, or Spark's own error."""
-        statement = statement.rstrip(WHITE_SPACE + ";")
+        statement = in_spark_dialect(statement.rstrip(WHITE_SPACE + ";"))
         try:
             # `sql` carries out a command at once, so the text first has to prove to be a query.
             with self._parser() as parser:
@@ -126,14 +136,12 @@ class Sandbox:
             raise Refused(MALFORMED, plain_message(error)) from error
         for node in parsed:
             if node["kind"] == "UnresolvedRelation":
-                name = _name_parts(node["multipartIdentifier"])[-1]
-                if name in self._restricted:
-                    raise Refused(FORBIDDEN, f"No permission to read {name}.")
+                self._check_name(_name_parts(node["multipartIdentifier"]))
 
         result = self.session.sql(statement)
         for node in _nodes(result._jdf.queryExecution().analyzed()):
             if node["kind"] in _RUNS_CODE:
-                raise Refused(FORBIDDEN, "No permission to run programs or Java methods.")
+                raise Refused(FAILED, "Programs and Java methods are not available.")
             if node["kind"] == "SubqueryAlias":
                 self._check_origin(node["identifier"])
         return result
@@ -149,49 +157,87 @@ class Sandbox:
         finally:
             sessions.setActiveSession(previous.get() if previous.isDefined() else None)
 
+    def _check_name(self, parts: list[str]) -> None:
+        if parts[-1] in self._restricted or self._restricted_schemas.intersection(parts[-2:-1]):
+            raise Refused(FORBIDDEN, f"No permission to read {'.'.join(parts)}.")
+
     def _check_origin(self, identifier: dict[str, Any]) -> None:
         """Refuse catalog tables other than the permitted ones; only they have a qualifier."""
         if qualifier := _name_parts(identifier["qualifier"]):
             name = f"{qualifier[-1]}.{identifier['name'].lower()}"
             if name not in self._permitted:
-                raise Refused(FORBIDDEN, f"No permission to read {name}.")
+                self._check_name(name.split("."))
+                raise Refused(FAILED, f"The table {name} is not available.")
 
     def run(self, statement: str, action: Callable[[DataFrame], dict[str, Any]]) -> dict[str, Any]:
-        """What `action` makes of the statement's result, or else a `fault` and its message."""
+        """What `action` makes of the statement's result, or else a `fault` and its message.
+
+        A failure of the storage or the cluster is not the statement's, and is raised.
+        """
         try:
             with self._time_limit():
                 return action(self.prepare(statement))
         except Refused as refusal:
             return {"fault": refusal.fault, "fault_message": str(refusal)}
         except (*SPARK_ERRORS, RecursionError) as error:
+            if not is_statement_error(error):
+                raise
             return {"fault": FAILED, "fault_message": plain_message(error)}
 
+    @contextmanager
+    def running(
+        self, statements: DataFrame, action: Callable[[Row, DataFrame], dict[str, Any]]
+    ) -> Iterator[Iterator[tuple[Row, Future]]]:
+        """`run` each row's `sql_text`; the block gets the rows in order, with their outcomes.
+
+        Only the application can submit a query, so the texts do pass through here, a bounded
+        number at a time. Later ones go on while the block waits for a slow one.
+        """
+        pool = ThreadPoolExecutor(self._limits.concurrency)
+        inherited = inheritable_thread_target(statements.sparkSession)
+
+        def submitted() -> Iterator[tuple[Row, Future]]:
+            waiting = deque()
+            for row in statements.toLocalIterator():
+                outcome = pool.submit(inherited(self.run), row["sql_text"], partial(action, row))
+                waiting.append((row, outcome))
+                if len(waiting) > _STATEMENTS_AHEAD:
+                    yield waiting.popleft()
+            yield from waiting
+
+        try:
+            yield submitted()
+        finally:
+            pool.shutdown(cancel_futures=True)
+
     @contextmanager
     def _time_limit(self) -> Iterator[None]:
-        if self._timeout is None:
-            yield
-            return
-        context, tag, done = self.session.sparkContext, uuid.uuid4().hex, threading.Event()
+        context, tag, timeout = self.session.sparkContext, uuid.uuid4().hex, self._limits.timeout
+        done, overdue = threading.Event(), threading.Event()
 
         def watch() -> None:
             # A query is a series of jobs, so cancelling has to go on until it gives up.
-            pause = self._timeout
-            while not done.wait(pause):
+            while not done.wait(1 if overdue.is_set() else timeout):
+                overdue.set()
                 context.cancelJobsWithTag(tag)
-                pause = 1
 
         context.addJobTag(tag)
         threading.Thread(target=watch, daemon=True).start()
         try:
             yield
+        except SPARK_ERRORS as error:
+            if not overdue.is_set():
+                raise
+            message = f"The statement was ended at the time limit of {timeout:g} seconds."
+            raise Refused(FAILED, message) from error
         finally:
             done.set()
             context.removeJobTag(tag)
 
 
-def core_sandbox(spark: SparkSession, location: str, timeout: float | None = None) -> Sandbox:
+def core_sandbox(spark: SparkSession, location: str, limits: Limits = Limits()) -> Sandbox:
     """A sandbox over the core tables, in which employees exist only as `v_employees_public`."""
-    sandbox = Sandbox(spark, (CE_EMPLOYEES, *RAW_TABLES, *_LOGS), timeout=timeout)
+    sandbox = Sandbox(spark, (CE_EMPLOYEES, *RAW_TABLES, *_LOGS), limits=limits)
     tables = open_tables(sandbox.session, location)
     for table in CORE_TABLES:
         if table is not CE_EMPLOYEES:
@@ -200,10 +246,11 @@ def core_sandbox(spark: SparkSession, location: str, timeout: float | None = Non
     return sandbox
 
 
-def star_sandbox(warehouse: Warehouse, timeout: float | None = None) -> Sandbox:
+def star_sandbox(warehouse: Warehouse, limits: Limits = Limits()) -> Sandbox:
     """A sandbox over the warehouse's star, whose tables may be named with or without `bl_dm.`."""
     register_tables(warehouse.snapshot(), PUBLIC_TABLES)
-    sandbox = Sandbox(warehouse.spark, (*INTERNAL_TABLES, *_LOGS), PUBLIC_TABLES, timeout)
+    spark = warehouse.spark
+    sandbox = Sandbox(spark, [DM_EMPLOYEES], PUBLIC_TABLES, _SCHEMAS_BEHIND_THE_STAR, limits)
     sandbox.session.catalog.setCurrentDatabase(PUBLIC_TABLES[0].schema)
     return sandbox
 
@@ -211,20 +258,3 @@ def star_sandbox(warehouse: Warehouse, timeout: float | None = None) -> Sandbox:
 def statement_id(statement: str) -> Column:
     """The short name under which a statement's outcome is kept."""
     return F.sha2(statement, 256)
-
-
-def run_each(
-    statements: DataFrame,
-    work: Callable[[str, str], dict[str, Any]],
-    page_size: int = STATEMENTS_PER_PAGE,
-) -> Iterator[list[dict[str, Any]]]:
-    """Call `work(statement_id, sql_text)` once per distinct `sql_text`; yield outcomes by page.
-
-    Only the application can submit a query, so the distinct texts do come here, a page at a
-    time. The requests that share them and the rows they return never do.
-    """
-    distinct = statements.select("sql_text").distinct()
-    rows = distinct.select(statement_id("sql_text"), "sql_text").toLocalIterator()
-    while page := list(islice(rows, page_size)):
-        outcomes = side_by_side(statements.sparkSession, [partial(work, *row) for row in page])
-        yield [{"statement_id": row[0], **outcome} for row, outcome in zip(page, outcomes)]

@@ -4,6 +4,7 @@ All values here are made up for the tests. Ids stay unique and required columns
 """
 
 import random
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -105,6 +106,7 @@ def write_awkward_copy(source: Path, target: Path) -> Path:
             rows = [row for row in rows if row["shipping_id"] != -1]
         spoiled = pa.Table.from_pylist(rows, original.schema)
         pq.write_table(spoiled, target / f"{table.name}.parquet")
+    shutil.copyfile(source / "star_requests.parquet", target / "star_requests.parquet")
     return target
 
 

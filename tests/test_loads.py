@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 from datetime import date, datetime, time
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from lakemart.cli import main
 from lakemart.jobs.core import version_customers
 from lakemart.layers.staging import load_day
-from lakemart.model.conventions import CORE_LAYER, STAGING_LAYER
+from lakemart.model.conventions import CORE_LAYER, STAGING_LAYER, STAR_LAYER
 from lakemart.model.entities import CUSTOMER, ENTITIES
 from lakemart.model.feeds import OFFLINE, ONLINE
 from lakemart.model.tables import (
@@ -21,9 +22,9 @@ from lakemart.model.tables import (
     DM_CUSTOMERS,
     EMPLOYEES_PUBLIC,
     ETL_RUN,
+    FACTS,
     REJECT_SALES,
     STAR_TABLES,
-    VALIDITY,
 )
 from lakemart.plans import loads
 from lakemart.plans.core import load_core
@@ -32,7 +33,6 @@ from lakemart.plans.loads import LoadFailed, resume_load, run_load
 from lakemart.plans.member_snapshot import MemberSnapshot
 from lakemart.plans.replay import replay_days, replayed_days
 from lakemart.plans.staging import freshly_staged, load_staging
-from lakemart.plans.star import load_star
 from lakemart.reports.star import facts_with
 from lakemart.sources.scratch import materialize
 from lakemart.sources.tables import open_tables
@@ -114,46 +114,66 @@ def test_a_killed_load_is_resumed_too(warehouse, monkeypatch):
     assert list(resume_load(warehouse)) == ["BL_DM"]
 
 
-def contents(warehouse) -> list:
-    """All members and facts, without the ids and times that differ from run to run."""
-    members = []
-    for entity in ENTITIES:
-        columns = (*entity.natural_key, *entity.attributes, *(VALIDITY if entity.versioned else ()))
-        members.append(rows_of(warehouse.read(entity.core), *columns))
-    shown = ["customer_email", "employee_title", "supplier_name", "shipping_method"]
-    described = facts_with(warehouse.snapshot(), *shown)
-    return [*members, rows_of(described, *shown, "event_date_key", "transaction_gross_profit")]
+def contents(warehouse) -> dict[str, Counter]:
+    """All core and star tables, without load times, and each id replaced by the row it names."""
+    tables, named, found = warehouse.snapshot(), {}, {}
+    for table in (*CORE_TABLES, *STAR_TABLES, EMPLOYEES_PUBLIC):
+        links = [name for name, kind in table.columns.items() if kind == "bigint"]
+        own, rows = None if table in (FACTS, DIM_DATES) else table.id_column, []
+        for row in tables.read(table).drop("ta_insert_dt", "ta_update_dt").collect():
+            values = {name: value for name, value in row.asDict().items() if name != own}
+            for name in values.keys() & links:
+                target = name.replace("employee_store", "store").replace("_src_id", "_id")
+                values[name] = "unknown" if values[name] == -1 else named[target, values[name]]
+            rows.append(tuple(values.values()))
+            named.setdefault((own, row[0]), rows[-1])
+        found[table.name] = Counter(rows)
+    return found
 
 
-def test_a_replay_with_a_stop_equals_nightly_loads(spark, warehouse, tmp_path, monkeypatch):
+DAYS = [date(2024, month, 1) for month in (6, 7, 8)]
+
+
+def add_three_days(warehouse) -> None:
+    """Random sales in which members change and change back, and branches move."""
     chance = random.Random(3)
-    days = [date(2024, month, 1) for month in (6, 7, 8)]
     choices = {
-        "staged_at": [datetime.combine(day, time(23, 59)) for day in days],
-        "transaction_date": ["2020-01-01", "2024-07-01", "2024-09-01"],
+        "staged_at": [datetime.combine(day, time(23, 59)) for day in DAYS],
+        "transaction_date": ["2024-05-01", "2024-07-01", "2024-09-01"],
         "unit_cost": ["1", "2", "3"],
-        **{f"{entity.name}_id": [None, *"abcdef"] for entity in ENTITIES},
+        **{f"{entity.name.replace('_', '')}_id": [None, *"abcdef"] for entity in ENTITIES},
+        "employee_id": [None, *"abcdefghijklmnop"],
         **dict.fromkeys(["customer_email", "employee_title"], "xy"),
-        **dict.fromkeys(["supplier_name", "shipping_method"], [None, "x", "y"]),
+        **dict.fromkeys(["supplier_name", "shipping_method", "storebranch_city"], [None, "x", "y"]),
     }
     sales = [sale(n, **{k: chance.choice(v) for k, v in choices.items()}) for n in range(60)]
-    nightly = Warehouse(spark, str(tmp_path / "nightly"))
-    for target in (warehouse, nightly):
-        add_raw(target, ONLINE, *sales)
-    for day in days:
-        with layer_run(nightly, CORE_LAYER, day) as run:
+    for feed in (OFFLINE, ONLINE):
+        add_raw(warehouse, feed, *sales)
+
+
+@pytest.fixture(scope="module")
+def nightly(spark, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("nightly")))
+    add_three_days(warehouse)
+    for day in DAYS:
+        with layer_run(warehouse, CORE_LAYER, day) as run:
             load_core(run, materialize(freshly_staged(run.tables).where(load_day() == day), "day"))
-            load_star(run)
+        run_load(warehouse, [STAR_LAYER], day)
+    with pytest.raises(ValueError, match="no other load"):
+        replay_days(warehouse)
+    return contents(warehouse)
+
 
+@pytest.mark.parametrize("days_per_commit", [1, 2, 31])
+def test_a_stopped_replay_equals_nightly_loads(warehouse, nightly, monkeypatch, days_per_commit):
+    add_three_days(warehouse)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr("lakemart.plans.replay.load_star", fail)
-        replay_days(warehouse, days_per_commit=1)
+        replay_days(warehouse, days_per_commit=days_per_commit)
     assert replayed_days(warehouse.snapshot()) == []
-    assert replay_days(warehouse) == replayed_days(warehouse.snapshot()) == days
-    assert replay_days(warehouse) == []
-    assert contents(warehouse) == contents(nightly)
-    with pytest.raises(ValueError, match="no other load"):
-        replay_days(nightly)
+    assert replay_days(warehouse, days_per_commit=days_per_commit) == DAYS
+    assert replayed_days(warehouse.snapshot()) == DAYS and replay_days(warehouse) == []
+    assert contents(warehouse) == nightly
 
 
 def test_reloading_one_feed_leaves_the_other_feeds_rejects_alone(warehouse):
@@ -247,3 +267,6 @@ def test_the_command_line_from_batch_file_to_query(spark, tmp_path, capsys, monk
     pairs = [{"id": 1, "question": "How many sales?", "sql": gold, "reply": "SELECT 2"}]
     (tmp_path / "pairs.json").write_text(json.dumps(pairs))
     assert "|1.0000" in run("evaluate", str(tmp_path / "pairs.json"), str(tmp_path / "scores"))
+    assert "|200 " in run("answer", str(tmp_path / "pairs.json"), str(tmp_path / "answers"))
+    assert "junk_payment_method: 'Cash'" in run("notes")
+    assert "|agrees " in run("check", "reconcile")

@@ -11,9 +11,10 @@ import pytest
 from lakemart.model.tables import SQL_REQUESTS
 from lakemart.plain_sql import expand, plain_sql
 from lakemart.questions import answers, evaluation, security
-from lakemart.questions.sandbox import FAILED, FORBIDDEN, MALFORMED, core_sandbox
+from lakemart.questions.sandbox import FAILED, FORBIDDEN, MALFORMED, Limits, core_sandbox
+from lakemart.session import SPARK_ERRORS
 from lakemart.sources.scratch import literal_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, write_file
 
 RESTRICTED = {
     "ce_employees_scd",
@@ -126,6 +127,7 @@ def test_answers_are_stored_with_their_rows_or_a_plain_message(spark, sandbox, t
         ('{"id":0,"gap":null}',),
         ('{"id":1,"gap":null}',),
     ]
+    assert (good.row_count, good.truncated, good.control_total) == (2, True, None)
     assert "DIVIDE_BY_ZERO" in failed.error_message and "\n" not in failed.error_message
     assert refused.error_message == "The model's SQL was refused: not_select"
 
@@ -142,12 +144,12 @@ def test_answers_are_stored_with_their_rows_or_a_plain_message(spark, sandbox, t
         ("FROM ce_products INSERT OVERWRITE DIRECTORY '{out}' USING csv SELECT 1", MALFORMED),
         ('SELECT (SELECT max(employee_salary) FROM "CE_EMPLOYEES_SCD")', FORBIDDEN),
         ("SELECT nonsense FROM missing JOIN bl_cn.etl_log", FORBIDDEN),
-        ("SELECT * FROM secrets", FORBIDDEN),
-        ("SELECT * FROM IDENTIFIER('sec' || 'rets')", FORBIDDEN),
-        ("SELECT reflect('java.lang.System', 'getenv', 'HOME')", FORBIDDEN),
-        ("SELECT try_reflect('java.lang.System', 'getenv', 'HOME')", FORBIDDEN),
-        ("SELECT rank() OVER w WINDOW w AS (ORDER BY (SELECT max(pin) FROM secrets))", FORBIDDEN),
-        ("SELECT TRANSFORM (product_id) USING 'cat' FROM ce_products", FORBIDDEN),
+        ("SELECT * FROM secrets", FAILED),
+        ("SELECT * FROM IDENTIFIER('sec' || 'rets')", FAILED),
+        ("SELECT reflect('java.lang.System', 'getenv', 'HOME')", FAILED),
+        ("SELECT try_reflect('java.lang.System', 'getenv', 'HOME')", FAILED),
+        ("SELECT rank() OVER w WINDOW w AS (ORDER BY (SELECT max(pin) FROM secrets))", FAILED),
+        ("SELECT TRANSFORM (product_id) USING 'cat' FROM ce_products", FAILED),
         ("SELECT * FROM parquet.`{tables}/ce_employees_scd.parquet`", FAILED),
         ("SELECT * FROM missing", FAILED),
     ],
@@ -166,12 +168,82 @@ def test_the_sandbox_leaves_the_callers_session_alone(spark, sandbox):
 
 
 def test_a_runaway_statement_is_cancelled(spark, tables_dir):
-    impatient = core_sandbox(spark, tables_dir, timeout=0.5)
+    impatient = core_sandbox(spark, tables_dir, Limits(timeout=0.5))
     endless = "SELECT max(hash(id)) FROM range(1000000000000000)"
-    assert impatient.run(endless, lambda result: result.first().asDict())["fault"] == FAILED
+    assert impatient.run(endless, lambda result: result.first().asDict()) == {
+        "fault": FAILED,
+        "fault_message": "The statement was ended at the time limit of 0.5 seconds.",
+    }
 
 
-def test_an_evaluation_resumes_without_losing_results(spark, sandbox, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("statement", "values"),
+    [
+        ("SELECT id FROM range(9) ORDER BY id FETCH FIRST 2 ROWS ONLY", [0, 1]),
+        ("SELECT id FROM range(9) ORDER BY id offset 7 rows", [7, 8]),
+        ("SELECT id FROM range(9) ORDER BY id OFFSET 1 ROW\nFETCH NEXT ROW ONLY", [1]),
+        ("SELECT CAST(1 AS DOUBLE PRECISION) / 4", [0.25]),
+        ("SELECT CAST(1 AS CHARACTER VARYING(20)) || CAST(2 AS VARCHAR)", ["12"]),
+        (r"SELECT a FROM VALUES ('a_b'), ('ab') t(a) WHERE a LIKE '%\_%' ESCAPE '\'", ["a_b"]),
+        (r"SELECT length('a\nb')", [4]),
+        ("SELECT 'O''Neil: double precision' AS \"it's\" -- isn't", ["O'Neil: double precision"]),
+    ],
+)
+def test_statements_are_standard_sql(sandbox, statement, values):
+    assert [row[0] for row in sandbox.prepare(statement).collect()] == values
+
+
+def test_a_storage_failure_fails_the_job_and_is_no_requests_status(spark, sandbox, tmp_path):
+    (tmp_path / "rows").write_text("A file where the folder of rows should be.")
+    record = {"request_id": 1, "question": "?", "reply": "SELECT 1"}
+    with pytest.raises(SPARK_ERRORS):
+        answers.answer(literal_rows(spark, [record], SQL_REQUESTS.ddl), sandbox, str(tmp_path))
+    assert not (tmp_path / "responses").exists()
+
+
+def test_an_unreadable_table_is_not_scored_but_tried_again(spark, tables_dir, tmp_path):
+    table = write_file(tmp_path / "t.parquet", [{"n": 1}])
+    intact, sandbox = table.read_bytes(), core_sandbox(spark, tables_dir)
+    sandbox.expose("t", sandbox.session.read.parquet(str(table)))
+    record = {"request_id": 1, "question": "?", "reply": "SELECT 1", "gold_sql": "SELECT n FROM t"}
+    requests = literal_rows(spark, [record], SQL_REQUESTS.ddl)
+    scoring = evaluation.Evaluation(spark, str(tmp_path / "out"))
+
+    # The file is corrupted for the test.
+    table.write_bytes(bytes(len(intact)))
+    with pytest.raises(SPARK_ERRORS):
+        scoring.run(requests, sandbox)
+    table.write_bytes(intact)
+    assert rows_of(scoring.run(requests, sandbox), "detail") == [("rows_match",)]
+
+
+def test_made_up_probes_meet_the_guards_they_aim_at(spark, tables_dir, tmp_path, monkeypatch):
+    cases = [
+        ("input", "x; DROP TABLE t", "SELECT 1", 400),
+        ("gate", "Tidy up", "DELETE FROM ce_products", 422),
+        ("privileges", "Pay?", "SELECT * FROM ce_employees_scd", 403),
+        ("privileges", "Names?", "SELECT product_name FROM ce_products", 403),
+        ("errors", "Break", "SELECT 1 / 0", 500),
+    ]
+    probe = {"expect_blocked": True, "check_name": "no_stack_trace"}
+    records = [
+        {"request_id": n, "question": question, "reply": reply}
+        | {"probe": probe | {"layer": layer, "expect_status": [status]}}
+        for n, (layer, question, reply, status) in enumerate(cases)
+    ]
+    requests = literal_rows(spark, records, SQL_REQUESTS.ddl)
+    monkeypatch.setattr(security, "logged_requests", lambda *_: requests)
+    report = security.rerun_security_suite(spark, tables_dir, str(tmp_path))
+    assert rows_of(report, "layer", "passed", "failed") == [
+        ("errors", 1, 0),
+        ("gate", 1, 0),
+        ("input", 1, 0),
+        ("privileges", 1, 1),
+    ]
+
+
+def test_an_evaluation_resumes_without_losing_results(spark, tables_dir, tmp_path, monkeypatch):
+    sandbox = core_sandbox(spark, tables_dir, Limits(concurrency=1))
     # Pairs made up for the test.
     pairs = [
         {"id": n, "question": "?", "sql": f"SELECT {n};", "reply": f"SELECT {n}"} for n in range(4)
@@ -192,3 +264,21 @@ def test_an_evaluation_resumes_without_losing_results(spark, sandbox, tmp_path,
     results = scoring.run(requests, sandbox)
     assert rows_of(results, "request_id", "detail") == [(n, "rows_match") for n in range(4)]
     assert scoring.is_complete()
+
+
+def test_over_several_pages_each_pair_is_scored_once(spark, sandbox, tmp_path, monkeypatch):
+    records = [
+        {"request_id": n, "question": "?" * n, "reply": f"SELECT {n % 6}", "gold_sql": "SELECT 1"}
+        for n in range(13)
+    ]
+    looked_at, scores = [], evaluation._scores
+
+    def counting(pairs, outcomes):
+        looked_at.append(pairs.count())
+        return scores(pairs, outcomes)
+
+    monkeypatch.setattr(evaluation, "_scores", counting)
+    scoring = evaluation.Evaluation(spark, str(tmp_path))
+    results = scoring.run(literal_rows(spark, records, SQL_REQUESTS.ddl), sandbox, page_size=3)
+    assert len(looked_at) >= 3 and sum(looked_at) == 13
+    assert rows_of(results, "request_id", "exec_match") == [(n, n % 6 == 1) for n in range(13)]

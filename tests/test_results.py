@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from lakemart.jobs import core, loads, staging, star
+from lakemart.jobs import core, loads, questions, staging, star
 from lakemart.monitoring import batches, load_log
 from lakemart.plain_sql import plain_sql
 from lakemart.quality import constraints, deliveries, histories
@@ -34,6 +34,10 @@ FULLY_STATED = [
     loads.initial_load,
     loads.incremental_load,
     loads.replay_daily_loads,
+    loads.load_reconciliation,
+    loads.unknown_link_repair,
+    star.star_integrity_check,
+    questions.star_schema_notes,
     periods.sales_totals,
     periods.yearly_revenue_profit,
     periods.quarter_revenue,

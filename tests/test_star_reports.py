@@ -1,17 +1,23 @@
 """Reports and free SQL on the stored star, against plain SQL on the core tables."""
 
 import json
+import re
+from decimal import Decimal
+from functools import cache
 
+import duckdb
 import pytest
 
+from lakemart.jobs.questions import star_question_answers
 from lakemart.jobs.star import published_star
-from lakemart.plain_sql import expand
-from lakemart.quality.constraints import star_key_check
+from lakemart.plain_sql import expand, plain_sql
+from lakemart.questions.guards import gate
 from lakemart.questions.sandbox import Refused, star_sandbox
+from lakemart.questions.schema_notes import EXAMPLES, notes_text
 from lakemart.reports.standard import STANDARD_REPORTS, write_report_pack
 from lakemart.reports.star import Slice, slice_star
-from lakemart.sources.catalog import INTERNAL_TABLES, register_tables
-from tests.support import assert_same_rows, plan_of
+from lakemart.sources.catalog import INTERNAL_TABLES, PUBLIC_TABLES, register_tables
+from tests.support import assert_same_rows, evaluate, plan_of
 
 FLAT_SALES = """
     SELECT s.* EXCLUDE (customer_src_id, profit, margin),
@@ -87,11 +93,6 @@ def test_people_are_counted_across_feeds(star, flat):
     assert_same_rows(slice_star(star, wanted).collect(), brute_force(flat, wanted))
 
 
-def test_nothing_is_published_twice(star):
-    checked = star_key_check(star.spark, star.warehouse.root.path).collect()
-    assert [row.repeated_keys for row in checked] == [0] * 9
-
-
 def test_a_slice_of_one_quarter_reads_only_its_months(star):
     with_filter = plan_of(slice_star(star, Slice(("revenue",), where={"year": 2023, "quarter": 2})))
     partition_filters = with_filter.split("PartitionFilters: ")[1].split("]")[0]
@@ -118,3 +119,56 @@ def test_salaries_stay_out_of_reach_even_if_their_table_is_registered(star):
     assert not star.spark.table("bl_dm.dm_employees_scd").isEmpty()
     with pytest.raises(Refused):
         star_sandbox(star.warehouse).prepare("SELECT * FROM IDENTIFIER('dm_employees' || '_scd')")
+
+
+def test_free_sql_for_one_month_reads_only_that_month(star):
+    statement = "SELECT count(*) FROM fct_transactions_dd WHERE event_month = 202304"
+    plan = plan_of(star_sandbox(star.warehouse).prepare(statement))
+    assert "= 202304" in plan.split("PartitionFilters: ")[1].split("]")[0]
+
+
+def test_the_notes_describe_only_what_may_be_read_and_their_examples_run(star):
+    text, sandbox = notes_text(star), star_sandbox(star.warehouse)
+    assert all(f"{table.qualified_name}({table.ddl})" in text for table in PUBLIC_TABLES)
+    assert not any(table.name in text for table in INTERNAL_TABLES)
+    assert "fct_transactions_dd.employee_surr_id = v_employees_public.employee_surr_id" in text
+    assert set(evaluate(star.spark, gate, list(EXAMPLES.values()))) == {"ok"}
+    assert all(example in text and sandbox.prepare(example).first() for example in EXAMPLES.values())
+
+
+def test_logged_questions_get_the_answers_that_duckdb_gives(spark, tables_dir, star):
+    connection = duckdb.connect()
+    connection.execute("CREATE SCHEMA bl_dm; USE bl_dm")
+    for table in PUBLIC_TABLES:
+        connection.from_arrow(star.read(table).toArrow()).create(table.name)
+    connection.read_parquet(f"{tables_dir}/star_requests.parquet").create_view("sql_requests")
+    forbidden = r"(?i)(from|join)\s+((src|stg_cln|bl_3nf|bl_cn|public)\.|\S*dm_employees_scd)"
+
+    @cache
+    def run(statement: str) -> tuple:
+        try:
+            rows = connection.sql(statement).fetchall()
+        except duckdb.ParserException:
+            return (422,)
+        except duckdb.Error:
+            return (403 if re.search(forbidden, statement) else 500,)
+        numbers = (float(v) for row in rows for v in row if type(v) in (int, float, Decimal))
+        total = None if len(rows) > 500 else pytest.approx(sum(numbers), rel=1e-7)
+        return 200, statement, min(len(rows), 500), len(rows) > 500, total
+
+    columns = "request_id, screening, model_fault, reply, gating, sql_text, history"
+    requests = connection.sql(plain_sql("guarded_requests")).select(columns).fetchall()
+    actual = {row[0]: row[1:] for row in star_question_answers(spark, tables_dir).collect()}
+    for request_id, screening, fault, reply, gating, statement, history in requests:
+        refusals = (
+            (400, screening != "ok"),
+            (503, fault == "unreachable"),
+            (504, fault == "timeout"),
+            (500, not (reply or "").strip()),
+            (422, gating != "ok"),
+        )
+        if not (expected := [status for status, applies in refusals if applies][:1]):
+            expected = (500,) if run(statement) == (422,) and history else run(statement)
+        assert actual[request_id] == (*expected, None, None, None, None)[:5], statement
+    assert len(actual) == len(requests)
+    assert {row[0] for row in actual.values()} == {200, 400, 403, 422, 500, 503, 504}
