@@ -11,12 +11,14 @@ FIRST_MADE_ID = 2**62
 # Ten million ids make a hash table of some 250 MB.
 MAX_BROADCAST_IDS = 10_000_000
 
+_ROWS_PER_TASK = 10_000
+
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
     """The table `documents.parquet` in a folder. A small one is dealt out over all cores."""
     documents = spark.read.parquet(f"{location}/documents.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() < cores:
+    if len(documents.inputFiles()) < cores and documents.count() < cores * _ROWS_PER_TASK:
         return documents.repartition(cores, "doc_id")
     return documents
 

@@ -10,7 +10,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.sources.scratch import new_folder
+from lakemart.sources.scratch import new_folder, temporary_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -36,9 +36,6 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def interim_steps(spark: SparkSession) -> Iterator[Store]:
     """Yield a function that stores rows in a new folder, which is removed when the block ends."""
-    folder, numbers = new_folder(spark, "interim"), count()
-    try:
+    numbers = count()
+    with temporary_folder(spark, "interim") as folder:
         yield lambda rows: _write(rows, f"{folder}/{next(numbers)}")
-    finally:
-        made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
