@@ -5,14 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.corpus import WHITESPACE, identified, whole_text, without_ids
-from lakemart.llm.steps import stored
+from lakemart.llm.corpus import WHITESPACE, having_ids, identified, whole_text, without_ids
+from lakemart.llm.steps import interim_steps, stored
 from lakemart.session import shuffle_partitions
 
 # Two entries with one digest merge only if their length and a second, unrelated hash agree too.
 _VERIFIED_DIGEST = ["digest", "n_bytes", "witness"]
 
 
+def _normalised() -> Column:
+    return F.regexp_replace(whole_text(), WHITESPACE, " ").alias("text")
+
+
 def _sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
@@ -31,6 +35,25 @@ def _merge_round(runs: DataFrame, fan_in: int) -> DataFrame:
     )
 
 
+def merge_runs(runs: DataFrame, run_count: int, fan_in: int) -> DataFrame:
+    """Merge the runs numbered 0 to `run_count` - 1, round by round, until one is left."""
+    if fan_in < 2:
+        raise ValueError("A merge takes two runs at least.")
+    while True:
+        runs, run_count = _merge_round(runs, fan_in), -(-run_count // fan_in)
+        if run_count == 1:
+            return runs.drop("run")
+
+
+def _compare_texts(documents: DataFrame, groups: DataFrame) -> None:
+    """Raise unless the texts of every group are identical. Each task passes on two per group."""
+    copies = groups.where("group_size > 1").select("doc_id", "keep_id")
+    texts = having_ids(documents, copies).select("doc_id", _normalised()).join(copies, "doc_id")
+    spans = texts.groupBy("keep_id").agg((F.min("text") != F.max("text")).alias("differ"))
+    if clash := spans.where("differ").agg(F.min("keep_id")).dropna().first():
+        raise RuntimeError(f"Different texts share all digests of document {clash[0]}.")
+
+
 def exact_duplicates(
     documents: DataFrame, fan_in: int = 4, digest: Callable[[Column], Column] = _sha256
 ) -> DataFrame:
@@ -40,35 +63,27 @@ def exact_duplicates(
     and empty texts are equal. Of equal texts the smallest id is kept. Repeated rows count once.
 
     Each partition starts as a run of digests. In every round `fan_in` runs are merged (2 makes
-    the tree binomial), until one is left. A group of copies has one entry per run however large
-    it is, and no text is shuffled.
+    the tree binomial), so a group of copies has one entry per run however large it is. At the
+    end the texts of the copies, and only those, are compared byte for byte.
     """
-    if fan_in < 2:
-        raise ValueError("A merge takes two runs at least.")
-    text = F.regexp_replace(whole_text(), WHITESPACE, " ").alias("text")
-    normalised = identified(documents).select("doc_id", text)
-    entries = normalised.select(
+    documents = identified(documents)
+    run_count = shuffle_partitions(documents.sparkSession)
+    entries = documents.select("doc_id", _normalised()).select(
         "doc_id",
         digest(F.col("text")).alias("digest"),
         F.octet_length("text").alias("n_bytes"),
         F.xxhash64("text").alias("witness"),
-    )
-    entries = stored(entries, "digests")
-
-    run_count = max(shuffle_partitions(documents.sparkSession), 2)
-    runs = entries.select(
         (F.spark_partition_id() % run_count).alias("run"),
-        *_VERIFIED_DIGEST,
-        F.col("doc_id").alias("keep_id"),
-        F.lit(1).alias("group_size"),
-    )
-    while run_count > 1:
-        runs, run_count = _merge_round(runs, fan_in), -(-run_count // fan_in)
-
-    kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
-    return entries.join(runs, _VERIFIED_DIGEST).select(
-        "doc_id", "keep_id", "group_size", kept, "digest"
     )
+    with interim_steps(documents.sparkSession) as store:
+        # Once stored, an entry stays in its run even if a task has to be run again.
+        entries = store(entries)
+        leaves = entries.withColumnRenamed("doc_id", "keep_id").withColumn("group_size", F.lit(1))
+        kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
+        groups = entries.join(merge_runs(leaves, run_count, fan_in), _VERIFIED_DIGEST)
+        groups = stored(groups.select("doc_id", "keep_id", "group_size", kept, "digest"), "copies")
+    _compare_texts(documents, groups)
+    return groups
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def test_the_samples_match_tiktoken(spark):
 @pytest.mark.parametrize("name", [VOCABULARY, "byte_bpe_50k.tiktoken"])
 def test_odd_and_long_texts_match_tiktoken_and_come_back(spark, name):
     draw, ranks = random.Random(0), bpe.read_ranks(name)
-    alphabet = [*"aeinst  \n\r\t'-=0159é日本я🙂\x00\x1c\x1f\x85\xa0 ́﻿²", "'ll", "the"]
+    alphabet = [*"aeinst  \n\r\t'-=0159é日本я🙂\x00\x1c\x1f\x85\xa0\u2028\u0301\ufeff²", "'ll", "the"]
     texts = ["".join(draw.choices(alphabet, k=200)) for _ in range(200)]
     texts += [*ODD_TEXTS, "<|endoftext|>", "-" * 1001, "".join(draw.choices("acgt", k=50_000))]
     found, expected = by_id(bpe.decode(bpe.encode(corpus(spark, texts), ranks), ranks)), library(ranks)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lakemart.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from lakemart.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, merge_runs
 from lakemart.llm.queries import exact_copies
 from lakemart.plain_sql import plain_sql
 from tests.llm.corpora import corpus, samples
@@ -16,24 +16,29 @@ def test_the_samples_match_the_sql(spark):
 
 
 def test_only_runs_of_ascii_white_space_are_evened_out(spark):
-    texts = ["a \t\r\nb", "a b", " a b", "A b", "a b", None, "", "\n", " "]
+    texts = ["a \t\r\nb", "a b", " a b", "A b", "a\u00a0b", None, "", "\n", " "]
     found = exact_duplicates(corpus(spark, texts))
-    assert [row[1:] for row in rows_of(found, "doc_id", "keep_id", "group_size")] == [
-        (0, 2), (0, 2), (2, 1), (3, 1), (4, 1), (5, 2), (5, 2), (7, 2), (7, 2),
-    ]
+    _, keep_ids, sizes = zip(*rows_of(found, "doc_id", "keep_id", "group_size"))
+    assert keep_ids == (0, 0, 2, 3, 4, 5, 5, 7, 7)
+    assert sizes == (2, 2, 1, 1, 1, 2, 2, 2, 2)
 
 
 @pytest.mark.parametrize("fan_in, rounds", [(2, 3), (3, 2), (8, 1)])
 def test_eight_runs_are_merged_in_rounds_by_sorting(spark, fan_in, rounds):
-    found = exact_duplicates(corpus(spark, [f"t{n % 3}" for n in range(300)]), fan_in)
-    plan = plan_of(found)
-    assert plan.count("SortAggregate") == 2 * rounds and "Python" not in plan
-    assert set(rows_of(found, "keep_id", "group_size")) == {(0, 100), (1, 100), (2, 100)}
+    checks = (f"id % 3 AS {name}" for name in ("digest", "n_bytes", "witness"))
+    leaves = spark.range(300).selectExpr("id % 8 AS run", *checks, "id AS keep_id", "1 group_size")
+    root = merge_runs(leaves, 8, fan_in)
+    assert plan_of(root).count("SortAggregate") == 2 * rounds
+    assert rows_of(root, "keep_id", "group_size") == [(0, 100), (1, 100), (2, 100)]
 
 
-def test_texts_whose_digests_collide_stay_apart(spark):
-    found = exact_duplicates(corpus(spark, ["ab", "ac", "ab"]), digest=lambda t: F.substring(t, 1, 1))
+def test_texts_whose_digests_collide_are_never_merged(spark, monkeypatch):
+    documents = corpus(spark, ["ab", "ac", "ab"])
+    found = exact_duplicates(documents, digest=F.length)
     assert rows_of(found, "doc_id", "keep_id") == [(0, 0), (1, 1), (2, 0)]
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    with pytest.raises(RuntimeError, match="document 0"):
+        exact_duplicates(documents, digest=F.length)
 
 
 def test_dropping_keeps_the_smallest_id_once(spark):
