@@ -18,7 +18,7 @@ _UNSPACED = 0x2E80
 _SHORTEST, _LONGEST = 2, 12
 _FEATURE_BITS = 40
 _SIEVE_BITS = 20
-_L1, _L2, _STEPS = 0.3, 0.01, 600
+_L1, _L2, _STEPS = 0.05, 0.1, 600
 _PRIOR_LOG_ODDS = -4.0
 
 
