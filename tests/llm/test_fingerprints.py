@@ -13,7 +13,7 @@ def errors(spark, fingerprinter: Fingerprinter, shared: int, own: int) -> list[f
     first = [f"{prose(n, shared)} {prose(n + 1000, own)}" for n in range(80)]
     second = [f"{prose(n, shared)} {prose(n + 2000, own)}" for n in range(80)]
     pairs = corpus(spark, first, other=second)
-    likeness = fingerprinter.likeness(*(fingerprinter.of(pairs[name]) for name in ("text", "other")))
+    likeness = fingerprinter.likeness(fingerprinter.of(pairs.text), fingerprinter.of(pairs.other))
     sets = zip(map(shingles_of, first), map(shingles_of, second))
     found = rows_of(pairs.select("doc_id", likeness))
     return [estimate - len(a & b) / len(a | b) for (_, estimate), (a, b) in zip(found, sets)]

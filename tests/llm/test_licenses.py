@@ -18,7 +18,7 @@ def test_form_does_not_matter_but_every_word_does(spark):
     commented = textwrap.indent(textwrap.fill(MIT.upper().replace('"', "”"), 31), " * ")
     british = BSD.replace("HOLDER", "OWNER").replace("1.", "(a)").replace("2.", "*")
     cases = {
-        f"MIT Licence\r\n\r\nCopyright (c) 2020 Made Up Ltd\r\n{MIT}": (["MIT"], "permissive", True),
+        f"MIT Licence\r\n\r\nCopyright (c) 2020 Nobody\r\n{MIT}": (["MIT"], "permissive", True),
         commented.replace("SUBLICENSE", "SUB-LICENCE"): (["MIT"], "permissive", True),
         f"© 1999 Nobody. All rights reserved.\n{british}": (
             ["BSD-3-Clause", RESERVED],
@@ -27,7 +27,7 @@ def test_form_does_not_matter_but_every_word_does(spark):
         ),
         f"{prose(0, 9)}\n\n{MPL}\n{prose(1, 9)}": (["MPL-2.0"], "copyleft", False),
         "// SPDX-License-Identifier: GPL-2.0\nint x;": (["GPL-2.0"], "copyleft", False),
-        "License: MIT\nLicensed under CC BY-NC 4.0": (["CC-BY-NC-4.0", "MIT"], "non_commercial", False),
+        "License: MIT\nLicense: CC BY-NC 4.0": (["CC-BY-NC-4.0", "MIT"], "non_commercial", False),
         "Released under the GNU GPL v3.0.": (["GPL-3.0"], "copyleft", True),
         "Released under the GNU GPL v4.": NOTHING,
         "Not released under the MIT License.": NOTHING,

@@ -42,7 +42,8 @@ def test_each_source_gets_its_target(skewed):
         taken[row.source] += usage[doc_id].taken
     targets = reshared_targets(sizes)
     for row in usage.values():
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
     assert all(abs(taken[source] - target) <= 30 for source, target in targets.items())
     assert 0 <= 1.5 * sizes.total() - taken.total() < 30
 

@@ -74,8 +74,8 @@ def test_thresholds_are_each_languages_quantile_and_tell_junk_from_prose(spark):
     found = by_id(perplexity.classify_quality(documents, model, passes=1))
 
     for lang in {row.lang for row in found.values()}:
-        rows = sorted((row for row in found.values() if row.lang == lang), key=lambda r: r.perplexity)
-        exact = rows[math.ceil(0.85 * len(rows)) - 1].perplexity
+        rows = [row for row in found.values() if row.lang == lang]
+        exact = sorted(row.perplexity for row in rows)[math.ceil(0.85 * len(rows)) - 1]
         assert exact <= rows[0].threshold <= exact * 1.0011
         assert all(row.kept == (row.perplexity <= row.threshold) for row in rows)
     kept = defaultdict(list)

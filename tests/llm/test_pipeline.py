@@ -19,7 +19,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     english = (row for row in documents.values() if row["lang"] == "en")
     toxic = next(row["text"] for row in english if labels.get(row["doc_id"], {}).get("toxic"))
     clean = prose(0, 300)
-    planted = {5000: clean, 5001: f"{clean} {toxic}", 5002: clean.replace(" ", "\n"), 5003: clean[9:]}
+    spaced = clean.replace(" ", "\n")
+    planted = dict(enumerate([clean, f"{clean} {toxic}", spaced, clean[9:]], 5000))
     rows = [*documents.values(), *({"doc_id": n, "text": text} for n, text in planted.items())]
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
     shutil.copyfile(f"{samples()}/labels.parquet", tmp_path / "labels.parquet")

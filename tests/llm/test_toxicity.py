@@ -61,8 +61,9 @@ def test_later_links_are_trained_on_out_of_fold_probabilities(spark, monkeypatch
     fits = []
 
     def spy(examples, earlier, labels, features, used):
-        fits.append((examples, earlier, used, linear.fit(examples, earlier, labels, features, used)))
-        return fits[-1][-1]
+        model = linear.fit(examples, earlier, labels, features, used)
+        fits.append((examples, earlier, used, model))
+        return model
 
     monkeypatch.setattr(toxicity, "fit", spy)
     draw = random.Random(0)
