@@ -98,9 +98,12 @@ def reconciliation(tables: Tables) -> DataFrame:
     """
     values = F.struct("event_month", *_COMPARED)
     booked = _facts_by_sale_key(tables).select(*SALE_KEY, values.alias("booked"))
-    days = {"event_date_key": date_key("transaction_dt"), "event_month": month_key("transaction_dt")}
-    staged = as_transactions(stored_sales(tables)).withColumns(days)
-    staged = staged.select(*SALE_KEY, values.alias("staged"))
+    staged = (
+        as_transactions(stored_sales(tables))
+        .withColumn("event_date_key", date_key("transaction_dt"))
+        .withColumn("event_month", month_key("transaction_dt"))
+        .select(*SALE_KEY, values.alias("staged"))
+    )
 
     # Spark could not split a hot key in one full join.
     matched = booked.join(staged, list(SALE_KEY), "left")

@@ -38,6 +38,7 @@ def is_statement_error(error: BaseException) -> bool:
         state = (cause.getSqlState() if "getSqlState" in dir(cause) else None) or ""
         if state in _PATH_STATES:
             return False
-        if state[:2] in _STATEMENT_STATES or cause.getClass().getName().endswith(_STATEMENT_CLASSES):
+        kind = cause.getClass().getName()
+        if state[:2] in _STATEMENT_STATES or kind.endswith(_STATEMENT_CLASSES):
             return True
     return isinstance(error, RecursionError)

@@ -67,18 +67,16 @@ def joins_and_spellings(star: Tables) -> DataFrame:
     joins = []
     for column, dimension in FACT_REFERENCES.items():
         readable = EMPLOYEES_PUBLIC if dimension is DM_EMPLOYEES else dimension
-        joins.append({"column_name": column, "detail": f"{readable.name}.{readable.id_column}"})
-
-    def labelled(rows: DataFrame, kind: str, table_name: str) -> DataFrame:
-        return rows.select(F.lit(kind).alias("kind"), F.lit(table_name).alias("table_name"), "*")
+        target = f"{readable.name}.{readable.id_column}"
+        joins.append({"table_name": FACTS.name, "column_name": column, "detail": target})
 
+    listed = literal_rows(star.spark, joins, "table_name string, column_name string, detail string")
     values = union_all(
-        labelled(star.read(table).unpivot([], columns, "column_name", "detail"), "value", table.name)
-        for table, columns in SPELLED_OUT.items()
+        star.read(table).unpivot(F.lit(table.name).alias("table_name"), of, "column_name", "detail")
+        for table, of in SPELLED_OUT.items()
     )
-    listed = literal_rows(star.spark, joins, "column_name string, detail string")
-    spellings = values.where(F.col("detail") != UNKNOWN_TEXT).distinct()
-    return labelled(listed, "join", FACTS.name).unionByName(spellings)
+    kinds = {"join": listed, "value": values.where(F.col("detail") != UNKNOWN_TEXT).distinct()}
+    return union_all(rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in kinds.items())
 
 
 def notes_text(star: Tables) -> str:

@@ -67,6 +67,7 @@ def test_a_fault_becomes_the_status_of_its_request_alone(spark):
 
     questions = ["unreachable", "timeout", "cut_off", "fine"]
     records = [{"request_id": n, "question": text} for n, text in enumerate(questions)]
-    written = generation.generate(literal_rows(spark, records, SQL_REQUESTS.ddl), model, "", tasks=1)
+    requests = literal_rows(spark, records, SQL_REQUESTS.ddl)
+    written = generation.generate(requests, model, "", tasks=1)
     statuses = rows_of(admit(written), "request_id", "refusal.status")
     assert statuses == [(0, 503), (1, 504), (2, 500), (3, None)]

@@ -133,7 +133,8 @@ def test_the_notes_describe_only_what_may_be_read_and_their_examples_run(star):
     assert not any(table.name in text for table in INTERNAL_TABLES)
     assert "fct_transactions_dd.employee_surr_id = v_employees_public.employee_surr_id" in text
     assert set(evaluate(star.spark, gate, list(EXAMPLES.values()))) == {"ok"}
-    assert all(example in text and sandbox.prepare(example).first() for example in EXAMPLES.values())
+    for example in EXAMPLES.values():
+        assert example in text and sandbox.prepare(example).first()
 
 
 def test_logged_questions_get_the_answers_that_duckdb_gives(spark, tables_dir, star):

@@ -18,7 +18,7 @@ from lakemart.reports.standard import write_report_pack
 from lakemart.sources.warehouse import Transaction, Warehouse
 from tests.support import add_raw, rows_of, sale
 
-BOOT = {"product_id": "P1", "product_name": "boot", "product_category": "footwear", "unit_cost": "30"}
+BOOT = {"product_name": "boot", "product_category": "footwear", "unit_cost": "30"}
 CAP = {"product_id": "P2", "product_name": "cap", "product_category": "hats", "unit_cost": "2"}
 BOSS = {"employee_id": "E1", "employee_firstname": "bo", "employee_title": "store manager"}
 CLERK = {"employee_id": "E2", "employee_firstname": "cy", "employee_title": "clerk"}
@@ -162,7 +162,8 @@ def test_dangling_ids_and_repeated_keys_are_counted(loaded, monkeypatch):
     twin = tables.read(DM_JUNK).where("junk_sales_channel = 'Web' AND junk_shipment_status IS NULL")
     tables.append(DM_JUNK, twin.withColumn("junk_surr_id", F.lit(123456)).fillna("n. a."))
 
-    assert rows_of(integrity(tables).where("violations > 0"), "rule", "column_name", "violations") == [
+    broken = integrity(tables).where("violations > 0")
+    assert rows_of(broken, "rule", "column_name", "violations") == [
         ("reference", "customer_surr_id", 2),
         ("reference", "junk_surr_id", 1),
         ("unique", "combination", 1),
