@@ -20,12 +20,14 @@ from lakemart.llm import arrays
 from lakemart.llm.arrays import MULTIPLIER, Batches
 from lakemart.llm.corpus import contents
 from lakemart.llm.steps import interim_steps
+from lakemart.sources.scratch import literal_rows
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
 # 2**22 slots: 4 MB for every eight languages, whatever the size of the corpus.
 _SLOT_BITS = 22
+_PAGE_CELLS = 1 << 12
 _PROBES = 2
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
@@ -83,11 +85,19 @@ def _count_ngrams(batches: Batches, orders: Sequence[int]) -> Iterator[pa.Record
                     yield pa.record_batch({"lang": langs, "gram": grams, "count": counts})
 
 
-def _bloom_filter(profile: pa.Table) -> pa.Table:
-    bits = np.zeros(2**_SLOT_BITS, bool)
-    for slots in _slots(profile["gram"].to_numpy().view(np.uint64)):
-        bits[slots] = True
-    return pa.table({"lang": profile["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+def _bits_to_set(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """For each n-gram and probe, the place in the slices where its language's bit is to be set."""
+    for profile in batches:
+        plane, bit = np.divmod(profile["language"].to_numpy(), 8)
+        for slots in _slots(profile["gram"].to_numpy().view(np.uint64)):
+            page, cell = np.divmod(plane << _SLOT_BITS | slots, _PAGE_CELLS)
+            yield pa.record_batch({"page": page, "cell": cell, "mask": 1 << bit})
+
+
+def _page_of(bits: pa.Table) -> pa.Table:
+    masks = np.zeros(_PAGE_CELLS, np.uint8)
+    np.bitwise_or.at(masks, bits["cell"].to_numpy(), bits["mask"].to_numpy().astype(np.uint8))
+    return pa.table({"page": bits["page"][:1], "masks": [masks.tobytes()]})
 
 
 def train_filters(
@@ -104,28 +114,32 @@ def train_filters(
     n-gram into every filter as the corpus grows.
     """
     labelled = contents(documents.where("lang IS NOT NULL"), F.col("lang").cast("string"))
-    counting = partial(_count_ngrams, orders=orders)
+    spark, counting = documents.sparkSession, partial(_count_ngrams, orders=orders)
     seen = labelled.mapInArrow(counting, "lang string, gram long, count long")
-    with interim_steps(documents.sparkSession) as store:
+    with interim_steps(spark) as store:
         counts = store(seen.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-        totals = store(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-        if totals.count() > MAX_LANGUAGES:
+        totals = sorted(counts.groupBy("lang").sum("count").take(MAX_LANGUAGES + 1))
+        if len(totals) > MAX_LANGUAGES:
             raise ValueError(f"`lang` has more than {MAX_LANGUAGES} different values.")
-        profiles = (
-            counts.join(F.broadcast(totals), "lang")
+        numbered = ({"lang": t[0], "total": t[1], "language": n} for n, t in enumerate(totals))
+        languages = literal_rows(spark, numbered, "lang string, total long, language long")
+        pages = (
+            counts.join(F.broadcast(languages), "lang")
             .withColumn("share", F.col("count") / F.col("total"))
             .where(F.col("share") >= min_share)
             .withColumn("highest", F.max("share").over(Window.partitionBy("gram")))
             .where(F.col("share") >= min_ratio * F.col("highest"))
-            .select("lang", "gram")
+            .select("language", "gram")
+            .mapInArrow(_bits_to_set, "page long, cell long, mask long")
+            .groupBy("page")
+            .applyInArrow(_page_of, "page long, masks binary")
+            .collect()
         )
-        filters = profiles.groupBy("lang").applyInArrow(_bloom_filter, "lang string, bits binary")
-        filters = sorted(filters.collect())
 
-    slices = np.zeros((-(-len(filters) // 8), 2**_SLOT_BITS), np.uint8)
-    for number, (_, bits) in enumerate(filters):
-        slices[number // 8] |= np.unpackbits(np.frombuffer(bits, np.uint8)) << number % 8
-    return LanguageFilters(tuple(lang for lang, _ in filters), tuple(orders), slices)
+    slices = np.zeros((-(-len(totals) // 8), 2**_SLOT_BITS), np.uint8)
+    for page, masks in pages:
+        slices.reshape(-1, _PAGE_CELLS)[page] = np.frombuffer(masks, np.uint8)
+    return LanguageFilters(tuple(lang for lang, _ in totals), tuple(orders), slices)
 
 
 def _popcounts(hashes: np.ndarray, counts: np.ndarray, slices: np.ndarray) -> np.ndarray:
