@@ -34,11 +34,11 @@ def is_statement_error(error: BaseException) -> bool:
 
     Whatever is not known to be the statement's, such as a lost executor or a full disk, isn't.
     """
-    for cause in _causes(error):
-        state = (cause.getSqlState() if "getSqlState" in dir(cause) else None) or ""
-        if state in _PATH_STATES:
-            return False
-        kind = cause.getClass().getName()
-        if state[:2] in _STATEMENT_STATES or kind.endswith(_STATEMENT_CLASSES):
-            return True
-    return isinstance(error, RecursionError)
+    causes = list(_causes(error))
+    if not causes:
+        return isinstance(error, RecursionError)
+    states = {cause.getSqlState() or "" for cause in causes if "getSqlState" in dir(cause)}
+    if not states.isdisjoint(_PATH_STATES):
+        return False
+    by_state = any(state.startswith(_STATEMENT_STATES) for state in states)
+    return by_state or causes[-1].getClass().getName().endswith(_STATEMENT_CLASSES)

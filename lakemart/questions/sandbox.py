@@ -88,7 +88,10 @@ def _nodes(plan: Any) -> list[dict[str, Any]]:
             nodes.append({**node, "kind": node["class"].rpartition(".")[2]})
         return node
 
-    json.loads(plan.toJSON(), object_hook=note)
+    try:
+        json.loads(plan.toJSON(), object_hook=note)
+    except SPARK_ERRORS as error:
+        raise Refused(FAILED, "The statement is too intricate to be checked.") from error
     return nodes
 
 
