@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakemart.jobs.star import published_star
 from lakemart.model.tables import STAR_REQUESTS
 from lakemart.questions.answers import answer
+from lakemart.questions.evaluation import Evaluation
 from lakemart.questions.sandbox import Limits, star_sandbox
 from lakemart.questions.schema_notes import joins_and_spellings, notes_text
 from lakemart.sources.files import Folder
@@ -25,6 +26,16 @@ def star_question_answers(
     return responses.drop("rows_path", "error_message")
 
 
+def star_evaluation_report(
+    spark: SparkSession, location: str, output: str | None = None, limits: Limits = Limits()
+) -> DataFrame:
+    """Each model's accuracy on the logged star questions that have gold SQL, by category."""
+    sandbox = star_sandbox(published_star(spark, location).warehouse, limits)
+    evaluation = Evaluation(spark, output or new_folder(spark, "evaluation"))
+    evaluation.run(open_tables(spark, location).read(STAR_REQUESTS), sandbox)
+    return evaluation.summarise()
+
+
 def star_schema_notes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The star's join keys and spellings. The whole notes go to `<output>/schema_notes.txt`."""
     star = published_star(spark, location)

@@ -2,13 +2,14 @@
 
 import json
 import re
+from collections import Counter
 from decimal import Decimal
 from functools import cache
 
 import duckdb
 import pytest
 
-from lakemart.jobs.questions import star_question_answers
+from lakemart.jobs.questions import star_evaluation_report, star_question_answers
 from lakemart.jobs.star import published_star
 from lakemart.plain_sql import expand, plain_sql
 from lakemart.questions.guards import gate
@@ -17,7 +18,7 @@ from lakemart.questions.schema_notes import EXAMPLES, notes_text
 from lakemart.reports.standard import STANDARD_REPORTS, write_report_pack
 from lakemart.reports.star import Slice, slice_star
 from lakemart.sources.catalog import INTERNAL_TABLES, PUBLIC_TABLES, register_tables
-from tests.support import assert_same_rows, evaluate, plan_of
+from tests.support import assert_same_rows, bag, evaluate, plan_of
 
 FLAT_SALES = """
     SELECT s.* EXCLUDE (customer_src_id, profit, margin),
@@ -137,7 +138,9 @@ def test_the_notes_describe_only_what_may_be_read_and_their_examples_run(star):
         assert example in text and sandbox.prepare(example).first()
 
 
-def test_logged_questions_get_the_answers_that_duckdb_gives(spark, tables_dir, star):
+@pytest.fixture(scope="module")
+def one_by_one(star, tables_dir) -> list[dict]:
+    """Every distinct star request, with its status and its statements' rows according to DuckDB."""
     connection = duckdb.connect()
     connection.execute("CREATE SCHEMA bl_dm; USE bl_dm")
     for table in PUBLIC_TABLES:
@@ -146,30 +149,52 @@ def test_logged_questions_get_the_answers_that_duckdb_gives(spark, tables_dir, s
     forbidden = r"(?i)(from|join)\s+((src|stg_cln|bl_3nf|bl_cn|public)\.|\S*dm_employees_scd)"
 
     @cache
-    def run(statement: str) -> tuple:
+    def run(statement: str) -> tuple[int, list | None]:
         try:
-            rows = connection.sql(statement).fetchall()
+            return 200, connection.sql(statement).fetchall()
         except duckdb.ParserException:
-            return (422,)
+            return 422, None
         except duckdb.Error:
-            return (403 if re.search(forbidden, statement) else 500,)
-        numbers = (float(v) for row in rows for v in row if type(v) in (int, float, Decimal))
-        total = None if len(rows) > 500 else pytest.approx(sum(numbers), rel=1e-7)
-        return 200, statement, min(len(rows), 500), len(rows) > 500, total
+            return 403 if re.search(forbidden, statement) else 500, None
 
-    columns = "request_id, screening, model_fault, reply, gating, sql_text, history"
-    requests = connection.sql(plain_sql("guarded_requests")).select(columns).fetchall()
-    actual = {row[0]: row[1:] for row in star_question_answers(spark, tables_dir).collect()}
-    for request_id, screening, fault, reply, gating, statement, history in requests:
+    table = connection.sql(plain_sql("guarded_requests"))
+    requests = [dict(zip(table.columns, row)) for row in table.fetchall()]
+    for request in requests:
         refusals = (
-            (400, screening != "ok"),
-            (503, fault == "unreachable"),
-            (504, fault == "timeout"),
-            (500, not (reply or "").strip()),
-            (422, gating != "ok"),
+            (400, request["screening"] != "ok"),
+            (503, request["model_fault"] == "unreachable"),
+            (504, request["model_fault"] == "timeout"),
+            (500, not (request["reply"] or "").strip()),
+            (422, request["gating"] != "ok"),
         )
-        if not (expected := [status for status, applies in refusals if applies][:1]):
-            expected = (500,) if run(statement) == (422,) and history else run(statement)
-        assert actual[request_id] == (*expected, None, None, None, None)[:5], statement
-    assert len(actual) == len(requests)
+        refused = [(status, None) for status, applies in refusals if applies]
+        status, rows = refused[0] if refused else run(request["sql_text"])
+        status = 500 if status == 422 and request["history"] and not refused else status
+        gold = request["gold_sql"] and run(request["gold_sql"])[1]
+        request.update(status=status, rows=rows, gold=gold)
+    return requests
+
+
+def test_logged_questions_get_the_answers_that_duckdb_gives(spark, tables_dir, one_by_one):
+    actual = {row[0]: row[1:] for row in star_question_answers(spark, tables_dir).collect()}
+    for request in one_by_one:
+        expected = (request["status"], None, None, None, None)
+        if (rows := request["rows"]) is not None:
+            numbers = (float(v) for row in rows for v in row if type(v) in (int, float, Decimal))
+            total = None if len(rows) > 500 else pytest.approx(sum(numbers), rel=1e-7)
+            expected = (200, request["sql_text"], min(len(rows), 500), len(rows) > 500, total)
+        assert actual[request["request_id"]] == expected, request["sql_text"]
+    assert len(actual) == len(one_by_one)
     assert {row[0] for row in actual.values()} == {200, 400, 403, 422, 500, 503, 504}
+
+
+def test_models_are_scored_on_the_star_as_duckdb_scores_them(spark, tables_dir, one_by_one):
+    pairs, matches = Counter(), Counter()
+    for request in one_by_one:
+        if request["gold_sql"] is not None:
+            rows, gold, model = request["rows"], request["gold"], request["model_name"]
+            pairs[model] += 1
+            matches[model] += None not in (rows, gold) and (rows is gold or bag(rows) == bag(gold))
+    report = star_evaluation_report(spark, tables_dir).where("scope = 'overall'")
+    actual = report.select("model_name", "pairs", "exec_matches").collect()
+    assert_same_rows(actual, [(model, pairs[model], matches[model]) for model in pairs])
