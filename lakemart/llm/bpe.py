@@ -1,17 +1,18 @@
-"""Byte-level BPE encoding and decoding, by backtracking over Aho-Corasick matches.
+"""Byte-level BPE encoding and decoding, by backtracking from longest matches.
 
 A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are
 *compatible*: encoding their bytes alone gives those two tokens again. So no merges need be run
 over a text. It is enough to take the longest token that fits the one before it, and to step back
-where none does. Each match is tried once, which makes the time linear in the text.
+where none does. Every prefix has just one encoding, so no place is reached twice, and the time is
+linear in the text.
 """
 
 import base64
 import os
 from array import array
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from itertools import pairwise
+from math import inf
 from pathlib import Path
 
 import ahocorasick
@@ -27,9 +28,9 @@ from lakemart.llm.corpus import contents
 # How the byte-level vocabularies of the GPT-2 family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 22
 _DECODED_ROWS = 256
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 19
 
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -39,49 +40,90 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+class _Memo(dict):
+    """Remembers a function's results, and starts afresh when it has too many."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, key: Hashable):
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        result = self[key] = self._function(key)
+        return result
+
+
 class PieceEncoder:
     """Encodes one piece of text. Bytes are held as Latin-1 text, which the automaton can read."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._automaton = ahocorasick.Automaton()
+        self._reach = max(map(len, self._ranks))
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
-            self._automaton.add_word(token, token)
-        self._automaton.make_automaton()
-        self._compatible = lru_cache(_REMEMBERED)(self._stay_apart)
+            self._automaton.add_word(token)
+        self._merges, self._compatible = _Memo(self._merges_within), _Memo(self._stay_apart)
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens by rank ends with those two tokens.
+    def _merges_within(self, token: str) -> list[tuple[float, str, str]]:
+        """For each merge of a token's own bytes: its rank, and the first and last part before it.
 
-        At the start of a piece `left` is empty, and the merges have to end with `right` alone.
+        The closing entry has an infinite rank, and the parts that are left in the end.
         """
-        parts, rank_of = list(left + right), self._ranks
-        while merges := [
-            (rank_of[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in rank_of
-        ]:
-            _, at = min(merges)
+        parts, merges = list(token), []
+        while True:
+            ranks = [self._ranks.get(a + b, inf) for a, b in pairwise(parts)]
+            merges.append((lowest := min(ranks, default=inf), parts[0], parts[-1]))
+            if lowest == inf:
+                return merges
+            at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether two tokens side by side both form before any merge joins parts of them.
+
+        At the start of a piece the left one is empty.
+        """
+        left, right = pair
+        if right not in self._ranks or self._merges[right][-1][1] != right:
+            return False
+        if not left:
+            return True
+        on_left, on_right = iter(self._merges[left]), iter(self._merges[right])
+        (left_rank, _, last), (right_rank, first, _) = next(on_left), next(on_right)
+        while True:
+            across = self._ranks.get(last + first, inf)
+            # Of merges with one rank, the leftmost goes first.
+            if across < left_rank and across <= right_rank:
+                return False
+            if right_rank < left_rank:
+                right_rank, first, _ = next(on_right)
+            elif left_rank < inf:
+                left_rank, _, last = next(on_left)
+            else:
+                return True
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of the piece's tokens. A piece that is a token itself is not cut."""
-        text = piece.decode("latin-1")
-        if text in self._ranks:
-            return [self._ranks[text]]
-        untried: list[list[str]] = [[] for _ in text]
-        for end, token in self._automaton.iter(text):
-            untried[end + 1 - len(token)].append(token)
-
-        tokens, at, compatible = [""], 0, self._compatible
-        while at < len(text):
-            if not untried[at]:
-                at -= len(tokens.pop())
-                continue
-            longest = untried[at].pop()
-            if compatible(tokens[-1], longest):
-                tokens.append(longest)
-                at += len(longest)
-        return [self._ranks[token] for token in tokens[1:]]
+        text, ranks = piece.decode("latin-1"), self._ranks
+        if text in ranks:
+            return [ranks[text]]
+        longest, compatible, reach = self._automaton.longest_prefix, self._compatible, self._reach
+        tokens, start, end = [""], 0, longest(text[:reach])
+        while start < len(text):
+            if end == start:
+                start, end = start - len(tokens.pop()), end - 1
+            elif compatible[tokens[-1], (token := text[start:end])]:
+                tokens.append(token)
+                start, end = end, end + longest(text[end : end + reach])
+            else:
+                end -= 1
+        return [ranks[token] for token in tokens[1:]]
+
+
+def _joined(parts: pa.Array, counts: Sequence[int], mask: pa.Array | None = None) -> pa.Array:
+    """Byte strings put together, `counts` of them at a time; null under `mask`."""
+    lists = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), parts, mask=mask)
+    return pc.binary_join(lists, b"")
 
 
 def encode(
@@ -101,17 +143,15 @@ def encode(
 
     def encode_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
         encoder, split = PieceEncoder(vocabulary.value), regex.compile(pattern).findall
-
-        @lru_cache(_REMEMBERED)
-        def packed_ids(piece: str) -> bytes:
-            return array("i", encoder.encode(piece.encode())).tobytes()
-
+        packed = _Memo(lambda piece: array("i", encoder.encode(piece)).tobytes())
         for rows in slices(batches, _SLICE_BYTES):
             texts = (content.decode(errors="replace") for content in rows["content"].to_pylist())
-            packed = [b"".join(map(packed_ids, split(text, concurrent=False))) for text in texts]
-            offsets = offsets_of([len(ids) // 4 for ids in packed]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-            yield rows.drop_columns("content").append_column("token_ids", ids)
+            pieces = [pa.array(split(text, concurrent=False), pa.binary()) for text in texts]
+            coded = pa.concat_arrays(pieces).dictionary_encode()
+            known = pa.array([packed[piece] for piece in coded.dictionary.to_pylist()], pa.binary())
+            per_text = _joined(known.take(coded.indices), [len(found) for found in pieces])
+            ids = [np.frombuffer(data, np.int32) for data in per_text.to_pylist()]
+            yield rows.drop_columns("content").append_column("token_ids", pa.array(ids))
 
     rows = contents(documents, *carry)
     columns = rows.drop("content").schema.toDDL()
@@ -132,9 +172,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 lists = rows["token_ids"]
                 ids = lists.flatten().fill_null(unknown).to_numpy()
                 pieces = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-                offsets = offsets_of(lists.value_lengths().fill_null(0)).astype(np.int32)
-                per_row = pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null())
-                yield rows.append_column("decoded", pc.binary_join(per_row, b""))
+                decoded = _joined(pieces, lists.value_lengths().fill_null(0), lists.is_null())
+                yield rows.append_column("decoded", decoded)
 
     rows = encoded.drop("decoded")
     return rows.mapInArrow(decode_ids, f"{rows.schema.toDDL()}, decoded binary")
