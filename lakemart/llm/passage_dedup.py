@@ -26,21 +26,25 @@ _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _CLEANED = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept_bytes binary"
 
 
-def _sorted_runs(
+def _unfinished_stretches(
     pieces: DataFrame, gram: int, length: int, lane_size: int, store: Store
 ) -> DataFrame:
-    """Sort the suffixes of the pieces in buckets by `gram` bytes, a large bucket in lanes."""
+    """Per piece, its stretches that share a bucket; a large bucket is split into lanes."""
     list_stretches = partial(suffix_buckets.list_stretches, gram=gram, length=length)
-    stretches = pieces.mapInArrow(list_stretches, suffix_buckets.STRETCH)
-    shared = stretches.groupBy("bucket").count().where("count > 1")
-    unfinished = store(shared.select("bucket", F.ceil(F.col("count") / lane_size).alias("lanes")))
-
+    lanes = F.ceil(F.col("count") / lane_size).alias("lanes")
     lane = F.xxhash64("bucket", F.pmod(F.xxhash64(*_PIECE, "start", "lanes"), F.col("lanes")))
     stretch = F.struct(lane.alias("lane"), (F.col("lanes") > 1).alias("split"), "start", "size")
-    wanted = stretches.join(unfinished, "bucket").groupBy(_PIECE)
-    wanted = store(wanted.agg(F.collect_list(stretch).alias("wanted")))
-    return store(
-        pieces.join(wanted, _PIECE)
+    with interim_steps(pieces.sparkSession) as store_briefly:
+        stretches = store_briefly(pieces.mapInArrow(list_stretches, suffix_buckets.STRETCH))
+        shared = stretches.groupBy("bucket").count().where("count > 1").select("bucket", lanes)
+        unfinished = stretches.join(store_briefly(shared), "bucket")
+        return store(unfinished.groupBy(_PIECE).agg(F.collect_list(stretch).alias("wanted")))
+
+
+def _sorted_runs(pieces: DataFrame, unfinished: DataFrame, length: int) -> DataFrame:
+    """Bring the text of the unfinished stretches to their lanes, and sort its suffixes there."""
+    return (
+        pieces.join(unfinished, _PIECE)
         .mapInArrow(suffix_buckets.cut_stretches, suffix_buckets.CUT_STRETCH)
         .repartition(shuffle_partitions(pieces.sparkSession), "lane")
         .sortWithinPartitions("lane")
@@ -54,14 +58,15 @@ def _covered_ranges(texts: DataFrame, length: int, lane_size: int) -> DataFrame:
     What comes first in a lane of a split bucket is sorted again, in buckets by longer q-grams.
     In the end those are whole windows, of which each lane passes on one, so the rounds end.
     """
-    pieces, covered = texts.withColumn("origin", F.lit(0)), []
+    undecided, covered = texts.withColumn("start", F.lit(0)), []
     with interim_steps(texts.sparkSession) as store:
         for gram in chain([max(length // 3, 1), length - length // 8], repeat(length)):
-            runs = _sorted_runs(pieces, gram, length, lane_size, store)
+            pieces = undecided.select("doc_id", F.col("start").alias("origin"), "content")
+            unfinished = _unfinished_stretches(pieces, gram, length, lane_size, store)
+            runs = store(_sorted_runs(pieces, unfinished, length))
             covered.append(runs.where("content IS NULL"))
             undecided = runs.where("content IS NOT NULL")
-            pieces = undecided.select("doc_id", F.col("start").alias("origin"), "content")
-            if pieces.isEmpty():
+            if undecided.isEmpty():
                 break
         ranges = F.collect_list(F.struct("start", "end")).alias("ranges")
         return stored(union_all(covered).groupBy("doc_id").agg(ranges), "repeated-ranges")
