@@ -5,7 +5,7 @@ it gave. In training those probabilities are out of fold: they come from models
 the document, so a later link trusts them as far as they deserve on new text.
 
 Spark counts the features and picks each model's telling ones. Only their occurrences in the
-bounded training sample come to the driver, where the weights are fitted.
+bounded training sample are collected, and the weights are fitted to those.
 """
 
 from collections.abc import Iterator, Sequence
