@@ -15,7 +15,7 @@ from lakemart.functions.dates import read_date
 from lakemart.functions.formats import json_object
 from lakemart.functions.numbers import read_amount, read_count, states_amount
 from lakemart.model.feeds import Feed
-from lakemart.operators.rows import first_per_key, unseen
+from lakemart.operators.rows import first_per_key, possible_matches
 
 VALID = "valid"
 DUPLICATE = "duplicate"
@@ -93,7 +93,11 @@ def valid_sales(raw: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """
     key = ["transaction_id"]
     firsts = first_per_key(raw.where(is_faultless()).withColumn(*key, sale_id()), key, "src_id")
-    return firsts if earlier is None else unseen(firsts, earlier, key)
+    if earlier is None:
+        return firsts
+    # The raw ids narrow the earlier sales down as well as the valid ones, and cost far less.
+    known = possible_matches(earlier.select(key), raw.select(sale_id().alias(*key)), key)
+    return firsts.join(known, key, "left_anti")
 
 
 def judge(raw: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lakemart.layers.core import as_transactions, link_members, member_changes
+from lakemart.layers.core import as_transactions, link_members, member_changes, member_states
 from lakemart.layers.staging import unite
 from lakemart.model.entities import ENTITIES, SALE_ENTITIES, SALE_KEY, Entity
 from lakemart.model.feeds import FEEDS, Feed
 from lakemart.model.tables import CE_TRANSACTIONS
 from lakemart.operators.rows import unseen
 from lakemart.plans.layer_run import LayerRun
+from lakemart.plans.narrowing import members_for
 from lakemart.session import side_by_side
 from lakemart.sources.run_log import RowCounts
 from lakemart.sources.scratch import materialized
@@ -40,7 +41,9 @@ def load_members(
 
     def merge(run: LayerRun, entity: Entity) -> RowCounts:
         parents = run.tables.read(entity.parent.core) if entity.parent else None
-        changes = changes_of(sales, entity, run.tables.read(entity.core), run.load_date, parents)
+        mentioned = member_states(sales, entity)
+        stored = members_for(run.tables, entity.core, mentioned, entity.natural_key)
+        changes = changes_of(sales, entity, stored, run.load_date, parents)
         return run.merge(entity.core, changes, entity.row_key)
 
     def load(entity: Entity) -> None:
@@ -59,7 +62,8 @@ def store_transactions(
     """Append the transactions that the core lacks, linked to the versions that held on `day`."""
 
     def store(new: DataFrame) -> RowCounts:
-        linked = link_members(new, {e: run.tables.read(e.core) for e in SALE_ENTITIES}, day)
+        members = {e: members_for(run.tables, e.core, new, e.natural_key) for e in SALE_ENTITIES}
+        linked = link_members(new, members, day)
         # Numbered in date order, the files are sorted by date, and a period's reader skips most.
         return run.merge(CE_TRANSACTIONS, linked, ["transaction_dt", *SALE_KEY])
 

@@ -50,9 +50,10 @@ class LayerRun:
         """
         return self._take(table, self.tables.appended_since)
 
-    def take_changed_rows(self, table: Table) -> DataFrame | None:
-        """The rows that merges have written since then; None on the first run and a `rebuild`."""
-        return self._take(table, self.tables.written_since)
+    def take_changed_rows(self, table: Table) -> DataFrame:
+        """The rows that merges have written since then; all on the first run and a `rebuild`."""
+        changed = self._take(table, self.tables.written_since)
+        return self.tables.read(table) if changed is None else changed
 
     def _take(self, table: Table, since: Callable[[Table, int], list | None]) -> DataFrame | None:
         mark = f"taken.{table.qualified_name}"

@@ -26,8 +26,9 @@ from lakemart.model.tables import (
     JUNK_ATTRIBUTES,
     Table,
 )
-from lakemart.operators.rows import possible_matches, unseen
+from lakemart.operators.rows import unseen
 from lakemart.plans.layer_run import LayerRun
+from lakemart.plans.narrowing import members_for
 from lakemart.sources.run_log import RowCounts
 from lakemart.sources.scratch import materialized
 
@@ -84,14 +85,13 @@ def publish_members(
 
     Of that table, only the files written since the last run are compared.
     """
-    dimension = run.tables.read(entity.dimension)
-    if core is None and (core := run.take_changed_rows(entity.core)) is not None:
-        changed_ids = core.select(F.col(entity.id).alias(entity.src_id))
-        dimension = possible_matches(dimension, changed_ids, [entity.src_id])
+    if core is None:
+        core = run.take_changed_rows(entity.core)
     if entity is EMPLOYEE and branches is None:
         branches = run.tables.read(CE_STORE_BRANCHES)
-    members = run.tables.read(entity.core) if core is None else core
-    changes = dimension_changes(entity, dimension, members, branches)
+    core_ids = core.select(F.col(entity.id).alias(entity.src_id))
+    dimension = members_for(run.tables, entity.dimension, core_ids, [entity.src_id])
+    changes = dimension_changes(entity, dimension, core, branches)
     return run.merge(entity.dimension, changes, [entity.src_id])
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator
 from posixpath import commonprefix
 
-from lakemart.model.feeds import FEEDS, RAW_TABLES
+from lakemart.model.feeds import FEEDS, RAW_TABLES, STREAMED
 from lakemart.model.tables import (
     CORE_TABLES,
     DM_EMPLOYEES,
@@ -20,6 +20,7 @@ from lakemart.sources.warehouse import Snapshot
 PUBLIC_TABLES = (*(table for table in STAR_TABLES if table is not DM_EMPLOYEES), EMPLOYEES_PUBLIC)
 INTERNAL_TABLES = (
     *RAW_TABLES,
+    *STREAMED.values(),
     *(feed.staged for feed in FEEDS),
     REJECT_SALES,
     *CORE_TABLES,

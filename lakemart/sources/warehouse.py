@@ -272,14 +272,16 @@ class Transaction(Snapshot):
     def _without_ids(self, table: Table, ids: DataFrame) -> list[str]:
         """What makes up the table once the files that hold these ids are rewritten without them."""
         rows, id_column = self.read(table), table.id_column
-        hits = rows.select(id_column, "_metadata.file_path").join(ids, id_column, "left_semi")
-        touched = {path_of(row[0]) for row in hits.select("file_path").distinct().collect()}
+        touched = files = set(map(path_of, rows.inputFiles()))
+        if len(files) > 1:
+            hits = rows.select(id_column, "_metadata.file_path").join(ids, id_column, "left_semi")
+            touched = {path_of(row[0]) for row in hits.select("file_path").distinct().collect()}
         others = self.warehouse.scan(table, sorted(touched)).join(ids, id_column, "left_anti")
 
         folders = {self.warehouse.locate(folder): folder for folder in self.contents(table).folders}
         broken = {_enclosing(file, folders) for file in touched}
         kept = [folder for path, folder in folders.items() if path not in broken]
-        for file in sorted(set(map(path_of, rows.inputFiles())) - touched):
+        for file in sorted(files - touched):
             if (path := _enclosing(file, folders)) in broken:
                 kept.append(folders[path] + file.removeprefix(path))
         return kept + self.warehouse.write(table, others).folders

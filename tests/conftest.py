@@ -41,6 +41,12 @@ def duck(tables_dir):
     return duckdb_over(tables_dir)
 
 
+@pytest.fixture
+def as_if_many_members(monkeypatch) -> None:
+    """Have even small member tables filtered before they are joined."""
+    monkeypatch.setattr("lakemart.plans.narrowing.FEW_MEMBERS", 0)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))

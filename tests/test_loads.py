@@ -51,7 +51,7 @@ def fail(*_) -> None:
     raise OSError("made-up failure")
 
 
-def test_a_warehouse_over_several_loads(warehouse):
+def test_a_warehouse_over_several_loads(warehouse, as_if_many_members):
     add_raw(warehouse, OFFLINE, sale(1), sale(2, product_id="P2", transaction_date="2024-06-16"))
     run_load(warehouse, load_date=JULY)
     first_customers = rows_of(warehouse.read(DM_CUSTOMERS), "customer_surr_id", "start_dt")
