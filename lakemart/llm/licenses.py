@@ -119,7 +119,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     names = (
         {"license": spdx_id, "terms": terms, "text": name}
         for spdx_id, (terms, *others) in _LICENSES.items()
-        for name in (spdx_id, *others)
+        for name in (spdx_id, f"{spdx_id}-only", f"{spdx_id}-or-later", *others)
     )
     forms = ["SPDX-License-Identifier: {}", "License: {}", *map(" ".join, product(*_NOTICE_PARTS))]
     columns = "license string, terms string, text string"

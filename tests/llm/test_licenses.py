@@ -26,7 +26,7 @@ def test_form_does_not_matter_but_every_word_does(spark):
             True,
         ),
         f"{prose(0, 9)}\n\n{MPL}\n{prose(1, 9)}": (["MPL-2.0"], "copyleft", False),
-        "// SPDX-License-Identifier: GPL-2.0\nint x;": (["GPL-2.0"], "copyleft", False),
+        "// SPDX-License-Identifier: GPL-2.0-only\nint x;": (["GPL-2.0"], "copyleft", False),
         "License: MIT\nLicense: CC BY-NC 4.0": (["CC-BY-NC-4.0", "MIT"], "non_commercial", False),
         "Released under the GNU GPL v3.0.": (["GPL-3.0"], "copyleft", True),
         "Released under the GNU GPL v4.": NOTHING,
