@@ -11,6 +11,7 @@ import base64
 import os
 from array import array
 from collections.abc import Callable, Hashable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from math import inf
 from pathlib import Path
@@ -20,7 +21,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 
 from lakemart.llm.arrays import Batches, offsets_of, slices
 from lakemart.llm.corpus import contents
@@ -28,7 +30,7 @@ from lakemart.llm.corpus import contents
 # How the byte-level vocabularies of the GPT-2 family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
 _DECODED_ROWS = 256
 _REMEMBERED = 1 << 19
 
@@ -41,14 +43,15 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
 
 
 class _Memo(dict):
-    """Remembers a function's results, and starts afresh when it has too many."""
+    """Remembers a function's results. When full it drops the newer half, which are the rarer."""
 
     def __init__(self, function: Callable):
         self._function = function
 
     def __missing__(self, key: Hashable):
         if len(self) >= _REMEMBERED:
-            self.clear()
+            for _ in range(_REMEMBERED // 2):
+                self.popitem()
         result = self[key] = self._function(key)
         return result
 
@@ -126,54 +129,68 @@ def _joined(parts: pa.Array, counts: Sequence[int], mask: pa.Array | None = None
     return pc.binary_join(lists, b"")
 
 
+def _encode_texts(batches: Batches, shared: Broadcast, pattern: str) -> Iterator[pa.RecordBatch]:
+    # A worker keeps a broadcast value from task to task, and with it the pieces it has encoded.
+    state, split = shared.value, regex.compile(pattern).findall
+    if "packed" not in state:
+        encoder = PieceEncoder(state["ranks"])
+        state["packed"] = _Memo(lambda piece: array("i", encoder.encode(piece)).tobytes())
+    packed = state["packed"]
+    for rows in slices(batches, _SLICE_BYTES):
+        texts = (content.decode(errors="replace") for content in rows["content"].to_pylist())
+        pieces = [pa.array(split(text, concurrent=False), pa.binary()) for text in texts]
+        coded = pa.concat_arrays(pieces).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array([packed[piece] for piece in distinct], pa.binary()).take(coded.indices)
+        per_text = _joined(encoded, [len(found) for found in pieces]).to_pylist()
+        ids = pa.array([np.frombuffer(data, np.int32) for data in per_text])
+        yield rows.drop_columns("content").append_column("token_ids", ids)
+
+
+def _decode_ids(batches: Batches, shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    by_id = {rank: token for token, rank in shared.value["ranks"].items()}
+    unknown = max(by_id) + 1
+    tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
+    for batch in batches:
+        for start in range(0, len(batch), _DECODED_ROWS):
+            rows = batch.slice(start, _DECODED_ROWS)
+            lists = rows["token_ids"]
+            ids = lists.flatten().fill_null(unknown).to_numpy()
+            pieces = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+            decoded = _joined(pieces, lists.value_lengths().fill_null(0), lists.is_null())
+            yield rows.append_column("decoded", decoded)
+
+
+def _share(rows: DataFrame, ranks: dict[bytes, int]) -> Broadcast:
+    if not all(bytes([byte]) in ranks for byte in range(256)):
+        raise ValueError("A byte-level vocabulary has a token for each of the 256 bytes.")
+    return rows.sparkSession.sparkContext.broadcast({"ranks": ranks})
+
+
 def encode(
-    documents: DataFrame,
-    ranks: dict[bytes, int],
-    pattern: str = SPLIT_PATTERN,
-    carry: Sequence[str] = (),
+    documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
-    """`doc_id`, the columns named in `carry` and `token_ids` for every row, in the same order.
+    """`doc_id` and `token_ids` for every row, in the same order.
 
     Each match of `pattern` is encoded by itself, and no text is read as a special token. A null
     or empty text has no tokens. Repeated rows and rows without id are encoded like any other.
     """
-    if not all(bytes([byte]) in ranks for byte in range(256)):
-        raise ValueError("A byte-level vocabulary has a token for each of the 256 bytes.")
-    vocabulary = documents.sparkSession.sparkContext.broadcast(ranks)
-
-    def encode_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder, split = PieceEncoder(vocabulary.value), regex.compile(pattern).findall
-        packed = _Memo(lambda piece: array("i", encoder.encode(piece)).tobytes())
-        for rows in slices(batches, _SLICE_BYTES):
-            texts = (content.decode(errors="replace") for content in rows["content"].to_pylist())
-            pieces = [pa.array(split(text, concurrent=False), pa.binary()) for text in texts]
-            coded = pa.concat_arrays(pieces).dictionary_encode()
-            known = pa.array([packed[piece] for piece in coded.dictionary.to_pylist()], pa.binary())
-            per_text = _joined(known.take(coded.indices), [len(found) for found in pieces])
-            ids = [np.frombuffer(data, np.int32) for data in per_text.to_pylist()]
-            yield rows.drop_columns("content").append_column("token_ids", pa.array(ids))
-
-    rows = contents(documents, *carry)
-    columns = rows.drop("content").schema.toDDL()
-    return rows.mapInArrow(encode_texts, f"{columns}, token_ids array<int>")
+    work = partial(_encode_texts, shared=_share(documents, ranks), pattern=pattern)
+    return contents(documents).mapInArrow(work, "doc_id long, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for; null if an id is null or unknown."""
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(ranks)
-
-    def decode_ids(batches: Batches) -> Iterator[pa.RecordBatch]:
-        by_id = {rank: token for token, rank in vocabulary.value.items()}
-        unknown = max(by_id) + 1
-        tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
-        for batch in batches:
-            for start in range(0, len(batch), _DECODED_ROWS):
-                rows = batch.slice(start, _DECODED_ROWS)
-                lists = rows["token_ids"]
-                ids = lists.flatten().fill_null(unknown).to_numpy()
-                pieces = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-                decoded = _joined(pieces, lists.value_lengths().fill_null(0), lists.is_null())
-                yield rows.append_column("decoded", decoded)
-
-    rows = encoded.drop("decoded")
-    return rows.mapInArrow(decode_ids, f"{rows.schema.toDDL()}, decoded binary")
+    rows, work = encoded.drop("decoded"), partial(_decode_ids, shared=_share(encoded, ranks))
+    return rows.mapInArrow(work, f"{rows.schema.toDDL()}, decoded binary")
+
+
+def round_trip(
+    documents: DataFrame, ranks: dict[bytes, int], *carried: Column, pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """`encode` and then `decode` in one pass, with the `carried` columns after `doc_id`."""
+    rows, shared = contents(documents, *carried), _share(documents, ranks)
+    return rows.mapInArrow(
+        lambda batches: _decode_ids(_encode_texts(batches, shared, pattern), shared),
+        f"{rows.drop('content').schema.toDDL()}, token_ids array<int>, decoded binary",
+    )

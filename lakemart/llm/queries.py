@@ -70,7 +70,7 @@ def token_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the decoded bytes."""
     ranks = bpe.read_ranks(VOCABULARY)
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(bpe.encode(read_documents(spark, location), ranks), ranks).select(
+    return bpe.round_trip(read_documents(spark, location), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed_ids, 256).alias("ids_sha256"),

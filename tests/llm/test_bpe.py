@@ -43,7 +43,8 @@ def test_odd_and_long_texts_match_tiktoken_and_come_back(spark, name):
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_any_ranking_of_any_tokens_is_reproduced(seed):
+def test_any_ranking_is_reproduced_however_little_is_remembered(seed, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED", 2 + seed**2)
     draw = random.Random(seed)
     tokens = dict.fromkeys(bytes(draw.choices(b"abc", k=draw.randint(2, 5))) for _ in range(60))
     ranks = BYTES | {token: 256 + rank for rank, token in enumerate(tokens)}
