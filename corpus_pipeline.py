@@ -39,9 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `token_ids` and `n_tokens`, and whether decoding them gives its text back."""
-    ranks = bpe.read_ranks(VOCABULARY)
-    texts = docs.select("doc_id", "text", F.sha2(whole_text(), 256).alias("text_sha256"))
-    return bpe.decode(bpe.encode(texts, ranks, carry=["text_sha256"]), ranks).select(
+    original = F.sha2(whole_text(), 256).alias("text_sha256")
+    return bpe.round_trip(docs, bpe.read_ranks(VOCABULARY), original).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
