@@ -18,6 +18,7 @@ from lakemart.llm.arrays import MULTIPLIER, Batches
 
 MINIMUM_BYTES = 2
 SKETCH = "doc_id long, n_shingles long, digest binary, signature binary"
+SHINGLE = "doc_id long, shingle long"
 LINK = "component long, linked long"
 
 _SLICE_BYTES = 1 << 18
@@ -88,6 +89,13 @@ class MinHash:
                 }
             )
 
+    def list_shingles(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """A row for each distinct shingle of each text."""
+        for rows in arrays.slices(batches, _SLICE_BYTES):
+            sets = self.shingle_sets(rows["content"].to_pylist())
+            ids = np.repeat(rows["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
+            yield pa.record_batch({"doc_id": ids, "shingle": np.concatenate(sets).view(np.int64)})
+
     def _candidates(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Row numbers of the pairs in each tile whose sizes and signatures allow a link.
 

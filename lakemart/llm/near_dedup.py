@@ -2,8 +2,8 @@
 
 No bucket is capped, and none has to fit in a task. A crowded bucket is cut into blocks, which
 are first searched each by itself. That joins a large group of near copies at linear cost. Then
-its blocks meet in pairs, leaving out the pairs inside the group already joined, so that no link
-is lost.
+its blocks meet in pairs, so that no link is lost. Left out are the pairs inside the group already
+joined, and the documents that provably have no link.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.components import connected_components, relabel
 from lakemart.llm.corpus import contents, identified, without_ids
-from lakemart.llm.minhash import LINK, MINIMUM_BYTES, SKETCH, MinHash
+from lakemart.llm.minhash import LINK, MINIMUM_BYTES, SHINGLE, SKETCH, MinHash
 from lakemart.llm.steps import Store, interim_steps, stored
 from lakemart.session import shuffle_partitions
 
@@ -52,6 +52,19 @@ def _single_blocks(members: DataFrame) -> DataFrame:
     return members.select(tile, "band", "doc_id", F.col("doc_id").alias("component"))
 
 
+def _linkable(crowded: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members of crowded buckets that share enough shingles with the rest to have a link.
+
+    This clears a bucket of the pages that only have their boilerplate in common.
+    """
+    texts = suspects.select("doc_id", "content").join(crowded, "doc_id", "left_semi")
+    shingles = texts.mapInArrow(minhash.list_shingles, SHINGLE).groupBy("shingle")
+    holders = shingles.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    own = holders.where("holders = 1").groupBy("doc_id").count().join(suspects, "doc_id")
+    loners = own.where(f"100 * (n_shingles - count) < {minhash.percent} * n_shingles")
+    return crowded.join(loners, "doc_id", "left_anti")
+
+
 def _block_pairs(crowded: DataFrame, block_size: int, store: Store) -> DataFrame:
     """Tiles of two blocks each, which hold all pairs of a bucket but those in its main component.
 
@@ -79,8 +92,9 @@ def _links(tiles: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame
     """Links between the components in each tile. Texts go only where signatures call for them."""
 
     def by_tile(rows: DataFrame) -> DataFrame:
+        # In a fixed order, so that a task that is run again gives the same links.
         tasks = shuffle_partitions(rows.sparkSession)
-        return rows.repartition(tasks, "tile").sortWithinPartitions("tile")
+        return rows.repartition(tasks, "tile").sortWithinPartitions("tile", "doc_id")
 
     signed = tiles.join(suspects.drop("content"), "doc_id")
     screened = by_tile(signed).mapInArrow(minhash.screen, signed.schema)
@@ -116,7 +130,8 @@ def near_duplicates(
 
         crowded = members.where("blocks > 1").withColumn("component", F.col("doc_id"))
         if not crowded.isEmpty():
-            tiles = _block_pairs(store(relabel(crowded, "component", merges[0])), block_size, store)
+            crowded = relabel(_linkable(crowded, suspects, minhash), "component", merges[0])
+            tiles = _block_pairs(store(crowded), block_size, store)
             merges.append(connected_components(_links(tiles, suspects, minhash), store))
 
         roots = distinct.select("digest", F.col("doc_id").alias("component"))

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from lakemart.llm import near_dedup
 from lakemart.llm.components import connected_components
 from lakemart.llm.minhash import MinHash
 from lakemart.llm.near_dedup import near_duplicates
@@ -56,11 +57,20 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark, block_size):
     assert rows_of(near_duplicates(corpus(spark, texts), block_size=block_size)) == expected
 
 
-def test_pairs_that_meet_only_across_blocks_are_linked(spark):
-    # Shared boilerplate crowds the single-minimum buckets, in which each text has one partner.
-    texts = [f"{prose(0, 60)} {prose(1 + n // 2, 25)} end{n}" for n in range(60)]
+def test_only_texts_with_a_chance_of_a_link_meet_across_blocks(spark, monkeypatch):
+    met, block_pairs = set(), near_dedup._block_pairs
+
+    def spy(crowded, *others):
+        met.update(row.doc_id for row in crowded.collect())
+        return block_pairs(crowded, *others)
+
+    monkeypatch.setattr(near_dedup, "_block_pairs", spy)
+    # Boilerplate crowds the buckets of single minima. The first sixty texts have one partner each.
+    bodies = [*(1 + n // 2 for n in range(60)), *range(100, 140)]
+    texts = [f"{prose(0, 60)} {prose(body, 25)} end{n}" for n, body in enumerate(bodies)]
     found = near_duplicates(corpus(spark, texts), MinHash(bands=8, rows=1), block_size=4)
-    assert rows_of(found, "doc_id", "component_id") == [(n, n - n % 2) for n in range(60)]
+    assert rows_of(found, "doc_id", "component_id") == list(enumerate(map(bodies.index, bodies)))
+    assert met == set(range(60))
 
 
 def test_the_threshold_itself_links(spark):
