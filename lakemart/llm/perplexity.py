@@ -1,15 +1,14 @@
 """Text quality by perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-The model (Chen and Goodman, 1998) is a set of count tables, which neither the driver nor any one
-task holds. For scoring they are sharded by the hash of the n-gram. A block of documents asks the
-shards once for each distinct n-gram it has, so the most frequent word costs no more than a rare
-one.
+The model (Chen and Goodman, 1998) is a set of count tables that no one process holds. For scoring
+they are sharded by the hash of the n-gram. A block of documents asks the shards once for each
+distinct n-gram it has, so the most frequent word costs no more than a rare one.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm import ngram_blocks
@@ -134,11 +133,9 @@ def classify_quality(
     band = F.ceil(F.log("perplexity") * _BANDS_PER_E_FOLD)
     scored = stored(scored.withColumn("band", band), "scored")
 
-    language = Window.partitionBy("lang")
-    reached = F.sum("count").over(language.orderBy("band")) / F.sum("count").over(language)
-    histogram = scored.groupBy("lang", "band").count().withColumn("reached", reached)
-    limits = histogram.where(F.col("reached") >= quantile).groupBy(F.col("lang").alias("language"))
-    limits = stored(limits.agg(F.min("band").alias("last_band")), "thresholds")
+    # Over bands, the exact quantile needs only a small histogram from each task.
+    last_band = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY band) AS last_band")
+    limits = stored(scored.groupBy(F.col("lang").alias("language")).agg(last_band), "thresholds")
     return scored.join(limits, F.col("lang").eqNullSafe(F.col("language"))).select(
         "doc_id",
         "lang",
