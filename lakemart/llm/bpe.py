@@ -10,7 +10,7 @@ linear in the text.
 import base64
 import os
 from array import array
-from collections.abc import Callable, Hashable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from math import inf
@@ -33,6 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SLICE_BYTES = 1 << 21
 _DECODED_ROWS = 256
 _REMEMBERED = 1 << 19
+_LONGEST_REMEMBERED = 64
 
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -43,12 +44,14 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
 
 
 class _Memo(dict):
-    """Remembers a function's results. When full it drops the newer half, which are the rarer."""
+    """A function's results for short keys. When full it drops the newer half, the rarer ones."""
 
     def __init__(self, function: Callable):
         self._function = function
 
-    def __missing__(self, key: Hashable):
+    def __missing__(self, key: Sequence):
+        if len(key) > _LONGEST_REMEMBERED:
+            return self._function(key)
         if len(self) >= _REMEMBERED:
             for _ in range(_REMEMBERED // 2):
                 self.popitem()
