@@ -6,6 +6,7 @@ tasks as compressed blocks, some six bytes an n-gram where rows would take twent
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from io import BytesIO
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -106,14 +107,15 @@ def _token_places(n_tokens: np.ndarray, order: int) -> np.ndarray:
     return np.arange(len(text)) + text * (order - 1)
 
 
-def _ngram_keys(words: np.ndarray, order: int) -> np.ndarray:
-    """Row n - 1 has the key of the n-gram that ends at each word."""
-    keys = np.empty((order, len(words)), np.uint64)
-    seeds = np.full(len(words), _SEED, np.uint64)
-    for row in keys:
-        row[:] = _xxhash64(words, seeds)
-        seeds = np.append(row[0], row[:-1])
-    return keys
+def _ngram_keys(vocabulary: np.ndarray, coded: np.ndarray, order: int) -> np.ndarray:
+    """The keys of the vocabulary's words, and then, order by order, those of the longer n-grams
+    that end at each word of the `coded` text."""
+    keys = [_xxhash64(vocabulary, np.full(len(vocabulary), _SEED, np.uint64))]
+    words, ending = vocabulary[coded], keys[0][coded]
+    for _ in range(order - 1):
+        ending = _xxhash64(words, np.append(ending[0], ending[:-1]))
+        keys.append(ending)
+    return np.concatenate(keys)
 
 
 def count_ngrams(batches: Batches, order: int) -> Iterator[pa.RecordBatch]:
@@ -121,10 +123,11 @@ def count_ngrams(batches: Batches, order: int) -> Iterator[pa.RecordBatch]:
     for block in arrays.slices(batches, _BLOCK_BYTES):
         words, n_tokens = _padded_words(block, order)
         places = _token_places(n_tokens, order)
-        keys = _ngram_keys(words, order)[-1, places]
+        grams = [words[places - back] for back in reversed(range(order))]
+        hashes = reduce(lambda so_far, word: (so_far + word) * arrays.MULTIPLIER, grams, 0)
         # In the order of their first words, the rows compress well in the shuffle.
-        ranking = np.argsort(keys >> 20 | words[places - order + 1] << 44)
-        grams = [words[places[ranking] - back] for back in reversed(range(order))]
+        ranking = np.argsort(hashes >> 20 | grams[0] << 44)
+        grams = [column[ranking] for column in grams]
         firsts = np.flatnonzero(np.any([arrays.run_starts(column) for column in grams], axis=0))
         columns = {f"w{n}": column[firsts].view(np.int64) for n, column in enumerate(grams)}
         yield pa.record_batch({**columns, "count": np.diff(firsts, append=len(places))})
@@ -158,10 +161,11 @@ def ask(batches: Batches, order: int, shards: int) -> Iterator[pa.RecordBatch]:
         ids = block["doc_id"].to_numpy()
         name = int(ids[0])
         words, n_tokens = _padded_words(block, order)
-        coded = pa.array(words).dictionary_encode()
-        payload = _pack(ids, n_tokens, coded.dictionary.to_numpy(), coded.indices.to_numpy())
+        encoded = pa.array(words).dictionary_encode()
+        vocabulary, coded = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        payload = _pack(ids, n_tokens, vocabulary, coded)
         yield _messages([(hash((name,)) % shards, WORDS, name, payload)])
-        keys = arrays.distinct(_ngram_keys(words, order).ravel())
+        keys = arrays.distinct(_ngram_keys(vocabulary, coded, order))
         yield _messages(
             (shard, QUESTION, name, _pack(keys[part])) for shard, part in _by_shard(keys, shards)
         )
@@ -205,10 +209,11 @@ def score(
         ids, n_tokens, vocabulary, coded = _unpack(block, np.int64, np.int64, np.uint64, np.int32)
         parts = (_unpack(payload, *[np.float32] * len(STATISTICS)) for payload in answers)
         discounted, total, freed = map(np.concatenate, zip(*parts))
-        _, answer_to = np.unique(_ngram_keys(vocabulary[coded], order), return_inverse=True)
+        _, asked = np.unique(_ngram_keys(vocabulary, coded, order), return_inverse=True)
+        answer_to = [asked[coded], *asked[len(vocabulary) :].reshape(order - 1, len(coded))]
 
         places = _token_places(n_tokens, order)
-        chance = discounted[answer_to[0, places]].astype(float) / unigram_total + unseen_chance
+        chance = discounted[answer_to[0][places]].astype(float) / unigram_total + unseen_chance
         for shorter, longer in pairwise(answer_to):
             context = shorter[places - 1]
             weighted = discounted[longer[places]] + freed[context] * chance

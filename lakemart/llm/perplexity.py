@@ -99,7 +99,7 @@ def _scored(texts: DataFrame, model: KneserNey) -> DataFrame:
         .repartitionById(model.shards, "shard")
         .sortWithinPartitions("shard", "kind")
         .mapInArrow(ngram_blocks.answer, MESSAGE)
-        .repartition(shuffle_partitions(texts.sparkSession), "block")
+        .repartition("block")
         .sortWithinPartitions("block", "kind", "shard")
         .mapInArrow(score, ngram_blocks.SCORE)
     )
