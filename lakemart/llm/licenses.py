@@ -2,8 +2,8 @@
 
 Texts that differ only in case, spacing, punctuation, copyright lines or equivalent spellings have
 one canonical form, much as in the SPDX matching guidelines. Its digest is joined with those of
-the known licences. A match is therefore the licence's entire wording: a text with a clause added
-or a "not" put in is never taken for it.
+the known licences. A match is therefore the licence's entire wording: a text with a clause or a
+"not" put into it is never taken for it.
 """
 
 from itertools import product
@@ -12,7 +12,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm.corpus import identified, whole_text
+from lakemart.llm.corpus import having_ids, identified, whole_text
+from lakemart.llm.steps import interim_steps, stored
+from lakemart.operators.rows import union_all
 from lakemart.sources.scratch import literal_rows
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -91,7 +93,10 @@ _COPYRIGHT_LINE = (
 )
 _CLAUSE_NUMBER = r"[^\p{L}\p{N}\n]*+(?:\d{1,2}|[a-z])[.)] "
 # What a wording may have or lack: a reservation before it, "version" before a number, ".0" after.
-_OPTIONAL = r"^all rights reserved |v(?:ersion)? ?(?=\d)| 0(?<=\d 0)(?!\d)"
+_OPTIONAL = r"^all\srights\sreserved\s|v(?:ersion)?\s?(?=\d)|\s0(?<=\d\s0)(?!\d)"
+# A wording of more characters than a notice has is also sought wherever a line opens like it.
+_LONGEST_NOTICE = 160
+_OPENING = r"(?ms)^(?=(.{0,48}))"
 
 
 def _canonical_lines(text: Column) -> Column:
@@ -103,9 +108,23 @@ def _canonical_lines(text: Column) -> Column:
     return text
 
 
-def _digest(lines: Column) -> Column:
-    """The digest of canonical lines, however they wrap."""
-    return F.sha2(F.regexp_replace(F.trim(F.regexp_replace(lines, "\n+", " ")), _OPTIONAL, ""), 256)
+def _wording(lines: Column) -> Column:
+    """Canonical lines without the blank ones and without the optional words."""
+    filled = F.btrim(F.regexp_replace(lines, "\n\n+", "\n"), F.lit(" \n"))
+    return F.regexp_replace(filled, _OPTIONAL, "")
+
+
+def _unwrapped(wording: Column) -> Column:
+    return F.replace(wording, F.lit("\n"), F.lit(" "))
+
+
+def _digest(wording: Column) -> Column:
+    return F.sha2(_unwrapped(wording), 256)
+
+
+def _openings(wording: Column) -> Column:
+    """For each line, the first few characters of the wording from there on."""
+    return F.transform(F.regexp_extract_all(wording, F.lit(_OPENING)), _unwrapped)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -135,36 +154,80 @@ def read_licenses(spark: SparkSession, folder: str, terms: str = "unreviewed") -
     return files.select(name, F.lit(terms).alias("terms"), F.col("value").alias("text"))
 
 
-def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Per document: its sorted `licenses`, the `terms` that they leave, and `is_license_text`.
-
-    The entire text is looked up, and so is each entire paragraph and line, which finds notices
-    inside other texts; `is_license_text` says that the first matched. Without a match, as for a
-    null or empty text, there are no licences and null terms. Repeated rows count once.
-    """
-    known = known_licenses(documents.sparkSession) if known is None else known
+def _lookup_table(known: DataFrame) -> DataFrame:
+    """By `key`: a digest's `license` and `strictness`, or a `length` that goes with an opening."""
+    wording = F.col("wording")
     strictness = F.nullifzero(F.array_position(F.lit(list(TERMS)), F.col("terms")))
-    digests = known.select(
-        _digest(_canonical_lines(F.col("text"))).alias("digest"),
+    wordings = known.withColumn("wording", _wording(_canonical_lines(F.col("text"))))
+    digests = wordings.where(wording != "").select(
+        _digest(wording).alias("key"),
         "license",
         F.coalesce(strictness, F.lit(len(TERMS))).alias("strictness"),
-    ).where(F.col("digest") != _digest(F.lit("")))
-    if known.count() <= MAX_BROADCAST_LICENSES:
-        digests = F.broadcast(digests)
+    )
+    openings = wordings.where(F.length(wording) > _LONGEST_NOTICE).select(
+        _openings(wording)[0].alias("key"), F.length(wording).alias("length")
+    )
+    return union_all([digests, openings]).distinct()
+
 
-    canonical = F.col("canonical")
-    paragraphs = F.array_remove(F.split(canonical, "\n\n"), canonical)
-    units = F.concat(F.array(canonical), paragraphs, F.split(canonical, "\n"))
+def _keys(documents: DataFrame) -> DataFrame:
+    """Each text's keys by `place`: its digest at 0, the openings at their lines' numbers, and
+    then the digests of its paragraphs and lines."""
+    canonical, wording = F.col("canonical"), F.col("wording")
+    parts = F.concat(F.split(canonical, "\n\n"), F.split(canonical, "\n"))
+    digests = F.transform(F.array_remove(parts, canonical), lambda part: _digest(_wording(part)))
+    keys = F.concat(F.array(_digest(wording)), _openings(wording), digests)
     return (
-        identified(documents)
-        .select("doc_id", _canonical_lines(whole_text()).alias("canonical"))
-        .select("doc_id", F.posexplode_outer(units).alias("place", "unit"))
-        .select("doc_id", "place", _digest(F.col("unit")).alias("digest"))
-        .join(digests, "digest", "left")
-        .groupBy("doc_id")
-        .agg(
+        documents.select("doc_id", _canonical_lines(whole_text()).alias("canonical"))
+        .withColumn("wording", _wording(canonical))
+        .select("doc_id", F.posexplode_outer(keys).alias("place", "key"))
+    )
+
+
+def _passage_keys(documents: DataFrame, openings: DataFrame) -> DataFrame:
+    """The digests of the runs of entire lines that start at a `place` and have its `length`."""
+
+    def digest_from(start: Column) -> Column:
+        place, length = start["place"], start["length"]
+        rest = F.array_join(F.slice("lines", place, length), "\n")
+        ends_with_line = F.substring(rest, length + 1, 1).isin("", "\n")
+        return F.when(ends_with_line, _digest(F.left(rest, length)))
+
+    starts = F.collect_list(F.struct("place", "length")).alias("starts")
+    lines = F.split(_wording(_canonical_lines(whole_text())), "\n").alias("lines")
+    return (
+        having_ids(documents, openings)
+        .select("doc_id", lines)
+        .join(openings.groupBy("doc_id").agg(starts), "doc_id")
+        .select("doc_id", F.explode_outer(F.transform("starts", digest_from)).alias("key"))
+    )
+
+
+def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Per document: its sorted `licenses`, the `terms` that they leave, and `is_license_text`.
+
+    The entire text is looked up; `is_license_text` says that it matched. So is each paragraph and
+    line, which finds notices, and each run of lines that opens like a licence and is as long,
+    which finds one that heads a source file. Without a match, as for a null or empty text, there
+    are no licences and null terms. Repeated rows count once.
+    """
+    spark, documents = documents.sparkSession, identified(documents)
+    with interim_steps(spark) as store:
+        lookup = store(_lookup_table(known_licenses(spark) if known is None else known))
+        if lookup.count() <= MAX_BROADCAST_LICENSES:
+            lookup = F.broadcast(lookup)
+        hits = store(_keys(documents).join(lookup, "key").drop("key"))
+        passages = _passage_keys(documents, hits.where("length IS NOT NULL")).join(lookup, "key")
+        matches = union_all([hits, passages]).where("license IS NOT NULL").groupBy("doc_id")
+        found = matches.agg(
             F.sort_array(F.collect_set("license")).alias("licenses"),
-            F.get(F.lit(list(TERMS)), F.max("strictness").cast("int") - 1).alias("terms"),
-            F.bool_or(F.expr("place = 0 AND license IS NOT NULL")).alias("is_license_text"),
+            F.max("strictness").cast("int").alias("strictness"),
+            F.min("place").alias("place"),
         )
+        scanned = documents.select("doc_id").join(stored(found, "licenses"), "doc_id", "left")
+    return scanned.select(
+        "doc_id",
+        F.coalesce("licenses", F.array()).alias("licenses"),
+        F.get(F.lit(list(TERMS)), F.col("strictness") - 1).alias("terms"),
+        F.col("place").eqNullSafe(0).alias("is_license_text"),
     )

@@ -3,11 +3,11 @@
 import textwrap
 from pathlib import Path
 
-from lakemart.llm import licenses
+from lakemart.llm import licenses, steps
 from lakemart.llm.licenses import RESERVED, known_licenses, read_licenses, scan_licenses
 from lakemart.llm.queries import document_licenses
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, sample_rows, samples
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, settings
 
 TEXTS = Path(licenses.__file__).with_name("license_texts")
 MIT, BSD, MPL = ((TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause", "MPL-2.0"))
@@ -37,7 +37,47 @@ def test_form_does_not_matter_but_every_word_does(spark):
     }
     scanned = scan_licenses(corpus(spark, list(cases)))
     assert [row[1:] for row in rows_of(scanned)] == list(cases.values())
-    assert "Python" not in plan_of(scanned) and "BroadcastHashJoin" in plan_of(scanned)
+
+
+def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_text(spark):
+    def source_file(header: str) -> str:
+        comment = textwrap.indent(f"Part of the widget.\n{header.strip()}", "# ", lambda line: True)
+        return f"#!/bin/sh\n{comment}\necho größe\n\nexit 0"
+
+    apache = (TEXTS / "Apache-2.0.txt").read_text()
+    cases = {
+        source_file(MIT): (["MIT"], "permissive", False),
+        source_file("\n".join(apache.split())): (["Apache-2.0"], "permissive", False),
+        f"{prose(0, 5000)}\n{BSD}{MIT * 200}": (["BSD-3-Clause", "MIT"], "permissive", False),
+        source_file(MIT.replace("and/or sell", "but not let")): NOTHING,
+        source_file(MIT.replace("\n\n", "\n\nUse it for good.\n\n", 1)): NOTHING,
+        source_file(f"No {MIT}"): NOTHING,
+        source_file(f"{MIT.strip()} None of this holds."): NOTHING,
+        f"{prose(0, 9)}\n{MIT[:-40]}": NOTHING,
+    }
+    scanned = scan_licenses(corpus(spark, list(cases)))
+    assert [row[1:] for row in rows_of(scanned)] == list(cases.values())
+
+
+def test_no_step_runs_python_and_the_known_licences_are_broadcast(spark, monkeypatch):
+    plans, write = [], steps._write
+
+    def spy(rows, path):
+        plans.append(plan_of(rows))
+        return write(rows, path)
+
+    monkeypatch.setattr(steps, "_write", spy)
+    plans.append(plan_of(scan_licenses(corpus(spark, [MIT, f"Notes\n{MIT}"]))))
+    assert not any("Python" in plan or "InArrow" in plan for plan in plans)
+    assert "BroadcastHashJoin" in plans[1] and "hashpartitioning" not in plans[1]
+
+
+def test_licences_too_many_to_broadcast_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "MAX_BROADCAST_LICENSES", 0)
+    monkeypatch.setattr("lakemart.llm.corpus.MAX_BROADCAST_IDS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rows_of(scan_licenses(corpus(spark, [MIT, f"Notes\n{MIT}"])))
+    assert found == [(0, ["MIT"], "permissive", True), (1, ["MIT"], "permissive", False)]
 
 
 def test_no_two_licences_share_a_wording(spark):
