@@ -110,7 +110,7 @@ def _canonical_lines(text: Column) -> Column:
 
 def _wording(lines: Column) -> Column:
     """Canonical lines without the blank ones and without the optional words."""
-    filled = F.btrim(F.regexp_replace(lines, "\n\n+", "\n"), F.lit(" \n"))
+    filled = F.array_join(F.array_remove(F.split(F.trim(lines), "\n"), ""), "\n")
     return F.regexp_replace(filled, _OPTIONAL, "")
 
 
@@ -122,11 +122,6 @@ def _digest(wording: Column) -> Column:
     return F.sha2(_unwrapped(wording), 256)
 
 
-def _openings(wording: Column) -> Column:
-    """For each line, the first few characters of the wording from there on."""
-    return F.transform(F.regexp_extract_all(wording, F.lit(_OPENING)), _unwrapped)
-
-
 def known_licenses(spark: SparkSession) -> DataFrame:
     """`license`, `terms` and `text` of the built-in licence texts, headers and notices."""
     wordings = [{"license": RESERVED, "terms": "reserved", "text": "All rights reserved."}]
@@ -154,33 +149,54 @@ def read_licenses(spark: SparkSession, folder: str, terms: str = "unreviewed") -
     return files.select(name, F.lit(terms).alias("terms"), F.col("value").alias("text"))
 
 
-def _lookup_table(known: DataFrame) -> DataFrame:
+def _lookup_table(wordings: DataFrame) -> DataFrame:
     """By `key`: a digest's `license` and `strictness`, or a `length` that goes with an opening."""
     wording = F.col("wording")
     strictness = F.nullifzero(F.array_position(F.lit(list(TERMS)), F.col("terms")))
-    wordings = known.withColumn("wording", _wording(_canonical_lines(F.col("text"))))
     digests = wordings.where(wording != "").select(
         _digest(wording).alias("key"),
         "license",
         F.coalesce(strictness, F.lit(len(TERMS))).alias("strictness"),
     )
     openings = wordings.where(F.length(wording) > _LONGEST_NOTICE).select(
-        _openings(wording)[0].alias("key"), F.length(wording).alias("length")
+        _unwrapped(F.regexp_extract(wording, _OPENING, 1)).alias("key"),
+        F.length(wording).alias("length"),
     )
     return union_all([digests, openings]).distinct()
 
 
-def _keys(documents: DataFrame) -> DataFrame:
+def _may_be_known(part: Column, wordings: DataFrame) -> Column:
+    """False if canonical lines begin with three plain letters that none of the wordings does.
+
+    Plain letters are no part of an optional word. There are fewer than 25**3 such beginnings.
+    """
+
+    def beginning(text: Column) -> Column:
+        return F.regexp_extract(F.substring(text, 1, 3), "(?!all)[a-uw-z]{3}", 0)
+
+    known = wordings.select(beginning(F.col("wording"))).dropna().distinct().collect()
+    return beginning(part).isin("", *(row[0] for row in known))
+
+
+def _keys(documents: DataFrame, wordings: DataFrame) -> DataFrame:
     """Each text's keys by `place`: its digest at 0, the openings at their lines' numbers, and
-    then the digests of its paragraphs and lines."""
-    canonical, wording = F.col("canonical"), F.col("wording")
+    then the digests of its paragraphs and lines. A key that can match nothing is empty."""
+    canonical, unit = F.col("canonical"), F.col("unit")
     parts = F.concat(F.split(canonical, "\n\n"), F.split(canonical, "\n"))
-    digests = F.transform(F.array_remove(parts, canonical), lambda part: _digest(_wording(part)))
-    keys = F.concat(F.array(_digest(wording)), _openings(wording), digests)
+    units = F.concat(F.array("wording"), "openings", F.array_remove(parts, canonical))
+    key = (
+        F.when(F.col("place") == 0, _digest(unit))
+        .when(F.col("place") <= F.col("n_lines"), _unwrapped(unit))
+        .when(_may_be_known(unit, wordings), _digest(_wording(unit)))
+    )
     return (
         documents.select("doc_id", _canonical_lines(whole_text()).alias("canonical"))
         .withColumn("wording", _wording(canonical))
-        .select("doc_id", F.posexplode_outer(keys).alias("place", "key"))
+        .withColumn("openings", F.regexp_extract_all("wording", F.lit(_OPENING)))
+        .withColumn("n_lines", F.size("openings"))
+        .select("doc_id", "n_lines", F.posexplode_outer(units).alias("place", "unit"))
+        # A key that can be null would be computed twice, for a filter and for the join.
+        .select("doc_id", "place", F.coalesce(key, F.lit("")).alias("key"))
     )
 
 
@@ -212,11 +228,14 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     are no licences and null terms. Repeated rows count once.
     """
     spark, documents = documents.sparkSession, identified(documents)
+    known = known_licenses(spark) if known is None else known
+    wording = _wording(_canonical_lines(F.col("text"))).alias("wording")
     with interim_steps(spark) as store:
-        lookup = store(_lookup_table(known_licenses(spark) if known is None else known))
+        wordings = store(known.select("license", "terms", wording))
+        lookup = store(_lookup_table(wordings))
         if lookup.count() <= MAX_BROADCAST_LICENSES:
             lookup = F.broadcast(lookup)
-        hits = store(_keys(documents).join(lookup, "key").drop("key"))
+        hits = store(_keys(documents, wordings).join(lookup, "key").drop("key"))
         passages = _passage_keys(documents, hits.where("length IS NOT NULL")).join(lookup, "key")
         matches = union_all([hits, passages]).where("license IS NOT NULL").groupBy("doc_id")
         found = matches.agg(

@@ -29,6 +29,8 @@ def test_form_does_not_matter_but_every_word_does(spark):
         "// SPDX-License-Identifier: GPL-2.0-only\nint x;": (["GPL-2.0"], "copyleft", False),
         "License: MIT\nLicense: CC BY-NC 4.0": (["CC-BY-NC-4.0", "MIT"], "non_commercial", False),
         "Released under the GNU GPL v3.0.": (["GPL-3.0"], "copyleft", True),
+        "x\n\n\nAll rights reserved. Released under\nMIT": (["MIT"], "permissive", False),
+        "x\nAll rights reserved. License: ISC": (["ISC"], "permissive", False),
         "Released under the GNU GPL v4.": NOTHING,
         "Not released under the MIT License.": NOTHING,
         MIT.replace("without restriction", "for good, not evil"): NOTHING,
@@ -69,7 +71,8 @@ def test_no_step_runs_python_and_the_known_licences_are_broadcast(spark, monkeyp
     monkeypatch.setattr(steps, "_write", spy)
     plans.append(plan_of(scan_licenses(corpus(spark, [MIT, f"Notes\n{MIT}"]))))
     assert not any("Python" in plan or "InArrow" in plan for plan in plans)
-    assert "BroadcastHashJoin" in plans[1] and "hashpartitioning" not in plans[1]
+    (first_pass,) = (plan for plan in plans if "posexplode" in plan)
+    assert "BroadcastHashJoin" in first_pass and "hashpartitioning" not in first_pass
 
 
 def test_licences_too_many_to_broadcast_give_the_same_result(spark, monkeypatch):
