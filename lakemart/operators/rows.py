@@ -2,11 +2,18 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_FILTER_WORDS = 1 << 22
+MAX_KEY_RANGES = 64
+# Up to this many files, reading them all costs less than looking for gaps between the keys.
+FEW_FILES = 100
+
+_RANGE_SPLITS = 3
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,21 +31,41 @@ def first_per_key(rows: DataFrame, key: Sequence[Column | str], *order: Column |
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def _split_range(keys: DataFrame, name: str, lowest: str, highest: str) -> list[tuple[str, str]]:
+    """At most `MAX_KEY_RANGES` ranges that hold every text in a column and leave out wide gaps.
+
+    Each round splits every range by the first character in which its ends differ.
+    """
+    text, ranges = F.col(name), [(lowest, highest)]
+    for _ in range(_RANGE_SPLITS):
+        shared = F.coalesce(*(F.when(text <= ends[1], len(commonprefix(ends))) for ends in ranges))
+        parts = keys.where(text.isNotNull()).groupBy(F.left(text, shared + 1))
+        finer = parts.agg(F.min(text), F.max(text)).take(MAX_KEY_RANGES + 1)
+        if not len(ranges) < len(finer) <= MAX_KEY_RANGES:
+            break
+        ranges = sorted((low, high) for _, low, high in finer)
+    return ranges
+
+
 def possible_matches(history: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The history's rows whose key is among those of `rows`, and a few more, without a shuffle.
 
-    The range of the first key column is looked up at once, so that Parquet can skip files. The
+    The range of the first key column is looked up at once, so that Parquet can skip files. A range
+    of texts is split at its gaps, so that an old key among new ones costs only its own file. The
     other rows have to pass a Bloom filter of the keys, three bits in one 64-bit word. It is
     broadcast, but stops growing at four million words, where 30 million keys let 3% through.
     """
     keys = rows.select(*(F.col(name).cast(history.schema[name].dataType) for name in key))
     count, lowest, highest = keys.select(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+    ranges = [(lowest, highest)]
+    if isinstance(lowest, str) and len(history.inputFiles()) > FEW_FILES:
+        ranges = _split_range(keys, key[0], lowest, highest)
     hashed = f"xxhash64({', '.join(key)})"
     word = F.expr(f"shiftrightunsigned({hashed}, 18) % {min(count + 1, MAX_FILTER_WORDS)}")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (0, 6, 12)))
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    in_range = history.where(F.col(key[0]).between(lowest, highest))
+    in_range = history.where(reduce(or_, (F.col(key[0]).between(*ends) for ends in ranges)))
     return in_range.join(F.broadcast(bloom), passes, "left_semi")
 
 

@@ -1,7 +1,10 @@
 """Properties of the plans that decide whether a job still works on far more data."""
 
 import re
+from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +14,9 @@ from lakemart.model.entities import CUSTOMER, ENTITIES, PRODUCT, SALE_ENTITIES
 from lakemart.model.tables import CE_TRANSACTIONS, JUNK_ATTRIBUTES
 from lakemart.operators.rows import first_per_key, possible_matches, unseen
 from lakemart.reports import customers, employees, periods, products
+from lakemart.session import SPARK_ERRORS
 from lakemart.sources.tables import open_tables
-from tests.support import plan_of, settings
+from tests.support import frame, plan_of, rows_of, settings
 
 # Makes small tables behave like huge ones: nothing is broadcast, and any imbalance is skew.
 AS_IF_HUGE = {
@@ -52,6 +56,37 @@ def test_the_history_is_filtered_before_its_shuffle_even_without_broadcast_joins
     assert 9967 <= possible_matches(history, offered, ["k"]).count() < 10_500
 
 
+def test_an_old_key_among_new_ones_leaves_the_files_between_them_unread(spark, tmp_path):
+    def keys(feed: str, start: int, end: int) -> list[str]:
+        return [f"{feed}-{number:07d}" for number in range(start, end)]
+
+    for feed, start in product(("SHOP", "WEB"), range(0, 6000, 100)):
+        path = tmp_path / f"{feed}-{start}.parquet"
+        pq.write_table(pa.table({"k": keys(feed, start, start + 100)}), path)
+        if 0 < start < 5900:
+            # The damage is made up for the test: reading this file's rows would now fail.
+            path.write_bytes(b"PAR1" + b"\xff" * 100 + path.read_bytes()[104:])
+    history = spark.read.parquet(str(tmp_path))
+    with pytest.raises(SPARK_ERRORS):
+        history.collect()
+
+    new = [*keys("SHOP", 6000, 6050), *keys("WEB", 6000, 6050)]
+    resent = ["SHOP-0000007", "WEB-0000042", *keys("WEB", 5990, 6000)]
+    offered = frame(spark, "k string", *((key,) for key in [*new, *resent]))
+    assert rows_of(unseen(offered, history, ["k"])) == [(key,) for key in new]
+
+
+@pytest.mark.parametrize("most", [1, 8, 64])
+def test_split_key_ranges_lose_no_key(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr("lakemart.operators.rows.FEW_FILES", 0)
+    monkeypatch.setattr("lakemart.operators.rows.MAX_KEY_RANGES", most)
+    texts = sorted({("".join(letters),) for letters in product(["", *"a'ü\uffff🙂"], repeat=3)})
+    frame(spark, "k string", *texts[::2]).write.save(f"{tmp_path}/h")
+    offered = frame(spark, "k string", (None,), *texts[::3])
+    found = unseen(offered, spark.read.load(f"{tmp_path}/h"), ["k"])
+    assert set(rows_of(found)) == {(None,), *texts[::3]} - set(texts[::2])
+
+
 @pytest.mark.parametrize("entity", [PRODUCT, CUSTOMER], ids=lambda entity: entity.name)
 def test_linking_sales_splits_a_hot_member(spark, entity):
     sales = spark.range(30_000).selectExpr(
