@@ -43,8 +43,9 @@ def duck(tables_dir):
 
 @pytest.fixture
 def as_if_many_members(monkeypatch) -> None:
-    """Have even small member tables filtered before they are joined."""
+    """Have even small tables filtered, by split key ranges, before they are joined."""
     monkeypatch.setattr("lakemart.plans.narrowing.FEW_MEMBERS", 0)
+    monkeypatch.setattr("lakemart.operators.rows.FEW_FILES", 0)
 
 
 @pytest.fixture
