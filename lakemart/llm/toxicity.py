@@ -83,9 +83,9 @@ def _describe(batches: Batches, known: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_features(
-    tallies: DataFrame, sizes: dict[int, int], inside: list[int], outside: list[int], most: int
+    tallies: DataFrame, sizes: dict[int, int], inside: list[int], outside: list[int]
 ) -> np.ndarray:
-    """The features that best tell the strata `inside` a category from those `outside` it."""
+    """All features that tell the strata `inside` a category from those `outside` it."""
     n_in, n_out = (sum(sizes[stratum] for stratum in strata) for strata in (inside, outside))
     if not (n_in and n_out):
         return np.empty(0, np.int64)
@@ -98,30 +98,39 @@ def _telling_features(
 
     a, b = F.col("a"), F.col("b")
     apart = log_likelihood(a, b) + log_likelihood(n_in - a, n_out - b)
-    best = (
+    telling = (
         tallies.groupBy("feature")
         .agg(documents_in(inside).alias("a"), documents_in(outside).alias("b"))
         .where(a * n_out > _MIN_LIFT * b * n_in)
         .withColumn("evidence", 2 * (apart - log_likelihood(F.lit(n_in), F.lit(n_out))))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(most)
     )
-    return np.sort(np.array([row["feature"] for row in best.collect()], np.int64))
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _training_sample(
     documents: DataFrame, labels: DataFrame, categories: Sequence[str], folds: int, size: int
 ) -> DataFrame:
-    """Up to `size` labelled texts. A `stratum` has a bit per category, and the fold above those."""
+    """Up to `size` different labelled texts, each under the smallest of its labelled ids.
+
+    A `stratum` has a bit per category, and the fold above those.
+    """
     texts, shuffled = contents(identified(documents)), F.xxhash64("doc_id")
     flags = sum(
         F.max(F.col(name).cast("boolean")).cast("long") * 2**bit
         for bit, name in enumerate(categories)
     )
-    stratum = flags + F.pmod(shuffled, F.lit(folds)) * 2 ** len(categories)
-    judged = labels.dropna(subset=list(categories)).groupBy("doc_id").agg(stratum.alias("stratum"))
-    chosen = judged.join(texts, "doc_id", "left_semi").orderBy(shuffled, "doc_id").limit(size)
+    judged = labels.dropna(subset=list(categories)).groupBy("doc_id").agg(flags.alias("flags"))
+    stratum = F.col("flags") + F.pmod(shuffled, F.lit(folds)) * 2 ** len(categories)
+    chosen = (
+        texts.select("doc_id", F.unhex(F.sha2("content", 256)).alias("digest"))
+        .join(judged, "doc_id")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.bit_or("flags").alias("flags"))
+        .orderBy(shuffled, "doc_id")
+        .limit(size)
+        .select("doc_id", stratum.alias("stratum"))
+    )
     return texts.join(F.broadcast(chosen), "doc_id")
 
 
@@ -130,14 +139,14 @@ def train_chain(
     labels: DataFrame,
     categories: Sequence[str],
     max_examples: int = 20_000,
-    max_features: int = 2_000,
     folds: int = 3,
 ) -> ClassifierChain:
     """Train a link for each of the `categories`, which are 0/1 or boolean columns of `labels`.
 
-    At most `max_examples` documents are used, chosen by the hash of their id, and a model has at
-    most `max_features` features of the text. A label row with a null is not used; of repeated
-    ones, any that says yes counts. A category without examples gets probabilities near 0.
+    At most `max_examples` different texts are used, chosen by the hash of their id, and a model
+    has every feature that is telling in them. A label row with a null is not used; of those for
+    one text and its copies, any that says yes counts. A category without examples gets
+    probabilities near 0.
     """
     if folds < 2 or not categories:
         raise ValueError("A chain needs a category and two folds at least.")
@@ -150,7 +159,7 @@ def train_chain(
         def telling(bit: int, held_out: int | None) -> np.ndarray:
             strata = [stratum for stratum in sizes if stratum >> width != held_out]
             inside, outside = ([s for s in strata if s >> bit & 1 == flag] for flag in (1, 0))
-            return _telling_features(tallies, sizes, inside, outside, max_features)
+            return _telling_features(tallies, sizes, inside, outside)
 
         # Every link is fitted to the whole sample, and all but the last also without each fold.
         models = [(bit, None) for bit in range(width)]

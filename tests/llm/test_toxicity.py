@@ -43,6 +43,26 @@ def test_held_out_samples_are_told_apart(spark):
     assert share_rejected(toxic=1) > 0.85
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact copies", "near copies"])
+def test_copies_of_a_long_toxic_text_crowd_out_no_insult(spark, ending):
+    long_text = " ".join(f"{n}filler" for n in range(1000))
+    texts = [f"{prose(n, 30)} {'zorp' * (n % 5 == 0)}" for n in range(400)]
+    texts += [long_text + ending.format(n) for n in range(200)]
+    labels = [(n, int(n % 5 == 0 or n >= 400)) for n in range(len(texts))]
+    labels = frame(spark, "doc_id long, toxic int", *labels)
+    trained = train_chain(corpus(spark, texts), labels, ["toxic"])
+    held_out = [f"{prose(-n, 30)} {'zorp' * (n % 2)}" for n in range(1, 41)]
+    verdicts = [row[-1] for row in rows_of(classify(corpus(spark, held_out), trained))]
+    assert verdicts == [True, False] * 20
+
+
+def test_copies_are_one_example_with_the_labels_of_all(spark):
+    documents = corpus(spark, ["same"] * 50 + ["one", "other"])
+    labels = frame(spark, LABELS, *((n, int(n == 7), 0, int(n == 9)) for n in range(1, 52)))
+    sample = toxicity._training_sample(documents, labels, CATEGORIES, folds=3, size=3)
+    assert rows_of(sample.selectExpr("doc_id", "stratum % 8")) == [(1, 0b101), (50, 0), (51, 0)]
+
+
 def test_each_category_is_found_anywhere_in_a_text(spark, chain):
     texts = [f"{prose(-1, 20_000)} “ZORPISH”", f"I will wux you. {prose(-2, 9)}", *ODD_TEXTS]
     found = rows_of(classify(corpus(spark, texts), chain))
