@@ -6,6 +6,7 @@ the known licences. A match is therefore the licence's entire wording: a text wi
 "not" put into it is never taken for it.
 """
 
+from collections.abc import Callable
 from itertools import product
 from pathlib import Path
 
@@ -93,9 +94,12 @@ _COPYRIGHT_LINE = (
 )
 _CLAUSE_NUMBER = r"[^\p{L}\p{N}\n]*+(?:\d{1,2}|[a-z])[.)] "
 # What a wording may have or lack: a reservation before it, "version" before a number, ".0" after.
-_OPTIONAL = r"^all\srights\sreserved\s|v(?:ersion)?\s?(?=\d)|\s0(?<=\d\s0)(?!\d)"
-# A wording of more characters than a notice has is also sought wherever a line opens like it.
+_RESERVATION = r"^all\srights\sreserved\s"
+_VERSION_MARKS = r"v(?:ersion)?\s?(?=\d)|\s0(?<=\d\s0)(?!\d)"
+# Runs of lines as short as a notice, with any reservation before it, are looked up directly.
+# A wording of more characters is sought wherever a line opens like it.
 _LONGEST_NOTICE = 160
+_SHORT_RUN = rf"(?ms)^(?=(.{{1,{len('all rights reserved ') + _LONGEST_NOTICE}}})$)"
 _OPENING = r"(?ms)^(?=(.{0,48}))"
 
 
@@ -108,10 +112,19 @@ def _canonical_lines(text: Column) -> Column:
     return text
 
 
+def _condensed(lines: Column) -> Column:
+    """Canonical lines without the blank ones, and with versions as bare numbers."""
+    filled = F.array_join(F.array_remove(F.split(F.trim(lines), "\n"), ""), "\n")
+    return F.regexp_replace(filled, _VERSION_MARKS, "")
+
+
+def _unreserved(lines: Column) -> Column:
+    return F.regexp_replace(lines, _RESERVATION, "")
+
+
 def _wording(lines: Column) -> Column:
     """Canonical lines without the blank ones and without the optional words."""
-    filled = F.array_join(F.array_remove(F.split(F.trim(lines), "\n"), ""), "\n")
-    return F.regexp_replace(filled, _OPTIONAL, "")
+    return _unreserved(_condensed(lines))
 
 
 def _unwrapped(wording: Column) -> Column:
@@ -165,8 +178,8 @@ def _lookup_table(wordings: DataFrame) -> DataFrame:
     return union_all([digests, openings]).distinct()
 
 
-def _may_be_known(part: Column, wordings: DataFrame) -> Column:
-    """False if canonical lines begin with three plain letters that none of the wordings does.
+def _sieve(wordings: DataFrame) -> Callable[[Column], Column]:
+    """A test that canonical lines fail if they begin with three plain letters that no wording does.
 
     Plain letters are no part of an optional word. There are fewer than 25**3 such beginnings.
     """
@@ -175,23 +188,39 @@ def _may_be_known(part: Column, wordings: DataFrame) -> Column:
         return F.regexp_extract(F.substring(text, 1, 3), "(?!all)[a-uw-z]{3}", 0)
 
     known = wordings.select(beginning(F.col("wording"))).dropna().distinct().collect()
-    return beginning(part).isin("", *(row[0] for row in known))
+    return lambda part: beginning(part).isin("", *(row[0] for row in known))
+
+
+def _short_runs(lines: Column, may_be_known: Callable[[Column], Column]) -> Column:
+    """The runs of two or more entire lines that could be a wrapped notice."""
+
+    def runs_heading(run: Column) -> Column:
+        sizes = F.sequence(F.lit(2), F.size(F.split(run, "\n")))
+        return F.transform(sizes, lambda n: F.call_function("substring_index", run, F.lit("\n"), n))
+
+    longest = F.regexp_extract_all(lines, F.lit(_SHORT_RUN))
+    wrapped = F.filter(longest, lambda run: run.contains("\n") & may_be_known(run))
+    return F.flatten(F.transform(wrapped, runs_heading))
 
 
 def _keys(documents: DataFrame, wordings: DataFrame) -> DataFrame:
     """Each text's keys by `place`: its digest at 0, the openings at their lines' numbers, and
-    then the digests of its paragraphs and lines. A key that can match nothing is empty."""
-    canonical, unit = F.col("canonical"), F.col("unit")
+    then the digests of its paragraphs, lines and short runs of lines. A key that can match
+    nothing is empty."""
+    canonical, condensed, unit = F.col("canonical"), F.col("condensed"), F.col("unit")
+    may_be_known = _sieve(wordings)
     parts = F.concat(F.split(canonical, "\n\n"), F.split(canonical, "\n"))
-    units = F.concat(F.array("wording"), "openings", F.array_remove(parts, canonical))
+    runs = _short_runs(condensed, may_be_known)
+    units = F.concat(F.array("wording"), "openings", F.array_remove(parts, canonical), runs)
     key = (
         F.when(F.col("place") == 0, _digest(unit))
         .when(F.col("place") <= F.col("n_lines"), _unwrapped(unit))
-        .when(_may_be_known(unit, wordings), _digest(_wording(unit)))
+        .when(may_be_known(unit), _digest(_wording(unit)))
     )
     return (
         documents.select("doc_id", _canonical_lines(whole_text()).alias("canonical"))
-        .withColumn("wording", _wording(canonical))
+        .withColumn("condensed", _condensed(canonical))
+        .withColumn("wording", _unreserved(condensed))
         .withColumn("openings", F.regexp_extract_all("wording", F.lit(_OPENING)))
         .withColumn("n_lines", F.size("openings"))
         .select("doc_id", "n_lines", F.posexplode_outer(units).alias("place", "unit"))
@@ -223,9 +252,9 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     """Per document: its sorted `licenses`, the `terms` that they leave, and `is_license_text`.
 
     The entire text is looked up; `is_license_text` says that it matched. So is each paragraph and
-    line, which finds notices, and each run of lines that opens like a licence and is as long,
-    which finds one that heads a source file. Without a match, as for a null or empty text, there
-    are no licences and null terms. Repeated rows count once.
+    line, and each run of lines that could be a known wording, which finds a wrapped notice or a
+    licence that heads a source file. Without a match, as for a null or empty text, there are no
+    licences and null terms. Repeated rows count once.
     """
     spark, documents = documents.sparkSession, identified(documents)
     known = known_licenses(spark) if known is None else known

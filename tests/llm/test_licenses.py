@@ -61,6 +61,26 @@ def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_text(spark):
     assert [row[1:] for row in rows_of(scanned)] == list(cases.values())
 
 
+def test_a_wrapped_notice_is_found_among_other_lines(spark):
+    notice = (
+        "This work is licensed under a Creative Commons\n"
+        "Attribution-NonCommercial 4.0 International License."
+    )
+    non_commercial = (["CC-BY-NC-4.0"], "non_commercial", False)
+    cases = {
+        f"Photo by X.\n{notice}": non_commercial,
+        "\n".join(["Photo by X.", *notice.split(), "Taken in May."]): non_commercial,
+        "# Widget\n# License:\n# MIT\nexit 0": (["MIT"], "permissive", False),
+        "x\nReleased under\nGNU LGPL version\n2.1\ny": (["LGPL-2.1"], "copyleft", False),
+        "x\nAll rights reserved. Released under\nISC\ny": (["ISC"], "permissive", False),
+        "All rights\nreserved.\nPhoto by X.": ([RESERVED], "reserved", False),
+        "x\nNot released under the\nMIT License.": NOTHING,
+        f"Photo by X.\n{notice} None of this holds.": NOTHING,
+    }
+    scanned = scan_licenses(corpus(spark, list(cases)))
+    assert [row[1:] for row in rows_of(scanned)] == list(cases.values())
+
+
 def test_no_step_runs_python_and_the_known_licences_are_broadcast(spark, monkeypatch):
     plans, write = [], steps._write
 
