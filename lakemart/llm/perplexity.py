@@ -49,7 +49,7 @@ def _discount(counts: DataFrame) -> Column:
     return F.lit(list(discounts(*having)))[F.least("count", F.lit(3)) - 1]
 
 
-def train(trusted: DataFrame, order: int = 2, shards: int | None = None) -> KneserNey:
+def train(trusted: DataFrame, order: int = 3, shards: int | None = None) -> KneserNey:
     """Count the n-grams of all trusted texts, up to `order` words; repeated rows count each time.
 
     Each text is one sequence of words parted by ASCII white space, with A to Z lower-cased, and

@@ -67,6 +67,15 @@ def test_perplexities_match_the_textbook(spark, order, shards, passes):
         assert found[doc_id].perplexity == pytest.approx(textbook.perplexity(text), rel=1e-5)
 
 
+def test_word_order_beyond_pairs_counts_by_default(spark):
+    same_pairs = ["a x b x c x d", "a x c x b x d"]
+    by_pairs = Textbook(same_pairs[:1], 2).perplexity
+    assert by_pairs(same_pairs[0]) == pytest.approx(by_pairs(same_pairs[1]))
+    model = perplexity.train(corpus(spark, same_pairs[:1]))
+    found = by_id(perplexity.perplexities(corpus(spark, same_pairs), model, passes=1))
+    assert found[1].perplexity > 1.2 * found[0].perplexity
+
+
 def test_thresholds_are_each_languages_quantile_and_tell_junk_from_prose(spark):
     documents = read_documents(spark, samples("sf0.1"))
     good = read_labels(spark, samples("sf0.1")).where("quality = 1 AND doc_id % 4 > 0")
