@@ -50,6 +50,7 @@ _STATEMENTS_AHEAD = 4096
 _LOGS = (ETL_RUN, ETL_LOG, SQL_REQUESTS)
 _SCHEMAS_BEHIND_THE_STAR = ("src", "stg_cln", "bl_3nf", "bl_cn", "public")
 _INHERITED_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
+_DROPS_LIMITS = "org.apache.spark.sql.catalyst.optimizer.EliminateLimits"
 _SETTINGS = {
     # Standard SQL, in which double quotes mark names and reserved words are no names.
     "spark.sql.ansi.enabled": "true",
@@ -58,6 +59,16 @@ _SETTINGS = {
     # No reading of files by their path, and no ${...} look at settings or the environment.
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
+    # The limit on an answer's rows is what parts a statement's tasks from the one that stores the
+    # answer. If it were dropped for a short answer, that one task would do the last join alone.
+    "spark.sql.optimizer.excludedRules": _DROPS_LIMITS,
+    "spark.sql.adaptive.optimizer.excludedRules": _DROPS_LIMITS,
+    # Spark sizes tasks by compressed bytes, and a column of keys can shrink a hundredfold.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 # The ways in which a mere query can run code: TRANSFORM, reflect() and its relatives.
 _RUNS_CODE = {"ScriptTransformation", "CallMethodViaReflection", "TryReflect"}

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from lakemart.model.feeds import Feed
 from lakemart.sources.scratch import literal_rows
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # A faultless raw sale, made up for the tests.
 _SALE = {
     "batch_id": "b1",
@@ -84,6 +86,22 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffles_of(result: DataFrame) -> list[tuple[set[str], int]]:
+    """Run the query, and list the columns and the number of rows of each of its shuffles."""
+    result.collect()
+    found, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((set(node.schema().fieldNames()), rows))
+        nodes.extend(map(node.children().apply, range(node.children().size())))
+    return found
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""
