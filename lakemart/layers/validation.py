@@ -15,7 +15,7 @@ from lakemart.functions.dates import read_date
 from lakemart.functions.formats import json_object
 from lakemart.functions.numbers import read_amount, read_count, states_amount
 from lakemart.model.feeds import Feed
-from lakemart.operators.rows import first_per_key, possible_matches
+from lakemart.operators.rows import first_arrivals, first_per_key
 
 VALID = "valid"
 DUPLICATE = "duplicate"
@@ -92,12 +92,9 @@ def valid_sales(raw: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     Transactions among the `earlier` staged sales have had their first row already.
     """
     key = ["transaction_id"]
-    firsts = first_per_key(raw.where(is_faultless()).withColumn(*key, sale_id()), key, "src_id")
-    if earlier is None:
-        return firsts
-    # The raw ids narrow the earlier sales down as well as the valid ones, and cost far less.
-    known = possible_matches(earlier.select(key), raw.select(sale_id().alias(*key)), key)
-    return firsts.join(known, key, "left_anti")
+    faultless = raw.where(is_faultless()).withColumn(*key, sale_id())
+    # The raw ids tell the doubtful sales apart as well as the valid ones, and cost far less.
+    return first_arrivals(faultless, key, "src_id", earlier, raw.select(sale_id().alias(*key)))
 
 
 def judge(raw: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_FILTER_WORDS = 1 << 22
+MAX_SIEVE_WORDS = 1 << 21
 MAX_KEY_RANGES = 64
 # Up to this many files, reading them all costs less than looking for gaps between the keys.
 FEW_FILES = 100
@@ -47,6 +48,35 @@ def _split_range(keys: DataFrame, name: str, lowest: str, highest: str) -> list[
     return ranges
 
 
+def _bloom_join(
+    rows: DataFrame, keys: DataFrame, key: Sequence[str], words: int, how: str
+) -> DataFrame:
+    hashed = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, 18) % {words}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (0, 6, 12)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, how)
+
+
+def _typed_like(rows: DataFrame, model: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key columns in the model's types, as only then do equal keys have equal hashes."""
+    return rows.select(*(F.col(name).cast(model.schema[name].dataType) for name in key))
+
+
+def sieve(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among those of `others`, and the rest, whose key surely is not.
+
+    The rows are not shuffled. They pass a broadcast Bloom filter of at most two million words,
+    where 15 million keys put 3% of the rest into the first part. More keys only let more through.
+    """
+    keys = _typed_like(others, rows, key)
+    return (
+        _bloom_join(rows, keys, key, MAX_SIEVE_WORDS, "left_semi"),
+        _bloom_join(rows, keys, key, MAX_SIEVE_WORDS, "left_anti"),
+    )
+
+
 def possible_matches(history: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The history's rows whose key is among those of `rows`, and a few more, without a shuffle.
 
@@ -55,26 +85,47 @@ def possible_matches(history: DataFrame, rows: DataFrame, key: Sequence[str]) ->
     other rows have to pass a Bloom filter of the keys, three bits in one 64-bit word. It is
     broadcast, but stops growing at four million words, where 30 million keys let 3% through.
     """
-    keys = rows.select(*(F.col(name).cast(history.schema[name].dataType) for name in key))
+    keys = _typed_like(rows, history, key)
     count, lowest, highest = keys.select(F.count("*"), F.min(key[0]), F.max(key[0])).first()
     ranges = [(lowest, highest)]
     if isinstance(lowest, str) and len(history.inputFiles()) > FEW_FILES:
         ranges = _split_range(keys, key[0], lowest, highest)
-    hashed = f"xxhash64({', '.join(key)})"
-    word = F.expr(f"shiftrightunsigned({hashed}, 18) % {min(count + 1, MAX_FILTER_WORDS)}")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (0, 6, 12)))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     in_range = history.where(reduce(or_, (F.col(key[0]).between(*ends) for ends in ranges)))
-    return in_range.join(F.broadcast(bloom), passes, "left_semi")
+    return _bloom_join(in_range, keys, key, min(count + 1, MAX_FILTER_WORDS), "left_semi")
+
+
+def first_arrivals(
+    rows: DataFrame,
+    key: Sequence[str],
+    arrival: str,
+    history: DataFrame | None = None,
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Of each key that is not in `history`, the row with the lowest `arrival`.
+
+    For wide rows with mostly unique keys: only those whose key may be repeated or known are
+    shuffled. `keys` has the key of every row, and maybe more; pass it if it is cheaper to read.
+    """
+    keys = _typed_like(rows if keys is None else keys, rows, key)
+    contested = keys.groupBy(*key).count().where("count > 1").select(*key)
+    if history is not None:
+        known = possible_matches(history.select(*key), keys, key)
+        contested = contested.unionByName(known)
+    doubtful, alone = sieve(rows, contested, key)
+    firsts = first_per_key(doubtful, key, arrival)
+    if history is not None:
+        firsts = firsts.join(known, list(key), "left_anti")
+    return firsts.unionByName(alone)
 
 
 def unseen(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in `history`, which may be far larger than they are.
 
-    Only the history's `possible_matches` take part in the exact join.
+    Only the history's `possible_matches`, and the rows that may match those, are joined.
     """
-    return rows.join(possible_matches(history.select(*key), rows, key), list(key), "left_anti")
+    known = possible_matches(history.select(*key), rows, key)
+    doubtful, new = sieve(rows, known, key)
+    return doubtful.join(known, list(key), "left_anti").unionByName(new)
 
 
 def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:

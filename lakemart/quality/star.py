@@ -84,9 +84,9 @@ def integrity(star: Tables) -> DataFrame:
     return union_all([_broken_references(star), _repeated_keys(star)])
 
 
-def _facts_by_sale_key(tables: Tables) -> DataFrame:
+def _by_sale_key(facts: DataFrame, tables: Tables) -> DataFrame:
     sales = tables.read(CE_TRANSACTIONS).select("transaction_id", *SALE_KEY, "transaction_dt")
-    facts = tables.read(FACTS).withColumnRenamed("transaction_src_id", "transaction_id")
+    facts = facts.withColumnRenamed("transaction_src_id", "transaction_id")
     return facts.join(sales, "transaction_id", "left")
 
 
@@ -97,7 +97,7 @@ def reconciliation(tables: Tables) -> DataFrame:
     other values, or has `no_source`. A staged sale without a fact is `missing`: a load lost it.
     """
     values = F.struct("event_month", *_COMPARED)
-    booked = _facts_by_sale_key(tables).select(*SALE_KEY, values.alias("booked"))
+    booked = _by_sale_key(tables.read(FACTS), tables).select(*SALE_KEY, values.alias("booked"))
     staged = (
         as_transactions(stored_sales(tables))
         .withColumn("event_date_key", date_key("transaction_dt"))
@@ -126,8 +126,23 @@ def reconciliation(tables: Tables) -> DataFrame:
     )
 
 
+def _is_unknown(entity: Entity) -> Column:
+    return F.getbit("unknown", F.lit(ENTITIES.index(entity))) == 1
+
+
 def _where_unknown(entity: Entity, column: str) -> Column:
-    return F.when(F.col(entity.surr_id) == UNKNOWN_ID, F.col(column))
+    return F.when(_is_unknown(entity), F.col(column))
+
+
+def _unknown_links(tables: Tables) -> DataFrame:
+    """Per fact, one bit for each link that is `unknown`, and its product if its supplier is."""
+    bits = (
+        (F.col(entity.surr_id) == UNKNOWN_ID).eqNullSafe(True).cast("int") * 2**place
+        for place, entity in enumerate(ENTITIES)
+    )
+    product = _where_unknown(SUPPLIER, PRODUCT.surr_id).alias(PRODUCT.surr_id)
+    facts = tables.read(FACTS).withColumn("unknown", sum(bits)).where("unknown > 0")
+    return facts.select("transaction_src_id", "unknown", product, _AMOUNT)
 
 
 def repairable_links(tables: Tables) -> DataFrame:
@@ -139,10 +154,10 @@ def repairable_links(tables: Tables) -> DataFrame:
     named_by = [entity.src_id for entity in SALE_ENTITIES]
     staged = as_transactions(stored_sales(tables)).select(*SALE_KEY, *named_by)
     doubtful = (
-        _facts_by_sale_key(tables)
+        _by_sale_key(_unknown_links(tables), tables)
         .join(staged, list(SALE_KEY), "left")
         .withColumns({e.src_id: _where_unknown(e, e.src_id) for e in SALE_ENTITIES})
-        .where(F.coalesce(*named_by).isNotNull() | (F.col(SUPPLIER.surr_id) == UNKNOWN_ID))
+        .where(F.coalesce(*named_by).isNotNull() | _is_unknown(SUPPLIER))
     )
     # The lookups read these few facts three times; all facts should be joined only once.
     doubtful = materialize(doubtful, "unknown-links")
