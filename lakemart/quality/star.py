@@ -20,7 +20,7 @@ from lakemart.model.tables import (
     JUNK_ATTRIBUTES,
     STAR_TABLES,
 )
-from lakemart.operators.rows import union_all
+from lakemart.operators.rows import sieve, union_all
 from lakemart.plans.staging import stored_sales
 from lakemart.quality.constraints import rows_where
 from lakemart.sources.scratch import literal_rows, materialize
@@ -105,9 +105,11 @@ def reconciliation(tables: Tables) -> DataFrame:
         .select(*SALE_KEY, values.alias("staged"))
     )
 
+    # The facts get their keys once, and those that cannot be staged are not shuffled again.
+    sourced, unsourced = sieve(materialize(booked, "booked"), staged, SALE_KEY)
     # Spark could not split a hot key in one full join.
-    matched = booked.join(staged, list(SALE_KEY), "left")
-    lost = staged.join(booked.select(*SALE_KEY).distinct(), list(SALE_KEY), "left_anti")
+    matched = sourced.join(staged, list(SALE_KEY), "left")
+    lost = staged.join(sourced.select(*SALE_KEY).distinct(), list(SALE_KEY), "left_anti")
     outcome = (
         F.when(F.col("booked").isNull(), "missing")
         .when(F.col("staged").isNull(), "no_source")
@@ -116,7 +118,7 @@ def reconciliation(tables: Tables) -> DataFrame:
     )
     month = F.coalesce("booked", "staged")["event_month"]
     return (
-        union_all([matched, lost])
+        union_all([matched, unsourced, lost])
         .groupBy("source_system", month.alias("month_key"), outcome.alias("outcome"))
         .agg(
             F.count("*").alias("sales"),
