@@ -15,7 +15,7 @@ from lakemart.plans.loads import build_warehouse, run_load
 from lakemart.plans.replay import replay_days
 from lakemart.plans.setup import set_up
 from lakemart.quality.star import reconciliation, repairable_links
-from lakemart.reports.star import facts_with
+from lakemart.reports.star import with_attributes
 from lakemart.sources.tables import working_copy
 from lakemart.sources.warehouse import Snapshot
 
@@ -46,7 +46,11 @@ def _with_sale_key(facts: DataFrame, tables: Snapshot) -> DataFrame:
 
 
 def _described_sales(tables: Snapshot) -> DataFrame:
-    return _with_sale_key(facts_with(tables, *_MEMBER_COLUMNS, "junk_payment_method"), tables)
+    # The large tables are joined first, the shortest texts before the longer, so that the
+    # shuffles carry little more than ids.
+    facts = _with_sale_key(tables.read(FACTS), tables)
+    attributes = ("product_category", *_MEMBER_COLUMNS, "junk_payment_method")
+    return with_attributes(facts, tables, *attributes)
 
 
 def warehouse_setup(spark: SparkSession, location: str) -> DataFrame:

@@ -35,6 +35,9 @@ from lakemart.sources.scratch import materialized
 # Gives the costs and suppliers that new facts are booked with, once the dimensions are published.
 ProductLinks = Callable[[Callable[[Table], DataFrame]], DataFrame]
 
+# The ids of this many members make a hash table of about the size of the largest Bloom filter.
+MAX_BROADCAST_MEMBERS = 4_000_000
+
 # The mark that holds the id up to which every core transaction has its fact.
 _PUBLISHED_UP_TO = "star.published_up_to"
 
@@ -112,10 +115,15 @@ def append_facts(
     return _write_facts(run, transactions, links)
 
 
+def _broadcast_if_few(members: DataFrame) -> DataFrame:
+    """A fact takes only a few numbers from a member, so the count of rows bounds the size."""
+    return F.broadcast(members) if members.count() <= MAX_BROADCAST_MEMBERS else members
+
+
 def _write_facts(run: LayerRun, transactions: DataFrame, links: ProductLinks) -> RowCounts:
     read = run.tables.read
-    others = {entity: read(entity.dimension) for entity in SALE_ENTITIES if entity is not PRODUCT}
+    others = {e: _broadcast_if_few(read(e.dimension)) for e in SALE_ENTITIES if e is not PRODUCT}
     # Spark can only guess the size of a join's result, and would shuffle every sale to be safe.
     with materialized(links(read), "product-links") as products:
-        rows = facts(transactions, products, read(DM_JUNK), others)
+        rows = facts(transactions, _broadcast_if_few(products), read(DM_JUNK), others)
         return run.tables.append(FACTS, run.stamp(rows)).counts

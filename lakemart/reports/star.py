@@ -100,7 +100,11 @@ def _join(facts: DataFrame, table: Table, members: DataFrame, attributes: list[s
 
 def facts_with(tables: Tables, *attributes: str) -> DataFrame:
     """Every fact with the given attributes of its dimension rows, active or not."""
-    facts = tables.read(FACTS)
+    return with_attributes(tables.read(FACTS), tables, *attributes)
+
+
+def with_attributes(facts: DataFrame, tables: Tables, *attributes: str) -> DataFrame:
+    """Add attributes to these facts; the dimensions are joined in the order of their attributes."""
     for table, names in _by_dimension(attributes).items():
         facts = _join(facts, table, tables.read(table), names)
     return facts
