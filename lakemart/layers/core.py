@@ -14,7 +14,7 @@ from lakemart.model.entities import SALE_ENTITIES, Entity, OnChange
 from lakemart.operators.history import version_changes
 from lakemart.operators.lookup import look_up, versions_held
 from lakemart.operators.merge import insert_changes, overwrite_changes
-from lakemart.operators.rows import first_per_key
+from lakemart.operators.rows import last_arrivals
 
 
 def member_states(sales: DataFrame, entity: Entity, *extra: str) -> DataFrame:
@@ -29,7 +29,7 @@ def member_states(sales: DataFrame, entity: Entity, *extra: str) -> DataFrame:
 
 def latest_members(sales: DataFrame, entity: Entity) -> DataFrame:
     """Each member as described by the last of its sales to arrive."""
-    return first_per_key(member_states(sales, entity), entity.natural_key, F.desc("src_id"))
+    return last_arrivals(member_states(sales, entity), entity.natural_key, "src_id")
 
 
 def link_members(

@@ -128,6 +128,17 @@ def unseen(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame
     return doubtful.join(known, list(key), "left_anti").unionByName(new)
 
 
+def last_arrivals(rows: DataFrame, key: Sequence[str], arrival: str) -> DataFrame:
+    """Of each key, the row with the highest `arrival`.
+
+    For wide rows with much repeated keys: the last arrivals are found from the key columns alone,
+    and only the rows that may be one of them are sorted and shuffled.
+    """
+    last = rows.groupBy(*key).agg(F.max(arrival).alias(arrival))
+    candidates, _ = sieve(rows, last, [*key, arrival])
+    return first_per_key(candidates, key, F.desc(arrival))
+
+
 def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first `count` rows in `order`, numbered from 1 in a leading `rank_no` column.
 

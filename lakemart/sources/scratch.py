@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lakemart.sources.files import Folder, to_json
 
+COMPRESSION = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -43,7 +45,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 def _copy(rows: DataFrame, path: str, partition_by: str | None) -> DataFrame:
     if partition_by:
         rows = rows.hint("rebalance", partition_by)
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -20,7 +20,7 @@ from lakemart.model.conventions import ACTION, INSERTED
 from lakemart.model.tables import ETL_LOG, ETL_RUN, Table
 from lakemart.sources.files import Folder, Journal, path_of
 from lakemart.sources.run_log import RowCounts, RunLog
-from lakemart.sources.scratch import literal_rows
+from lakemart.sources.scratch import COMPRESSION, literal_rows
 
 MANIFESTS = "_manifests"
 
@@ -113,7 +113,7 @@ class Warehouse:
         )
         folder = f"{_home(table)}/write=w{uuid.uuid4().hex}"
         split_by = "piece" if folder_per else table.partition_by
-        rows.write.parquet(self.root / folder, partitionBy=split_by)
+        rows.write.parquet(self.root / folder, partitionBy=split_by, compression=COMPRESSION)
 
         seen = observation.get
         if folder_per:
