@@ -3,7 +3,7 @@
 `sales` is always the staged rows of both feeds, united.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakemart.model.conventions import FEED_KEY, UNKNOWN_ID, UNKNOWN_TEXT
 from lakemart.model.entities import SALE_ENTITIES, Entity, OnChange
 from lakemart.operators.history import version_changes
-from lakemart.operators.lookup import look_up, versions_held
+from lakemart.operators.lookup import look_up, look_up_on_day, version_spans
 from lakemart.operators.merge import insert_changes, overwrite_changes
 from lakemart.operators.rows import last_arrivals
 
@@ -33,19 +33,22 @@ def latest_members(sales: DataFrame, entity: Entity) -> DataFrame:
 
 
 def link_members(
-    rows: DataFrame, core_tables: Mapping[Entity, DataFrame], day: str = "transaction_dt"
+    rows: DataFrame,
+    core_tables: Mapping[Entity, DataFrame],
+    day: str = "transaction_dt",
+    keep: Callable[[DataFrame], DataFrame] = lambda spans: spans,
 ) -> DataFrame:
     """For each given entity, add the core id of the row's natural key, or the unknown member's.
 
     Of a versioned member this is the version that held on the row's `day`, so a sale that
-    arrives late is still booked on the version of its own date.
+    arrives late is still booked on the version of its own date. `keep` may store the spans of
+    the versions first, so that Spark plans their join with their real size.
     """
     linked = rows
     for entity, members in core_tables.items():
         key = entity.natural_key
         if entity.versioned:
-            held = versions_held(rows, members, key, day, entity.id)
-            linked = look_up(linked, held, [*key, day])
+            linked = look_up_on_day(linked, keep(version_spans(members, key, entity.id)), key, day)
         else:
             member_ids = members.groupBy(*key).agg(F.min(entity.id).alias(entity.id))
             linked = look_up(linked, member_ids, key)

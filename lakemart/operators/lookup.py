@@ -6,11 +6,13 @@ threshold and shuffles otherwise, and adaptive execution then splits a hot key's
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def join_on_key(rows: DataFrame, members: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def join_on_key(
+    rows: DataFrame, members: DataFrame, key: Sequence[str], how: str, *conditions: Column
+) -> DataFrame:
     """Join on a key in which null equals null. The result has the key columns of `rows`.
 
     The key is compared as one struct, which also gives the join shuffles of its own even if
@@ -21,7 +23,7 @@ def join_on_key(rows: DataFrame, members: DataFrame, key: Sequence[str], how: st
     values = [name for name in members.columns if name not in key]
     keyed = members.select(hashed.alias("_hash"), packed.alias("_key"), *values)
     matches = (hashed == F.col("_hash")) & (packed == F.col("_key"))
-    return rows.join(keyed, matches, how).drop("_hash", "_key")
+    return rows.join(keyed, [matches, *conditions], how).drop("_hash", "_key")
 
 
 def look_up(rows: DataFrame, members: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -38,11 +40,33 @@ def versions_held(
     once, however many rows share it: the range condition sees a busy member once per day, and
     overlapping versions cannot multiply rows.
     """
+    return _holders(rows.select(*key, day).distinct(), versions, key, day, id_column)
+
+
+def _holders(
+    days: DataFrame, versions: DataFrame, key: Sequence[str], day: str, id_column: str
+) -> DataFrame:
     return (
-        rows.select(*key, day)
-        .distinct()
-        .join(versions.select(*key, id_column, "start_dt", "end_dt"), list(key))
+        days.join(versions.select(*key, id_column, "start_dt", "end_dt"), list(key))
         .where(f"start_dt <= {day} AND {day} < end_dt")
-        .groupBy(*key, day)
+        .groupBy(*days.columns)
         .agg(F.max_by(id_column, "start_dt").alias(id_column))
     )
+
+
+def version_spans(versions: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+    """Each key's history as spans of days that never overlap, with the version that held in each.
+
+    The holder can change only where a version starts or ends, so there are at most two spans per
+    version, however many rows are looked up in them.
+    """
+    edges = versions.select(*key, F.explode(F.array("start_dt", "end_dt")).alias("_from"))
+    following = F.lead("_from").over(Window.partitionBy(*key).orderBy("_from"))
+    spans = edges.withColumn("_until", following).where("_from < _until")
+    return _holders(spans, versions, key, "_from", id_column)
+
+
+def look_up_on_day(rows: DataFrame, spans: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+    """Add the id that `version_spans` gives the row's key on its `day`; null if there is none."""
+    within = F.expr(f"_from <= {day} AND {day} < _until")
+    return join_on_key(rows, spans, key, "left", within).drop("_from", "_until")

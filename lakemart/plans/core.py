@@ -1,6 +1,7 @@
 """Loading the core layer: members first, then the transactions that link to them."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -60,16 +61,16 @@ def store_transactions(
     run: LayerRun, transactions: DataFrame, day: str = "transaction_dt"
 ) -> RowCounts:
     """Append the transactions that the core lacks, linked to the versions that held on `day`."""
+    with ExitStack() as copies:
 
-    def store(new: DataFrame) -> RowCounts:
+        def keep(rows: DataFrame) -> DataFrame:
+            return copies.enter_context(materialized(rows, "new-sales"))
+
+        new = transactions
+        if not run.tables.is_empty(CE_TRANSACTIONS):
+            # The new sales may be read several times; the history should be searched only once.
+            new = keep(unseen(transactions, run.tables.read(CE_TRANSACTIONS), SALE_KEY))
         members = {e: members_for(run.tables, e.core, new, e.natural_key) for e in SALE_ENTITIES}
-        linked = link_members(new, members, day)
+        linked = link_members(new, members, day, keep)
         # Numbered in date order, the files are sorted by date, and a period's reader skips most.
         return run.merge(CE_TRANSACTIONS, linked, ["transaction_dt", *SALE_KEY])
-
-    if run.tables.is_empty(CE_TRANSACTIONS):
-        return store(transactions)
-    # The lookups read the new sales three times; the history should be searched only once.
-    missing = unseen(transactions, run.tables.read(CE_TRANSACTIONS), SALE_KEY)
-    with materialized(missing, "new-sales") as new:
-        return store(new)

@@ -10,11 +10,15 @@ from lakemart.sources.warehouse import Transaction
 
 # Up to this many members, joining them all costs less than filtering them first.
 FEW_MEMBERS = 1_000_000
+# Nor does the filter pay if there are no more than this many members for each row of the batch.
+FEW_MEMBERS_PER_ROW = 2
 
 
 def members_for(
     tables: Transaction, table: Table, rows: DataFrame, key: Sequence[str]
 ) -> DataFrame:
     """All rows of a numbered table whose `key` is among those of `rows`, and maybe others."""
-    members = tables.read(table)
-    return members if tables.last_id(table) <= FEW_MEMBERS else possible_matches(members, rows, key)
+    members, size = tables.read(table), tables.last_id(table)
+    if size <= FEW_MEMBERS or size <= FEW_MEMBERS_PER_ROW * rows.count():
+        return members
+    return possible_matches(members, rows, key)

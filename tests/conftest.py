@@ -45,6 +45,7 @@ def duck(tables_dir):
 def as_if_many_members(monkeypatch) -> None:
     """Have even small tables filtered, by split key ranges, before they are joined."""
     monkeypatch.setattr("lakemart.plans.narrowing.FEW_MEMBERS", 0)
+    monkeypatch.setattr("lakemart.plans.narrowing.FEW_MEMBERS_PER_ROW", 0)
     monkeypatch.setattr("lakemart.operators.rows.FEW_FILES", 0)
 
 
