@@ -11,7 +11,10 @@ WHITE_SPACE = (
 WHITE_SPACE_CLASS = r"\p{IsWhite_Space}"
 
 _WORD_BREAK = "| "
-_PLAIN_TITLE = r"\A(?:[A-Z0-9][a-z0-9]*+(?:[ &'.-]++|\z))*+\z"
+# Latin letters, accented ones too. Not so the dotted capital I, whose lower case is two characters.
+_CAPITAL = r"[A-Z0-9À-ÖØ-Þ[\p{Lu}&&[Ā-įĲ-ž]]]"
+_SMALL = r"[a-z0-9ß-öø-ÿ[\p{Ll}&&[Ā-ž]]]"
+_PLAIN_TITLE = rf"\A(?:{_CAPITAL}{_SMALL}*+(?:[ &',./’-]++|\z))*+\z"
 
 
 def null_if_empty(text: Column) -> Column:
