@@ -17,12 +17,12 @@ from lakemart.model.entities import BRANCH, EMPLOYEE, PRODUCT, SUPPLIER, Entity,
 from lakemart.model.tables import Table
 from lakemart.operators.history import versions_from_states
 from lakemart.operators.merge import overwrite_changes
-from lakemart.operators.rows import first_per_key
+from lakemart.operators.rows import first_per_key, last_arrivals
 
 
 def _daily_states(sales: DataFrame, entity: Entity) -> DataFrame:
     states = member_states(sales, entity, "load_day")
-    return first_per_key(states, [*entity.natural_key, "load_day"], F.desc("src_id"))
+    return last_arrivals(states, [*entity.natural_key, "load_day"], "src_id")
 
 
 def member_changes_over_days(
@@ -40,8 +40,7 @@ def member_changes_over_days(
     key = entity.natural_key
     if not entity.versioned:
         deciding_day = (F.asc if entity.on_change is OnChange.IGNORE else F.desc)("load_day")
-        states = member_states(sales, entity, "load_day")
-        deciding = first_per_key(states, key, deciding_day, F.desc("src_id"))
+        deciding = first_per_key(_daily_states(sales, entity), key, deciding_day)
         return merge_members(as_members(deciding, entity, parents), entity, stored, last_day)
 
     values = (*entity.core_attributes, entity.row_hash)
