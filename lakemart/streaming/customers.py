@@ -17,10 +17,11 @@ from lakemart.layers.staging import load_day
 from lakemart.model.entities import CUSTOMER
 from lakemart.model.tables import CUSTOMER_ATTRIBUTES, VALIDITY, Table, texts
 from lakemart.operators.history import versions_from_states
-from lakemart.operators.rows import first_per_key, unseen
+from lakemart.operators.rows import first_arrivals, first_per_key
 from lakemart.session import shuffle_partitions
+from lakemart.sources.scratch import materialized
 from lakemart.sources.warehouse import Transaction, Warehouse
-from lakemart.streaming.deliveries import Pace, cached, faultless_sales, start
+from lakemart.streaming.deliveries import Pace, faultless_sales, start
 from lakemart.streaming.seen_keys import seen_keys
 
 _KEY = CUSTOMER.natural_key
@@ -51,17 +52,22 @@ def stream_customer_history(
 def _update_history(parts: int, tables: Transaction, states: DataFrame) -> None:
     parts = tables.marks.setdefault(f"{CUSTOMER_HISTORY.name}.parts", parts)
     states = states.withColumn("part", F.pmod(F.xxhash64(*_KEY), F.lit(parts)).cast("string"))
+    seen = seen_keys(tables, SEEN_SALES, _SALE)
     with (
-        cached(first_per_key(states, _SALE, "src_id")) as firsts,
-        cached(unseen(firsts, seen_keys(tables, SEEN_SALES, _SALE), _SALE)) as new,
+        materialized(states, "states") as arrived,
+        materialized(first_arrivals(arrived, _SALE, "src_id", seen), "new-states") as new,
     ):
-        touched = [row["part"] for row in new.select("part").distinct().collect()]
-        if not touched:
+        first_days = dict(new.groupBy("part").agg(F.min("load_day")).collect())
+        if not (touched := list(first_days)):
             return
         tables.append(SEEN_SALES, new)
-        known = tables.read_pieces(DAILY_STATES, touched).unionByName(new.drop("transaction_id"))
-        last_of_day = first_per_key(known, [*_KEY, "load_day"], F.desc("src_id"))
-        tables.replace_pieces(DAILY_STATES, last_of_day, "part")
+        # The states of days before the delivery's first stay as they are, and need no sorting.
+        first_day = min(filter(None, first_days.values()), default=None)
+        settled = (F.col("load_day") < F.lit(first_day)).eqNullSafe(True)
+        known = tables.read_pieces(DAILY_STATES, touched)
+        contested = known.where(~settled).unionByName(new.drop("transaction_id"))
+        last_of_day = first_per_key(contested, [*_KEY, "load_day"], F.desc("src_id"))
+        tables.replace_pieces(DAILY_STATES, last_of_day.unionByName(known.where(settled)), "part")
     days = tables.read_pieces(DAILY_STATES, touched)
     versions = versions_from_states(days, _KEY, "load_day", CUSTOMER.row_hash)
     tables.replace_pieces(CUSTOMER_HISTORY, versions, "part")
