@@ -1,11 +1,10 @@
 """What one task does for the n-gram model: count, ask shards for counts, answer, and score.
 
-Words are 40-bit hashes. An n-gram's key is Spark's `xxhash64` of its words, which is computed
-here too, so that counts made in SQL can be looked up from arrays. Keys and counts travel between
-tasks as compressed blocks, some six bytes an n-gram where rows would take twenty.
+Words are 40-bit hashes, and an n-gram's key is the XXH64 of its words. N-grams, keys and counts
+travel and rest as compressed blocks, some six bytes an n-gram where rows would take twenty.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from io import BytesIO
 from itertools import groupby, pairwise
@@ -24,6 +23,9 @@ COUNTS, QUESTION, WORDS, ANSWER = range(4)
 # Of an n-gram: its count less the discount, and as a context, the total count of the words after
 # it and the part of that which their discounts free for the lower order.
 STATISTICS = ("discounted", "total", "freed")
+# A shard's n-grams of one order, and of those that were counted: their number, the total of their
+# counts, and how many have each count from 1 to 4.
+TALLIED = "shard int, payload binary, grams long, total long, n1 long, n2 long, n3 long, n4 long"
 SCORE = "doc_id long, n_tokens long, perplexity double"
 
 _MESSAGE = pa.schema(
@@ -32,7 +34,7 @@ _MESSAGE = pa.schema(
 _WORD_BITS = 40
 _BEGIN, _END = 2**_WORD_BITS, 2**_WORD_BITS + 1
 _BLOCK_BYTES = 6 << 20
-_BLOCK_COUNTS = 1 << 20
+_MERGED_GRAMS = 1 << 20
 # The five primes of XXH64, and the seed that Spark gives it.
 _PRIMES = (
     0x9E3779B185EBCA87,
@@ -60,28 +62,65 @@ def _pack(*columns: np.ndarray) -> bytes:
     packed = BytesIO()
     with zstandard.ZstdCompressor(1).stream_writer(packed, closefd=False) as stream:
         for column in columns:
-            stream.write(len(column).to_bytes(4, "little"))
+            stream.write(column.dtype.char.encode() + len(column).to_bytes(4, "little"))
             for plane in np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T:
                 stream.write(plane.tobytes())
                 stream.flush()
     return packed.getvalue()
 
 
-def _unpack(payload: bytes, *types: type) -> Iterator[np.ndarray]:
+def _unpack(payload: bytes) -> Iterator[np.ndarray]:
     stream = BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(payload))
-    for kind in map(np.dtype, types):
-        size = int.from_bytes(stream.read(4), "little")
-        planes = np.frombuffer(stream.read(size * kind.itemsize), np.uint8)
-        yield np.stack(planes.reshape(kind.itemsize, size), axis=1).view(kind).ravel()
+    while code := stream.read(1):
+        column = np.empty(int.from_bytes(stream.read(4), "little"), code.decode())
+        for plane in column.view(np.uint8).reshape(-1, column.itemsize).T:
+            plane[:] = np.frombuffer(stream.read(len(column)), np.uint8)
+        yield column
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+def _gaps(ascending: np.ndarray) -> np.ndarray:
+    return np.diff(ascending, prepend=ascending.dtype.type(0))
+
+
+def _coded(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different words, and each word's place among them."""
+    encoded = pa.array(words).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def _pack_grams(words: np.ndarray, tallies: np.ndarray) -> bytes:
+    """Pack n-grams, one per column of `words`, with their column of `tallies`.
+
+    The first tally is the n-gram's count. Below the top order, four more describe it as a context:
+    the total count of the words after it, and how many of those have a count of 1, 2, and more.
+    """
+    vocabulary, coded = _coded(words.ravel())
+    coded = _narrow(coded).reshape(words.shape)
+    order = np.argsort(coded[0], kind="stable")
+    first, *others = coded.take(order, axis=1)
+    return _pack(vocabulary, _gaps(first), *others, *(_narrow(row)[order] for row in tallies))
+
+
+def _unpack_grams(payload: bytes, order: int) -> tuple[np.ndarray, np.ndarray]:
+    vocabulary, gaps, *rest = _unpack(payload)
+    coded = np.array([np.cumsum(gaps), *rest[: order - 1]], np.int64)
+    return vocabulary[coded], np.array(rest[order - 1 :], np.int64)
 
 
 def _messages(rows: Iterable[tuple]) -> pa.RecordBatch:
     return pa.record_batch([list(column) for column in zip(*rows)], _MESSAGE)
 
 
-def _grouped(batches: Batches, key: str) -> Iterator[Iterator[dict]]:
-    rows = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
-    return (group for _, group in groupby(rows, itemgetter(key)))
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+
+
+def _grouped(batches: Batches, key: str) -> Iterator[tuple[int, Iterator[dict]]]:
+    return groupby(_rows(batches), itemgetter(key))
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
@@ -118,41 +157,89 @@ def _ngram_keys(vocabulary: np.ndarray, coded: np.ndarray, order: int) -> np.nda
     return np.concatenate(keys)
 
 
-def count_ngrams(batches: Batches, order: int) -> Iterator[pa.RecordBatch]:
-    """The words and the count of each n-gram, block by block."""
+def _keys(words: np.ndarray) -> np.ndarray:
+    seeds = np.full(words.shape[1], _SEED, np.uint64)
+    return reduce(lambda so_far, word: _xxhash64(word, so_far), words, seeds)
+
+
+def _merged(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys, the words and the summed tallies of the parts' distinct n-grams."""
+    words, tallies = map(np.hstack, zip(*parts))
+    keys = _keys(words)
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(arrays.run_starts(keys[order]))
+    sums = np.add.reduceat(tallies.take(order, axis=1), firsts, axis=1)
+    return keys[order[firsts]], words.take(order[firsts], axis=1), sums
+
+
+def _to_shards(shards: int, *parts: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    keys, words, tallies = _merged(*parts)
+    return _messages(
+        (shard, COUNTS, None, _pack_grams(words[:, part], tallies[:, part]))
+        for shard, part in _by_shard(keys, shards)
+    )
+
+
+def count_ngrams(batches: Batches, order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """For each block of texts: its n-grams with their counts, as one message per shard."""
     for block in arrays.slices(batches, _BLOCK_BYTES):
         words, n_tokens = _padded_words(block, order)
         places = _token_places(n_tokens, order)
-        grams = [words[places - back] for back in reversed(range(order))]
-        hashes = reduce(lambda so_far, word: (so_far + word) * arrays.MULTIPLIER, grams, 0)
-        # In the order of their first words, the rows compress well in the shuffle.
-        ranking = np.argsort(hashes >> 20 | grams[0] << 44)
-        grams = [column[ranking] for column in grams]
-        firsts = np.flatnonzero(np.any([arrays.run_starts(column) for column in grams], axis=0))
-        columns = {f"w{n}": column[firsts].view(np.int64) for n, column in enumerate(grams)}
-        yield pa.record_batch({**columns, "count": np.diff(firsts, append=len(places))})
-
-
-def shard_counts(batches: Batches, shards: int) -> Iterator[pa.RecordBatch]:
-    """Pack rows of a `key` and its statistics into one message per shard and million rows."""
-
-    def packed(table: pa.Table) -> pa.RecordBatch:
-        keys = table["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        columns = [keys[order], *(table[name].to_numpy()[order] for name in STATISTICS)]
-        return _messages(
-            (shard, COUNTS, None, _pack(*(column[part] for column in columns)))
-            for shard, part in _by_shard(columns[0], shards)
-        )
-
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= _BLOCK_COUNTS:
-            yield packed(pa.Table.from_batches(waiting))
-            waiting = []
-    if any(map(len, waiting)):
-        yield packed(pa.Table.from_batches(waiting))
+        grams = np.stack([words[places - back] for back in reversed(range(order))])
+        yield _to_shards(shards, (grams, np.ones((1, len(places)), np.int64)))
+
+
+def count_shorter(batches: Batches, order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """Messages for the order below: each tallied n-gram counts for its end and its context."""
+    for row in _rows(batches):
+        words, tallies = _unpack_grams(row["payload"], order)
+        words, counts = words[:, tallies[0] > 0], tallies[0][tallies[0] > 0]
+        if len(counts):
+            none = np.zeros_like(counts)
+            ends = words[1:], np.stack([none + 1, none, none, none, none])
+            contexts = words[:-1], np.stack([none, counts, counts == 1, counts == 2, counts > 2])
+            yield _to_shards(shards, ends, contexts)
+
+
+def tally(batches: Batches, order: int) -> Iterator[pa.RecordBatch]:
+    """Sum each shard's messages up as they come, so that memory follows the distinct n-grams."""
+    for shard, messages in _grouped(batches, "shard"):
+        parts, room = [], _MERGED_GRAMS
+        for message in messages:
+            if room < 0:
+                keys, words, tallies = _merged(*parts)
+                parts, room = [(words, tallies)], max(len(keys), _MERGED_GRAMS)
+            parts.append(_unpack_grams(message["payload"], order))
+            room -= parts[-1][0].shape[1]
+        _, words, tallies = _merged(*parts)
+        counts = tallies[0]
+        row = {
+            "shard": np.int32(shard),
+            "payload": _pack_grams(words, tallies),
+            "grams": np.count_nonzero(counts),
+            "total": counts.sum(),
+            **{f"n{count}": np.count_nonzero(counts == count) for count in range(1, 5)},
+        }
+        yield pa.record_batch({name: [value] for name, value in row.items()})
+
+
+def discount(
+    batches: Batches, order: int, own: Sequence[float], above: Sequence[float]
+) -> Iterator[pa.RecordBatch]:
+    """Turn each shard's tallied n-grams into their sorted keys and `STATISTICS`.
+
+    Counts lose their `own` order's discounts, and contexts free those of the order `above`.
+    """
+    by_count = np.array([0, *own])
+    for row in _rows(batches):
+        words, tallies = _unpack_grams(row["payload"], order)
+        keys = _keys(words)
+        ranking = np.argsort(keys)
+        counts, *as_context = tallies.take(ranking, axis=1)
+        total, *having = as_context or np.zeros((4, len(keys)))
+        freed = sum(each * number for each, number in zip(above, having))
+        statistics = np.array([counts - by_count[np.minimum(counts, 3)], total, freed], np.float32)
+        yield _messages([(row["shard"], COUNTS, None, _pack(_gaps(keys[ranking]), *statistics))])
 
 
 def ask(batches: Batches, order: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -161,54 +248,49 @@ def ask(batches: Batches, order: int, shards: int) -> Iterator[pa.RecordBatch]:
         ids = block["doc_id"].to_numpy()
         name = int(ids[0])
         words, n_tokens = _padded_words(block, order)
-        encoded = pa.array(words).dictionary_encode()
-        vocabulary, coded = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        vocabulary, coded = _coded(words)
         payload = _pack(ids, n_tokens, vocabulary, coded)
         yield _messages([(hash((name,)) % shards, WORDS, name, payload)])
         keys = arrays.distinct(_ngram_keys(vocabulary, coded, order))
         yield _messages(
-            (shard, QUESTION, name, _pack(keys[part])) for shard, part in _by_shard(keys, shards)
+            (shard, QUESTION, name, _pack(_gaps(keys[part])))
+            for shard, part in _by_shard(keys, shards)
         )
 
 
-def _load_shard(payloads: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _load_shard(counts: Batches) -> tuple[np.ndarray, np.ndarray]:
     """A shard's sorted keys and their statistics, closed by the highest key with zeros."""
     closing = [np.array([2**64 - 1], np.uint64), *np.zeros((len(STATISTICS), 1), np.float32)]
-    types = [column.dtype for column in closing]
-    parts = [*(_unpack(payload, *types) for payload in payloads), closing]
-    keys, *statistics = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(arrays.run_starts(keys[order]))
-    return keys[order[firsts]], np.add.reduceat(np.stack(statistics, axis=1)[order], firsts)
+    gaps, *statistics = zip(*(_unpack(row["payload"]) for row in _rows(counts)), closing)
+    keys = np.concatenate([np.cumsum(part) for part in gaps])
+    order = np.argsort(keys, kind="stable")
+    return keys[order], np.stack([np.concatenate(parts)[order] for parts in statistics])
 
 
-def answer(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Join each shard's questions with its counts, which come first. Words pass through."""
-    for messages in _grouped(batches, "shard"):
-        counts, keys = [], None
-        for message in messages:
-            shard, kind, block, payload = message.values()
-            if kind == COUNTS:
-                counts.append(payload)
-                continue
-            if kind == QUESTION:
-                if keys is None:
-                    keys, statistics = _load_shard(counts)
-                (asked,) = _unpack(payload, np.uint64)
-                at = np.searchsorted(keys, asked)
-                kind, payload = ANSWER, _pack(*(statistics[at].T * (keys[at] == asked)))
-            yield _messages([(shard, kind, block, payload)])
+def answer(questions: pa.Table, counts: pa.Table) -> pa.Table:
+    """Join one shard's questions with its counts. Words pass through."""
+    if not len(questions):
+        return _MESSAGE.empty_table()
+    keys, statistics = _load_shard(counts.to_batches())
+
+    def answered(shard: int, kind: int, block: int, payload: bytes) -> pa.RecordBatch:
+        if kind == QUESTION:
+            asked = np.cumsum(*_unpack(payload))
+            at = np.searchsorted(keys, asked)
+            kind, payload = ANSWER, _pack(*(statistics.take(at, axis=1) * (keys[at] == asked)))
+        return _messages([(shard, kind, block, payload)])
+
+    return pa.Table.from_batches(answered(**row) for row in _rows(questions.to_batches()))
 
 
 def score(
     batches: Batches, order: int, unigram_total: float, unseen_chance: float
 ) -> Iterator[pa.RecordBatch]:
     """Each document's perplexity, from its block's words followed by the shards' answers."""
-    for messages in _grouped(batches, "block"):
+    for _, messages in _grouped(batches, "block"):
         block, *answers = (message["payload"] for message in messages)
-        ids, n_tokens, vocabulary, coded = _unpack(block, np.int64, np.int64, np.uint64, np.int32)
-        parts = (_unpack(payload, *[np.float32] * len(STATISTICS)) for payload in answers)
-        discounted, total, freed = map(np.concatenate, zip(*parts))
+        ids, n_tokens, vocabulary, coded = _unpack(block)
+        discounted, total, freed = map(np.concatenate, zip(*map(_unpack, answers)))
         _, asked = np.unique(_ngram_keys(vocabulary, coded, order), return_inverse=True)
         answer_to = [asked[coded], *asked[len(vocabulary) :].reshape(order - 1, len(coded))]
 

@@ -1,20 +1,20 @@
 """Text quality by perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-The model (Chen and Goodman, 1998) is a set of count tables that no one process holds. For scoring
-they are sharded by the hash of the n-gram. A block of documents asks the shards once for each
-distinct n-gram it has, so the most frequent word costs no more than a rare one.
+The model (Chen and Goodman, 1998) is a set of count tables that no one process holds. They are
+stored in shards by the hash of the n-gram, and scoring never moves them. A block of documents asks
+the shards once for each distinct n-gram it has, so a frequent word costs no more than a rare one.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm import ngram_blocks
 from lakemart.llm.corpus import contents, identified
-from lakemart.llm.ngram_blocks import MESSAGE, STATISTICS
-from lakemart.llm.steps import interim_steps, stored
+from lakemart.llm.ngram_blocks import MESSAGE, TALLIED
+from lakemart.llm.steps import interim_steps, stored, stored_in_buckets
 from lakemart.operators.rows import union_all
 from lakemart.session import shuffle_partitions
 
@@ -44,9 +44,9 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[floa
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _discount(counts: DataFrame) -> Column:
-    having = counts.agg(*(F.count_if(F.col("count") == n) for n in range(1, 5))).first()
-    return F.lit(list(discounts(*having)))[F.least("count", F.lit(3)) - 1]
+def _tallied(messages: DataFrame, order: int, shards: int) -> DataFrame:
+    by_shard = messages.repartitionById(shards, "shard").sortWithinPartitions("shard")
+    return by_shard.mapInArrow(partial(ngram_blocks.tally, order=order), TALLIED)
 
 
 def train(trusted: DataFrame, order: int = 3, shards: int | None = None) -> KneserNey:
@@ -61,27 +61,25 @@ def train(trusted: DataFrame, order: int = 3, shards: int | None = None) -> Knes
         raise ValueError("An n-gram has one word at least.")
     spark = trusted.sparkSession
     shards = shards or shuffle_partitions(spark)
-    words = [f"w{n}" for n in range(order)]
-    columns = ", ".join(f"{name} long" for name in (*words, "count"))
-    seen = contents(trusted).mapInArrow(partial(ngram_blocks.count_ngrams, order=order), columns)
+    source, count = contents(trusted), partial(ngram_blocks.count_ngrams, order=order)
+    sums = [F.coalesce(F.sum(n), F.lit(0)) for n in ("grams", "total", "n1", "n2", "n3", "n4")]
 
     with interim_steps(spark) as store:
-        tables, zero = [], F.lit(0.0)
-        for start in range(order):
-            gram, context = words[start:], words[start:-1]
-            counts = store(seen.groupBy(gram).agg(F.sum("count").alias("count")))
-            seen, discount = counts.withColumn("count", F.lit(1)), _discount(counts)
-            tables.append(counts.select(F.xxhash64(*gram), F.col("count") - discount, zero, zero))
-            totals = F.sum("count"), F.sum(discount)
-            if context:
-                tables.append(counts.groupBy(F.xxhash64(*context)).agg(zero, *totals))
-
-        total, freed, vocabulary = counts.agg(*totals, F.count("*")).first()
-        rows = union_all(table.toDF("key", *STATISTICS) for table in tables)
-        rows = rows.withColumns({name: F.col(name).cast("float") for name in STATISTICS})
-        sharded = rows.mapInArrow(partial(ngram_blocks.shard_counts, shards=shards), MESSAGE)
-        unseen_chance = freed / total / (vocabulary + 1) if total else 1.0
-        return KneserNey(order, shards, stored(sharded, "ngrams"), total or 1, unseen_chance)
+        tables, estimates = [], (0.0, 0.0, 0.0)
+        for size in range(order, 0, -1):
+            messages = source.mapInArrow(partial(count, shards=shards), MESSAGE)
+            source = store(_tallied(messages, size, shards))
+            count = partial(ngram_blocks.count_shorter, order=size)
+            grams, total, *having = source.agg(*sums).first()
+            above, estimates = estimates, discounts(*having)
+            discount = partial(ngram_blocks.discount, order=size, own=estimates, above=above)
+            tables.append(source.mapInArrow(discount, MESSAGE))
+        counts = stored_in_buckets(union_all(tables), "ngrams", "shard", shards)
+
+    once, twice, *_ = having
+    freed = sum(each * n for each, n in zip(estimates, (once, twice, grams - once - twice)))
+    unseen_chance = freed / total / (grams + 1) if total else 1.0
+    return KneserNey(order, shards, counts, total or 1, unseen_chance)
 
 
 def _scored(texts: DataFrame, model: KneserNey) -> DataFrame:
@@ -95,10 +93,9 @@ def _scored(texts: DataFrame, model: KneserNey) -> DataFrame:
     # A task that is run again has to form the same blocks, whatever order its rows come in.
     questions = texts.sortWithinPartitions("doc_id").mapInArrow(ask, MESSAGE)
     return (
-        questions.unionByName(model.counts)
-        .repartitionById(model.shards, "shard")
-        .sortWithinPartitions("shard", "kind")
-        .mapInArrow(ngram_blocks.answer, MESSAGE)
+        questions.groupBy("shard")
+        .cogroup(model.counts.groupBy("shard"))
+        .applyInArrow(ngram_blocks.answer, MESSAGE)
         .repartition("block")
         .sortWithinPartitions("block", "kind", "shard")
         .mapInArrow(score, ngram_blocks.SCORE)

@@ -4,6 +4,7 @@ Each step is written to the folder that all executors share. A lost executor the
 tasks of the step under way, and the shuffle files of finished steps can go at once.
 """
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -33,6 +34,21 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return _write(rows, new_folder(rows.sparkSession, label))
 
 
+def stored_in_buckets(rows: DataFrame, label: str, column: str, buckets: int) -> DataFrame:
+    """As `stored`, such that joining or grouping the rows by `column` doesn't shuffle them.
+
+    Spark learns of buckets only through its catalog. The entry is an external table, so the files
+    and the DataFrame outlast it.
+    """
+    spark, name = rows.sparkSession, f"lakemart_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").bucketBy(buckets, column)
+    writer.saveAsTable(name, path=new_folder(spark, label), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def interim_steps(spark: SparkSession) -> Iterator[Store]:
     """Yield a function that stores rows in a new folder, which is removed when the block ends."""

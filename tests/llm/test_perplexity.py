@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from lakemart.llm import perplexity
+from lakemart.llm import ngram_blocks, perplexity
 from lakemart.llm.corpus import having_ids, read_documents, read_labels
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, sample_rows, samples, words_of
+from tests.support import shuffles_of
 
 
 class Textbook:
@@ -92,3 +94,21 @@ def test_thresholds_are_each_languages_quantile_and_tell_junk_from_prose(spark):
         if doc_id % 4 == 0:
             kept[label["quality"]].append(found[doc_id].kept)
     assert sum(kept[1]) > 0.9 * len(kept[1]) and sum(kept[0]) < 0.45 * len(kept[0])
+
+
+def test_the_model_lies_in_shards_and_leaves_nothing_in_the_catalog(spark):
+    tables = spark.catalog.listTables()
+    model = perplexity.train(corpus(spark, [zipf_text(1), zipf_text(2)]), shards=3)
+    assert shuffles_of(model.counts.groupBy("shard").count()) == []
+    assert spark.catalog.listTables() == tables
+
+
+def test_a_shard_summed_in_steps_has_the_textbooks_counts(monkeypatch):
+    monkeypatch.setattr(ngram_blocks, "_MERGED_GRAMS", 50)
+    texts = [zipf_text(seed % 25) for seed in range(40)]
+    blocks = [pa.record_batch({"content": [text.encode()]}) for text in texts]
+    (tallied,) = ngram_blocks.tally(ngram_blocks.count_ngrams(blocks, 3, shards=1), 3)
+    counts = Counter(gram for text in texts for gram in Textbook([], 3).grams(text))
+    having = Counter(counts.values())
+    _, _, *found = tallied.to_pylist()[0].values()
+    assert found == [len(counts), counts.total(), *(having[n] for n in range(1, 5))]
