@@ -20,9 +20,9 @@ from lakemart.llm.arrays import Batches
 # A message goes to a shard and then to the block of documents that it is about.
 MESSAGE = "shard int, kind tinyint, block long, payload binary"
 COUNTS, QUESTION, WORDS, ANSWER = range(4)
-# Of an n-gram: its count less the discount, and as a context, the total count of the words after
-# it and the part of that which their discounts free for the lower order.
-STATISTICS = ("discounted", "total", "freed")
+# Of an n-gram: its count and, below the top order, what follows it as a context: the total count of
+# those words, how many have a count of 2 and of more, and by how much their counts exceed 3.
+TALLIES = ("count", "total", "twice", "more", "excess")
 # A shard's n-grams of one order, and of those that were counted: their number, the total of their
 # counts, and how many have each count from 1 to 4.
 TALLIED = "shard int, payload binary, grams long, total long, n1 long, n2 long, n3 long, n4 long"
@@ -35,6 +35,8 @@ _WORD_BITS = 40
 _BEGIN, _END = 2**_WORD_BITS, 2**_WORD_BITS + 1
 _BLOCK_BYTES = 6 << 20
 _MERGED_GRAMS = 1 << 20
+# So many keys are hashed at a time, which keeps them in the processor's cache.
+_CACHED_KEYS = 1 << 13
 # The five primes of XXH64, and the seed that Spark gives it.
 _PRIMES = (
     0x9E3779B185EBCA87,
@@ -51,10 +53,42 @@ def _xxhash64(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         return bits << by | bits >> (64 - by)
 
     p1, p2, p3, p4, p5 = _PRIMES
-    state = rotated((seeds + (p5 + 8)) ^ (rotated(values * p2, 31) * p1), 27) * p1 + p4
-    state = (state ^ state >> 33) * p2
-    state = (state ^ state >> 29) * p3
-    return state ^ state >> 32
+    hashes = np.empty_like(values)
+    for start in range(0, len(values), _CACHED_KEYS):
+        part = slice(start, start + _CACHED_KEYS)
+        state = (seeds[part] + (p5 + 8)) ^ (rotated(values[part] * p2, 31) * p1)
+        state = rotated(state, 27) * p1 + p4
+        state = (state ^ state >> 33) * p2
+        state = (state ^ state >> 29) * p3
+        hashes[part] = state ^ state >> 32
+    return hashes
+
+
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in ascending order, and where each came from; equal keys keep their order.
+
+    Sorting keys that carry their place in the low bits is several times as fast as `argsort`,
+    which is then needed only if keys differ in nothing but those bits.
+    """
+    low = np.uint64(2 ** len(keys).bit_length() - 1)
+    places = np.arange(len(keys), dtype=np.uint64)
+    places |= keys & ~low
+    places.sort()
+    places &= low
+    order = places.view(np.int64)
+    keys = keys[order]
+    if (keys[1:] < keys[:-1]).any():
+        rest = np.argsort(keys, kind="stable")
+        return keys[rest], order[rest]
+    return keys, order
+
+
+def _distinct_ranks(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the sorted distinct keys."""
+    keys, order = _ranked(keys)
+    ranks = np.empty_like(order)
+    ranks[order] = np.cumsum(arrays.run_starts(keys)) - 1
+    return ranks
 
 
 def _pack(*columns: np.ndarray) -> bytes:
@@ -64,7 +98,7 @@ def _pack(*columns: np.ndarray) -> bytes:
         for column in columns:
             stream.write(column.dtype.char.encode() + len(column).to_bytes(4, "little"))
             for plane in np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T:
-                stream.write(plane.tobytes())
+                stream.write(plane.copy())
                 stream.flush()
     return packed.getvalue()
 
@@ -92,15 +126,45 @@ def _coded(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
-def _pack_grams(words: np.ndarray, tallies: np.ndarray) -> bytes:
-    """Pack n-grams, one per column of `words`, with their column of `tallies`.
+def _without_firsts(coded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One bit per word, set where it first occurs and so takes the next code; the other codes."""
+    first = arrays.run_starts(np.maximum.accumulate(coded))
+    return np.packbits(first), coded[~first]
 
-    The first tally is the n-gram's count. Below the top order, four more describe it as a context:
-    the total count of the words after it, and how many of those have a count of 1, 2, and more.
-    """
+
+def _with_firsts(bits: np.ndarray, repeats: np.ndarray, different: int) -> np.ndarray:
+    first = np.unpackbits(bits, count=different + len(repeats))
+    coded = np.cumsum(first, dtype=repeats.dtype) - 1
+    coded[first == 0] = repeats
+    return coded
+
+
+def _sparse(tallies: np.ndarray) -> list[np.ndarray]:
+    """One byte per column whose bits tell which tallies are above 0; then those, row by row."""
+    present = tallies > 0
+    bits = sum(row.view(np.uint8) << bit for bit, row in enumerate(present))
+    return [bits, *(_narrow(row.compress(kept)) for row, kept in zip(tallies, present))]
+
+
+def _dense(bits: np.ndarray, *rows: np.ndarray) -> np.ndarray:
+    tallies = np.zeros((len(TALLIES), len(bits)), np.result_type(*rows))
+    for bit, row in enumerate(rows):
+        tallies[bit, np.flatnonzero(bits & (1 << bit) > 0)] = row
+    return tallies
+
+
+def _followers(as_context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many of the words after each context have a count of 1, of 2, and of more."""
+    total, twice, more, excess = as_context.astype(np.int64, copy=False)
+    # Two n-grams with one key are counted as one, which may be more than its context's total.
+    return np.maximum(total - 2 * twice - 3 * more - excess, 0), twice, more
+
+
+def _pack_grams(words: np.ndarray, tallies: np.ndarray) -> bytes:
+    """Pack n-grams, one per column of `words`, with their column of `TALLIES`."""
     vocabulary, coded = _coded(words.ravel())
     coded = _narrow(coded).reshape(words.shape)
-    order = np.argsort(coded[0], kind="stable")
+    _, order = _ranked(coded[0].astype(np.uint64) << 32)
     first, *others = coded.take(order, axis=1)
     return _pack(vocabulary, _gaps(first), *others, *(_narrow(row)[order] for row in tallies))
 
@@ -165,11 +229,10 @@ def _keys(words: np.ndarray) -> np.ndarray:
 def _merged(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted keys, the words and the summed tallies of the parts' distinct n-grams."""
     words, tallies = map(np.hstack, zip(*parts))
-    keys = _keys(words)
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(arrays.run_starts(keys[order]))
+    keys, order = _ranked(_keys(words))
+    firsts = np.flatnonzero(arrays.run_starts(keys))
     sums = np.add.reduceat(tallies.take(order, axis=1), firsts, axis=1)
-    return keys[order[firsts]], words.take(order[firsts], axis=1), sums
+    return keys[firsts], words.take(order[firsts], axis=1), sums
 
 
 def _to_shards(shards: int, *parts: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
@@ -190,15 +253,26 @@ def count_ngrams(batches: Batches, order: int, shards: int) -> Iterator[pa.Recor
 
 
 def count_shorter(batches: Batches, order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Messages for the order below: each tallied n-gram counts for its end and its context."""
+    """Messages for the order below: each tallied n-gram counts for its end and its context.
+
+    The end of one n-gram is the context of the next, so the ends also bring the contexts' totals.
+    That leaves nothing to tell the context of an n-gram with a count of 1, unless it opens a text.
+    """
     for row in _rows(batches):
         words, tallies = _unpack_grams(row["payload"], order)
-        words, counts = words[:, tallies[0] > 0], tallies[0][tallies[0] > 0]
+        words, tallies = words[:, tallies[0] > 0], tallies[:, tallies[0] > 0]
+        counts, as_context = tallies[0], tallies[1:]
         if len(counts):
             none = np.zeros_like(counts)
-            ends = words[1:], np.stack([none + 1, none, none, none, none])
-            contexts = words[:-1], np.stack([none, counts, counts == 1, counts == 2, counts > 2])
-            yield _to_shards(shards, ends, contexts)
+            onward = sum(_followers(as_context)) if len(as_context) else counts
+            ends = words[1:], np.stack([none + 1, onward * (words[-1] != _END), none, none, none])
+
+            opening = words[-2] == _BEGIN
+            telling = opening | (counts > 1)
+            counts = counts[telling]
+            repeated = counts == 2, counts > 2, np.maximum(counts - 3, 0)
+            told = np.stack([none[telling], counts * opening[telling], *repeated])
+            yield _to_shards(shards, ends, (words[:-1, telling], told))
 
 
 def tally(batches: Batches, order: int) -> Iterator[pa.RecordBatch]:
@@ -223,23 +297,13 @@ def tally(batches: Batches, order: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({name: [value] for name, value in row.items()})
 
 
-def discount(
-    batches: Batches, order: int, own: Sequence[float], above: Sequence[float]
-) -> Iterator[pa.RecordBatch]:
-    """Turn each shard's tallied n-grams into their sorted keys and `STATISTICS`.
-
-    Counts lose their `own` order's discounts, and contexts free those of the order `above`.
-    """
-    by_count = np.array([0, *own])
+def by_key(batches: Batches, order: int) -> Iterator[pa.RecordBatch]:
+    """Turn each shard's tallied n-grams into their sorted keys and `TALLIES`."""
     for row in _rows(batches):
         words, tallies = _unpack_grams(row["payload"], order)
-        keys = _keys(words)
-        ranking = np.argsort(keys)
-        counts, *as_context = tallies.take(ranking, axis=1)
-        total, *having = as_context or np.zeros((4, len(keys)))
-        freed = sum(each * number for each, number in zip(above, having))
-        statistics = np.array([counts - by_count[np.minimum(counts, 3)], total, freed], np.float32)
-        yield _messages([(row["shard"], COUNTS, None, _pack(_gaps(keys[ranking]), *statistics))])
+        keys, ranking = _ranked(_keys(words))
+        payload = _pack(_gaps(keys), *_sparse(tallies.take(ranking, axis=1)))
+        yield _messages([(row["shard"], COUNTS, None, payload)])
 
 
 def ask(batches: Batches, order: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -249,7 +313,7 @@ def ask(batches: Batches, order: int, shards: int) -> Iterator[pa.RecordBatch]:
         name = int(ids[0])
         words, n_tokens = _padded_words(block, order)
         vocabulary, coded = _coded(words)
-        payload = _pack(ids, n_tokens, vocabulary, coded)
+        payload = _pack(ids, n_tokens, vocabulary, *_without_firsts(coded))
         yield _messages([(hash((name,)) % shards, WORDS, name, payload)])
         keys = arrays.distinct(_ngram_keys(vocabulary, coded, order))
         yield _messages(
@@ -259,46 +323,66 @@ def ask(batches: Batches, order: int, shards: int) -> Iterator[pa.RecordBatch]:
 
 
 def _load_shard(counts: Batches) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's sorted keys and their statistics, closed by the highest key with zeros."""
-    closing = [np.array([2**64 - 1], np.uint64), *np.zeros((len(STATISTICS), 1), np.float32)]
-    gaps, *statistics = zip(*(_unpack(row["payload"]) for row in _rows(counts)), closing)
-    keys = np.concatenate([np.cumsum(part) for part in gaps])
+    """A shard's sorted keys and their tallies, closed by the highest key with zeros."""
+    closing = np.array([2**64 - 1], np.uint64), np.zeros((len(TALLIES), 1), np.uint8)
+    unpacked = (_unpack(row["payload"]) for row in _rows(counts))
+    parts = ((np.cumsum(gaps), _dense(*sparse)) for gaps, *sparse in unpacked)
+    keys, tallies = map(np.hstack, zip(*parts, closing))
     order = np.argsort(keys, kind="stable")
-    return keys[order], np.stack([np.concatenate(parts)[order] for parts in statistics])
+    return keys[order], tallies.take(order, axis=1)
 
 
 def answer(questions: pa.Table, counts: pa.Table) -> pa.Table:
     """Join one shard's questions with its counts. Words pass through."""
     if not len(questions):
         return _MESSAGE.empty_table()
-    keys, statistics = _load_shard(counts.to_batches())
+    keys, tallies = _load_shard(counts.to_batches())
 
     def answered(shard: int, kind: int, block: int, payload: bytes) -> pa.RecordBatch:
         if kind == QUESTION:
             asked = np.cumsum(*_unpack(payload))
             at = np.searchsorted(keys, asked)
-            kind, payload = ANSWER, _pack(*(statistics.take(at, axis=1) * (keys[at] == asked)))
+            kind, payload = ANSWER, _pack(*_sparse(tallies.take(at, axis=1) * (keys[at] == asked)))
         return _messages([(shard, kind, block, payload)])
 
     return pa.Table.from_batches(answered(**row) for row in _rows(questions.to_batches()))
 
 
+def _discounted(counts: np.ndarray, discounts: Sequence[float]) -> np.ndarray:
+    return (counts - np.array([0, *discounts])[np.minimum(counts, 3)]).astype(np.float32)
+
+
+def _freed(as_context: np.ndarray, discounts: Sequence[float]) -> np.ndarray:
+    """What the discounts of the words after each context leave for the lower order."""
+    return sum(each * n for each, n in zip(discounts, _followers(as_context))).astype(np.float32)
+
+
 def score(
-    batches: Batches, order: int, unigram_total: float, unseen_chance: float
+    batches: Batches,
+    discounts: Sequence[Sequence[float]],
+    unigram_total: float,
+    unseen_chance: float,
 ) -> Iterator[pa.RecordBatch]:
-    """Each document's perplexity, from its block's words followed by the shards' answers."""
+    """Each document's perplexity, from its block's words followed by the shards' answers.
+
+    There are `discounts` for each order, from single words up.
+    """
+    order = len(discounts)
     for _, messages in _grouped(batches, "block"):
         block, *answers = (message["payload"] for message in messages)
-        ids, n_tokens, vocabulary, coded = _unpack(block)
-        discounted, total, freed = map(np.concatenate, zip(*map(_unpack, answers)))
-        _, asked = np.unique(_ngram_keys(vocabulary, coded, order), return_inverse=True)
+        ids, n_tokens, vocabulary, *codes = _unpack(block)
+        coded = _with_firsts(*codes, len(vocabulary))
+        tallies = _dense(*map(np.concatenate, zip(*map(_unpack, answers))))
+        asked = _distinct_ranks(_ngram_keys(vocabulary, coded, order))
         answer_to = [asked[coded], *asked[len(vocabulary) :].reshape(order - 1, len(coded))]
 
-        places = _token_places(n_tokens, order)
-        chance = discounted[answer_to[0][places]].astype(float) / unigram_total + unseen_chance
-        for shorter, longer in pairwise(answer_to):
-            context = shorter[places - 1]
-            weighted = discounted[longer[places]] + freed[context] * chance
-            np.divide(weighted, total[context], out=chance, where=total[context] > 0)
+        places, counts = _token_places(n_tokens, order), tallies[0]
+        discounted = _discounted(counts[answer_to[0][places]], discounts[0])
+        chance = discounted.astype(float) / unigram_total + unseen_chance
+        for (shorter, longer), own in zip(pairwise(answer_to), discounts[1:]):
+            context = tallies[1:].take(shorter[places - 1], axis=1)
+            weighted = _discounted(counts[longer[places]], own) + _freed(context, own) * chance
+            total = context[0].astype(np.float32)
+            np.divide(weighted, total, out=chance, where=total > 0)
         entropy = -np.add.reduceat(np.log(chance), arrays.offsets_of(n_tokens)[:-1]) / n_tokens
         yield pa.record_batch({"doc_id": ids, "n_tokens": n_tokens, "perplexity": np.exp(entropy)})

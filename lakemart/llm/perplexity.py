@@ -26,11 +26,15 @@ _BANDS_PER_E_FOLD = 1000
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model: its sharded counts, and the two numbers that belong to no n-gram."""
+    """A trained model: its sharded counts, and the numbers that belong to no n-gram.
+
+    There are three `discounts` for each order, from single words up.
+    """
 
     order: int
     shards: int
     counts: DataFrame
+    discounts: tuple[tuple[float, ...], ...]
     unigram_total: float
     unseen_chance: float
 
@@ -65,28 +69,27 @@ def train(trusted: DataFrame, order: int = 3, shards: int | None = None) -> Knes
     sums = [F.coalesce(F.sum(n), F.lit(0)) for n in ("grams", "total", "n1", "n2", "n3", "n4")]
 
     with interim_steps(spark) as store:
-        tables, estimates = [], (0.0, 0.0, 0.0)
+        tables, estimates = [], ()
         for size in range(order, 0, -1):
             messages = source.mapInArrow(partial(count, shards=shards), MESSAGE)
             source = store(_tallied(messages, size, shards))
             count = partial(ngram_blocks.count_shorter, order=size)
             grams, total, *having = source.agg(*sums).first()
-            above, estimates = estimates, discounts(*having)
-            discount = partial(ngram_blocks.discount, order=size, own=estimates, above=above)
-            tables.append(source.mapInArrow(discount, MESSAGE))
+            estimates = (discounts(*having), *estimates)
+            tables.append(source.mapInArrow(partial(ngram_blocks.by_key, order=size), MESSAGE))
         counts = stored_in_buckets(union_all(tables), "ngrams", "shard", shards)
 
     once, twice, *_ = having
-    freed = sum(each * n for each, n in zip(estimates, (once, twice, grams - once - twice)))
+    freed = sum(each * n for each, n in zip(estimates[0], (once, twice, grams - once - twice)))
     unseen_chance = freed / total / (grams + 1) if total else 1.0
-    return KneserNey(order, shards, counts, total or 1, unseen_chance)
+    return KneserNey(order, shards, counts, estimates, total or 1, unseen_chance)
 
 
 def _scored(texts: DataFrame, model: KneserNey) -> DataFrame:
     ask = partial(ngram_blocks.ask, order=model.order, shards=model.shards)
     score = partial(
         ngram_blocks.score,
-        order=model.order,
+        discounts=model.discounts,
         unigram_total=model.unigram_total,
         unseen_chance=model.unseen_chance,
     )

@@ -4,12 +4,13 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from lakemart.llm import ngram_blocks, perplexity
 from lakemart.llm.corpus import having_ids, read_documents, read_labels
-from tests.llm.corpora import ODD_TEXTS, by_id, corpus, sample_rows, samples, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, sample_rows, samples, words_of
 from tests.support import shuffles_of
 
 
@@ -112,3 +113,49 @@ def test_a_shard_summed_in_steps_has_the_textbooks_counts(monkeypatch):
     having = Counter(counts.values())
     _, _, *found = tallied.to_pylist()[0].values()
     assert found == [len(counts), counts.total(), *(having[n] for n in range(1, 5))]
+
+
+def block_of(texts: list[str]) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": range(len(texts)), "content": [*map(str.encode, texts)]})
+
+
+def payloads(messages: pa.Table, kind: int) -> list[bytes]:
+    return [row["payload"] for row in messages.to_pylist() if row["kind"] == kind]
+
+
+def test_answers_take_under_a_quarter_of_the_room_of_their_questions(spark):
+    texts = [*map(zipf_text, range(900))]
+    model = perplexity.train(corpus(spark, texts[:300]), shards=1)
+    questions = pa.Table.from_batches(ngram_blocks.ask([block_of(texts)], 3, shards=1))
+    answers = ngram_blocks.answer(questions, model.counts.toArrow())
+    (question,) = payloads(questions, ngram_blocks.QUESTION)
+    (answer,) = payloads(answers, ngram_blocks.ANSWER)
+    assert len(answer) < len(question) / 4
+
+
+def test_an_ngram_seen_once_is_sent_to_the_order_below_once():
+    texts = [prose(seed, 200) for seed in range(10)]
+    counted = pa.Table.from_batches(ngram_blocks.count_ngrams([block_of(texts)], 3, shards=16))
+    tallied = ngram_blocks.tally(counted.sort_by("shard").to_batches(), 3)
+    shorter = pa.Table.from_batches(ngram_blocks.count_shorter(tallied, 3, shards=16))
+    sent = (ngram_blocks._unpack_grams(each, 2) for each in payloads(shorter, ngram_blocks.COUNTS))
+    grams = [gram for text in texts for gram in Textbook([], 3).grams(text)]
+    assert len(set(grams)) == len(grams)
+    assert sum(words.shape[1] for words, _ in sent) <= len(grams) + len(texts)
+
+
+def test_small_and_very_large_counts_side_by_side_match_the_textbook(spark):
+    trusted = ["a b " * 70_000, *["a c d"] * 300, *["a"] * 3, "", "", *map(zipf_text, range(20))]
+    texts = ["a b a c d", "b a b a", "a", "", "c d a b e", zipf_text(3), zipf_text(30)]
+    textbook = Textbook(trusted, 3)
+    model = perplexity.train(corpus(spark, trusted), shards=7)
+    found = by_id(perplexity.perplexities(corpus(spark, texts), model, passes=1))
+    for doc_id, text in enumerate(texts):
+        assert found[doc_id].perplexity == pytest.approx(textbook.perplexity(text), rel=1e-5)
+
+
+@pytest.mark.parametrize("keys", [[], [7], [3 << 60, 1 << 60, 3 << 60], [2**64 - 1, 3, 1, 3, 2, 0]])
+def test_keys_are_ranked_by_all_their_bits(keys):
+    ranked, order = ngram_blocks._ranked(np.array(keys, np.uint64))
+    assert ranked.tolist() == sorted(keys)
+    assert order.tolist() == sorted(range(len(keys)), key=keys.__getitem__)
