restart_failed_load: search the stored sales once per attempt

Symptom: Each attempt at the core layer scanned the keys of the stored transactions three times to find sales that were sent again.
Evidence: The filtered history fed a Bloom filter and one anti join per feed, and was recomputed for each: 6.0M of the search's 8.3M rows read on 0.08 GB of input.
Fix: unseen() can now store the keys that may match, and the core load does so. The copy holds only keys and is removed when the step ends.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3274 -> 2552 s, shuffle 4.43 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 4.75 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 15970 -> 11487 s, shuffle 44.27 -> 44.08 GB, spill 0.00 -> 0.00 GB, read 32.16 -> 29.21 GB, longest task 117 -> 86 s, peak JVM execution memory of a task 840 -> 840 MB; with hot keys, at 1 GB of input CPU 3478 -> 3003 s, shuffle 5.05 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 4.74 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -1,6 +1,6 @@
 """Choosing rows: one per key, those not yet stored, the top few."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
 from os.path import commonprefix
@@ -118,12 +118,18 @@ def first_arrivals(
     return firsts.unionByName(alone)
 
 
-def unseen(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
+def unseen(
+    rows: DataFrame,
+    history: DataFrame,
+    key: Sequence[str],
+    keep: Callable[[DataFrame], DataFrame] = lambda keys: keys,
+) -> DataFrame:
     """The rows whose key is not in `history`, which may be far larger than they are.
 
-    Only the history's `possible_matches`, and the rows that may match those, are joined.
+    Only the history's `possible_matches`, and the rows that may match those, are joined. Those
+    keys are needed more than once; if `keep` stores them, the history is searched only once.
     """
-    known = possible_matches(history.select(*key), rows, key)
+    known = keep(possible_matches(history.select(*key), rows, key))
     doubtful, new = sieve(rows, known, key)
     return doubtful.join(known, list(key), "left_anti").unionByName(new)
 

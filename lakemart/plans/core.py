@@ -69,7 +69,7 @@ def store_transactions(
         new = transactions
         if not run.tables.is_empty(CE_TRANSACTIONS):
             # The new sales may be read several times; the history should be searched only once.
-            new = keep(unseen(transactions, run.tables.read(CE_TRANSACTIONS), SALE_KEY))
+            new = keep(unseen(transactions, run.tables.read(CE_TRANSACTIONS), SALE_KEY, keep))
         members = {e: members_for(run.tables, e.core, new, e.natural_key) for e in SALE_ENTITIES}
         linked = link_members(new, members, day, keep)
         # Numbered in date order, the files are sorted by date, and a period's reader skips most.

@@ -5,11 +5,12 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from lakemart.model.feeds import Feed
 from lakemart.sources.scratch import literal_rows
@@ -102,6 +103,30 @@ def shuffles_of(result: DataFrame) -> list[tuple[set[str], int]]:
     return found
 
 
+def scans_of(result: DataFrame) -> list[str]:
+    """The paths that the query reads, each as often as its plan scans it."""
+    leaves = result._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [
+        path
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName() == "LogicalRelation"
+        for path in leaf.relation().location().rootPaths().mkString("\n").splitlines()
+    ]
+
+
+@contextmanager
+def noted_writes():
+    """List the columns and the `scans_of` each Parquet write that is made in the block."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        writes.append((set(writer._df.columns), scans_of(writer._df)))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", noting):
+        yield writes
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""
