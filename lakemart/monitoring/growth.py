restart_failed_load: count each table folder once

Symptom: The table sizes after each run were found by reading every table again for every version, although versions share most folders.
Evidence: On 0.01 GB of input the report read 1,058k rows and put each through a grouped aggregation; the standing transactions were read three times.
Fix: Folders are grouped by the versions that have them. Each group is counted once, and the counts are added up per version.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3274 -> 2552 s, shuffle 4.43 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 4.75 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 15970 -> 11487 s, shuffle 44.27 -> 44.08 GB, spill 0.00 -> 0.00 GB, read 32.16 -> 29.21 GB, longest task 117 -> 86 s, peak JVM execution memory of a task 840 -> 840 MB; with hot keys, at 1 GB of input CPU 3478 -> 3003 s, shuffle 5.05 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 4.74 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -1,14 +1,17 @@
 """How the stored tables grew, worked out by reading earlier versions of the warehouse."""
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import money_total
-from lakemart.model.tables import CE_CUSTOMERS, CE_PRODUCTS, CE_TRANSACTIONS, FACTS
+from lakemart.model.tables import CE_CUSTOMERS, CE_PRODUCTS, CE_TRANSACTIONS, FACTS, Table
 from lakemart.operators.rows import union_all
 from lakemart.sources.scratch import literal_rows
 from lakemart.sources.tables import Tables
-from lakemart.sources.warehouse import Warehouse
+from lakemart.sources.warehouse import Snapshot, Warehouse
 
 _COUNTED = {
     "product_rows": CE_PRODUCTS,
@@ -18,20 +21,37 @@ _COUNTED = {
 }
 
 
+def _shared_folders(snapshots: Iterable[Snapshot], table: Table) -> dict[tuple, list[str]]:
+    """The table's folders, grouped by the versions that they are part of."""
+    versions_of = defaultdict(list)
+    for snapshot in snapshots:
+        for folder in snapshot.contents(table).folders:
+            versions_of[folder].append(snapshot.version)
+    groups = defaultdict(list)
+    for folder, versions in versions_of.items():
+        groups[tuple(versions)].append(folder)
+    return groups
+
+
 def rows_after_last_load(warehouse: Warehouse) -> DataFrame:
-    """Every finished run of the latest load, with the table sizes that readers saw right after."""
+    """Every finished run of the latest load, with the table sizes that readers saw right after.
+
+    A folder never changes, so it is counted once for all versions that have it.
+    """
     of_load = F.col("load_id") == warehouse.run_log.last_run().get("load_id")
     runs = warehouse.run_log.runs().where(of_load & F.col("run_end").isNotNull())
     versions = {row[0] for row in runs.select("warehouse_version").collect()}
-    rows = [literal_rows(warehouse.spark, [], "warehouse_version bigint, counted string")]
-    for snapshot in map(warehouse.snapshot, versions):
-        for name, table in _COUNTED.items():
-            tags = (f"{snapshot.version}L AS warehouse_version", f"'{name}' AS counted")
-            rows.append(snapshot.read(table).selectExpr(*tags))
+    snapshots = [warehouse.snapshot(version) for version in versions]
+    ddl = ", ".join(f"{name} bigint" for name in ("warehouse_version", *_COUNTED))
+    counts = [literal_rows(warehouse.spark, [], ddl)]
+    for name, table in _COUNTED.items():
+        for shared_by, folders in _shared_folders(snapshots, table).items():
+            count = warehouse.scan(table, folders).agg(F.count("*").alias(name))
+            counts.append(count.withColumn("warehouse_version", F.explode(F.lit(list(shared_by)))))
     sizes = (
-        union_all(rows)
+        union_all(counts)
         .groupBy("warehouse_version")
-        .agg(*(F.count_if(F.col("counted") == name).alias(name) for name in _COUNTED))
+        .agg(*(F.sum(name).alias(name) for name in _COUNTED))
     )
     return (
         runs.join(sizes, "warehouse_version", "left")
