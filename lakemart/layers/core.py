@@ -3,7 +3,7 @@
 `sales` is always the staged rows of both feeds, united.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from lakemart.model.entities import SALE_ENTITIES, Entity, OnChange
 from lakemart.operators.history import version_changes
 from lakemart.operators.lookup import look_up, look_up_on_day, version_spans
 from lakemart.operators.merge import insert_changes, overwrite_changes
-from lakemart.operators.rows import last_arrivals
+from lakemart.operators.rows import last_arrivals, sieve
 
 
 def member_states(sales: DataFrame, entity: Entity, *extra: str) -> DataFrame:
@@ -32,6 +32,24 @@ def latest_members(sales: DataFrame, entity: Entity) -> DataFrame:
     return last_arrivals(member_states(sales, entity), entity.natural_key, "src_id")
 
 
+def last_sales(sales: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """The sales that `latest_members` takes these entities' members from, and maybe a few more.
+
+    One pass over the ids and one over the attributes serve all the entities together.
+    """
+    arrival = ["src_id", *FEED_KEY]
+    last = (
+        sales.unpivot(arrival, [entity.id for entity in entities], "entity", "member")
+        .where("member IS NOT NULL")
+        .groupBy("entity", "member", *FEED_KEY)
+        .agg(F.max("src_id").alias("src_id"))
+    )
+    described = [name for entity in entities for name in (entity.id, *entity.core_attributes)]
+    hashes = [entity.row_hash for entity in entities if entity.versioned]
+    candidates, _ = sieve(sales, last, arrival)
+    return candidates.select(*arrival, *dict.fromkeys(described), *hashes)
+
+
 def link_members(
     rows: DataFrame,
     core_tables: Mapping[Entity, DataFrame],

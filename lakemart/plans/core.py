@@ -6,9 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lakemart.layers.core import as_transactions, link_members, member_changes, member_states
+from lakemart.layers.core import (
+    as_transactions,
+    last_sales,
+    link_members,
+    member_changes,
+    member_states,
+)
 from lakemart.layers.staging import unite
-from lakemart.model.entities import ENTITIES, SALE_ENTITIES, SALE_KEY, Entity
+from lakemart.model.entities import CUSTOMER, ENTITIES, SALE_ENTITIES, SALE_KEY, Entity
 from lakemart.model.feeds import FEEDS, Feed
 from lakemart.model.tables import CE_TRANSACTIONS
 from lakemart.operators.rows import unseen
@@ -18,12 +24,16 @@ from lakemart.session import side_by_side
 from lakemart.sources.run_log import RowCounts
 from lakemart.sources.scratch import materialized
 
+# A batch names these members again and again, whereas each sale may have another customer.
+_RECURRING = tuple(entity for entity in ENTITIES if entity is not CUSTOMER)
+
 
 def load_core(run: LayerRun, sales: DataFrame | None = None) -> None:
     """Load staged sales into all seven core tables; by default, the stored ones not yet loaded."""
     if sales is None:
         sales = unite({feed: _sales_to_load(run, feed) for feed in FEEDS})
-    load_members(run, sales, ENTITIES)
+    customers = partial(load_members, run, sales, [CUSTOMER])
+    side_by_side(run.tables.spark, [partial(_load_recurring_members, run, sales), customers])
     run.step("core.transaction", store_transactions, as_transactions(sales))
 
 
@@ -32,6 +42,11 @@ def _sales_to_load(run: LayerRun, feed: Feed) -> DataFrame:
     return run.tables.read(feed.staged) if new_rows is None else new_rows
 
 
+def _load_recurring_members(run: LayerRun, sales: DataFrame) -> None:
+    with run.shared("core.last_sales", last_sales(sales, _RECURRING)) as last:
+        load_members(run, last, _RECURRING)
+
+
 def load_members(
     run: LayerRun,
     sales: DataFrame,

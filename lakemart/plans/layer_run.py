@@ -1,7 +1,7 @@
 """One run of a layer: a transaction on the warehouse together with its record in the load log."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
@@ -18,7 +18,7 @@ from lakemart.operators.merge import with_actions
 from lakemart.operators.rows import union_all
 from lakemart.session import side_by_side
 from lakemart.sources.run_log import RowCounts, Run
-from lakemart.sources.scratch import literal_rows
+from lakemart.sources.scratch import literal_rows, materialized
 from lakemart.sources.warehouse import Transaction, Warehouse, Written
 
 
@@ -42,6 +42,23 @@ class LayerRun:
         logged = [partial(self.log.step, name, work) for name, work in steps.items()]
         side_by_side(self.tables.spark, logged)
 
+    @contextmanager
+    def shared(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """Store rows that several steps in the block read. The copy is removed after the block.
+
+        Storing them is logged as a step that changes no rows, so that a failure is on record.
+        """
+        with ExitStack() as copies:
+            stored = rows
+
+            def store() -> RowCounts:
+                nonlocal stored
+                stored = copies.enter_context(materialized(rows, name))
+                return RowCounts()
+
+            self.log.step(name, store)
+            yield stored
+
     def take_new_rows(self, table: Table) -> DataFrame | None:
         """The rows that an input table has gained since the last successful run that took them.
 
