@@ -69,6 +69,20 @@ def dimension_changes(
     )
 
 
+def sales_outline(transactions: DataFrame) -> DataFrame:
+    """A few rows that call for the same calendar and junk dimension as all the transactions do.
+
+    Each combination of flags has two: one on its earliest date of any kind, one on its latest.
+    """
+    dates = DATE_ROLES.values()
+    return (
+        transactions.groupBy(*_AS_JUNK)
+        .agg(F.min(F.least(*dates)).alias("first"), F.max(F.greatest(*dates)).alias("last"))
+        .unpivot(list(_AS_JUNK), ["first", "last"], "end", "day")
+        .select(*_AS_JUNK, *(F.col("day").alias(name) for name in dates))
+    )
+
+
 def junk_changes(junk: DataFrame, transactions: DataFrame) -> DataFrame:
     """The combinations of a sale's flags that the junk dimension lacks; null is a value too.
 

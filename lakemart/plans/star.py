@@ -12,6 +12,7 @@ from lakemart.layers.star import (
     facts,
     junk_changes,
     product_links,
+    sales_outline,
     without_salaries,
 )
 from lakemart.model.entities import EMPLOYEE, ENTITIES, PRODUCT, SALE_ENTITIES, Entity
@@ -59,8 +60,9 @@ def load_star(
             store_facts = _write_facts
 
     members = {f"star.{e.name}": partial(publish_members, run, e, None, branches) for e in ENTITIES}
-    run.step("star.dates", extend_calendar, pending)
-    run.steps({**members, "star.junk": partial(extend_junk, run, pending)})
+    with run.shared("star.outline", sales_outline(pending)) as outline:
+        run.step("star.dates", extend_calendar, outline)
+        run.steps({**members, "star.junk": partial(extend_junk, run, outline)})
     run.steps(
         {
             "star.employees_public": partial(_mask_employees, run),
