@@ -23,7 +23,7 @@ from lakemart.model.tables import (
 from lakemart.operators.rows import sieve, union_all
 from lakemart.plans.staging import stored_sales
 from lakemart.quality.constraints import rows_where
-from lakemart.sources.scratch import literal_rows, materialize
+from lakemart.sources.scratch import literal_rows, materialize, materialized
 from lakemart.sources.tables import Tables
 
 # A sale that was never shipped may lack these.
@@ -90,6 +90,19 @@ def _by_sale_key(facts: DataFrame, tables: Tables) -> DataFrame:
     return facts.join(sales, "transaction_id", "left")
 
 
+def _condensed(booked: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the facts that may be staged, and of the others one total per feed and month."""
+    with materialized(booked, "booked") as every_fact:
+        sourced, unsourced = sieve(every_fact, staged, SALE_KEY)
+        totals = unsourced.groupBy("source_system", "event_month").agg(
+            F.count("*").alias("sales"), F.sum(_AMOUNT).alias("total")
+        )
+        # Written together, the two parts share the pass over the staged keys.
+        both = materialize(union_all([sourced, totals]), "condensed")
+    is_total = F.col("sales").isNotNull()
+    return both.where(~is_total).select(sourced.columns), both.where(is_total)
+
+
 def reconciliation(tables: Tables) -> DataFrame:
     """Facts against staged sales, counted and summed per feed, month of sale and `outcome`.
 
@@ -97,7 +110,7 @@ def reconciliation(tables: Tables) -> DataFrame:
     other values, or has `no_source`. A staged sale without a fact is `missing`: a load lost it.
     """
     values = F.struct("event_month", *_COMPARED)
-    booked = _by_sale_key(tables.read(FACTS), tables).select(*SALE_KEY, values.alias("booked"))
+    booked = _by_sale_key(tables.read(FACTS), tables).select(*SALE_KEY, "event_month", *_COMPARED)
     staged = (
         as_transactions(stored_sales(tables))
         .withColumn("event_date_key", date_key("transaction_dt"))
@@ -105,24 +118,27 @@ def reconciliation(tables: Tables) -> DataFrame:
         .select(*SALE_KEY, values.alias("staged"))
     )
 
-    # The facts get their keys once, and those that cannot be staged are not shuffled again.
-    sourced, unsourced = sieve(materialize(booked, "booked"), staged, SALE_KEY)
+    sourced, totals = _condensed(booked, staged)
     # Spark could not split a hot key in one full join.
     matched = sourced.join(staged, list(SALE_KEY), "left")
     lost = staged.join(sourced.select(*SALE_KEY).distinct(), list(SALE_KEY), "left_anti")
     outcome = (
-        F.when(F.col("booked").isNull(), "missing")
-        .when(F.col("staged").isNull(), "no_source")
-        .when(F.col("booked") != F.col("staged"), "differs")
+        F.when(F.col("staged").isNull(), "no_source")
+        .when(values != F.col("staged"), "differs")
         .otherwise("agrees")
     )
-    month = F.coalesce("booked", "staged")["event_month"]
+    missing = {"event_month": F.col("staged.event_month"), "outcome": F.lit("missing")}
+    parts = [
+        matched.withColumn("outcome", outcome),
+        totals.withColumn("outcome", F.lit("no_source")),
+        lost.withColumns(missing),
+    ]
     return (
-        union_all([matched, unsourced, lost])
-        .groupBy("source_system", month.alias("month_key"), outcome.alias("outcome"))
+        union_all(parts)
+        .groupBy("source_system", F.col("event_month").alias("month_key"), "outcome")
         .agg(
-            F.count("*").alias("sales"),
-            money_total_or_zero(f"booked.{_AMOUNT}").alias("booked_amount"),
+            F.sum(F.coalesce("sales", F.lit(1))).alias("sales"),
+            money_total_or_zero(F.coalesce("total", _AMOUNT)).alias("booked_amount"),
             money_total_or_zero(f"staged.{_AMOUNT}").alias("staged_amount"),
         )
     )

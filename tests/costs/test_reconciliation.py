@@ -1,10 +1,22 @@
 """Reconciling a batch does not shuffle the whole history by its sale keys."""
 
+import pytest
+
 from lakemart.layers.staging import stage
-from lakemart.model.feeds import OFFLINE
+from lakemart.model.feeds import OFFLINE, ONLINE
 from lakemart.model.tables import CE_TRANSACTIONS, FACTS
 from lakemart.quality.star import reconciliation
-from tests.support import NO_BROADCASTS, add_raw, rows_of, sale, settings, shuffles_of
+from lakemart.sources.scratch import literal_rows
+from tests.support import (
+    NO_BROADCASTS,
+    add_raw,
+    noted_writes,
+    rows_of,
+    sale,
+    scans_of,
+    settings,
+    shuffles_of,
+)
 
 
 def test_facts_without_a_staged_sale_are_counted_where_they_lie(spark, warehouse):
@@ -27,3 +39,50 @@ def test_facts_without_a_staged_sale_are_counted_where_they_lie(spark, warehouse
         ("missing", 1),
         ("no_source", 499),
     ]
+
+
+def store(warehouse, table, columns: str, *rows: tuple, **shared) -> None:
+    records = ({**shared, **dict(zip(columns.split(), row))} for row in rows)
+    with warehouse.transaction() as tables:
+        tables.append(table, literal_rows(warehouse.spark, records, table.ddl))
+
+
+@pytest.fixture
+def odd_tables(warehouse):
+    """Repeated and null keys, null values, a fact without a transaction, and the reverse."""
+    staged, day = "transaction_id transaction_sale_amount", {"transaction_dt": "2024-06-15"}
+    store(warehouse, OFFLINE.staged, staged, ("A", 1), ("B", 2), ("B", 3), (None, 4), **day)
+    store(warehouse, OFFLINE.staged, staged, ("C", 5), **day)
+    store(warehouse, ONLINE.staged, staged, ("A", 6), **day)
+    feed = {"source_system": OFFLINE.system, "source_entity": OFFLINE.entity}
+    keys = enumerate(["A", "A", "B", None, "C", "D", "D"], 1)
+    store(warehouse, CE_TRANSACTIONS, "transaction_id transaction_src_id", *keys, **feed)
+    booked = "transaction_src_id transaction_sale_amount event_month"
+    facts = [(1, 1), (1, 1), (2, 1, None), (3, 2), (4, 4), (6, 7), (6, 7), (7, None), (9, 8)]
+    store(warehouse, FACTS, booked, *facts, event_month=202406, event_date_key=20240615)
+    return warehouse.snapshot()
+
+
+def test_the_joins_read_only_the_condensed_facts(odd_tables):
+    with noted_writes() as writes:
+        joined = scans_of(reconciliation(odd_tables))
+    assert not any("/booked-" in path for path in joined)
+    assert sum("/booked-" in path for _, scans in writes for path in scans) == 2
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_reconciling_null_and_repeated_keys(odd_tables, monkeypatch, words):
+    monkeypatch.setattr("lakemart.operators.rows.MAX_SIEVE_WORDS", words)
+    assert rows_of(reconciliation(odd_tables)) == [
+        (None, 202406, "no_source", 1, 8, 0),
+        ("OFFLINE", None, "differs", 1, 1, 1),
+        ("OFFLINE", 202406, "agrees", 3, 4, 4),
+        ("OFFLINE", 202406, "differs", 1, 2, 3),
+        ("OFFLINE", 202406, "missing", 2, 0, 9),
+        ("OFFLINE", 202406, "no_source", 4, 18, 0),
+        ("ONLINE", 202406, "missing", 1, 0, 6),
+    ]
+
+
+def test_an_empty_warehouse_has_nothing_to_reconcile(warehouse):
+    assert rows_of(reconciliation(warehouse.snapshot())) == []
